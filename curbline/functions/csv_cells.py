@@ -10,11 +10,11 @@ _CELL = r',("[^"]*+(?:""[^"]*+)*+"?+[^,]*+|[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:
-    """The cells between the commas that stand outside double quotes, with their quotes still on."""
-    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), quoted_cells).otherwise(F.split(line, ","))
+    """The cells between the commas that stand outside double quotes. Lines without quotes take a plain split."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquote(cell: Column) -> Column:
+def _unquoted(cell: Column) -> Column:
     """A cell without its enclosing quotes and with doubled quotes made single."""
     return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"|"("?)', "$1")).otherwise(cell)

@@ -30,10 +30,15 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
-def fit(value: Column, data_type: DataType, name: str) -> Column:
-    """Cast to ``data_type``, rounding halves away from zero, and fail the job if the value is too large."""
-    complaint = F.concat(F.lit(f"{name} does not fit {data_type.simpleString()}: "), value.cast("string"))
-    return F.coalesce(value.try_cast(data_type), F.when(value.isNotNull(), F.raise_error(complaint)))
+def fit(value: str, data_type: DataType, name: str) -> Column:
+    """Cast the SQL expression ``value``, rounding halves away from zero, and fail the job if it is too large."""
+    return F.expr(_fit(value, data_type, name))
+
+
+def _fit(value: str, data_type: DataType, name: str) -> str:
+    sql_type = data_type.simpleString()
+    refusal = f"raise_error(concat('{name} does not fit {sql_type}: ', string({value})))"
+    return f"coalesce(try_cast({value} as {sql_type}), if({value} is null, null, {refusal}))"
 
 
 def require(value: Column, name: str) -> Column:
@@ -41,19 +46,26 @@ def require(value: Column, name: str) -> Column:
     return F.coalesce(value, F.raise_error(f"{name} must not be null"))
 
 
-def exact(name: str) -> Column:
-    """A floating-point column as the decimal that was written, so that sums carry no binary error."""
-    return fit(F.col(name), EXACT, name)
+def exact_sum(name: str) -> Column:
+    """The sum of a floating-point column over the decimals as they were written, free of binary error.
+
+    Nearly all values are a small number of thousandths. Those are added as integers, several times
+    faster than the decimal arithmetic that the others need.
+    """
+    is_plain = f"abs({name}) < 1e4 and rint({name} * 1000) / 1000 = {name}"
+    plain = f"cast(sum(bigint(rint({name} * 1000))) filter (where {is_plain}) * 0.001 as {EXACT.simpleString()})"
+    other = f"sum({_fit(name, EXACT, name)}) filter (where not ({is_plain}))"
+    return F.expr(f"coalesce({plain} + {other}, {plain}, {other})")
 
 
-def round_money(value: Column, name: str = "amount") -> Column:
-    """Round to cents, halves away from zero."""
-    return fit(value, AMOUNT, name)
+def round_money(value: str, name: str) -> Column:
+    """The SQL expression ``value`` in cents, halves away from zero, as the column ``name``."""
+    return fit(value, AMOUNT, name).alias(name)
 
 
-def exact_mean(name: str) -> Column:
-    """The mean of a decimal or integer column. ``avg`` would round it before we do."""
-    return F.try_divide(F.sum(name).cast(EXACT), F.count(name))
+def exact_mean(name: str) -> str:
+    """SQL for the mean of a decimal or integer column. ``avg`` would round it before we do."""
+    return f"try_divide(cast(sum({name}) as {EXACT.simpleString()}), count({name}))"
 
 
 def revenue(name: str) -> Column:

@@ -1,8 +1,10 @@
 """Weighted k-means whose result does not depend on how the points are partitioned or ordered.
 
 Spark's own k-means draws its first centres per partition, so the same table in other files gives
-other clusters. Here each draw is decided by a hash of the point. Every pass is one aggregation
-that returns a row per cluster.
+other clusters. Here each draw is decided by a hash of the point. As in Spark's, a bounded number
+of drawn points only suggests the first centres; they are then refined over all points.
+
+Points are rows with a ``weight`` and one column for each of the ``axes``.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +21,21 @@ from curbline.operators.projection import with_columns_once
 
 Point = tuple[float, ...]
 
+SEED_POINTS = 8000
+SEED_ATTEMPTS = 6
+_SEED_STEPS = 60
 # Means are rounded so that the order in which tasks add up their sums leaves no trace in them.
-_DECIMALS = 10
+_DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class Cluster:
-    """The points nearest to ``centre``. ``outlier`` is one of them drawn by its error; None if all are equal."""
+    """The points nearest to ``centre``: their weight, their summed squared distance to it, and their mean."""
 
     centre: Point
     weight: int
     error: float
     mean: Point
-    outlier: Point | None
 
     @property
     def gain(self) -> float:
@@ -38,70 +43,89 @@ class Cluster:
         return self.weight * math.dist(self.centre, self.mean) ** 2
 
 
+def _squared_distance(axes: Sequence[str], centre: Point) -> str:
+    return " + ".join(f"({axis} - {at!r}d) * ({axis} - {at!r}d)" for axis, at in zip(axes, centre))
+
+
 def assign(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
-    """Add the place of the nearest centre, the first on a tie, as ``cluster``, and the squared distance as ``error``."""
-    squares = [" + ".join(f"pow({axis} - {at!r}d, 2)" for axis, at in zip(axes, centre)) for centre in centres]
-    measured = with_columns_once(points, errors=F.expr(f"array({', '.join(squares)})"))
-    return measured.selectExpr(
+    """Add the place of the nearest centre, the first on a tie, as ``cluster`` and the squared distance as ``error``."""
+    distances = ", ".join(_squared_distance(axes, centre) for centre in centres)
+    return with_columns_once(points, errors=F.expr(f"array({distances})")).selectExpr(
         *points.columns, "int(array_position(errors, array_min(errors))) - 1 as cluster", "array_min(errors) as error"
     )
 
 
-def measure_clusters(points: DataFrame, axes: Sequence[str], centres: Sequence[Point], draw: int = 0) -> list[Cluster]:
+def measure_clusters(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> list[Cluster]:
     """One pass over the points: the non-empty clusters around ``centres``, in their order."""
-    point = f"array({', '.join(axes)})"
-    # The greatest of these tickets falls on a point with a chance in proportion to its weighted error.
-    ticket = f"weight * error / -ln((shiftrightunsigned(xxhash64({draw}, {point}), 12) + 0.5d) / {2**52})"
-    summaries = (
-        assign(points, axes, centres)
-        .selectExpr("*", f"{ticket} as ticket")
-        .groupBy("cluster")
-        .agg(
-            F.expr("sum(weight) as weight"),
-            F.expr("sum(weight * error) as error"),
-            *[
-                F.expr(f"array({', '.join(summary.format(axis) for axis in axes)}) as {name}")
-                for name, summary in (
-                    ("sums", "sum(weight * {})"),
-                    ("lows", "min({})"),
-                    ("highs", "max({})"),
-                    ("outlier", "max_by({}, ticket)"),
-                )
-            ],
-        )
-    )
-    return [
-        Cluster(
-            centre=centres[row.cluster],
-            weight=row.weight,
-            error=row.error,
-            mean=tuple(
-                min(max(round(total / row.weight, _DECIMALS), low), high)
-                for total, low, high in zip(row.sums, row.lows, row.highs)
-            ),
-            outlier=tuple(row.outlier) if row.lows != row.highs else None,
-        )
-        for row in sorted(summaries.collect())
-    ]
-
-
-def kmeans(
-    points: DataFrame, axes: Sequence[str], k: int, tolerance: float, centres: Sequence[Point] = (), seed: int = 0
-) -> list[Cluster]:
-    """Cluster points that have a ``weight`` and the columns in ``axes``, optionally from given ``centres``.
+
+    def per_axis(summary: str) -> str:
+        return f"array({', '.join(summary.format(axis) for axis in axes)})"
+
+    # Keeping the mean within the points makes it exact where they are all equal.
+    mean = per_axis(f"least(greatest(round(sum(weight * {{0}}) / sum(weight), {_DECIMALS}), min({{0}})), max({{0}}))")
+    clusters = assign(points, axes, centres).groupBy("cluster")
+    rows = clusters.agg(F.expr("sum(weight)"), F.expr("sum(weight * error)"), F.expr(mean)).collect()
+    return [Cluster(centres[place], weight, error, tuple(mean)) for place, weight, error, mean in sorted(rows)]
+
+
+def first_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
+    """At least one and up to ``k`` good centres to start from. The ``points`` should be mostly different ones.
+
+    Points are drawn half by weight and half by squared distance from the mean (a lightweight
+    coreset: Bachem, Lucic and Krause, 2018), so that small, remote groups are not missed.
+    """
+    origin = (0.0,) * len(axes)
+    overall = measure_clusters(points, axes, [origin])
+    if not overall:
+        return [origin]
+    (overall,) = measure_clusters(points, axes, [overall[0].mean])
+    variance = float(f"{overall.error / overall.weight:.3g}") or 1.0
+
+    chance = f"((shiftrightunsigned(xxhash64({', '.join(axes)}), 12) + 0.5d) / {2**52})"
+    importance = f"weight * (1 + ({_squared_distance(axes, overall.mean)}) / {variance!r}d) as importance"
+    ranked = points.selectExpr(*axes, "weight", importance).selectExpr("*", f"importance / {chance} as priority")
+    drawn = np.array(ranked.orderBy(F.desc("priority"), *axes).limit(SEED_POINTS).collect(), dtype=float)
+    places, (weights, importances, priorities) = drawn[:, : len(axes)], drawn[:, len(axes) :].T
+    if len(drawn) == SEED_POINTS:
+        weights = weights * np.maximum(1, priorities[-1] / importances)
+
+    random = np.random.default_rng(0)
+    attempts = [_seed(places - overall.mean, weights, k, random) for _ in range(SEED_ATTEMPTS)]
+    _, centres = min(attempts, key=lambda attempt: attempt[0])
+    return [tuple(centre) for centre in np.round(centres + overall.mean, _DECIMALS).tolist()]
+
+
+def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The error and the centres of one run of k-means++ on the drawn points."""
+    centres, errors, odds = [], np.full(len(places), np.inf), weights
+    while len(centres) < k and odds.any():
+        centres.append(places[random.choice(len(places), p=odds / odds.sum())])
+        errors = np.minimum(errors, ((places - centres[-1]) ** 2).sum(axis=1))
+        odds = weights * errors
+
+    centres, nearest = np.array(centres), None
+    for _ in range(_SEED_STEPS):
+        before, nearest = nearest, ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
+        if np.array_equal(before, nearest):
+            break
+        sizes = np.bincount(nearest, weights, len(centres))
+        sums = np.array([np.bincount(nearest, weights * values, len(centres)) for values in places.T]).T
+        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+    return float(weights @ ((places - centres[nearest]) ** 2).sum(axis=1)), centres
+
+
+def refine(points: DataFrame, axes: Sequence[str], centres: Sequence[Point], k: int, tolerance: float) -> list[Cluster]:
+    """Lloyd's passes over all points, until one more would cut the error by at most the share ``tolerance``.
 
     Returns ``k`` non-empty clusters, or one per different point if there are fewer, sorted by centre.
-    While there are too few, those with the most error each give up a far point as a new centre.
-    It ends when moving all centres to their means would cut the error by at most the share ``tolerance``.
+    While there are too few, the points farthest from any centre become centres.
     """
-    centres = sorted(centres) or [(0.0,) * len(axes)]
     while True:
-        clusters = measure_clusters(points, axes, centres, draw=seed * k + len(centres))
-        divisible = sorted((c for c in clusters if c.outlier), key=lambda c: (-float(f"{c.error:.9e}"), c.centre))
-        error, gain = sum(c.error for c in clusters), sum(c.gain for c in clusters)
-        missing = min(k - len(clusters), len(divisible))
-        if not missing and gain <= tolerance * error:
+        clusters = measure_clusters(points, axes, sorted(set(centres)))
+        error, gain = sum(cluster.error for cluster in clusters), sum(cluster.gain for cluster in clusters)
+        if gain <= tolerance * error and (len(clusters) == k or not error):
             return clusters
-        # Far from the means, an error says little about where another centre is needed.
-        splits = min(missing, math.ceil(len(clusters) / 3)) if gain <= error / 2 else 0
-        centres = sorted({c.mean for c in clusters} | {c.outlier for c in divisible[:splits]})
+        centres = [cluster.mean for cluster in clusters]
+        if len(centres) < k:
+            others = assign(points, axes, centres).where("error > 0").select("error", *axes).distinct()
+            centres += [tuple(row[1:]) for row in others.orderBy(F.desc("error"), *axes).take(k - len(centres))]

@@ -1,7 +1,14 @@
-"""Where a cab that keeps following passengers spends its time: PageRank over the zones."""
+"""Where a cab that keeps following passengers spends its time: PageRank over the zones.
+
+Let one cab set out from every zone and follow passengers until its first jump. A zone's score is
+its share of all their *visits*, and those are the fixed point of: one, plus what flows in.
+"""
 
 from __future__ import annotations
 
+from itertools import product
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +17,7 @@ from curbline.operators.zones import between_zones, mapped_zones
 from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
 
 
 def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -21,38 +28,65 @@ def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, toleran
     """
     if not 0 < follow < 1:
         raise ValueError(f"follow must lie between 0 and 1, got {follow}")
-    routes = materialize(between_zones(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")), zones))
-    zone_ids = mapped_zones(zones).select("location_id")
-    zone_count = zone_ids.count()
-
-    # Each zone's link to itself carries nothing, and keeps a zone that no trip reaches in the result.
-    chances = routes.selectExpr(
-        "pickup_location as location_id",
-        "dropoff_location as target",
-        f"{follow}d * trips / sum(trips) over (partition by pickup_location) as chance",
-    ).unionByName(zone_ids.selectExpr("location_id", "location_id as target", "0d as chance"))
-    chances = chances.repartition("target").persist()
-
-    def step(scores: DataFrame) -> DataFrame:
-        flows = Lookup(scores.select("location_id", "score"), zone_count).join(chances, ["location_id"])
-        arrived = flows.groupBy(F.col("target").alias("location_id")).agg(
-            F.expr("sum(score * chance) as followed"), F.expr("max(score) filter (where location_id = target) as before")
-        )
-        return arrived.selectExpr("location_id", "before", f"followed + (1 - sum(followed) over ()) / {zone_count} as score")
+    driven = between_zones(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")), zones)
+    # An empty route from each zone to itself keeps the zones that no trip touches.
+    idle = mapped_zones(zones).selectExpr(*[f"location_id as {end}" for end in ROUTE], "0L as trips")
+    routes, measured = materialize_measured(driven.unionByName(idle), zones=F.expr("count_if(trips = 0)"))
 
+    chance = f"{follow}d * trips / greatest(sum(trips) over (partition by pickup_location), 1) as chance"
+    moves = routes.selectExpr("pickup_location as location_id", "dropoff_location as target", chance)
+    moves = moves.repartition("target").persist()
     try:
-        scores = zone_ids.withColumn("score", F.lit(1 / max(zone_count, 1)))
-        error = 2.0
-        while error > tolerance:
-            for _ in range(STEPS_PER_PASS):
-                scores = step(scores)
-            scores, measured = materialize_measured(scores, moved=F.expr("nvl(sum(abs(score - before)), 0)"))
-            error = min(error * follow**STEPS_PER_PASS, measured["moved"] * follow / (1 - follow))
+        visits = _settled_visits(moves, routes.where("trips = 0"), measured["zones"], follow, tolerance)
     finally:
-        chances.unpersist()
+        moves.unpersist()
+
+    ends = "stack(2, pickup_location, trips, 0L, dropoff_location, 0L, trips) as (location_id, leaving, arriving)"
+    traffic = routes.selectExpr(ends).groupBy("location_id")
+    traffic = traffic.agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
+    return traffic.join(visits, "location_id")
+
+
+def _settled_visits(moves: DataFrame, zones: DataFrame, zone_count: int, follow: float, tolerance: float) -> DataFrame:
+    """Step until the visits settle, and return each zone's share of them as ``score``.
+
+    Plain steps close in by a factor of ``follow`` each. So after a few of them, the next pass starts
+    from the blend of their results whose changes cancel best (reduced rank extrapolation).
+    """
+    steps = range(1, STEPS_PER_PASS + 1)
+    change = "(history[{0}] - history[{0} - 1])".format
+    overlaps = ", ".join(f"sum({change(min(pair))} * {change(max(pair))})" for pair in product(steps, steps))
+    state = zones.selectExpr("pickup_location as location_id", f"array({1 / (1 - follow)}d) as history")
+    error_before, is_blending = np.inf, True
+    while True:
+        for _ in steps:
+            state = _step(moves, Lookup(state, zone_count))
+        state = materialize(state)
+        total, moved, overlap = state.selectExpr(
+            f"sum(history[{steps[-1]}])", f"sum(abs({change(steps[-1])}))", f"array({overlaps})"
+        ).first()
+        error = 2 * moved / total * follow / (1 - follow) if zone_count else 0
+        if error <= tolerance:
+            return state.select("location_id", (F.col("history")[steps[-1]] / total).alias("score"))
+
+        # Plain steps are sure to converge, so they take over if blending ever does worse.
+        is_blending = is_blending and error <= error_before * follow**STEPS_PER_PASS
+        shares = _blend(np.reshape(overlap, (len(steps), -1))) if is_blending else np.eye(len(steps))[-1]
+        blend = " + ".join(f"{share!r}d * history[{step}]" for step, share in zip(steps, shares.tolist()))
+        state, error_before = state.selectExpr("location_id", f"array({blend}) as history"), error
+
+
+def _step(moves: DataFrame, state: Lookup) -> DataFrame:
+    """Add the next visits to each zone's history."""
+    own_history = "first(history) filter (where location_id = target)"
+    arriving = state.join(moves, ["location_id"]).groupBy("target")
+    arrived = arriving.agg(F.expr(f"array_append({own_history}, 1 + sum(element_at(history, -1) * chance))"))
+    return arrived.toDF("location_id", "history")
+
 
-    ends = routes.selectExpr("stack(2, pickup_location, trips, 0L, dropoff_location, 0L, trips) as (location_id, out, in)")
-    traffic = ends.groupBy("location_id").agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in"))
-    return scores.join(traffic, "location_id", "left").selectExpr(
-        "location_id", "nvl(trips_out, 0) as trips_out", "nvl(trips_in, 0) as trips_in", "score"
-    )
+def _blend(overlap: np.ndarray) -> np.ndarray:
+    """The shares, adding up to one, that make the blend of changes with these inner products shortest."""
+    lengths = np.sqrt(np.diag(overlap))
+    scaled = overlap / np.outer(lengths, lengths) + 1e-14 * np.eye(len(lengths))
+    shares = np.linalg.solve(scaled, 1 / lengths) / lengths
+    return shares / shares.sum()

@@ -30,6 +30,8 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     best chain of exactly n, so only those are extended, and the work ends when there are none.
     """
     chains = links.selectExpr("*", f"bigint(direct_mins * 100) * {_LINKS_BELOW} + 1 as cost")
+    # The join multiplies its rows, so it needs more tasks than its small input would get.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
     length = 1
     while True:
         has_length = f"cost % {_LINKS_BELOW} = {length}"
@@ -38,7 +40,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
             break
         heads = chains.where(has_length).selectExpr("from_location", "to_location as via", "cost as head_cost")
         tails = chains.selectExpr("from_location as via", "to_location", "cost as tail_cost")
-        longer = heads.join(tails, "via").where("from_location != to_location")
+        longer = heads.repartition(tasks, "from_location").join(tails, "via").where("from_location != to_location")
         longer = longer.selectExpr("from_location", "to_location", "head_cost + tail_cost as cost")
         chains = (
             chains.unionByName(longer, allowMissingColumns=True)

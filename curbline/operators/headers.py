@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.csv_cells import split_cells, unquote
+from curbline.functions.csv_cells import split_cells
 
 ACCEPTED = "accepted"
 AMBIGUOUS = "ambiguous"
@@ -60,13 +60,13 @@ def trip_field(header_name: Column, rules: Sequence[HeaderRule] = HEADER_RULES)
 def discover_columns(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES) -> DataFrame:
     """One row per file and header cell, with the field that the column feeds."""
     cells = headers.where("header != ''").select("file_name", F.posexplode(split_cells(F.col("header"))))
-    named = cells.select("file_name", F.expr("pos + 1 as column_no"), unquote(F.col("col")).alias("header_name"))
+    named = cells.selectExpr("file_name", "pos + 1 as column_no", "col as header_name")
     return named.withColumn("trip_field", trip_field(F.col("header_name"), rules))
 
 
 def file_layouts(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES) -> DataFrame:
     """One row per file: its status, and in ``<field>_at`` the column of each field (from 1; 0 if absent)."""
-    fields = F.transform(split_cells(F.col("header")), lambda cell: trip_field(unquote(cell), rules))
+    fields = F.transform(split_cells(F.col("header")), lambda cell: trip_field(cell, rules))
     refusals = [f"when array_position(fields, '{field}') = 0 then '{why}'" for field, why in REQUIRED_FIELDS.items()]
     fed_twice = "size(array_compact(fields)) > size(array_distinct(array_compact(fields)))"
     return headers.withColumn("fields", fields).selectExpr(

@@ -7,18 +7,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.scratch import materialize_measured
+from curbline.scratch import materialize, materialize_measured
 
 BROADCAST_ROWS_SETTING = "spark.curbline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
-SALTS = 64
+
+# A key is hot if it has one in this many rows. It is then spread over as many salts.
+HOT_ONE_IN = 1000
+
+
+def holding_a_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
+    """The rows with at least one in ``one_in`` of the summed ``count``. There cannot be more than ``one_in``."""
+    return counts.where(F.col(count) * one_in >= counts.agg(F.sum(count)).scalar())
 
 
 class Lookup:
     """A side table of narrow rows that is counted once and can then be joined any number of times.
 
-    Up to ``spark.curbline.broadcastRows`` rows it is broadcast. A larger one is repeated for each
-    of ``SALTS`` salts and shuffled, so the rows of a hot key still spread over that many tasks.
+    Up to ``spark.curbline.broadcastRows`` rows it is broadcast. A larger one is shuffled, with the
+    hot keys of the other side salted so that none of them lands on a single task.
     """
 
     def __init__(self, table: DataFrame, row_count: int | None = None):
@@ -39,6 +46,18 @@ class Lookup:
         table = self.table.withColumnsRenamed(dict(rename)) if rename else self.table
         if self.is_small:
             return rows.join(F.broadcast(table), list(on), how)
-        salted_rows = rows.withColumn("salt", F.spark_partition_id() % SALTS)
-        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted_rows.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+        if rows.isStreaming:
+            return rows.join(table, list(on), how)
+        return _salted_join(rows, table, list(on), how)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    key_counts = rows.groupBy(*on).agg(F.count("*").alias("hot_rows"))
+    hot_keys = F.broadcast(materialize(holding_a_share(key_counts, "hot_rows", HOT_ONE_IN)))
+    # Rows with a null key match nothing, so they may take any salt. A task's number survives its retry.
+    spread = " or ".join(["hot_rows is not null", *(f"{name} is null" for name in on)])
+    salt = F.expr(f"if({spread}, spark_partition_id() % {HOT_ONE_IN}, 0)")
+    every_salt = F.expr(f"explode(sequence(0, if(hot_rows is null, 0, {HOT_ONE_IN - 1})))")
+    salted_rows = rows.join(hot_keys, on, "left").withColumn("salt", salt).drop("hot_rows")
+    salted_table = table.join(hot_keys, on, "left").withColumn("salt", every_salt).drop("hot_rows")
+    return salted_rows.join(salted_table.hint("merge"), [*on, "salt"], how).drop("salt")

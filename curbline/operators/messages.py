@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from curbline.functions.numbers import finite
 from curbline.operators.projection import with_columns_once
-from curbline.schemas import DOUBLE, MESSAGE_KEY, RAW_TRIP, record
+from curbline.schemas import BOOLEAN, DOUBLE, MESSAGE_KEY, RAW_TRIP, record
 
-_ENVELOPE = record(trip=RAW_TRIP)
+_ENVELOPE = record(trip=RAW_TRIP, end=BOOLEAN)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -27,10 +27,10 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> D
     A payload that is not one JSON object in UTF-8 gives nine nulls. A missing, mistyped or
     non-finite value gives null for that field alone.
     """
-    # from_json stops after the first value. Inside an envelope, text that trails it is a syntax error.
-    enveloped = F.concat(F.lit('{"trip":'), F.try_validate_utf8(F.col("payload").cast("string")), F.lit("}"))
-    parsed = with_columns_once(messages, trip=F.from_json(enveloped, _ENVELOPE, _JSON_OPTIONS)["trip"])
-    fields = parsed.select(*keep, "trip.*")
+    # from_json ignores whatever trails the first value. In an envelope, that keeps it from reaching the end mark.
+    enveloped = F.concat(F.lit('{"trip":'), F.expr("try_validate_utf8(string(payload))"), F.lit(',"end":true}'))
+    parsed = with_columns_once(messages, envelope=F.from_json(enveloped, _ENVELOPE, _JSON_OPTIONS))
+    fields = parsed.selectExpr(*keep, "inline(array(if(envelope.end, envelope.trip, null)))")
     return fields.withColumns({field.name: finite(F.col(field.name)) for field in RAW_TRIP if field.dataType == DOUBLE})
 
 

@@ -13,5 +13,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     followed by five rules would run six times. It does not look through a generator, and a
     generator of exactly one row costs next to nothing.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
-from curbline.functions.csv_cells import split_cells, unquote
+from curbline.functions.csv_cells import split_cells
 from curbline.functions.numbers import finite, parse_number
 from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule, file_layouts, harmonize_columns
 from curbline.operators.lookup import Lookup
@@ -63,13 +63,12 @@ def resolve_layouts(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RUL
 def recognised_cells(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """Each line with its file's status and the text of the nine fields, placed by its own header."""
 
-    def cell(field: StructField) -> Column:
-        place = f"{field.name}_at"
-        text = F.expr(f"nullif(nullif(get(cells, {place} - 1), ''), '\"\"')")
-        return F.when(F.col(place) == 0, _default(field)).otherwise(unquote(text)).alias(field.name)
+    def cell(field: StructField) -> str:
+        text = f"get(cells, {field.name}_at - 1)"
+        return f"case when {field.name}_at = 0 then '{_default(field)}' when {text} != '' then {text} end {field.name}"
 
-    split = with_columns_once(layouts.join(lines, ["file_name"]), cells=split_cells(F.col("line_text")))
-    return split.select("file_name", "line_no", "line_text", "status", "has_header", *map(cell, RAW_TRIP))
+    split = layouts.join(lines, ["file_name"]).withColumn("cells", split_cells(F.col("line_text")))
+    return split.selectExpr("file_name", "line_no", "line_text", "status", "has_header", *map(cell, RAW_TRIP))
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:
@@ -83,9 +82,13 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == ACCEPTED)
 
 
+def _with_fare_parsed(trips: DataFrame) -> DataFrame:
+    return with_columns_once(trips, pickup_datetime=F.col("pickup_datetime"), fare_amount=F.col("fare_amount"))
+
+
 def drop_missing(trips: DataFrame) -> DataFrame:
     """Drop trips without pickup text or fare. Text that is no valid time still passes."""
-    return trips.where(_IS_COMPLETE)
+    return _with_fare_parsed(trips).where(_IS_COMPLETE).select(*trips.columns)
 
 
 def keep_charged(trips: DataFrame) -> DataFrame:
@@ -100,8 +103,7 @@ def publishable(trips: DataFrame) -> DataFrame:
 
 def count_lines(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """Per file: its status, its data lines, and how many of those are dropped or published."""
-    trips = parse_cells(recognised_cells(lines, layouts))
-    judged = with_columns_once(trips, fare_amount=F.col("fare_amount"), pickup_datetime=F.col("pickup_datetime"))
+    judged = _with_fare_parsed(parse_cells(recognised_cells(lines, layouts)))
     is_accepted = f"status = '{ACCEPTED}'"
     counts = judged.groupBy("file_name", "status", "has_header").agg(
         F.expr("count_if(line_text != '') - int(has_header) as data_lines"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbline.functions.numbers import EXACT, exact, exact_mean, fit, revenue, round_money
+from curbline.functions.numbers import EXACT, exact_mean, exact_sum, fit, revenue, round_money
 from curbline.schemas import BIGINT, DOUBLE, HOUR_KEY, HOURLY_MEASURES
 
 # Each mean, and the column of a trip that it averages.
@@ -40,10 +40,8 @@ def trip_partials(trips: DataFrame, key: Sequence[str] = HOUR_KEY) -> DataFrame:
 
     def total(name: str) -> Column:
         if name == "trip_duration_mins":
-            value = F.col("duration_secs") if "duration_secs" in types else F.col(name) * 60
-        else:
-            value = exact(name) if types[name] == DOUBLE else F.col(name)
-        return F.sum(value).cast(EXACT)
+            return F.expr("sum(duration_secs)" if "duration_secs" in types else f"sum({name}) * 60").cast(EXACT)
+        return (exact_sum(name) if types[name] == DOUBLE else F.sum(name)).cast(EXACT)
 
     return trips.groupBy(*key).agg(
         F.expr("count(*) as trips"),
@@ -73,9 +71,8 @@ def stored_partials(hours: DataFrame, *extra: Column, key: Sequence[str] = HOUR_
 
 
 def per_trip_mean_fare() -> Column:
-    """The aggregate mean of stored hourly mean fares, weighted by their trip counts and rounded to cents."""
-    mean = F.expr(f"try_divide({_stored_sum('avg_fare')}, sum({_stored_weight('avg_fare')}))")
-    return round_money(mean, "avg_fare")
+    """The aggregate ``avg_fare``: stored hourly mean fares weighted by their trip counts, rounded to cents."""
+    return round_money(f"try_divide({_stored_sum('avg_fare')}, sum({_stored_weight('avg_fare')}))", "avg_fare")
 
 
 def merge_partials(partials: DataFrame, *extra: Column, key: Sequence[str] = HOUR_KEY) -> DataFrame:
@@ -90,7 +87,7 @@ def measures() -> list[Column]:
         **{mean: f"try_divide({mean}_sum, {mean}_weight * {unit})" for mean, unit in _UNITS.items()},
     }
     return [
-        (fit(F.expr(values[name]), data_type, name) if name in values else F.col("trips")).alias(name)
+        (fit(values[name], data_type, name) if name in values else F.col("trips")).alias(name)
         for name, data_type in HOURLY_MEASURES.items()
     ]
 
@@ -114,6 +111,6 @@ def daily_rollup(hours: DataFrame) -> DataFrame:
     """Trips, mean fare and revenue per date. The mean gives every hourly row the same weight."""
     return hours.groupBy("pickup_date").agg(
         F.sum("trip_count").alias("total_trips"),
-        round_money(exact_mean("avg_fare"), "avg_fare").alias("avg_fare"),
+        round_money(exact_mean("avg_fare"), "avg_fare"),
         revenue("total_revenue").alias("daily_revenue"),
     )

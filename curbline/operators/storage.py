@@ -24,12 +24,10 @@ def conform_types(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> Da
     def conformed(field: StructField) -> Column:
         if field.name not in types:
             return F.lit(None).cast(field.dataType)
-        value = F.col(field.name)
         if types[field.name] == field.dataType:
-            return value
-        if types[field.name] == DOUBLE and isinstance(field.dataType, IntegralType):
-            value = F.rint(value)
-        return fit(value, field.dataType, field.name)
+            return F.col(field.name)
+        to_whole = types[field.name] == DOUBLE and isinstance(field.dataType, IntegralType)
+        return fit(f"rint({field.name})" if to_whole else field.name, field.dataType, field.name)
 
     return rows.select(*keep, *[conformed(field).alias(field.name) for field in table.data])
 

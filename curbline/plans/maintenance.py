@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.lookup import Lookup
 from curbline.operators.rollups import PARTIALS, measures, merge_partials, stored_partials, trip_partials
 from curbline.operators.storage import storable, with_ids
 from curbline.schemas import HOUR, HOUR_KEY, HOURLY_MEASURES, TEXT, TRIPS, record
+from curbline.scratch import materialize, staged
 from curbline.sources.datasets import write_table
 from curbline.sources.store import ParquetStore, by_date
 from curbline.sources.versioned import VersionedTable
 
-_COPY_SALTS = 1024
 # Part files are numbered with five digits, so more than this would not sort by name.
 _MAX_EXPORT_FILES = 100_000
 
@@ -23,12 +24,9 @@ def reload_dates(store: ParquetStore, trips: DataFrame) -> int:
     Returns the first new id. Every row that stays has a lower one.
     """
     first_id = store.next_id(TRIPS)
-    # The write samples its input before it reads it in full.
-    delivery = storable(with_ids(trips, first_id), TRIPS).persist()
-    try:
+    # Staging fixes the ids, and finds a value that does not fit before any date is touched.
+    with staged(storable(with_ids(trips, first_id), TRIPS)) as delivery:
         store.replace_dates(delivery)
-    finally:
-        delivery.unpersist()
     return first_id
 
 
@@ -74,22 +72,18 @@ def reloaded_trips(trips: DataFrame) -> DataFrame:
     """The stored trips that repeat a trip of an earlier load, each with the ``kept_id`` of the original.
 
     Equal trips within one load may be real, and a row without a load time cannot be judged, so
-    neither is listed. One trip may have any number of copies: its verdict is repeated only for the
-    salts that its reloaded copies have, which spreads them without multiplying the ordinary trips.
+    neither is listed. A first pass shuffles only hashes, to find the few trips that may be in
+    several loads; those alone are then compared in full.
     """
-    loaded = trips.where("inserted_at is not null").withColumn("salt", F.pmod(F.xxhash64("id"), _COPY_SALTS))
-    originals = (
-        loaded.groupBy(*TRIPS.data.names)
-        .agg(
-            F.expr("min(struct(inserted_at, id)) as first"),
-            F.expr("max(inserted_at) as last_load"),
-            F.expr("collect_set(salt) as salts"),
-        )
-        .where("last_load > first.inserted_at")
-        .selectExpr(*[f"{name} as kept_{name}" for name in TRIPS.data.names], "first", "explode(salts) as kept_salt")
-    )
-    same_trip = " and ".join(f"{name} <=> kept_{name}" for name in (*TRIPS.data.names, "salt"))
-    copies = loaded.join(originals, F.expr(f"{same_trip} and inserted_at > first.inserted_at"))
+    loaded = trips.where("inserted_at is not null").withColumn("digest", F.xxhash64(*TRIPS.data.names))
+    spans = loaded.groupBy("digest").agg(F.expr("min(inserted_at) < max(inserted_at) as in_several_loads"))
+    suspicious = Lookup.computed(spans.where("in_several_loads").select("digest"))
+    suspects = materialize(suspicious.join(loaded, ["digest"], "left_semi"))
+
+    # Inside a struct, null equals null.
+    suspects = suspects.withColumn("trip", F.struct(*TRIPS.data.names))
+    originals = Lookup.computed(suspects.groupBy("trip").agg(F.expr("min(struct(inserted_at, id)) as first")))
+    copies = originals.join(suspects, ["trip"]).where("inserted_at > first.inserted_at")
     return copies.selectExpr(*trips.columns, "first.id as kept_id")
 
 

@@ -156,8 +156,8 @@ def load_timestamp(spark: SparkSession, data_dir: str, loaded_at: str = "2017-04
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's mean of the hourly mean fares, before and after it is rounded to cents."""
     hours = read_table(spark, data_dir, "stored_hours")
-    means = hours.groupBy("pickup_date").agg(numbers.exact_mean("avg_fare").alias("mean"))
-    return means.select("pickup_date", F.expr("double(mean) unrounded"), numbers.round_money(F.col("mean")).alias("avg_fare"))
+    mean = numbers.exact_mean("avg_fare")
+    return hours.groupBy("pickup_date").agg(F.expr(f"double({mean}) unrounded"), numbers.round_money(mean, "avg_fare"))
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def busiest_hours(hours: DataFrame) -> DataFrame:
     """Each date's hour with the most trips, the earliest on a tie, beside the trips of the whole day."""
     combined = hours.groupBy(*HOUR_KEY).agg(
         sum_or_zero("trip_count").alias("trips"),
-        per_trip_mean_fare().alias("avg_fare"),
+        per_trip_mean_fare(),
         revenue("total_revenue").alias("revenue"),
     )
     day = Window.partitionBy("pickup_date")
@@ -37,7 +37,7 @@ def totals_by_period(hours: DataFrame) -> DataFrame:
     totals = [
         F.count_distinct("pickup_date").alias("active_days"),
         F.sum("trip_count").alias("total_trips"),
-        per_trip_mean_fare().alias("avg_fare"),
+        per_trip_mean_fare(),
         revenue("total_revenue").alias("revenue"),
     ]
     periods = """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbline.functions.numbers import exact_mean, round_money
 from curbline.operators.cleaning import clean_archive, with_pickup_hour
-from curbline.operators.ordered import median, value_places
+from curbline.operators.ordered import median, percentile, value_places
 from curbline.schemas import HOUR_KEY
 from curbline.scratch import materialize
 
@@ -24,7 +24,7 @@ def by_distance(trips: DataFrame) -> DataFrame:
     """Mean fare, price per mile and tip rate for each whole number of miles."""
     return trips.groupBy(F.expr("int(floor(trip_distance)) as whole_miles")).agg(
         F.count("*").alias("trips"),
-        round_money(exact_mean("fare_amount")).alias("avg_fare"),
+        round_money(exact_mean("fare_amount"), "avg_fare"),
         _ratio_of_sums("fare_amount", "trip_distance").alias("fare_per_mile"),
         _ratio_of_sums("tip_amount", "fare_amount").alias("tip_rate"),
     )
@@ -49,16 +49,14 @@ def tipping(zone_trips: DataFrame) -> DataFrame:
     return totals.join(medians, F.expr("payment_type <=> payment and pickup_hour = hour"), "left").drop("payment", "hour")
 
 
-def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Estimated fare quantiles per date and hour, and per date with a null hour.
+def fare_quantiles(trips: DataFrame) -> DataFrame:
+    """The median and high fares per date and hour, and per date with a null hour.
 
-    Each is a fare that occurs, at most ``rank_error`` of the group away from its true place.
-    Tasks build mergeable summaries, so only those are shuffled.
+    Fares come in cents, so a count per fare is a summary as small and as mergeable as a quantile
+    sketch. It is quicker to build, and has no error.
     """
-    fares = with_pickup_hour(trips.where("fare_amount is not null"))
-    shares = [percent / 100 for percent in FARE_PERCENTS]
-    summaries = fares.groupingSets([HOUR_KEY, ["pickup_date"]], *HOUR_KEY).agg(
-        F.count("*").alias("trips"), F.percentile_approx("fare_amount", shares, round(1 / rank_error)).alias("fares")
-    )
-    quantiles = [f"fares[{place}] as p{percent}_fare" for place, percent in enumerate(FARE_PERCENTS)]
-    return summaries.selectExpr(*HOUR_KEY, "trips", *quantiles)
+    hours = with_pickup_hour(trips).groupBy(*HOUR_KEY, "fare_amount").agg(F.count("*").alias("trips"))
+    with_days = hours.withColumn("pickup_hour", F.expr("explode(array(pickup_hour, null))"))
+    quantiles = [percentile("fare_amount", percent).alias(f"p{percent}_fare") for percent in FARE_PERCENTS]
+    places = value_places(with_days, HOUR_KEY, "fare_amount", weight="trips")
+    return places.groupBy(*HOUR_KEY).agg(F.sum("copies").alias("trips"), *quantiles)

@@ -5,24 +5,41 @@ These ask about pairs of trips, yet none of them forms a pair: each becomes a sw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, date_of, epoch_micros
-from curbline.operators.ordered import running_totals
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
 
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
-    """Per date: the trips that start, and the most that are under way at any of its pickups, and when."""
-    ends = trips.where("dropoff_dt > pickup_dt").selectExpr("stack(2, pickup_dt, 1, dropoff_dt, 0) as (instant, starts)")
-    instants = ends.groupBy("instant").agg(F.expr("sum(starts) as starts"), F.expr("sum(1 - starts) as stops"))
-    blocked = instants.selectExpr("*", "date(instant) as pickup_date", "hour(instant) * 60 + minute(instant) as minute")
-    swept = running_totals(blocked, [], "instant", {"started": "starts", "stopped": "stops"}, ["pickup_date", "minute"])
-    days = swept.where("starts > 0").groupBy("pickup_date")
-    days = days.agg(F.expr("sum(starts) as trips"), F.expr("min(struct(stopped - started as idle, instant)) as peak"))
-    return days.selectExpr("pickup_date", "trips", "-peak.idle as peak_trips", "peak.instant as peak_at")
+    """Per date: the trips that start, and the most that are under way at any of its pickups, and when.
+
+    Instants are summed up into minutes and minutes into days, each with its net change and its
+    highest point. Only the last step, over one row per day, needs to see the whole calendar.
+    """
+    ends = trips.where("dropoff_dt > pickup_dt").selectExpr("stack(2, pickup_dt, 1, dropoff_dt, -1) as (at, change)")
+    spans = ends.groupBy("at").agg(F.expr("count_if(change > 0) as trips"), F.expr("sum(change) as change"))
+    spans = spans.selectExpr(
+        "*", "date(at) as pickup_date", "hour(at) * 60 + minute(at) as minute", "change as peak", "at as peak_at"
+    )
+    for key, order in ((["pickup_date", "minute"], "at"), (["pickup_date"], "minute")):
+        longer = _from_start(spans, Window.partitionBy(*key).orderBy(order)).groupBy(*key)
+        highest = "min(struct(-peak as depth, peak_at)) filter (where trips > 0)"
+        spans = longer.agg(
+            F.expr("sum(trips) as trips"),
+            F.expr("sum(change) as change"),
+            F.expr(f"-({highest}).depth as peak"),
+            F.expr(f"({highest}).peak_at as peak_at"),
+        )
+    days = _from_start(spans, Window.orderBy("pickup_date")).where("trips > 0")
+    return days.selectExpr("pickup_date", "trips", "peak as peak_trips", "peak_at")
+
+
+def _from_start(spans: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Measure each span's peak from the start of the window instead of from its own start."""
+    return spans.withColumn("peak", F.sum("change").over(in_order) + F.expr("peak - change"))
 
 
 def cab_balance(trips: DataFrame) -> DataFrame:
@@ -80,40 +97,38 @@ def fewest_cab_runs(trips: DataFrame, zones: DataFrame, max_wait_minutes: int =
     slot, in parallel, and a day's few slots are then folded in order.
     """
     wait = max_wait_minutes * MICROS_PER_MINUTE
-    timed = between_zones(trips.where("dropoff_dt > pickup_dt"), zones).select(
-        *ROUTE,
-        date_of("pickup_dt").alias("pickup_date"),
-        F.pmod(epoch_micros("pickup_dt"), MICROS_PER_DAY).alias("start"),
-        (epoch_micros("dropoff_dt") - F.unix_date(date_of("pickup_dt")) * MICROS_PER_DAY).alias("stop"),
-    )
-    events = timed.selectExpr(
-        "pickup_date",
-        f"""stack(3, pickup_location, start, 1, 0, 0,
-                     dropoff_location, stop, 0, 1, 0,
-                     dropoff_location, stop + {wait}, 0, 0, 1) as (zone, at, pickups, arrivals, leavers)""",
+    ends = between_zones(trips.where("dropoff_dt > pickup_dt"), zones).selectExpr(
+        "date(pickup_dt) as pickup_date",
+        "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false) as (zone, instant, is_pickup)",
     )
     instants = (
-        events.selectExpr("*", f"at div {wait} as slot")
-        .where(f"slot * {wait} < {MICROS_PER_DAY}")
-        .groupBy("pickup_date", "zone", "slot", "at")
-        .agg(*[F.sum(name).alias(name) for name in ("pickups", "arrivals", "leavers")])
+        ends.where("date(instant) = pickup_date")
+        .groupBy("zone", "instant")
+        .agg(F.expr("count_if(is_pickup) as pickups"), F.expr("count_if(not is_pickup) as arrivals"))
+        .withColumns({"pickup_date": date_of("instant"), "at": F.pmod(epoch_micros("instant"), MICROS_PER_DAY)})
     )
-
-    slot = "partition by pickup_date, zone, slot"
-    so_far = f"over ({slot} order by at)"
-    # A stretch from instant i to instant j of one slot is short of begin(i) + finish(j) cabs.
-    cabs_still_waiting = f"(sum(leavers) over ({slot}) - sum(leavers) {so_far} + leavers)"
-    gains = instants.selectExpr(
+    # Cabs leave one wait after they arrive, just behind the pickups of that instant.
+    events = instants.selectExpr(
+        "pickup_date",
+        "zone",
+        f"""stack(2, at div {wait}, 2 * at, pickups, arrivals, 0L,
+                     at div {wait} + 1, 2 * (at + {wait}) + 1, 0L, 0L, arrivals)
+            as (slot, turn, pickups, arrivals, leavers)""",
+    ).where("pickups + arrivals + leavers > 0")
+
+    so_far = "over (partition by pickup_date, zone, slot order by turn rows unbounded preceding)"
+    # A stretch from turn i to turn j is short of begin(i) + finish(j) cabs, less those waiting as the slot starts.
+    gains = events.selectExpr(
         "*",
-        f"pickups - sum(pickups) {so_far} - {cabs_still_waiting} as begin",
+        f"sum(leavers - pickups) {so_far} - (leavers - pickups) as begin",
         f"sum(pickups - arrivals) {so_far} as finish",
     ).selectExpr("*", f"max(begin) {so_far} + finish as inside")
     slots = gains.groupBy("pickup_date", "zone", "slot").agg(
         F.expr("sum(pickups) as trips"),
         F.expr("sum(pickups - arrivals) as passes"),
-        F.expr("max(begin) + sum(pickups - arrivals) as begins"),
+        F.expr("max(begin) - sum(leavers) + sum(pickups - arrivals) as begins"),
         F.expr("max(finish) as ends"),
-        F.expr("max(inside) as inside"),
+        F.expr("max(inside) - sum(leavers) as inside"),
     )
     shortage = """
         aggregate(

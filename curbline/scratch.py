@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -33,11 +35,15 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under the shared root and return its path."""
+def _new_folder(spark: SparkSession, label: str) -> Folder:
     folder = Folder(spark, shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
     folder.create_temporary()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder under the shared root and return its path."""
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,6 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize` for a large table: its space is given back as soon as the block ends."""
+    folder = _new_folder(rows.sparkSession, "staged")
+    try:
+        folder.add_table("rows", rows)
+        yield folder.read_tables(rows.schema)
+    finally:
+        folder.retire_own_entries(keep=0)
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the aggregate ``measures`` in the same pass."""
     observation = Observation()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbline.functions.geo import grid_cell, is_usable
 from curbline.network.components import connected_components
 from curbline.operators.cleaning import clean_archive
+from curbline.operators.lookup import holding_a_share
 from curbline.scratch import materialize
 
 # Sides of a square, in millionths of a degree.
@@ -31,18 +32,13 @@ def heat_map(geo_trips: DataFrame, cell_size: int = FINE_CELL) -> DataFrame:
     )
 
 
-def _holding_a_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
-    """The rows with at least one in ``one_in`` of the summed count. There can be no more than that many."""
-    return counts.where(F.col(count) * one_in >= counts.agg(F.sum(count)).scalar())
-
-
 def hotspots(geo_trips: DataFrame, cell_size: int = FINE_CELL, one_in: int = 2000) -> DataFrame:
     """The busy cells, each with the hotspot that it forms with the busy cells it touches, directly or not.
 
     A cell is busy with two pickups or more and one in ``one_in`` of all. A hotspot is named by its least cell.
     """
     cells = geo_trips.where(is_usable("pickup")).groupBy(*grid_cell("pickup", cell_size, "cell"))
-    busy = _holding_a_share(cells.agg(F.count("*").alias("pickups")), "pickups", one_in).where("pickups >= 2")
+    busy = holding_a_share(cells.agg(F.count("*").alias("pickups")), "pickups", one_in).where("pickups >= 2")
     busy = materialize(busy.selectExpr("*", f"cell_x * {_COLUMN_HEIGHT} + cell_y as node"))
 
     steps_ahead = F.lit([1, _COLUMN_HEIGHT - 1, _COLUMN_HEIGHT, _COLUMN_HEIGHT + 1])
@@ -69,4 +65,4 @@ def frequent_corridors(geo_trips: DataFrame, cell_size: int = COARSE_CELL, one_i
     """
     trips = geo_trips.where(is_usable("pickup") & is_usable("dropoff"))
     corridors = trips.groupBy(*grid_cell("pickup", cell_size, "from"), *grid_cell("dropoff", cell_size, "to"))
-    return _holding_a_share(corridors.agg(F.count("*").alias("trips")), "trips", one_in)
+    return holding_a_share(corridors.agg(F.count("*").alias("trips")), "trips", one_in)

@@ -51,7 +51,7 @@ class RecentTrips(StreamJob):
 
     def read(self) -> DataFrame:
         listed = self._table.read().limit(self.limit)
-        rounded = listed.withColumns({name: round_money(F.col(name), name) for name in ("fare_amount", "total_amount")})
+        rounded = listed.withColumns({name: round_money(name, name) for name in ("fare_amount", "total_amount")})
         return rounded.select(F.row_number().over(Window.orderBy(*self._order)).alias("row_no"), "*")
 
 
