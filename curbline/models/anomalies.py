@@ -12,12 +12,12 @@ from curbline.operators.ordered import percentile, value_places
 from curbline.operators.zones import with_zone_details
 
 # Readings are compared in whole percent steps of their logarithm.
+_STEPS = "if({0} is null, null, int(rint(100 * ln(greatest(double({0}), 0) + {1}))))"
 _READINGS = {
-    "fare": "100 * ln(greatest(double(fare_amount), 0) + 1)",
-    "mins": "100 * ln(greatest(double(trip_duration_mins), 0) + 1)",
-    "miles": "100 * ln(greatest(double(trip_distance), 0) + 0.5)",
+    "fare": _STEPS.format("fare_amount", 1),
+    "mins": _STEPS.format("trip_duration_mins", 1),
+    "miles": _STEPS.format("trip_distance", 0.5),
 }
-_COLUMNS = {"fare": "fare_amount", "mins": "trip_duration_mins", "miles": "trip_distance"}
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 5
@@ -62,7 +62,7 @@ def score_trips(trips: DataFrame, zones: DataFrame, threshold: float = 5, min_pe
     """
     mapped = zones.selectExpr("location_id", "size(boundary) > 0 as is_mapped")
     placed = with_zone_details(trips, mapped, "is_mapped", from_zone="pickup_location", to_zone="dropoff_location")
-    readings = [f"if({_COLUMNS[name]} is null, null, int(rint({value}))) as {name}" for name, value in _READINGS.items()]
+    readings = [f"{value} as {name}" for name, value in _READINGS.items()]
     described = placed.selectExpr("*", *readings).selectExpr("id", *_READINGS, *[c.peer_key for c in _COMPARISONS])
 
     pairs = ", ".join(f"{c.name}_peers, {c.reading}" for c in _COMPARISONS)

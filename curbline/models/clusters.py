@@ -23,7 +23,8 @@ def place_stands(geo_trips: DataFrame, stands: int = 20, tolerance: float = 0.00
     not by the trips. It is then refined on all the pickups, which usually takes a single pass.
     """
     axes = ("longitude", "latitude")
-    points = geo_trips.where(is_usable("pickup")).selectExpr(*[f"pickup_{axis} as {axis}" for axis in axes], "1L as weight")
+    pickups = geo_trips.where(is_usable("pickup"))
+    points = pickups.selectExpr(*[f"pickup_{axis} as {axis}" for axis in axes], "1L as weight")
     squares = points.groupBy(*[F.floor(F.col(axis) * _SQUARES_PER_DEGREE) for axis in axes]).agg(
         *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in axes], F.count("*").alias("weight")
     )

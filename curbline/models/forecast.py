@@ -35,5 +35,6 @@ def forecast_week(hours: DataFrame, first_day: dt.date | str, history_weeks: int
         week.withColumn("weekday_no", weekday_no("pickup_date"))
         .join(actual, list(HOUR_KEY), "left")
         .join(quartiles, ["weekday_no", "pickup_hour"], "left")
-        .selectExpr(*HOUR_KEY, "nvl(trips, 0) as actual_trips", "nvl((q[0] + 2 * q[1] + q[2]) / 4, 0) as forecast_trips")
+        .withColumn("trimean", F.expr("(q[0] + 2 * q[1] + q[2]) / 4"))
+        .selectExpr(*HOUR_KEY, "nvl(trips, 0) as actual_trips", "nvl(trimean, 0) as forecast_trips")
     )

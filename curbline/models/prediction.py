@@ -31,13 +31,11 @@ _DECIMALS = 6
 def _with_places(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the district and the middle of the zone at each end of the trips."""
     middle = "try_divide(aggregate(boundary.{0}, 0d, (total, value) -> total + value), size(boundary))"
-    places = Lookup(
-        zones.selectExpr(
-            "location_id as location", "district", f"{middle.format('lon')} longitude", f"{middle.format('lat')} latitude"
-        )
-    )
+    middles = f"{middle.format('lon')} as longitude", f"{middle.format('lat')} as latitude"
+    places = Lookup(zones.selectExpr("location_id as location", "district", *middles))
     for end in ("pickup", "dropoff"):
-        trips = places.join(trips, [f"{end}_location"], "left", {name: f"{end}_{name}" for name in places.table.columns})
+        of_this_end = {name: f"{end}_{name}" for name in places.table.columns}
+        trips = places.join(trips, [f"{end}_location"], "left", of_this_end)
     return trips
 
 
@@ -66,7 +64,8 @@ class _CellModel:
         if measured["least"] == measured["greatest"]:
             return rows.withColumn("prediction", F.lit(measured["least"] if measured["trips"] else self.fallback))
 
-        cells = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism).withColumn("traits", self._traits())
+        tasks = cells.sparkSession.sparkContext.defaultParallelism
+        cells = cells.repartition(tasks).withColumn("traits", self._traits())
         encoder = PipelineModel(
             [
                 CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS).fit(cells),
@@ -120,9 +119,8 @@ def predict_durations(trips: DataFrame, zones: DataFrame, first_test_day: dt.dat
     logarithm of the duration is fitted, which makes traffic a factor and aims at the median. Where
     the meter gave no believable distance, the one between the zones' middles stands in.
     """
-    placed = _with_places(trips.where(TIMED_TRIP), zones).withColumns(
-        {"metered": F.expr("if(trip_distance between 0.05 and 100, double(trip_distance), null)"), "mapped": straight_miles()}
-    )
+    metered = F.expr("if(trip_distance between 0.05 and 100, double(trip_distance), null)")
+    placed = _with_places(trips.where(TIMED_TRIP), zones).withColumns({"metered": metered, "mapped": straight_miles()})
     described = placed.selectExpr(
         "*",
         "ln(trip_duration_mins) as label",

@@ -3,7 +3,8 @@ WITH points AS (
     SELECT date_trunc('month', pickup_dt)::DATE AS month_start, trip_distance::DOUBLE AS miles,
            trip_duration_mins::DOUBLE AS mins, fare_amount::DOUBLE AS fare
     FROM stored_trips
-    WHERE fare_amount IS NOT NULL AND trip_duration_mins BETWEEN 1 AND 180 AND trip_distance * 60 <= 100 * trip_duration_mins
+    WHERE fare_amount IS NOT NULL AND trip_duration_mins BETWEEN 1 AND 180
+      AND trip_distance * 60 <= 100 * trip_duration_mins
 ), apart AS (
     SELECT *, mins - miles * regr_slope(mins, miles) OVER (PARTITION BY month_start) AS own_mins FROM points
 ), timed AS (

@@ -18,8 +18,8 @@ def monthly_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     All months are fitted in one pass, from their means and covariances. The four results are null
     for a month with fewer than ``min_trips`` or without a single best fit.
     """
-    usable = trips.where(f"fare_amount is not null and {TIMED_TRIP} and trip_distance * 60 <= {MAX_MPH} * trip_duration_mins")
-    points = usable.selectExpr(
+    possible = trips.where(f"{TIMED_TRIP} and trip_distance * 60 <= {MAX_MPH} * trip_duration_mins")
+    points = possible.where("fare_amount is not null").selectExpr(
         "trunc(date(pickup_dt), 'month') as month_start",
         "double(trip_distance) as miles",
         "double(trip_duration_mins) as mins",

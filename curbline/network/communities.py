@@ -58,7 +58,8 @@ def _after_moves(assessment: _Assessment, moves: int, min_gain: float) -> DataFr
     if moves < assessment.movers:
         best_moves = zones.orderBy(F.desc("gain"), F.desc("zone")).limit(moves)
         moving = F.struct("gain", "zone") >= best_moves.agg(F.min(F.struct("gain", "zone"))).scalar()
-    return zones.select("zone", "degree", F.when(moving, F.col("best")).otherwise(F.col("community")).alias("community"))
+    community = F.when(moving, F.col("best")).otherwise(F.col("community"))
+    return zones.select("zone", "degree", community.alias("community"))
 
 
 def _assess(links: DataFrame, grouping: DataFrame, ends: int, min_gain: float) -> _Assessment:

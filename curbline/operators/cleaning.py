@@ -12,22 +12,31 @@ from curbline.functions.clock import date_of, parse_wall_clock, seconds_between
 from curbline.operators.messages import decode_messages
 from curbline.operators.projection import with_columns_once
 from curbline.operators.records import raw_trips
+from curbline.schemas import AMOUNT
+
+# The values that no rule bounds, and the least size that is too large for their columns once it is rounded.
+UNBOUNDED_AMOUNTS = ("fare_amount", "tip_amount", "total_amount", "trip_duration_mins")
+OVERSIZED = 10 ** (AMOUNT.precision - AMOUNT.scale) - 0.005
 
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The limits of a believable trip. Those of fare and distance are excluded, those of passengers included."""
+    """The limits of a believable trip. Those of fare and distance are excluded, those of passengers included.
+
+    A value too large for the trip table fails the load. With ``reject_oversized``, its trip is dropped instead.
+    """
 
     min_fare: float = 0
     min_distance: float = 0
     max_distance: float = 200
     min_passengers: int = 1
     max_passengers: int = 6
+    reject_oversized: bool = False
 
     @property
     def checks(self) -> dict[str, str]:
         """The SQL condition of each rule, over a trip with parsed times. A null fails its rule."""
-        return {
+        checks = {
             "pickup": "pickup_dt is not null",
             "dropoff": "dropoff_dt is not null",
             "fare_present": "fare_amount is not null and not isnan(fare_amount)",
@@ -35,6 +44,11 @@ class CleaningRules:
             "distance": f"trip_distance > {self.min_distance} and trip_distance < {self.max_distance}",
             "passengers": f"passenger_count between {self.min_passengers} and {self.max_passengers}",
         }
+        if self.reject_oversized:
+            minutes = "(unix_timestamp(dropoff_dt) - unix_timestamp(pickup_dt)) / 60"
+            sizes = ", ".join(f"abs({value})" for value in ("fare_amount", "tip_amount", "total_amount", minutes))
+            checks["size"] = f"greatest({sizes}, 0) < {OVERSIZED}"
+        return checks
 
     def passes(self, *names: str) -> str:
         """The condition that all the named rules hold; all rules if none is named."""

@@ -77,7 +77,9 @@ def file_layouts(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES)
     )
 
 
-def harmonize_columns(rows: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES, keep: Sequence[str] = ()) -> DataFrame:
+def harmonize_columns(
+    rows: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rename the recognised columns of one layout to their fields, and drop all others but ``keep``."""
     sources: dict[str, str] = {}
     for name in rows.columns:

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 from curbline.functions.numbers import finite
 from curbline.operators.projection import with_columns_once
 from curbline.schemas import BOOLEAN, DOUBLE, MESSAGE_KEY, RAW_TRIP, record
 
-_ENVELOPE = record(trip=RAW_TRIP, end=BOOLEAN)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -21,16 +21,22 @@ def encode_trips(trips: DataFrame) -> DataFrame:
     return trips.select(text.cast("binary").alias("payload"))
 
 
+def with_document(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
+    """Add the payload, parsed into ``shape``, as ``document``. It is null unless the payload is one JSON object."""
+    # from_json ignores whatever trails the first value. In an envelope, that keeps it from reaching the end mark.
+    enveloped = F.concat(F.lit('{"body":'), F.expr("try_validate_utf8(string(payload))"), F.lit(',"end":true}'))
+    envelope = F.from_json(enveloped, record(body=shape, end=BOOLEAN), _JSON_OPTIONS)
+    parsed = with_columns_once(messages, document=envelope)
+    return parsed.withColumn("document", F.expr("if(document.end, document.body, null)"))
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """The columns in ``keep`` and the nine fields of each payload. No message is dropped.
 
     A payload that is not one JSON object in UTF-8 gives nine nulls. A missing, mistyped or
     non-finite value gives null for that field alone.
     """
-    # from_json ignores whatever trails the first value. In an envelope, that keeps it from reaching the end mark.
-    enveloped = F.concat(F.lit('{"trip":'), F.expr("try_validate_utf8(string(payload))"), F.lit(',"end":true}'))
-    parsed = with_columns_once(messages, envelope=F.from_json(enveloped, _ENVELOPE, _JSON_OPTIONS))
-    fields = parsed.selectExpr(*keep, "inline(array(if(envelope.end, envelope.trip, null)))")
+    fields = with_document(messages, RAW_TRIP).selectExpr(*keep, "inline(array(document))")
     return fields.withColumns({field.name: finite(F.col(field.name)) for field in RAW_TRIP if field.dataType == DOUBLE})
 
 

@@ -4,7 +4,8 @@ WITH documents AS (
 ), fields AS (
     SELECT *, [
         CASE WHEN json_type(doc, name) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN try_cast(doc ->> name AS DOUBLE) END
-        FOR name IN ['trip_distance', 'pickup_location', 'dropoff_location', 'fare_amount', 'tip_amount', 'total_amount']
+        FOR name IN ['trip_distance', 'pickup_location', 'dropoff_location',
+                     'fare_amount', 'tip_amount', 'total_amount']
     ] AS numbers
     FROM documents
 ), records AS (

@@ -50,6 +50,12 @@ def with_ids(rows: DataFrame, first_id: int) -> DataFrame:
     return rows.withColumn("id", F.monotonically_increasing_id() + first_id)
 
 
+def with_hour_ids(hours: DataFrame, first_id: int) -> DataFrame:
+    """Number rows of different hours from ``first_id`` on. An id follows from the hour, whatever the row order."""
+    hours_since_year_one = F.expr("bigint(datediff(pickup_date, date'0001-01-01')) * 24 + pickup_hour")
+    return hours.withColumn("id", hours_since_year_one + first_id)
+
+
 def load_time() -> str:
     """The present moment in UTC, as wall-clock text."""
     return datetime.now(timezone.utc).replace(tzinfo=None).isoformat(" ")

@@ -14,6 +14,7 @@ from curbline.operators.messages import encode_trips
 from curbline.operators.serving import daily_summary
 from curbline.plans.batch import BatchJob
 from curbline.schemas import HOURS
+from curbline.sources.datasets import LOG_FOLDER
 from curbline.sources.message_log import FileLog, MessageLog
 from curbline.sources.store import ParquetStore
 from curbline.sources.trip_files import read_trip_files
@@ -30,7 +31,11 @@ class IngestReport:
 
 
 def ingest_files(
-    spark: SparkSession, path: str, log: MessageLog, file_format: str = "csv", rules: Sequence[HeaderRule] = HEADER_RULES
+    spark: SparkSession,
+    path: str,
+    log: MessageLog,
+    file_format: str = "csv",
+    rules: Sequence[HeaderRule] = HEADER_RULES,
 ) -> IngestReport:
     """Publish one message per line that has pickup text and a positive fare.
 
@@ -56,7 +61,7 @@ def publish_table(rows: DataFrame, log: MessageLog, name: str | None = None) ->
 
 def files_to_summary(spark: SparkSession, path: str, root: str, file_format: str = "csv") -> DataFrame:
     """Publish the files to the log under ``root``, then load the tables there, and summarise the stored hours."""
-    log, store = FileLog(spark, f"{root}/log"), ParquetStore(spark, root)
+    log, store = FileLog(spark, f"{root}/{LOG_FOLDER}"), ParquetStore(spark, root)
     ingest_files(spark, path, log, file_format)
     BatchJob(spark, log, store, store.ledger_path).run(new_only=True)
     return daily_summary(store.read(HOURS))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.cleaning import with_pickup_hour
 from curbline.operators.lookup import Lookup
-from curbline.operators.rollups import PARTIALS, measures, merge_partials, stored_partials, trip_partials
-from curbline.operators.storage import storable, with_ids
-from curbline.schemas import HOUR, HOUR_KEY, HOURLY_MEASURES, TEXT, TRIPS, record
+from curbline.operators.rollups import PARTIALS, hourly_rollup, measures, merge_partials, stored_partials, trip_partials
+from curbline.operators.storage import storable, with_hour_ids, with_ids
+from curbline.quality.stored import disagreeing_hours
+from curbline.schemas import HOUR, HOUR_KEY, HOURLY_MEASURES, HOURS, TEXT, TRIPS, record
 from curbline.scratch import materialize, staged
 from curbline.sources.datasets import write_table
 from curbline.sources.store import ParquetStore, by_date
@@ -36,6 +38,17 @@ def compact_hours(hours: DataFrame) -> DataFrame:
     return stored_partials(hours, *extra).select(*HOUR_KEY, *measures(), "source_rows", "last_inserted_at")
 
 
+def repair_hours(trips: DataFrame, hours: DataFrame, first_id: int) -> DataFrame:
+    """The hourly table brought into line with the trips.
+
+    The rows of an hour that agrees stay as they are. Any other hour gets one row computed from its
+    trips, with an id from ``first_id`` on, or none if it has no trips.
+    """
+    wrong = Lookup.computed(disagreeing_hours(trips, hours).select(*HOUR_KEY))
+    rebuilt = hourly_rollup(wrong.join(with_pickup_hour(trips), HOUR_KEY, "left_semi"))
+    return storable(with_hour_ids(rebuilt, first_id), HOURS).unionByName(wrong.join(hours, HOUR_KEY, "left_anti"))
+
+
 class MergedHours:
     """An hourly table with exactly one row per date and hour, into which batches of trips are merged.
 

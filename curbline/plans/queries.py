@@ -1,11 +1,13 @@
 """Ingestion, loading, serving and upkeep, each run over the tables of a data folder.
 
-Jobs that write do so into fresh scratch folders and answer from what they wrote, so the data
-folder is never changed. To keep the output, call the underlying job with a path of your own.
+Jobs that write answer from what they wrote, and never change the data folder. Their output goes to
+``path`` where they take one, and otherwise to a scratch folder that ends with the application.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ from curbline.operators.cleaning import clean_messages, clean_trips
 from curbline.operators.headers import discover_columns
 from curbline.operators.messages import decode_messages
 from curbline.operators.rollups import unrounded_rollup
-from curbline.operators.storage import storable, with_ids
+from curbline.operators.serving import DEFAULT_HOURS, DEFAULT_TRIPS, Day
+from curbline.operators.storage import next_id, storable, with_ids
 from curbline.plans import maintenance
 from curbline.plans.batch import BatchJob
 from curbline.plans.ingestion import files_to_summary, ingest_files, publish_table
 from curbline.schemas import HOUR_KEY, HOURLY_MEASURES, HOURS, TRIPS
-from curbline.scratch import scratch_folder
-from curbline.sources.datasets import read_table, table_path, write_table
+from curbline.scratch import scratch_folder, scratch_path
+from curbline.sources.datasets import read_table, table_path, trips_and_hours, write_table
 from curbline.sources.jdbc import JdbcStore
 from curbline.sources.message_log import FileLog, KafkaLog
 from curbline.sources.store import ParquetStore
@@ -39,24 +42,19 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.count_lines(files.lines, records.resolve_layouts(files.headers))
 
 
-def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the trip files to a new log, and return the trips read back from it."""
-    log = FileLog(spark, scratch_folder(spark, "log"))
-    ingest_files(spark, table_path(data_dir, "trip_lines"), log, "lines")
+def ingest_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the trip files to a log, and return the trips read back from it."""
+    log = FileLog(spark, path or scratch_folder(spark, "log"))
+    ingest_files(spark, table_path(spark, data_dir, "trip_lines"), log, "lines")
     return decode_messages(log.read(), keep=())
 
 
-def broker_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the zone-layout trips to a topic, and return the trips read back from it.
+def broker_publish(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "trips") -> DataFrame:
+    """Publish the zone-layout trips to a Kafka topic, and return the trips read back from it.
 
-    The settings ``spark.curbline.kafka.servers`` and ``spark.curbline.kafka.topic`` name the broker.
-    Without them no broker is contacted, and a file log takes the topic's place.
+    Without ``servers`` no broker is contacted, and a file log takes the topic's place.
     """
-    servers = spark.conf.get("spark.curbline.kafka.servers", None)
-    if servers:
-        log = KafkaLog(spark, servers, spark.conf.get("spark.curbline.kafka.topic"))
-    else:
-        log = FileLog(spark, scratch_folder(spark, "topic"))
+    log = KafkaLog(spark, servers, topic) if servers else FileLog(spark, scratch_folder(spark, "topic"))
     publish_table(read_table(spark, data_dir, "zone_trips"), log)
     return decode_messages(log.read(), keep=())
 
@@ -66,8 +64,8 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(read_table(spark, data_dir, "trip_messages"))
 
 
-def _new_store(spark: SparkSession, trips: DataFrame | None = None) -> ParquetStore:
-    store = ParquetStore(spark, scratch_folder(spark, "store"))
+def _new_store(spark: SparkSession, trips: DataFrame | None = None, path: str | None = None) -> ParquetStore:
+    store = ParquetStore(spark, path or scratch_folder(spark, "store"))
     if trips is not None:
         store.create_tables()
         store.append(TRIPS, trips)
@@ -75,12 +73,12 @@ def _new_store(spark: SparkSession, trips: DataFrame | None = None) -> ParquetSt
 
 
 def _batch_job(spark: SparkSession, data_dir: str, store: ParquetStore) -> BatchJob:
-    return BatchJob(spark, FileLog(spark, table_path(data_dir, "trip_messages")), store, store.ledger_path)
+    return BatchJob(spark, FileLog(spark, table_path(spark, data_dir, "trip_messages")), store, store.ledger_path)
 
 
-def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch job over the whole log into empty tables, and return the stored hourly rows."""
-    store = _new_store(spark)
+def run_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Run the batch job over the whole log, and return the stored hourly rows."""
+    store = _new_store(spark, path=path)
     _batch_job(spark, data_dir, store).run()
     return store.read(HOURS).drop("id", "inserted_at")
 
@@ -118,9 +116,10 @@ def incremental_batch(spark: SparkSession, data_dir: str, first_run_at: str = "2
     return store.read(HOURS).select(run_no.alias("run_no"), *HOUR_KEY, *HOURLY_MEASURES)
 
 
-def files_to_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def files_to_daily_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Everything from one entry point: trip files, message log, stored tables, daily summary."""
-    return files_to_summary(spark, table_path(data_dir, "trip_lines"), scratch_folder(spark, "store"), "lines")
+    lines = table_path(spark, data_dir, "trip_lines")
+    return files_to_summary(spark, lines, path or scratch_folder(spark, "store"), "lines")
 
 
 def archive_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,27 +128,33 @@ def archive_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrounded_rollup(clean_trips(older.unionByName(newer)))
 
 
-def jdbc_append(spark: SparkSession, data_dir: str, store: JdbcStore | None = None) -> DataFrame:
+def jdbc_append(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
     """Append the stored trips and hours to a database with new ids, and tally by date what it gives back.
 
-    The database is ``store``, else the one at the setting ``spark.curbline.jdbc.url``, else an embedded one.
+    Without ``url`` the database is an embedded one, which only a local session can use.
     """
-    if store is None:
-        url = spark.conf.get("spark.curbline.jdbc.url", None)
-        store = JdbcStore(spark, url) if url else JdbcStore.embedded(spark)
+    store = JdbcStore(spark, url, properties) if url else JdbcStore.embedded(spark)
     store.create_tables()
-    loaded = []
-    for table, source, amount in ((TRIPS, "stored_trips", "total_amount"), (HOURS, "stored_hours", "total_revenue")):
-        rows = read_table(spark, data_dir, source).drop("id", "inserted_at")
+    for table, rows in zip((TRIPS, HOURS), trips_and_hours(spark, data_dir), strict=True):
         store.append(table, storable(with_ids(rows, store.next_id(table)), table))
-        loaded.append(store.read(table).selectExpr(f"'{table.name}' table_name", "pickup_date", "id", f"{amount} amount"))
-    tallies = [F.expr("count(*) row_count"), F.expr("count(distinct id) distinct_ids"), revenue("amount").alias("revenue")]
-    return loaded[0].unionByName(loaded[1]).groupBy("table_name", "pickup_date").agg(*tallies)
+
+    trips, hours = (
+        store.read(table).selectExpr(f"'{table.name}' as table_name", "pickup_date", "id", f"{amount} as amount")
+        for table, amount in ((TRIPS, "total_amount"), (HOURS, "total_revenue"))
+    )
+    dates = trips.unionByName(hours).groupBy("table_name", "pickup_date")
+    return dates.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("distinct_ids"),
+        revenue("amount").alias("revenue"),
+    )
 
 
-def date_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_partitioned_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Lay the stored trips out by date and hour, and describe each hour of the written table."""
-    written = _new_store(spark, read_table(spark, data_dir, "stored_trips")).read(TRIPS)
+    written = _new_store(spark, read_table(spark, data_dir, "stored_trips"), path).read(TRIPS)
     return written.groupBy(*HOUR_KEY).agg(
         F.count("*").alias("trips"),
         F.min("pickup_dt").alias("first_pickup"),
@@ -158,40 +163,42 @@ def date_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hundred stored hourly rows, newest day first."""
-    return serving.hourly_stats(read_table(spark, data_dir, "stored_hours"))
+def hourly_stats(
+    spark: SparkSession, data_dir: str, date: Day = None, hour: int | None = None, limit: int = DEFAULT_HOURS
+) -> DataFrame:
+    """Stored hourly rows, newest day first, optionally of one date or hour of the day."""
+    return serving.hourly_stats(read_table(spark, data_dir, "stored_hours"), date, hour, limit)
 
 
 def hourly_stats_at_hour(spark: SparkSession, data_dir: str, hour: int = 0, limit: int = 1000) -> DataFrame:
     """The stored rows of one hour of the day across dates, newest first."""
-    return serving.hourly_stats(read_table(spark, data_dir, "stored_hours"), hour=hour, limit=limit)
+    return hourly_stats(spark, data_dir, hour=hour, limit=limit)
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, mean fare and revenue of the latest 30 days that have data."""
-    return serving.daily_summary(read_table(spark, data_dir, "stored_hours"))
+def daily_summary(spark: SparkSession, data_dir: str, date: Day = None) -> DataFrame:
+    """Trips, mean fare and revenue of the latest 30 days that have data, or of one date."""
+    return serving.daily_summary(read_table(spark, data_dir, "stored_hours"), date)
 
 
 def daily_summary_on_date(spark: SparkSession, data_dir: str, date: str = "2016-12-30") -> DataFrame:
     """Trips, mean fare and revenue of one day, however old."""
-    return serving.daily_summary(read_table(spark, data_dir, "stored_hours"), date)
+    return daily_summary(spark, data_dir, date)
 
 
-def recent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty stored trips with the latest pickups."""
-    return serving.recent_trips(read_table(spark, data_dir, "stored_trips"))
+def recent_trips(spark: SparkSession, data_dir: str, date: Day = None, limit: int = DEFAULT_TRIPS) -> DataFrame:
+    """The stored trips with the latest pickups, optionally of one date."""
+    return serving.recent_trips(read_table(spark, data_dir, "stored_trips"), date, limit)
 
 
 def recent_trips_on_date(spark: SparkSession, data_dir: str, date: str = "2017-03-10", limit: int = 500) -> DataFrame:
     """The latest stored trips of one day."""
-    return serving.recent_trips(read_table(spark, data_dir, "stored_trips"), date, limit)
+    return recent_trips(spark, data_dir, date, limit)
 
 
-def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_chronological(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export all hourly statistics in time order, and return them numbered."""
     hours = read_table(spark, data_dir, "stored_hours").select("id", *HOUR_KEY, *HOURLY_MEASURES)
-    return maintenance.export_chronological(hours, f"{scratch_folder(spark, 'export')}/hours").orderBy("row_no")
+    return maintenance.export_chronological(hours, path or scratch_path(spark, "export")).orderBy("row_no")
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,15 +224,24 @@ def overwrite_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_hours(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the hourly table with one row per hour, and return it."""
     compacted = maintenance.compact_hours(read_table(spark, data_dir, "stored_hours"))
-    return write_table(compacted.sortWithinPartitions(*HOUR_KEY), f"{scratch_folder(spark, 'compacted')}/hours")
+    return write_table(compacted.sortWithinPartitions(*HOUR_KEY), path or scratch_path(spark, "compacted"))
+
+
+def repair_hours(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the hourly table with the hours that disagree with the stored trips computed anew, and return it."""
+    trips, hours = trips_and_hours(spark, data_dir)
+    first_new_id = next_id(hours)
+    repaired = maintenance.repair_hours(trips, hours, first_new_id).sortWithinPartitions(*HOUR_KEY)
+    written = write_table(repaired, path or scratch_path(spark, "repaired"))
+    return written.selectExpr(*HOUR_KEY, *HOURLY_MEASURES, f"id >= {first_new_id} as is_rebuilt")
 
 
-def purge_reloaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_reloaded_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the trip table without the trips that reruns stored again, and list those."""
-    root = scratch_folder(spark, "purged")
+    root = path or scratch_folder(spark, "purged")
     trips = read_table(spark, data_dir, "stored_trips")
     removed = maintenance.purge_reloaded(trips, f"{root}/{TRIPS.name}", f"{root}/removed_trips")
     return removed.select("id", "pickup_dt", "total_amount", "inserted_at", "kept_id")

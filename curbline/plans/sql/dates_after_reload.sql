@@ -6,4 +6,6 @@ WITH delivered AS ${typed_trips}, afterwards AS (
     UNION ALL
     SELECT pickup_date, total_amount, 'kept' FROM stored_trips ANTI JOIN delivered USING (pickup_date)
 )
-SELECT pickup_date, count(*) AS trips, sum(total_amount)::DECIMAL(22, 2) AS revenue, outcome FROM afterwards GROUP BY ALL
+SELECT pickup_date, count(*) AS trips, sum(total_amount)::DECIMAL(22, 2) AS revenue, outcome
+FROM afterwards
+GROUP BY ALL

@@ -65,7 +65,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages from the earliest to the latest offset, with their sizes and the ids a first load gives them."""
-    log = FileLog(spark, table_path(data_dir, "trip_messages"))
+    log = FileLog(spark, table_path(spark, data_dir, "trip_messages"))
     messages = batch.numbered_messages(log, batch.offset_ranges(log), first_id=1)
     return messages.selectExpr("id", *MESSAGE_KEY, "sent_at", "bigint(length(payload)) as payload_bytes")
 
@@ -142,7 +142,7 @@ def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each clean message gets when the log is loaded on top of the stored trips."""
-    log = FileLog(spark, table_path(data_dir, "trip_messages"))
+    log = FileLog(spark, table_path(spark, data_dir, "trip_messages"))
     first_id = storage.next_id(read_table(spark, data_dir, "stored_trips"))
     messages = batch.numbered_messages(log, batch.offset_ranges(log), first_id)
     return cleaning.clean_messages(messages, keep=["id", *MESSAGE_KEY]).select("id", *MESSAGE_KEY)

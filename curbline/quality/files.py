@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.lookup import Lookup
 from curbline.operators.ordered import running_totals
 from curbline.scratch import materialize
 
-_LANES = ("a", "b")
+# A fingerprint is three sums of 40-bit hashes. The spare bits let a file have trillions of lines.
+_SUMS = {f"print_{lane}": f"term_{lane}" for lane in "abc"}
+_SPARE_BITS = 24
+_FINGERPRINT = ["place", *_SUMS]
 
 
 def covered_files(lines: DataFrame, block_bits: int = 18) -> DataFrame:
@@ -17,40 +21,34 @@ def covered_files(lines: DataFrame, block_bits: int = 18) -> DataFrame:
     Of equal files, the one with the smallest name covers the others. Files of one line are left out.
 
     No two files are ever compared. Every line is hashed together with its place, so the running sum
-    of those hashes is a 128-bit fingerprint of the file so far. A file is covered if its last
-    fingerprint occurs in a better file. Lines are handled in blocks, so a huge file is no burden.
+    of those hashes is a fingerprint of the file so far. A file is covered if its last fingerprint
+    occurs in a better file. Lines are handled in blocks, so a huge file is no burden.
     """
-    digests = materialize(
-        lines.selectExpr(
-            "file_name",
-            "line_no",
-            f"shiftright(line_no, {block_bits}) as block",
-            *[f"xxhash64('{lane}', line_text) as text_{lane}" for lane in _LANES],
-        )
+    digests = lines.selectExpr(
+        "file_name", "line_no", f"shiftright(line_no, {block_bits}) as block", "xxhash64(line_text) as digest"
     )
-    sizes = digests.groupBy("file_name").agg(F.count("*").alias("line_count"))
-    numbered = running_totals(digests.withColumn("one", F.lit(1)), ["file_name"], "line_no", {"place": "one"}, ["block"])
+    suspects = materialize(_starting_alike(digests)).withColumn("one", F.lit(1))
+    numbered = materialize(running_totals(suspects, ["file_name"], "line_no", {"place": "one"}, ["block"]))
     terms = numbered.selectExpr(
-        "file_name",
-        "line_no",
-        "block",
-        "place",
-        *[f"cast(xxhash64(text_{lane}, place) as decimal(19)) as term_{lane}" for lane in _LANES],
+        "*", *[f"shiftright(xxhash64('{term}', digest, place), {_SPARE_BITS}) as {term}" for term in _SUMS.values()]
     )
-    fingerprint = ["place", *[f"print_{lane}" for lane in _LANES]]
-    sums = {f"print_{lane}": f"term_{lane}" for lane in _LANES}
-    beginnings = running_totals(terms, ["file_name"], "line_no", sums, ["block"])
-    wholes = terms.groupBy("file_name").agg(
-        F.max("place").alias("place"), *[F.sum(term).alias(total) for total, term in sums.items()]
-    )
-    wholes = materialize(wholes.where("place > 1"))
-
-    covers = beginnings.join(wholes.select(*fingerprint), fingerprint, "left_semi").join(sizes, "file_name")
-    best = covers.groupBy(*fingerprint).agg(F.expr("min(struct(-line_count as minus_lines, file_name)) as best"))
-    return (
-        wholes.join(best, fingerprint)
-        .where("best.file_name != file_name")
-        .selectExpr(
-            "file_name", "best.file_name as copy_of", "place as line_count", "place = -best.minus_lines as is_whole"
-        )
+    beginnings = running_totals(terms, ["file_name"], "place", _SUMS, ["block"])
+    totals = [F.sum(term).alias(total) for total, term in _SUMS.items()]
+    wholes = materialize(terms.groupBy("file_name").agg(F.max("place").alias("place"), *totals))
+
+    sizes = wholes.selectExpr("file_name", "place as line_count")
+    covers = beginnings.join(wholes.select(*_FINGERPRINT).distinct(), _FINGERPRINT).join(sizes, "file_name")
+    best = covers.groupBy(*_FINGERPRINT).agg(F.expr("min(struct(-line_count as minus_lines, file_name)) as best"))
+    covered = wholes.join(best, _FINGERPRINT).where("best.file_name != file_name")
+    return covered.selectExpr(
+        "file_name", "best.file_name as copy_of", "place as line_count", "place = -best.minus_lines as is_whole"
     )
+
+
+def _starting_alike(digests: DataFrame) -> DataFrame:
+    """The lines of the files that share their second line with another file. No other lines are shuffled."""
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    second_lines = digests.withColumn("place", place).where("place = 2")
+    shared = second_lines.groupBy("digest").count().where("count > 1")
+    files = Lookup.computed(second_lines.join(shared, "digest", "left_semi").select("file_name"))
+    return files.join(digests, ["file_name"], "left_semi")

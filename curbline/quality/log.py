@@ -4,22 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from curbline.functions.clock import seconds_between
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages, parse_times
-from curbline.operators.messages import decode_messages, payload_digest, with_payload
+from curbline.operators.messages import decode_messages, payload_digest, with_document, with_payload
 from curbline.operators.ordered import percentile, value_places
-from curbline.schemas import MESSAGE, MESSAGE_KEY
+from curbline.schemas import MESSAGE, MESSAGE_KEY, RAW_TRIP, TEXT
 
-# The stages of cleaning in order, each with the rules that it adds.
-STAGES = {
-    "times": ("pickup", "dropoff"),
-    "fare_present": ("fare_present",),
-    "fare": ("fare",),
-    "distance": ("distance",),
-    "passengers": ("passengers",),
-}
-QUARANTINE_REASONS = ("pickup", "dropoff", "fare", "distance", "passengers")
+# Every cleaning rule is a stage of its own, except that those of the two times share one.
+_SHARED_STAGES = {"pickup": "times", "dropoff": "times"}
 
 
 def audit_offsets(messages: DataFrame, block_bits: int = 18) -> DataFrame:
@@ -64,13 +58,12 @@ def audit_offsets(messages: DataFrame, block_bits: int = 18) -> DataFrame:
 
 def count_stages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """How many messages are left after each stage of cleaning, and how many it dropped. One pass."""
-    applied: list[str] = []
-    left = ["count(*)"]
-    for added in STAGES.values():
-        applied += added
-        left.append(f"count_if({rules.passes(*applied)})")
-    counts = parse_times(decode_messages(messages, keep=())).selectExpr(f"array({', '.join(left)}) as counts")
-    return counts.select("counts", F.posexplode(F.lit(["read", *STAGES]))).selectExpr(
+    names = list(rules.checks)
+    left = {"read": "count(*)"}
+    for applied, name in enumerate(names, 1):
+        left[_SHARED_STAGES.get(name, name)] = f"count_if({rules.passes(*names[:applied])})"
+    counts = parse_times(decode_messages(messages, keep=())).selectExpr(f"array({', '.join(left.values())}) as counts")
+    return counts.select("counts", F.posexplode(F.lit(list(left)))).selectExpr(
         "pos + 1 as stage_no",
         "col as stage",
         "counts[pos] as rows_left",
@@ -81,10 +74,23 @@ def count_stages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 def rejected_messages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The messages that are no clean trip, payload untouched, with a ``bad_<rule>`` flag for every rule."""
     parsed = parse_times(decode_messages(messages, keep=MESSAGE.names))
-    flags = [f"({rules.passes(reason)}) is not true as bad_{reason}" for reason in QUARANTINE_REASONS]
+    reasons = [name for name in rules.checks if name != "fare_present"]
+    flags = [f"({rules.passes(reason)}) is not true as bad_{reason}" for reason in reasons]
     return parsed.where(f"({rules.passes()}) is not true").selectExpr(*MESSAGE.names, *flags)
 
 
+def field_census(messages: DataFrame) -> DataFrame:
+    """Every field name in the payloads, with how often and when it was sent. Decoding ignores the unknown ones."""
+    fields = with_document(messages, MapType(TEXT, TEXT)).selectExpr("sent_at", "explode(document) (field_name, value)")
+    return fields.groupBy("field_name").agg(
+        F.col("field_name").isin(RAW_TRIP.names).alias("is_known"),
+        F.expr("count(*) as occurrences"),
+        F.expr("count_if(value is null) as null_values"),
+        F.expr("min(sent_at) as first_sent_at"),
+        F.expr("max(sent_at) as last_sent_at"),
+    )
+
+
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """One row per payload that the log holds more than once, named by its first message.
 

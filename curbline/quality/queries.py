@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbline.quality import files, log, raw, stored
-from curbline.scratch import scratch_folder
-from curbline.sources.datasets import read_table, write_table
+from curbline.operators.messages import decode_messages, encode_trips
+from curbline.quality import files, log, mending, raw, stored
+from curbline.scratch import scratch_path
+from curbline.sources.datasets import read_table, trips_and_hours, trips_and_zones, write_table
+from curbline.sources.message_log import FileLog
 
 
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,20 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the rejected messages to a quarantine table, to be mended and sent again, and list their faults."""
     rejected = log.rejected_messages(read_table(spark, data_dir, "trip_messages"))
-    return write_table(rejected, path or f"{scratch_folder(spark, 'quarantine')}/messages").drop("payload")
+    return write_table(rejected, path or scratch_path(spark, "quarantine")).drop("payload")
+
+
+def mend_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the rejected messages that only need their form mended to a log of their own, and return its trips."""
+    mended = FileLog(spark, path or scratch_path(spark, "mended"))
+    rejected = log.rejected_messages(read_table(spark, data_dir, "trip_messages"))
+    mended.publish(encode_trips(mending.mended_trips(rejected)))
+    return decode_messages(mended.read(), keep=())
+
+
+def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names that senders use, so that a renamed or added field is noticed."""
+    return log.field_census(read_table(spark, data_dir, "trip_messages"))
 
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +82,19 @@ def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the stored trips and the stored hourly statistics disagree."""
-    trips, hours = read_table(spark, data_dir, "stored_trips"), read_table(spark, data_dir, "stored_hours")
-    return stored.disagreeing_hours(trips, hours)
+    return stored.disagreeing_hours(*trips_and_hours(spark, data_dir))
+
+
+def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both stored tables can be read, are fresh, have unique ids and file their rows rightly."""
+    return stored.vital_signs(*trips_and_hours(spark, data_dir))
+
+
+def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much distances, durations, fares and tips moved each week, which shows new tariffs and broken feeds."""
+    return stored.weekly_shifts(read_table(spark, data_dir, "stored_trips"))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips that cost far more than their route usually does."""
-    return stored.fare_outliers(read_table(spark, data_dir, "stored_trips"), read_table(spark, data_dir, "city_zones"))
+    return stored.fare_outliers(*trips_and_zones(spark, data_dir))

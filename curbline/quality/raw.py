@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions.geo import straight_miles
 from curbline.functions.numbers import finite
-from curbline.operators.cleaning import clean_archive
-from curbline.schemas import AMOUNT, CHARGES
+from curbline.operators.cleaning import OVERSIZED, UNBOUNDED_AMOUNTS, clean_archive
+from curbline.schemas import CHARGES
 
 PROFILED_FIELDS = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
-UNBOUNDED_AMOUNTS = ("fare_amount", "tip_amount", "total_amount", "trip_duration_mins")
 HALF_CENT = 0.005
 
 MAX_HOURS = 6
@@ -27,8 +26,7 @@ def overflowing_values(zone_trips: DataFrame) -> DataFrame:
     trips = clean_archive(zone_trips, keep=["pulocationid"])
     trip = ["pickup_dt", "dropoff_dt", F.col("pulocationid").alias("pickup_location")]
     values = trips.unpivot(trip, UNBOUNDED_AMOUNTS, "column_name", "amount")
-    least_too_large = 10 ** (AMOUNT.precision - AMOUNT.scale) - HALF_CENT
-    return values.where(F.abs("amount") >= least_too_large)
+    return values.where(F.abs("amount") >= OVERSIZED)
 
 
 def profile_fields(rows: DataFrame) -> DataFrame:

@@ -26,9 +26,8 @@ def busiest_hours(hours: DataFrame) -> DataFrame:
         revenue("total_revenue").alias("revenue"),
     )
     day = Window.partitionBy("pickup_date")
-    ranked = combined.withColumns(
-        {"day_trips": F.sum("trips").over(day), "place": F.row_number().over(day.orderBy(F.desc("trips"), "pickup_hour"))}
-    )
+    place = F.row_number().over(day.orderBy(F.desc("trips"), "pickup_hour"))
+    ranked = combined.withColumns({"day_trips": F.sum("trips").over(day), "place": place})
     return ranked.where("place = 1").drop("place")
 
 
@@ -89,7 +88,8 @@ def weekly_trend(hours: DataFrame) -> DataFrame:
         F.expr("sum(revenue) filter (where age < 7)").cast(REVENUE).alias("revenue_7d"),
         F.expr("max(trips) filter (where age = 7) as trips_week_before"),
     )
-    return trend.where("total_trips is not null").withColumn("week_ratio", F.try_divide("total_trips", "trips_week_before"))
+    ratio = F.try_divide("total_trips", "trips_week_before")
+    return trend.where("total_trips is not null").withColumn("week_ratio", ratio)
 
 
 def unusual_hours(hours: DataFrame, threshold: float = 5) -> DataFrame:

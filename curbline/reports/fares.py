@@ -33,8 +33,8 @@ def by_distance(trips: DataFrame) -> DataFrame:
 def tipping(zone_trips: DataFrame) -> DataFrame:
     """How often and how much clean trips are tipped, by way of payment and hour. The median is exact."""
     key = ["payment_type", "pickup_hour"]
-    trips = clean_archive(zone_trips, keep=["payment_type"]).withColumn("rate", F.try_divide("tip_amount", "fare_amount"))
-    rates = trips.groupBy(*key, "rate").agg(
+    trips = clean_archive(zone_trips, keep=["payment_type"])
+    rates = trips.groupBy(*key, F.try_divide("tip_amount", "fare_amount").alias("rate")).agg(
         F.expr("count(*) as trips"), F.expr("count_if(tip_amount > 0) as tipped"), F.expr("sum(tip_amount) as tips")
     )
     rates = materialize(rates)
@@ -45,8 +45,9 @@ def tipping(zone_trips: DataFrame) -> DataFrame:
     )
     # The arc tangent maps rates of any size onto a few hundred blocks, finest where most rates lie.
     places = value_places(rates, key, "rate", weight="trips", block=F.floor(F.atan("rate") * 100))
-    medians = places.groupBy(*key).agg(median("rate").alias("median_tip_rate")).toDF("payment", "hour", "median_tip_rate")
-    return totals.join(medians, F.expr("payment_type <=> payment and pickup_hour = hour"), "left").drop("payment", "hour")
+    medians = places.groupBy(*key).agg(median("rate")).toDF("payment", "hour", "median_tip_rate")
+    same_group = F.expr("payment_type <=> payment and pickup_hour = hour")
+    return totals.join(medians, same_group, "left").drop("payment", "hour")
 
 
 def fare_quantiles(trips: DataFrame) -> DataFrame:

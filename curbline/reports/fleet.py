@@ -12,6 +12,8 @@ from curbline.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_P
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
 
+_BOTH_ENDS = "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false)"
+
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per date: the trips that start, and the most that are under way at any of its pickups, and when.
@@ -44,11 +46,9 @@ def _from_start(spans: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 def cab_balance(trips: DataFrame) -> DataFrame:
     """Dropoffs against pickups per location and hour, and their difference summed from midnight."""
-    ends = trips.selectExpr(
-        "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false) as (location_id, at, is_pickup)"
-    )
     flows = (
-        ends.where("location_id is not null")
+        trips.selectExpr(f"{_BOTH_ENDS} as (location_id, at, is_pickup)")
+        .where("location_id is not null")
         .groupBy("location_id", date_of("at").alias("flow_date"), F.hour("at").alias("flow_hour"))
         .agg(F.expr("count_if(is_pickup) as pickups"), F.expr("count_if(not is_pickup) as dropoffs"))
         .withColumn("net_cabs", F.expr("dropoffs - pickups"))
@@ -98,8 +98,7 @@ def fewest_cab_runs(trips: DataFrame, zones: DataFrame, max_wait_minutes: int =
     """
     wait = max_wait_minutes * MICROS_PER_MINUTE
     ends = between_zones(trips.where("dropoff_dt > pickup_dt"), zones).selectExpr(
-        "date(pickup_dt) as pickup_date",
-        "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false) as (zone, instant, is_pickup)",
+        "date(pickup_dt) as pickup_date", f"{_BOTH_ENDS} as (zone, instant, is_pickup)"
     )
     instants = (
         ends.where("date(instant) = pickup_date")

@@ -23,7 +23,9 @@ def latest_by_location(trips: DataFrame, limit: int = 50) -> DataFrame:
     """The latest ``limit`` trips of each pickup location. Spark applies the limit in every task before the shuffle."""
     newest_first = Window.partitionBy("pickup_location").orderBy(F.desc("pickup_dt"), "id")
     latest = trips.withColumn("row_no", F.row_number().over(newest_first)).where(F.col("row_no") <= limit)
-    return latest.select("pickup_location", "row_no", "id", "pickup_dt", "dropoff_dt", "dropoff_location", "total_amount")
+    return latest.select(
+        "pickup_location", "row_no", "id", "pickup_dt", "dropoff_dt", "dropoff_location", "total_amount"
+    )
 
 
 def top_destinations(trips: DataFrame, zones: DataFrame, limit: int = 5) -> DataFrame:
@@ -37,7 +39,9 @@ def top_destinations(trips: DataFrame, zones: DataFrame, limit: int = 5) -> Data
             "trip_share": F.col("trips") / F.sum("trips").over(origin),
         }
     ).where(F.col("row_no") <= limit)
-    named = with_zone_details(ranked, zones, "zone_name", pickup_zone="pickup_location", dropoff_zone="dropoff_location")
+    named = with_zone_details(
+        ranked, zones, "zone_name", pickup_zone="pickup_location", dropoff_zone="dropoff_location"
+    )
     return named.select(
         "pickup_location", "row_no", "dropoff_location", "pickup_zone", "dropoff_zone", "trips", "trip_share", "revenue"
     )
@@ -50,7 +54,9 @@ def weekly_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     week_start = F.trunc(date_of("pickup_dt"), "week").alias("week_start")
     return located.groupBy(week_start, "pickup_district", "dropoff_district").agg(
-        F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"), revenue("total_amount").alias("revenue")
+        F.count("*").alias("trips"),
+        F.sum("passenger_count").alias("passengers"),
+        revenue("total_amount").alias("revenue"),
     )
 
 
@@ -58,10 +64,9 @@ def typical_and_high(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of each route's durations and fares."""
     timed = trips.dropna(subset=[*ROUTE, "fare_amount"]).where("trip_duration_mins > 0")
     values = timed.selectExpr(*ROUTE, "stack(2, false, trip_duration_mins, true, fare_amount) as (is_fare, value)")
-    percentiles = (
-        value_places(values, [*ROUTE, "is_fare"], "value")
-        .groupBy(*ROUTE, "is_fare")
-        .agg(F.sum("copies").alias("trips"), percentile("value", 50).alias("median"), percentile("value", 90).alias("p90"))
+    places = value_places(values, [*ROUTE, "is_fare"], "value")
+    percentiles = places.groupBy(*ROUTE, "is_fare").agg(
+        F.sum("copies").alias("trips"), percentile("value", 50).alias("median"), percentile("value", 90).alias("p90")
     )
     return percentiles.groupBy(*ROUTE).agg(
         F.expr("max(trips) as trips"),

@@ -4,8 +4,9 @@ WITH ends AS (
     UNION ALL
     SELECT dropoff_location, dropoff_dt, 1 FROM stored_trips
 ), flows AS (
-    SELECT location_id, instant::DATE AS flow_date, hour(instant)::INT AS flow_hour, count(*) FILTER (change < 0) AS pickups,
-           count(*) FILTER (change > 0) AS dropoffs, sum(change)::BIGINT AS net_cabs
+    SELECT location_id, instant::DATE AS flow_date, hour(instant)::INT AS flow_hour,
+           count(*) FILTER (change < 0) AS pickups, count(*) FILTER (change > 0) AS dropoffs,
+           sum(change)::BIGINT AS net_cabs
     FROM ends
     WHERE location_id IS NOT NULL
     GROUP BY ALL

@@ -6,6 +6,7 @@ FROM (
     SELECT pickup_location, dropoff_location, count(*) AS trips,
            list(trip_duration_mins ORDER BY trip_duration_mins) AS mins, list(fare_amount ORDER BY fare_amount) AS fares
     FROM stored_trips
-    WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL AND fare_amount IS NOT NULL AND trip_duration_mins > 0
+    WHERE pickup_location IS NOT NULL AND dropoff_location IS NOT NULL
+      AND fare_amount IS NOT NULL AND trip_duration_mins > 0
     GROUP BY ALL
 )

@@ -46,6 +46,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path under the shared root at which nothing exists yet, for output that need not be kept."""
+    return (_new_folder(spark, label) / label).path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a reader of it.
 

@@ -1,4 +1,8 @@
-"""The Parquet tables of a data folder, each kept as ``<name>.parquet`` (a file or a folder)."""
+"""The Parquet tables of a data folder.
+
+A table is kept as ``<name>.parquet``, a file or a folder. The root that the ingestion and batch
+jobs fill is a data folder too, so every audit and report also runs on their output.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbline import schemas
+from curbline.sources.folders import Folder
 
 SCHEMAS = {
     "trip_lines": schemas.FILE_LINE,
@@ -21,20 +26,35 @@ SCHEMAS = {
     "city_zones": schemas.CITY_ZONE,
 }
 
+# How many files a stream takes at a time unless it is told otherwise.
+FILES_PER_PIECE = 1000
+
+LOG_FOLDER = "log"
+_JOB_OUTPUTS = {"trip_messages": LOG_FOLDER, "stored_trips": schemas.TRIPS.name, "stored_hours": schemas.HOURS.name}
+
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder, entry = Folder(spark, data_dir), f"{name}.parquet"
+    if name in _JOB_OUTPUTS and not folder.has(entry) and folder.has(_JOB_OUTPUTS[name]):
+        entry = _JOB_OUTPUTS[name]
+    return (folder / entry).path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # A log has a folder for each delivery. In any other table, folders are partitions.
+    reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", name == "trip_messages")
+    return reader.parquet(table_path(spark, data_dir, name)).selectExpr(*SCHEMAS[name].names)
 
 
 def trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "stored_trips"), read_table(spark, data_dir, "city_zones")
 
 
+def trips_and_hours(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "stored_trips"), read_table(spark, data_dir, "stored_hours")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return a reader of it. Fails if ``path`` exists."""
     rows.write.parquet(path)
@@ -44,15 +64,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_piece: int | None = None) -> DataFrame:
     """Stream the Parquet files at or below ``path``, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_piece:
-        reader = reader.option("maxFilesPerTrigger", files_per_piece)
+    reader = reader.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE)
     # The file source takes a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_piece: int | None = None) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_piece)
+    return stream_parquet(spark, table_path(spark, data_dir, name), SCHEMAS[name], files_per_piece)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

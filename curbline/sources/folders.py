@@ -27,7 +27,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self, name: str = ""):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
 
     @cached_property
     def _files(self):

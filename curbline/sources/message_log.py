@@ -5,9 +5,10 @@ Both kinds of log give rows of log_partition, log_offset, sent_at and payload.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping
-from typing import Protocol
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,25 @@ from curbline.sources.datasets import stream_parquet
 from curbline.sources.folders import Folder
 
 
+class OffsetRange(NamedTuple):
+    """The messages of one log partition, both ends included."""
+
+    log_partition: int
+    first_offset: int
+    last_offset: int
+
+
 class MessageLog(Protocol):
+    """The bounds given to a read only save work: a log may return more than it was asked for."""
+
     def publish(self, payloads: DataFrame, name: str | None = None) -> int:
         """Append one message per row of ``payload`` and return how many. ``name`` identifies the delivery."""
 
     def read(self, start_at: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a batch. The log may skip those before the ``start_at`` offset of their partition."""
+        """The messages as a batch, from the ``start_at`` offset of their partition or else from the earliest."""
+
+    def read_ranges(self, ranges: Sequence[OffsetRange]) -> DataFrame:
+        """The messages within ``ranges``, as a batch."""
 
     def stream(self, piece_size: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest on."""
@@ -34,6 +48,7 @@ class FileLog:
 
     Each delivery becomes visible at once, and a named delivery is never appended twice. Offsets
     grow from one delivery to the next but have holes, which lets tasks number their rows alone.
+    The bounds of a read reach the Parquet reader, which then skips the other deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 16):
@@ -60,9 +75,13 @@ class FileLog:
         messages = self.folder.read_tables(MESSAGE)
         if not start_at:
             return messages
-        # A condition this plain reaches the Parquet reader, which then skips the earlier deliveries.
-        unseen_partition = (F.col("log_partition") < min(start_at)) | (F.col("log_partition") >= _first_hole(start_at))
-        return messages.where((F.col("log_offset") >= min(start_at.values())) | unseen_partition)
+        may_be_new = ~F.col("log_partition").between(min(start_at), _first_hole(start_at) - 1)
+        return messages.where((F.col("log_offset") >= min(start_at.values())) | may_be_new)
+
+    def read_ranges(self, ranges: Sequence[OffsetRange]) -> DataFrame:
+        first = min((span.first_offset for span in ranges), default=0)
+        last = max((span.last_offset for span in ranges), default=-1)
+        return self.read().where(F.col("log_offset").between(first, last))
 
     def stream(self, piece_size: int | None = None) -> DataFrame:
         """``piece_size`` is a number of files."""
@@ -77,32 +96,67 @@ class FileLog:
 
 
 class KafkaLog:
-    """A Kafka topic. Needs Spark's Kafka connector on the class path; delivery is at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector on the class path; delivery is at least once.
+
+    The connector starts at given offsets only if it is told one for every partition. So name the
+    topic's number of ``partitions``, or the search for new messages begins at the earliest offsets.
+    """
 
     # Every replica acknowledges a message, and a failed send is tried again five times.
     PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
-
-    def __init__(self, spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None):
+    # A long partition is shared out over several tasks.
+    CONSUMER_OPTIONS = {"maxRecordsPerPartition": "1000000"}
+    _EARLIEST = -2
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        topic: str,
+        partitions: int | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.topic = topic
+        self.partitions = partitions
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, payloads: DataFrame, name: str | None = None) -> int:
         counted, observation = _counted(payloads)
         writer = counted.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.options(**{**self.PRODUCER_OPTIONS, **self.options}, topic=self.topic).mode("append").save()
+        writer.options(**(self.PRODUCER_OPTIONS | self.options), topic=self.topic).mode("append").save()
         return observation.get["messages"]
 
     def read(self, start_at: Mapping[int, int] | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.options, subscribe=self.topic)
-        return _from_records(reader.options(startingOffsets="earliest", endingOffsets="latest").load())
+        starts = "earliest"
+        if start_at and self.partitions:
+            starts = self._for_topic(dict.fromkeys(range(self.partitions), self._EARLIEST) | dict(start_at))
+        return self._messages(self.spark.read, subscribe=self.topic, startingOffsets=starts, endingOffsets="latest")
+
+    def read_ranges(self, ranges: Sequence[OffsetRange]) -> DataFrame:
+        return self._messages(
+            self.spark.read,
+            assign=self._for_topic([span.log_partition for span in ranges]),
+            startingOffsets=self._for_topic({span.log_partition: span.first_offset for span in ranges}),
+            endingOffsets=self._for_topic({span.log_partition: span.last_offset + 1 for span in ranges}),
+        )
 
     def stream(self, piece_size: int | None = None) -> DataFrame:
         """``piece_size`` is a number of messages."""
-        reader = self.spark.readStream.format("kafka").options(**self.options, subscribe=self.topic)
-        if piece_size:
-            reader = reader.option("maxOffsetsPerTrigger", piece_size)
-        return _from_records(reader.option("startingOffsets", "earliest").load())
+        pace = {"maxOffsetsPerTrigger": str(piece_size)} if piece_size else {}
+        return self._messages(self.spark.readStream, subscribe=self.topic, startingOffsets="earliest", **pace)
+
+    def _for_topic(self, value: list[int] | dict[int, int]) -> str:
+        return json.dumps({self.topic: value})
+
+    def _messages(self, reader, **selection: str) -> DataFrame:
+        records = reader.format("kafka").options(**(self.CONSUMER_OPTIONS | self.options | selection)).load()
+        return records.selectExpr(
+            "cast(partition as bigint) as log_partition",
+            "offset as log_offset",
+            "cast(timestamp as timestamp_ntz) as sent_at",
+            "value as payload",
+        )
 
 
 def _counted(payloads: DataFrame) -> tuple[DataFrame, Observation]:
@@ -113,12 +167,3 @@ def _counted(payloads: DataFrame) -> tuple[DataFrame, Observation]:
 def _first_hole(numbers: Mapping[int, int]) -> int:
     """The lowest number above the least key that is not a key."""
     return min(number + 1 for number in numbers if number + 1 not in numbers)
-
-
-def _from_records(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "cast(partition as bigint) as log_partition",
-        "offset as log_offset",
-        "cast(timestamp as timestamp_ntz) as sent_at",
-        "value as payload",
-    )

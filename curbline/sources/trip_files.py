@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions.numbers import ROWS_PER_TASK, row_in_task
 from curbline.schemas import FILE_LINE, TEXT, record
+from curbline.sources.datasets import FILES_PER_PIECE
 
 FORMATS = ("csv", "lines")
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"'}
 _LAST_SPLIT = 2**30 - 1
 
 
@@ -58,10 +60,14 @@ def read_trip_files(spark: SparkSession, path: str, file_format: str = "csv") ->
     return TripFiles.from_lines(spark.read.schema(FILE_LINE).parquet(str(path)))
 
 
-def stream_trip_files(spark: SparkSession, path: str, columns: Sequence[str], files_per_piece: int) -> DataFrame:
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The column names of CSV files that share one layout. A single line is read."""
+    return spark.read.options(**_CSV_OPTIONS).csv(str(path)).columns
+
+
+def stream_trip_files(
+    spark: SparkSession, path: str, columns: Sequence[str], files_per_piece: int | None = None
+) -> DataFrame:
     """Stream CSV files of one layout as text columns. A file with another header fails the stream."""
-    return (
-        spark.readStream.schema(record(**dict.fromkeys(columns, TEXT)))
-        .options(header=True, enforceSchema=False, escape='"', maxFilesPerTrigger=files_per_piece)
-        .csv(str(path))
-    )
+    reader = spark.readStream.schema(record(**dict.fromkeys(columns, TEXT))).options(**_CSV_OPTIONS)
+    return reader.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE).csv(str(path))

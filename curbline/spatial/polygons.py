@@ -62,12 +62,15 @@ class ZoneIndex:
     def locate(self, trips: DataFrame, end: str) -> DataFrame:
         """Add ``<end>_location`` and ``<end>_district``: the lowest zone that holds the point, edges included."""
         squares = {
-            f"square_{axis}": F.when(is_usable(end), F.floor(degrees / self.side)) for axis, degrees in zip("xy", point(end))
+            f"square_{axis}": F.when(is_usable(end), F.floor(degrees / self.side))
+            for axis, degrees in zip("xy", point(end))
         }
         joined = self._grid.join(trips.withColumns(squares), list(squares), "left")
         holds = _holds("zone.edges", f"{end}_longitude", f"{end}_latitude")
         found = joined.withColumn("found", F.expr(f"get(filter(candidates, zone -> zone.is_whole or {holds}), 0)"))
-        return found.selectExpr(*trips.columns, f"found.location_id as {end}_location", f"found.district as {end}_district")
+        return found.selectExpr(
+            *trips.columns, f"found.location_id as {end}_location", f"found.district as {end}_district"
+        )
 
     def _square(self, degrees: str) -> str:
         return f"floor({degrees} / {self.side!r}d)"

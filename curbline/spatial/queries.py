@@ -12,7 +12,8 @@ from curbline.spatial import grid, polygons
 def locate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real zone ids for the trips of the coordinate layout, so that both layouts can be compared."""
     located = polygons.with_zones(read_table(spark, data_dir, "geo_trips"), read_table(spark, data_dir, "city_zones"))
-    return located.select("tpep_pickup_datetime", "tpep_dropoff_datetime", *ROUTE, "pickup_district", "dropoff_district")
+    times = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+    return located.select(*times, *ROUTE, "pickup_district", "dropoff_district")
 
 
 def pickup_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules
+from curbline.session import setting
 from curbline.sources.folders import Folder
 from curbline.sources.versioned import VersionedTable
 
@@ -41,7 +42,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a piece at the interval ``every``, such as "1 minute"; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", (self.root / "checkpoint").path).trigger(**trigger).start()
+        return self.writer(stream).trigger(**trigger).start(checkpointLocation=(self.root / "checkpoint").path)
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Take everything that has arrived and not been taken yet, and wait until that is done."""
@@ -56,12 +57,14 @@ class UpsertJob(StreamJob):
     """A streaming aggregate whose changed rows are merged into a stored table after each piece.
 
     There is no watermark, so a row counts however late it comes. The state has one entry per
-    ``KEY``, which grows with the calendar and not with the traffic.
+    ``KEY``, which grows with the calendar and not with the traffic. Parsing and partial sums use the
+    whole cluster, but that small state needs few partitions, and each one costs a file per piece.
     """
 
     TABLE: str
     SCHEMA: StructType
     KEY: Sequence[str]
+    STATE_PARTITIONS = 4
 
     def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
@@ -74,6 +77,10 @@ class UpsertJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.store)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with setting(self.spark, "spark.sql.shuffle.partitions", self.STATE_PARTITIONS):
+            return super().start(stream, every)
+
     def store(self, changed: DataFrame, piece_no: int) -> None:
         if not self._table.upsert(piece_no, changed, self.KEY):
             # Spark saves its state only while the rows are being read, even if they are stored already.

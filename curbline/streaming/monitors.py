@@ -68,5 +68,7 @@ class FeedStretches(StreamJob):
         paused = spans.selectExpr("*", f"started_at >= {reached} + interval {self.pause} as follows_pause")
         numbered = paused.selectExpr("*", f"count_if(follows_pause) over ({in_order}) as stretch")
         return numbered.groupBy("log_partition", "stretch").agg(
-            F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("messages").alias("messages")
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("messages").alias("messages"),
         )

@@ -10,11 +10,9 @@ from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import DistrictDemand
 from curbline.streaming.trips import RecentTrips
 
-FILES_PER_PIECE = 1000
-
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "trip_messages", FILES_PER_PIECE)
+    return stream_table(spark, data_dir, "trip_messages")
 
 
 def stream_recent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +33,4 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's pickups in each district, moving on every fifteen minutes."""
     job = DistrictDemand(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "city_zones"))
-    return job.catch_up(stream_table(spark, data_dir, "zone_trips", FILES_PER_PIECE)).read()
+    return job.catch_up(stream_table(spark, data_dir, "zone_trips")).read()

@@ -120,10 +120,10 @@ class ClosedHours(StreamJob):
         try:
             now = parsed.agg(F.greatest(F.max("sent_at"), before).cast("string")).first()[0]
             trips = keep_clean(parsed, self.rules)
-            self._late.add_table(piece_name(piece_no), conform_types(trips.where(~on_time), TRIPS, [*MESSAGE_KEY, "sent_at"]))
-            self._partials.update(
-                piece_no, lambda hours: merge_partials(hours.where(was_open).unionByName(trip_partials(trips.where(on_time))))
-            )
+            late = conform_types(trips.where(~on_time), TRIPS, [*MESSAGE_KEY, "sent_at"])
+            self._late.add_table(piece_name(piece_no), late)
+            added = trip_partials(trips.where(on_time))
+            self._partials.update(piece_no, lambda hours: merge_partials(hours.where(was_open).unionByName(added)))
         finally:
             parsed.unpersist()
         closing = self._partials.read().where(self._closes_at <= F.lit(now).cast(WALL_CLOCK))

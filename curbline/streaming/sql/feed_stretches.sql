@@ -1,7 +1,8 @@
 -- Each partition's runs of messages that follow each other by less than thirty minutes.
 WITH paused AS (
     SELECT log_partition, sent_at,
-           sent_at >= lag(sent_at) OVER (PARTITION BY log_partition ORDER BY sent_at) + INTERVAL 30 MINUTES AS follows_pause
+           sent_at >= lag(sent_at) OVER (PARTITION BY log_partition ORDER BY sent_at) + INTERVAL 30 MINUTES
+               AS follows_pause
     FROM trip_messages
 ), numbered AS (
     SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY log_partition ORDER BY sent_at) AS stretch FROM paused

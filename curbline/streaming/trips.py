@@ -26,7 +26,8 @@ class CleanTrips(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = conform_types(clean_messages(stream, MESSAGE_KEY, self.rules), TRIPS, keep=MESSAGE_KEY)
-        return trips.writeStream.format("parquet").partitionBy("pickup_date").option("path", (self.root / TRIPS.name).path)
+        writer = trips.writeStream.format("parquet").partitionBy("pickup_date")
+        return writer.option("path", (self.root / TRIPS.name).path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet((self.root / TRIPS.name).path).selectExpr(*self.SCHEMA.names)
@@ -37,14 +38,17 @@ class RecentTrips(StreamJob):
 
     SCHEMA = record(**_OFFSET, pickup_dt=WALL_CLOCK, dropoff_dt=WALL_CLOCK, fare_amount=DOUBLE, total_amount=DOUBLE)
 
-    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES, limit: int = DEFAULT_TRIPS):
+    def __init__(
+        self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES, limit: int = DEFAULT_TRIPS
+    ):
         super().__init__(spark, root, rules)
         self.limit = limit
         self._table = self._versioned("recent_trips", self.SCHEMA)
         self._order = [F.desc("pickup_dt"), *MESSAGE_KEY]
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return clean_messages(stream, MESSAGE_KEY, self.rules).select(*self.SCHEMA.names).writeStream.foreachBatch(self.store)
+        trips = clean_messages(stream, MESSAGE_KEY, self.rules).select(*self.SCHEMA.names)
+        return trips.writeStream.foreachBatch(self.store)
 
     def store(self, trips: DataFrame, piece_no: int) -> None:
         self._table.update(piece_no, lambda listed: listed.unionByName(trips).orderBy(*self._order).limit(self.limit))
@@ -93,7 +97,8 @@ def _first_sightings(messages: DataFrame, seen: DataFrame) -> DataFrame:
     """
     message = "struct(sent_at, log_partition, log_offset, payload)"
     new = messages.selectExpr(
-        "digest", f"stack(2, date(sent_at), {message}, null, date(sent_at) + 1, null, sent_at) as (day, message, before)"
+        "digest",
+        f"stack(2, date(sent_at), {message}, null, date(sent_at) + 1, null, sent_at) as (day, message, before)",
     )
     old = seen.selectExpr("digest", "explode(array(date(sent_at), date(sent_at) + 1)) as day", "sent_at as before")
     days = old.unionByName(new, allowMissingColumns=True).groupBy("digest", "day")

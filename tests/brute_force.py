@@ -64,9 +64,8 @@ def zone_ranks(trips, zones) -> list[tuple]:
     n, out = len(counts), counts.sum(axis=1, keepdims=True)
     moves = np.where(out > 0, counts / np.maximum(out, 1), 1 / n)
     scores = np.linalg.solve(np.eye(n) - 0.85 * moves.T, np.full(n, 0.15 / n))
-    return [
-        (zone, int(counts[i].sum()), int(counts[:, i].sum()), float(scores[i])) for i, zone in enumerate(zone_ids(zones))
-    ]
+    leaving, arriving = (counts.sum(axis=axis).astype(int).tolist() for axis in (1, 0))
+    return list(zip(zone_ids(zones), leaving, arriving, scores.tolist()))
 
 
 def travel_times(trips, zones) -> list[tuple]:
@@ -143,5 +142,5 @@ def area_under_roc(truths, scores) -> float:
     """The chance that a true case scores above a false one, ties counting half."""
     truths, scores = np.array(truths), np.array(scores)
     false_scores = np.sort(scores[~truths])
-    below = np.searchsorted(false_scores, scores[truths], "left") + np.searchsorted(false_scores, scores[truths], "right")
+    below = sum(np.searchsorted(false_scores, scores[truths], side) for side in ("left", "right"))
     return float(below.sum() / 2 / len(false_scores) / truths.sum())
