@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any, get_type_hints
 
-from pyspark.sql import DataFrame
-
+from curbline.definitions import Query
 from curbline.models import queries as models
 from curbline.network import queries as network
 from curbline.plans import queries as plans
@@ -17,8 +16,6 @@ from curbline.reports import queries as reports
 from curbline.spatial import queries as spatial
 from curbline.streaming import queries as streaming
 
-Query = Callable[..., DataFrame]
-
 QUERIES: dict[str, Query] = {
     name: function
     for module in (plans, steps, quality, reports, spatial, network, models, streaming)

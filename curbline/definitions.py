@@ -1,23 +1,36 @@
 """Plain SQL (DuckDB dialect) that states what a query returns, independently of how Spark computes it.
 
 Each package keeps its statements in its ``sql`` folder, one per file. ``${name}`` in a statement
-stands for the statement of that name, so shared steps such as decoding are written once.
+stands for the statement of that name, so shared steps such as decoding are written once. A query
+names its statement with :func:`defined_by`, and the tests hold it to that.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+Query = Callable[..., DataFrame]
+
+
+def defined_by(name: str) -> Callable[[Query], Query]:
+    """Declare that a query, run with its default arguments, returns the rows of ``sql/<name>.sql``."""
+
+    def declare(query: Query) -> Query:
+        query.definition_name = name
+        return query
 
+    return declare
 
-def has_definition(name: str) -> bool:
-    return name in _files()
+
+def definition_of(query: Query) -> str | None:
+    """The query's complete statement; ``None`` if SQL cannot state its result."""
+    name = getattr(query, "definition_name", None)
+    return definition(name) if name else None
 
 
 def definition(name: str) -> str:
@@ -28,3 +41,8 @@ def definition(name: str) -> str:
 def expand(statement: str) -> str:
     """Fill in the named statements, each in parentheses."""
     return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{definition(match[1])})", statement)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.definitions import defined_by
 from curbline.models import anomalies, clusters, forecast, prediction, tariff
 from curbline.sources.datasets import read_table, trips_and_zones
 
 
+@defined_by("monthly_tariffs")
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's tariff as the trips reveal it: base fare, price per mile and price per minute."""
     return tariff.monthly_tariffs(read_table(spark, data_dir, "stored_trips"))

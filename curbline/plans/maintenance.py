@@ -12,6 +12,7 @@ from curbline.operators.storage import storable, with_hour_ids, with_ids
 from curbline.quality.stored import disagreeing_hours
 from curbline.schemas import HOUR, HOUR_KEY, HOURLY_MEASURES, HOURS, TEXT, TRIPS, record
 from curbline.scratch import materialize, staged
+from curbline.session import SHUFFLE_PARTITIONS, setting
 from curbline.sources.datasets import write_table
 from curbline.sources.store import ParquetStore, by_date
 from curbline.sources.versioned import VersionedTable
@@ -113,8 +114,9 @@ def export_chronological(hours: DataFrame, path: str) -> DataFrame:
     A row's number is its place in its file plus the rows of the files before it, so only one
     count per file passes through a single task.
     """
-    order = (*HOUR_KEY, "id")
-    written = write_table(hours.orderBy(*order).coalesce(_MAX_EXPORT_FILES), path)
+    spark = hours.sparkSession
+    with setting(spark, SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), _MAX_EXPORT_FILES)):
+        written = write_table(hours.orderBy(*HOUR_KEY, "id"), path)
     placed = written.selectExpr("*", "_metadata.file_name as file", "_metadata.row_index as place")
     files = placed.groupBy("file").count()
     starts = files.select("file", (F.sum("count").over(Window.orderBy("file")) - F.col("count")).alias("rows_before"))

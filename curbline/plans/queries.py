@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.definitions import defined_by
 from curbline.functions.numbers import revenue
 from curbline.operators import records, serving
 from curbline.operators.cleaning import clean_messages, clean_trips
@@ -31,17 +32,20 @@ from curbline.sources.store import ParquetStore
 from curbline.sources.trip_files import TripFiles
 
 
+@defined_by("header_columns")
 def csv_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip file's columns and the field that each one feeds, to look at before loading anything."""
     return discover_columns(TripFiles.from_lines(read_table(spark, data_dir, "trip_lines")).headers)
 
 
+@defined_by("line_counts")
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every trip file: accepted or refused, and what becomes of its lines."""
     files = TripFiles.from_lines(read_table(spark, data_dir, "trip_lines"))
     return records.count_lines(files.lines, records.resolve_layouts(files.headers))
 
 
+@defined_by("published_lines")
 def ingest_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the trip files to a log, and return the trips read back from it."""
     log = FileLog(spark, path or scratch_folder(spark, "log"))
@@ -49,6 +53,7 @@ def ingest_trips(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return decode_messages(log.read(), keep=())
 
 
+@defined_by("published_zone_trips")
 def broker_publish(spark: SparkSession, data_dir: str, servers: str | None = None, topic: str = "trips") -> DataFrame:
     """Publish the zone-layout trips to a Kafka topic, and return the trips read back from it.
 
@@ -59,6 +64,7 @@ def broker_publish(spark: SparkSession, data_dir: str, servers: str | None = Non
     return decode_messages(log.read(), keep=())
 
 
+@defined_by("message_fields")
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log as a typed raw trip that can be traced to its offset."""
     return decode_messages(read_table(spark, data_dir, "trip_messages"))
@@ -76,6 +82,7 @@ def _batch_job(spark: SparkSession, data_dir: str, store: ParquetStore) -> Batch
     return BatchJob(spark, FileLog(spark, table_path(spark, data_dir, "trip_messages")), store, store.ledger_path)
 
 
+@defined_by("hours_after_load")
 def run_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Run the batch job over the whole log, and return the stored hourly rows."""
     store = _new_store(spark, path=path)
@@ -83,6 +90,7 @@ def run_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> Da
     return store.read(HOURS).drop("id", "inserted_at")
 
 
+@defined_by("trips_after_load")
 def load_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job into a trip table that holds the earlier loads, and return that table."""
     store = _new_store(spark, read_table(spark, data_dir, "stored_trips"))
@@ -90,6 +98,7 @@ def load_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TRIPS).drop("inserted_at")
 
 
+@defined_by("tallies_after_load")
 def run_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load after its trip write, run the job again, and tally both tables by date."""
     store = _new_store(spark)
@@ -107,6 +116,7 @@ def run_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.join(store.read(HOURS).groupBy("pickup_date").agg(*hour_measures), "pickup_date", "full")
 
 
+@defined_by("hours_by_run")
 def incremental_batch(spark: SparkSession, data_dir: str, first_run_at: str = "2017-03-16") -> DataFrame:
     """The hourly rows of three runs that take only new messages: up to ``first_run_at``, the rest, and none."""
     store = _new_store(spark)
@@ -116,18 +126,21 @@ def incremental_batch(spark: SparkSession, data_dir: str, first_run_at: str = "2
     return store.read(HOURS).select(run_no.alias("run_no"), *HOUR_KEY, *HOURLY_MEASURES)
 
 
+@defined_by("summary_of_files")
 def files_to_daily_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Everything from one entry point: trip files, message log, stored tables, daily summary."""
     lines = table_path(spark, data_dir, "trip_lines")
     return files_to_summary(spark, lines, path or scratch_folder(spark, "store"), "lines")
 
 
+@defined_by("archive_hours")
 def archive_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded hourly measures straight from the archived trips of both layouts, without the log."""
     older, newer = (records.raw_trips(read_table(spark, data_dir, name)) for name in ("geo_trips", "zone_trips"))
     return unrounded_rollup(clean_trips(older.unionByName(newer)))
 
 
+@defined_by("database_tallies")
 def jdbc_append(
     spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -152,6 +165,7 @@ def jdbc_append(
     )
 
 
+@defined_by("trips_per_stored_hour")
 def date_partitioned_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Lay the stored trips out by date and hour, and describe each hour of the written table."""
     written = _new_store(spark, read_table(spark, data_dir, "stored_trips"), path).read(TRIPS)
@@ -163,6 +177,7 @@ def date_partitioned_sink(spark: SparkSession, data_dir: str, path: str | None =
     )
 
 
+@defined_by("newest_hours")
 def hourly_stats(
     spark: SparkSession, data_dir: str, date: Day = None, hour: int | None = None, limit: int = DEFAULT_HOURS
 ) -> DataFrame:
@@ -170,37 +185,44 @@ def hourly_stats(
     return serving.hourly_stats(read_table(spark, data_dir, "stored_hours"), date, hour, limit)
 
 
+@defined_by("newest_midnight_hours")
 def hourly_stats_at_hour(spark: SparkSession, data_dir: str, hour: int = 0, limit: int = 1000) -> DataFrame:
     """The stored rows of one hour of the day across dates, newest first."""
     return hourly_stats(spark, data_dir, hour=hour, limit=limit)
 
 
+@defined_by("newest_days")
 def daily_summary(spark: SparkSession, data_dir: str, date: Day = None) -> DataFrame:
     """Trips, mean fare and revenue of the latest 30 days that have data, or of one date."""
     return serving.daily_summary(read_table(spark, data_dir, "stored_hours"), date)
 
 
+@defined_by("summary_of_one_day")
 def daily_summary_on_date(spark: SparkSession, data_dir: str, date: str = "2016-12-30") -> DataFrame:
     """Trips, mean fare and revenue of one day, however old."""
     return daily_summary(spark, data_dir, date)
 
 
+@defined_by("newest_trips")
 def recent_trips(spark: SparkSession, data_dir: str, date: Day = None, limit: int = DEFAULT_TRIPS) -> DataFrame:
     """The stored trips with the latest pickups, optionally of one date."""
     return serving.recent_trips(read_table(spark, data_dir, "stored_trips"), date, limit)
 
 
+@defined_by("newest_trips_of_one_date")
 def recent_trips_on_date(spark: SparkSession, data_dir: str, date: str = "2017-03-10", limit: int = 500) -> DataFrame:
     """The latest stored trips of one day."""
     return recent_trips(spark, data_dir, date, limit)
 
 
+@defined_by("hours_in_time_order")
 def sort_chronological(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export all hourly statistics in time order, and return them numbered."""
     hours = read_table(spark, data_dir, "stored_hours").select("id", *HOUR_KEY, *HOURLY_MEASURES)
     return maintenance.export_chronological(hours, path or scratch_path(spark, "export")).orderBy("row_no")
 
 
+@defined_by("merged_hours")
 def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log's clean trips into the stored hours, updating known hours and inserting new ones."""
     table = maintenance.MergedHours(spark, scratch_folder(spark, "hours"))
@@ -209,6 +231,7 @@ def hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@defined_by("dates_after_reload")
 def overwrite_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored trips of the dates that the log covers, and tell for each date what happened to it."""
     stored = read_table(spark, data_dir, "stored_trips")
@@ -224,12 +247,14 @@ def overwrite_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@defined_by("compacted_hours")
 def compact_hours(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the hourly table with one row per hour, and return it."""
     compacted = maintenance.compact_hours(read_table(spark, data_dir, "stored_hours"))
     return write_table(compacted.sortWithinPartitions(*HOUR_KEY), path or scratch_path(spark, "compacted"))
 
 
+@defined_by("repaired_hours")
 def repair_hours(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the hourly table with the hours that disagree with the stored trips computed anew, and return it."""
     trips, hours = trips_and_hours(spark, data_dir)
@@ -239,6 +264,7 @@ def repair_hours(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return written.selectExpr(*HOUR_KEY, *HOURLY_MEASURES, f"id >= {first_new_id} as is_rebuilt")
 
 
+@defined_by("reloaded_trips")
 def purge_reloaded_trips(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the trip table without the trips that reruns stored again, and list those."""
     root = path or scratch_folder(spark, "purged")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.definitions import defined_by
 from curbline.functions import numbers
 from curbline.operators import cleaning, headers, records, rollups, serving, storage
 from curbline.operators.cleaning import DEFAULT_RULES
@@ -22,6 +23,7 @@ from curbline.sources.store import ParquetStore
 from curbline.sources.trip_files import TripFiles
 
 
+@defined_by("recognised_cells")
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the nine recognised cells in every line of the accepted files, their headers included."""
     files = TripFiles.from_lines(read_table(spark, data_dir, "trip_lines"))
@@ -29,21 +31,25 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.accepted(cells).select("file_name", "line_no", *RAW_TRIP.names)
 
 
+@defined_by("line_records")
 def normalize_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those lines as typed raw trips."""
     return records.parse_cells(csv_scan(spark, data_dir))
 
 
+@defined_by("complete_lines")
 def ingest_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that have pickup text and a fare."""
     return records.drop_missing(normalize_record(spark, data_dir))
 
 
+@defined_by("charged_lines")
 def ingest_positive_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that become messages: those of the complete ones whose fare is above zero."""
     return records.keep_charged(ingest_drop_missing(spark, data_dir))
 
 
+@defined_by("harmonized_archive")
 def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived trips of both layouts under one set of column names, their values untouched."""
     older, newer = (read_table(spark, data_dir, name) for name in ("geo_trips", "zone_trips"))
@@ -56,6 +62,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.selectExpr("string(payload) as payload")
 
 
+@defined_by("published_coordinate_trips")
 def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinate-layout trips as read back from a log that they were published to."""
     log = FileLog(spark, scratch_folder(spark, "log"))
@@ -63,6 +70,7 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(log.read(), keep=())
 
 
+@defined_by("numbered_messages")
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages from the earliest to the latest offset, with their sizes and the ids a first load gives them."""
     log = FileLog(spark, table_path(spark, data_dir, "trip_messages"))
@@ -70,6 +78,7 @@ def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.selectExpr("id", *MESSAGE_KEY, "sent_at", "bigint(length(payload)) as payload_bytes")
 
 
+@defined_by("message_count")
 def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages in the log; an error if there are none."""
     return batch.require_non_empty(read_table(spark, data_dir, "trip_messages")).selectExpr("count(*) as messages")
@@ -79,11 +88,13 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_times(decode_messages(read_table(spark, data_dir, "trip_messages")))
 
 
+@defined_by("message_times")
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two times of each message; null where the text is no valid time."""
     return _parsed(spark, data_dir).select(*MESSAGE_KEY, "pickup_dt", "dropoff_dt")
 
 
+@defined_by("complete_messages")
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with two valid times and a fare."""
     complete = _parsed(spark, data_dir).where(DEFAULT_RULES.passes("pickup", "dropoff", "fare_present"))
@@ -95,51 +106,61 @@ def _passing(spark: SparkSession, data_dir: str, rule: str, column: str) -> Data
     return trips.where(DEFAULT_RULES.passes(rule)).select(*MESSAGE_KEY, column)
 
 
+@defined_by("messages_with_valid_fare")
 def filter_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose fare is above zero."""
     return _passing(spark, data_dir, "fare", "fare_amount")
 
 
+@defined_by("messages_with_valid_distance")
 def filter_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose distance is above zero and below 200 miles."""
     return _passing(spark, data_dir, "distance", "trip_distance")
 
 
+@defined_by("messages_with_valid_passengers")
 def filter_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages with one to six passengers."""
     return _passing(spark, data_dir, "passengers", "passenger_count")
 
 
+@defined_by("message_durations")
 def trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded duration of each message's trip, in minutes."""
     return cleaning.with_duration(_parsed(spark, data_dir)).select(*MESSAGE_KEY, "trip_duration_mins")
 
 
+@defined_by("message_pickup_dates")
 def pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date that each message's trip counts toward."""
     return cleaning.with_pickup_hour(_parsed(spark, data_dir)).select(*MESSAGE_KEY, "pickup_date")
 
 
+@defined_by("message_pickup_hours")
 def pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour of the day that each message's trip counts toward."""
     return cleaning.with_pickup_hour(_parsed(spark, data_dir)).select(*MESSAGE_KEY, "pickup_hour")
 
 
+@defined_by("unrounded_trips")
 def project_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve stored columns of each clean trip, before any rounding."""
     return cleaning.keep_clean(_parsed(spark, data_dir)).select(*TRIPS.data.names)
 
 
+@defined_by("typed_trips")
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips in the types of the trip table."""
     return storage.conform_types(project_clean_trips(spark, data_dir), TRIPS)
 
 
+@defined_by("typed_trips")
 def enforce_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trips once their required columns are checked; an error if one is null."""
     return storage.enforce_not_null(conform_types(spark, data_dir), TRIPS)
 
 
+@defined_by("new_trip_ids")
 def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each clean message gets when the log is loaded on top of the stored trips."""
     log = FileLog(spark, table_path(spark, data_dir, "trip_messages"))
@@ -148,11 +169,13 @@ def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_messages(messages, keep=["id", *MESSAGE_KEY]).select("id", *MESSAGE_KEY)
 
 
+@defined_by("stamped_trips")
 def load_timestamp(spark: SparkSession, data_dir: str, loaded_at: str = "2017-04-07 04:00:00") -> DataFrame:
     """The typed trips, stamped as a load at ``loaded_at`` stamps them."""
     return storage.with_load_time(conform_types(spark, data_dir), loaded_at)
 
 
+@defined_by("daily_mean_fares")
 def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's mean of the hourly mean fares, before and after it is rounded to cents."""
     hours = read_table(spark, data_dir, "stored_hours")
@@ -160,16 +183,19 @@ def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.groupBy("pickup_date").agg(F.expr(f"double({mean}) unrounded"), numbers.round_money(mean, "avg_fare"))
 
 
+@defined_by("log_hours")
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven measures of the log's clean trips per pickup date and hour."""
     return rollups.hourly_rollup(cleaning.clean_messages(read_table(spark, data_dir, "trip_messages")))
 
 
+@defined_by("stored_days")
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and revenue of every date in the hourly table."""
     return rollups.daily_rollup(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("all_hours")
 def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a new store, move the stored hours into it, and return them as the store reads them."""
     store = ParquetStore(spark, scratch_folder(spark, "store"))
@@ -178,31 +204,37 @@ def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HOURS)
 
 
+@defined_by("all_trips")
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored trips."""
     return read_table(spark, data_dir, "stored_trips")
 
 
+@defined_by("trips_of_one_date")
 def filter_by_date(spark: SparkSession, data_dir: str, date: str = "2017-03-10") -> DataFrame:
     """The trips stored under one date."""
     return serving.filter_by_date(read_table(spark, data_dir, "stored_trips"), date)
 
 
+@defined_by("midnight_hours")
 def filter_by_hour(spark: SparkSession, data_dir: str, hour: int = 0) -> DataFrame:
     """The hourly rows of one hour of the day."""
     return serving.filter_by_hour(read_table(spark, data_dir, "stored_hours"), hour)
 
 
+@defined_by("longest_page_of_hours")
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest page of hourly rows that can be asked for."""
     return serving.top_hours(read_table(spark, data_dir, "stored_hours"), serving.MAX_HOURS)
 
 
+@defined_by("newest_dates")
 def top_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that the daily summary covers."""
     return serving.top_days(read_table(spark, data_dir, "stored_hours").select("pickup_date").distinct())
 
 
+@defined_by("longest_page_of_trips")
 def top_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest page of recent trips that can be asked for."""
     return serving.top_trips(read_table(spark, data_dir, "stored_trips"), serving.MAX_TRIPS)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from curbline.operators.messages import with_document
 from curbline.operators.records import normalize_records
-from curbline.schemas import RAW_TRIP, TEXT, record
+from curbline.schemas import RAW_TRIP, TEXT
 
-_FIELDS_AS_TEXT = record(**dict.fromkeys(RAW_TRIP.names, TEXT))
 _TIMES = {"pickup_datetime": "pickup_dt", "dropoff_datetime": "dropoff_dt"}
 # Month first and a twelve-hour clock, as in 02/27/2017 09:42:37 PM.
 _AMERICAN_TIME = r"^(\d\d)/(\d\d)/(\d{4}) (0[1-9]|1[0-2])(:\d\d:\d\d) ([AP])M$"
@@ -22,8 +22,12 @@ def mended_trips(rejected: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     Names may be in any case, numbers may be quoted, a passenger count may have a fraction, and
     times may be American. No missing or impossible value is ever guessed.
     """
-    lowered = rejected.selectExpr("lower(try_validate_utf8(string(payload))) as payload")
-    fields = with_document(lowered, _FIELDS_AS_TEXT).select("document.*")
+    entries = with_document(rejected.select("payload"), MapType(TEXT, TEXT)).select(
+        F.transform(F.map_keys("document"), F.lower).alias("names"), F.map_values("document").alias("texts")
+    )
+    fields = entries.select(
+        *[F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in RAW_TRIP.names]
+    )
     trips = normalize_records(fields.withColumns({text: _as_iso(F.upper(text)) for text in _TIMES}))
     clean = clean_trips(trips, rules).withColumns({text: F.col(time).cast(TEXT) for text, time in _TIMES.items()})
     return clean.select(*RAW_TRIP.names)

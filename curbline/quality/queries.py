@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.definitions import defined_by
 from curbline.operators.messages import decode_messages, encode_trips
 from curbline.quality import files, log, mending, raw, stored
 from curbline.scratch import scratch_path
@@ -11,22 +12,26 @@ from curbline.sources.datasets import read_table, trips_and_hours, trips_and_zon
 from curbline.sources.message_log import FileLog
 
 
+@defined_by("partition_offsets")
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log partition's offset range, holes and volume."""
     return log.audit_offsets(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("cleaning_funnel")
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each cleaning rule removes on the way to clean trips."""
     return log.count_stages(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("rejected_messages")
 def quarantine_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the rejected messages to a quarantine table, to be mended and sent again, and list their faults."""
     rejected = log.rejected_messages(read_table(spark, data_dir, "trip_messages"))
     return write_table(rejected, path or scratch_path(spark, "quarantine")).drop("payload")
 
 
+@defined_by("mended_trips")
 def mend_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the rejected messages that only need their form mended to a log of their own, and return its trips."""
     mended = FileLog(spark, path or scratch_path(spark, "mended"))
@@ -35,66 +40,79 @@ def mend_messages(spark: SparkSession, data_dir: str, path: str | None = None) -
     return decode_messages(mended.read(), keep=())
 
 
+@defined_by("field_census")
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names that senders use, so that a renamed or added field is noticed."""
     return log.field_census(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("repeated_payloads")
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads that retries and restarts put into the log more than once."""
     return log.repeated_payloads(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("lag_by_date")
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's trips reach the log, which tells how long its statistics must stay open."""
     return log.lag_by_date(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("covered_files")
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip files that repeat another one and would double the figures."""
     return files.covered_files(read_table(spark, data_dir, "trip_lines"))
 
 
+@defined_by("overflowing_values")
 def storage_overflow_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that pass cleaning but do not fit the trip table."""
     return raw.overflowing_values(read_table(spark, data_dir, "zone_trips"))
 
 
+@defined_by("field_profile")
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the numeric fields per meter maker, which shows where bad values come from."""
     return raw.profile_fields(read_table(spark, data_dir, "zone_trips"))
 
 
+@defined_by("matched_refunds")
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds, each set against the charge that it cancels."""
     return raw.match_refunds(read_table(spark, data_dir, "zone_trips"))
 
 
+@defined_by("total_gaps")
 def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter maker, whether the totals that make up revenue equal the sum of their charges."""
     return raw.audit_totals(read_table(spark, data_dir, "zone_trips"))
 
 
+@defined_by("impossible_trips")
 def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips whose time, speed or distance cannot be true."""
     return raw.impossible_trips(read_table(spark, data_dir, "geo_trips"))
 
 
+@defined_by("disagreeing_hours")
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the stored trips and the stored hourly statistics disagree."""
     return stored.disagreeing_hours(*trips_and_hours(spark, data_dir))
 
 
+@defined_by("vital_signs")
 def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both stored tables can be read, are fresh, have unique ids and file their rows rightly."""
     return stored.vital_signs(*trips_and_hours(spark, data_dir))
 
 
+@defined_by("weekly_shifts")
 def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much distances, durations, fares and tips moved each week, which shows new tariffs and broken feeds."""
     return stored.weekly_shifts(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("fare_outliers")
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips that cost far more than their route usually does."""
     return stored.fare_outliers(*trips_and_zones(spark, data_dir))

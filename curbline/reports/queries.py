@@ -4,80 +4,96 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.definitions import defined_by
 from curbline.reports import demand, fares, fleet, routes
 from curbline.sources.datasets import read_table, trips_and_zones
 
 
+@defined_by("busiest_hours")
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's busiest hour, with its trips, mean fare and revenue."""
     return demand.busiest_hours(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("totals_by_period")
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, per-trip mean fare and revenue by day, month, year and overall."""
     return demand.totals_by_period(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("full_days")
 def hourly_dense_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse hourly table as full days, with zeros for empty hours, ready to chart."""
     return demand.dense_series(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("typical_week")
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical week: demand and revenue by weekday and hour."""
     return demand.typical_week(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("weekly_trend")
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips and revenue, with seven-day totals and the change from a week before."""
     return demand.weekly_trend(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("unusual_hours")
 def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours with far more or fewer trips than usual: storms, events, outages and double loads."""
     return demand.unusual_hours(read_table(spark, data_dir, "stored_hours"))
 
 
+@defined_by("fares_per_mile")
 def fares_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fares and tips change with the length of a trip."""
     return fares.by_distance(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("tipping")
 def tips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tipping by way of payment and hour. Cash tips go unrecorded and pull the overall mean down."""
     return fares.tipping(read_table(spark, data_dir, "zone_trips"))
 
 
+@defined_by("fare_quantiles")
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and high fares per hour and day, for where means mislead."""
     return fares.fare_quantiles(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("hours_by_location")
 def hourly_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly statistics of each pickup location, which the hourly table leaves empty."""
     return routes.hours_by_location(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("latest_by_location")
 def latest_trips_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty latest trips of every pickup location."""
     return routes.latest_by_location(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("top_destinations")
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common destinations of each pickup location, with zone names."""
     return routes.top_destinations(*trips_and_zones(spark, data_dir))
 
 
+@defined_by("weekly_flows")
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly trips and revenue between every pair of districts."""
     return routes.weekly_flows(*trips_and_zones(spark, data_dir))
 
 
+@defined_by("typical_and_high")
 def route_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the high duration and fare of every route."""
     return routes.typical_and_high(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("congestion")
 def congestion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic speed by district and hour of the day, against the district's fastest hour."""
     return routes.congestion(*trips_and_zones(spark, data_dir))
@@ -88,16 +104,19 @@ def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_variety(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("peak_concurrency")
 def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips run at once at each day's busiest moment."""
     return fleet.peak_concurrency(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("cab_balance")
 def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cabs pile up or run short through each day."""
     return fleet.cab_balance(read_table(spark, data_dir, "stored_trips"))
 
 
+@defined_by("sharing_potential")
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that could have shared a cab: same route, starting within five minutes."""
     return fleet.sharing_potential(*trips_and_zones(spark, data_dir))

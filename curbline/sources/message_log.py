@@ -102,6 +102,7 @@ class KafkaLog:
     topic's number of ``partitions``, or the search for new messages begins at the earliest offsets.
     """
 
+    FORMAT = "kafka"
     # Every replica acknowledges a message, and a failed send is tried again five times.
     PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
     # A long partition is shared out over several tasks.
@@ -123,7 +124,7 @@ class KafkaLog:
 
     def publish(self, payloads: DataFrame, name: str | None = None) -> int:
         counted, observation = _counted(payloads)
-        writer = counted.select(F.col("payload").alias("value")).write.format("kafka")
+        writer = counted.select(F.col("payload").alias("value")).write.format(self.FORMAT)
         writer.options(**(self.PRODUCER_OPTIONS | self.options), topic=self.topic).mode("append").save()
         return observation.get["messages"]
 
@@ -150,7 +151,7 @@ class KafkaLog:
         return json.dumps({self.topic: value})
 
     def _messages(self, reader, **selection: str) -> DataFrame:
-        records = reader.format("kafka").options(**(self.CONSUMER_OPTIONS | self.options | selection)).load()
+        records = reader.format(self.FORMAT).options(**(self.CONSUMER_OPTIONS | self.options | selection)).load()
         return records.selectExpr(
             "cast(partition as bigint) as log_partition",
             "offset as log_offset",

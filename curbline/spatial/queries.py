@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.definitions import defined_by
 from curbline.schemas import ROUTE
 from curbline.sources.datasets import read_table
 from curbline.spatial import grid, polygons
 
 
+@defined_by("located_trips")
 def locate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real zone ids for the trips of the coordinate layout, so that both layouts can be compared."""
     located = polygons.with_zones(read_table(spark, data_dir, "geo_trips"), read_table(spark, data_dir, "city_zones"))
@@ -16,16 +18,19 @@ def locate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return located.select(*times, *ROUTE, "pickup_district", "dropoff_district")
 
 
+@defined_by("heat_map")
 def pickup_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A heat map of pickups on a fine grid, with each cell's busiest hour."""
     return grid.heat_map(read_table(spark, data_dir, "geo_trips"))
 
 
+@defined_by("hotspots")
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring busy cells joined into hotspots of any shape."""
     return grid.hotspots(read_table(spark, data_dir, "geo_trips"))
 
 
+@defined_by("frequent_corridors")
 def approx_frequent_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of small areas that carry 0.2 percent of all trips or more."""
     return grid.frequent_corridors(read_table(spark, data_dir, "geo_trips"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules
-from curbline.session import setting
+from curbline.session import SHUFFLE_PARTITIONS, setting
 from curbline.sources.folders import Folder
 from curbline.sources.versioned import VersionedTable
 
@@ -78,7 +78,7 @@ class UpsertJob(StreamJob):
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.store)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with setting(self.spark, "spark.sql.shuffle.partitions", self.STATE_PARTITIONS):
+        with setting(self.spark, SHUFFLE_PARTITIONS, self.STATE_PARTITIONS):
             return super().start(stream, every)
 
     def store(self, changed: DataFrame, piece_no: int) -> None:

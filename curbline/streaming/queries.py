@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.definitions import defined_by
 from curbline.scratch import scratch_folder
 from curbline.sources.datasets import read_table, stream_table
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
@@ -15,21 +16,25 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "trip_messages")
 
 
+@defined_by("latest_pickups")
 def stream_recent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of the fifty trips with the latest pickups."""
     return RecentTrips(spark, scratch_folder(spark, "stream")).catch_up(_messages(spark, data_dir)).read()
 
 
+@defined_by("rejection_rates")
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rejected messages per hour of arrival, with an alert when it is over a tenth."""
     return QualityMonitor(spark, scratch_folder(spark, "stream")).catch_up(_messages(spark, data_dir)).read()
 
 
+@defined_by("feed_stretches")
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log partition's traffic as unbroken stretches, so that stalls of the feed show."""
     return FeedStretches(spark, scratch_folder(spark, "stream")).catch_up(_messages(spark, data_dir)).read()
 
 
+@defined_by("district_windows")
 def stream_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's pickups in each district, moving on every fifteen minutes."""
     job = DistrictDemand(spark, scratch_folder(spark, "stream"), read_table(spark, data_dir, "city_zones"))

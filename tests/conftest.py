@@ -9,7 +9,8 @@ from pathlib import Path
 import pytest
 
 from curbline.session import build_session, setting
-from tests.awkward_tables import write_awkward_tables
+from curbline.sources.datasets import SCHEMAS
+from tests.awkward_tables import write_awkward_tables, write_rows
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
             "spark.log.level": "FATAL",
         },
     )
@@ -58,3 +60,16 @@ def awkward_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_rows(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["small_data", "awkward_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -51,6 +53,12 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*names).orderBy(*names).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def payload(**changes) -> bytes:
     return json.dumps(TRIP | changes).encode()
 
