@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbline import catalog
 from curbline.operators import serving
-from curbline.operators.cleaning import CleaningRules, clean_messages
+from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
 from curbline.plans import maintenance
 from curbline.plans.batch import BatchJob, EmptyLogError
 from curbline.plans.ingestion import files_to_summary, ingest_files
@@ -48,7 +48,7 @@ Parser = argparse.ArgumentParser
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Publish trip files, load the tables and print the daily summary."""
-    _print_rows(files_to_summary(spark, args.input, args.root, args.format))
+    _print_rows(files_to_summary(spark, args.input, args.root, args.format, _rules(args)))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -102,13 +102,13 @@ def feed(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table under the root current while messages arrive."""
-    job = MESSAGE_STREAMS[args.job](spark, args.root)
+    job = MESSAGE_STREAMS[args.job](spark, args.root, _rules(args))
     job.start(_log(spark, args).stream(args.piece_size), args.every).awaitTermination()
 
 
 def district_demand(spark: SparkSession, args: Arguments) -> None:
     """Keep the last hour's pickups per district current while zone-layout files land."""
-    job = DistrictDemand(spark, args.root, spark.read.parquet(args.zones))
+    job = DistrictDemand(spark, args.root, spark.read.parquet(args.zones), _rules(args))
     job.start(_file_stream(spark, args), args.every).awaitTermination()
 
 
@@ -136,7 +136,7 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
 
 
 def _rules(args: Arguments) -> CleaningRules:
-    return CleaningRules(reject_oversized=args.reject_oversized)
+    return CleaningRules(**{name: getattr(args, name) for name in asdict(DEFAULT_RULES)})
 
 
 def _file_stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -188,7 +188,11 @@ def _store_options(parser: Parser) -> None:
 
 
 def _rule_options(parser: Parser) -> None:
-    parser.add_argument("--reject-oversized", action="store_true", help="drop trips too large to store; do not fail")
+    limits = parser.add_argument_group("cleaning rules")
+    for name, default in asdict(DEFAULT_RULES).items():
+        if name.startswith(("min_", "max_")):
+            limits.add_argument(f"--{name.replace('_', '-')}", type=float, default=default, help="default: %(default)s")
+    limits.add_argument("--reject-oversized", action="store_true", help="drop trips too large to store; do not fail")
 
 
 def _date_option(parser: Parser) -> None:
@@ -222,7 +226,8 @@ def build_parser() -> Parser:
             add_options(own)
         return own
 
-    command(run, _file_options).add_argument("--root", required=True, help="the folder for the log and the tables")
+    own = command(run, _file_options, _rule_options)
+    own.add_argument("--root", required=True, help="the folder for the log and the tables")
     command(ingest, _file_options, _log_options)
 
     own = command(load, _log_options, _store_options, _rule_options)
@@ -241,8 +246,9 @@ def build_parser() -> Parser:
     command(trips, _store_options, _date_option).add_argument("--limit", type=int, default=serving.DEFAULT_TRIPS)
 
     command(feed, _landing_options, _log_options, _stream_options)
-    command(stream, _log_options, _stream_options).add_argument("job", choices=MESSAGE_STREAMS)
-    command(district_demand, _landing_options, _stream_options).add_argument("--zones", required=True)
+    command(stream, _log_options, _stream_options, _rule_options).add_argument("job", choices=MESSAGE_STREAMS)
+    own = command(district_demand, _landing_options, _stream_options, _rule_options)
+    own.add_argument("--zones", required=True, help="the Parquet table of the city's zones")
 
     own = command(query)
     own.epilog, own.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_DAY = 24 * 60 * 60
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 # An ISO date with an optional time. Outer blanks and a UTC offset are allowed and left out of the group.
 _ISO_TIME = (

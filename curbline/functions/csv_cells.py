@@ -10,11 +10,16 @@ _CELL = r',("[^"]*+(?:""[^"]*+)*+"?+[^,]*+|[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:
-    """The cells between the commas that stand outside double quotes. Lines without quotes take a plain split."""
+    """The text of every cell of a line."""
+    return F.transform(raw_cells(line), unquoted)
+
+
+def raw_cells(line: Column) -> Column:
+    """What stands between the commas that are outside double quotes. Lines without quotes take a plain split."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
 
 
-def _unquoted(cell: Column) -> Column:
-    """A cell without its enclosing quotes and with doubled quotes made single."""
+def unquoted(cell: Column) -> Column:
+    """A raw cell without its enclosing quotes and with doubled quotes made single."""
     return F.when(cell.startswith('"'), F.regexp_replace(cell, '^"|"("?)', "$1")).otherwise(cell)

@@ -21,13 +21,13 @@ _NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
 
 
 def finite(value: Column) -> Column:
-    """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one test finds all three."""
-    return F.when(F.abs(value) < math.inf, value)
+    """Null in place of the infinities and of NaN, which Spark orders above them."""
+    return F.when((value > -math.inf) & (value < math.inf), value)
 
 
 def parse_number(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.when(text.rlike(_NUMBER), text).try_cast("double"))
 
 
 def fit(value: str, data_type: DataType, name: str) -> Column:

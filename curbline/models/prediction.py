@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from curbline.functions.geo import straight_miles
 from curbline.operators.cleaning import TIMED_TRIP
 from curbline.operators.lookup import Lookup
-from curbline.scratch import materialize_measured
+from curbline.scratch import cached, materialize_measured
 
 # The most features that Spark's exact solver takes is 4,096. Rarer traits would be left to their districts.
 _MAX_TRAITS = 4000
@@ -72,11 +72,8 @@ class _CellModel:
                 VectorAssembler(inputCols=["flags", *self.numbers], outputCol="features"),
             ]
         )
-        features = encoder.transform(cells).select("features", "label", "weight").persist()
-        try:
+        with cached(encoder.transform(cells).select("features", "label", "weight")) as features:
             model = solver.setWeightCol("weight").setRegParam(ridge / measured["trips"]).fit(features)
-        finally:
-            features.unpersist()
         return model.transform(encoder.transform(rows.withColumn("traits", self._traits())))
 
     def _traits(self) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
+from curbline.session import planned_for
 
 
 @dataclass(frozen=True)
@@ -32,21 +33,24 @@ def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-5) ->
     routes = trips.where("pickup_location != dropoff_location").groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     both_ways = "stack(2, pickup_location, dropoff_location, dropoff_location, pickup_location) as (zone, other)"
     links, measured = materialize_measured(
-        between_zones(routes, zones).selectExpr(both_ways, "trips"), ends=F.expr("nvl(sum(trips), 1)")
+        between_zones(routes, zones).selectExpr(both_ways, "trips"),
+        rows=F.count("*"),
+        ends=F.expr("nvl(sum(trips), 1)"),
     )
     degrees = links.groupBy("zone").agg(F.sum("trips").alias("degree"))
     districts = degrees.join(zones, F.expr("zone = location_id")).selectExpr(
         "zone", "degree", "min(zone) over (partition by district) as community"
     )
 
-    current = _assess(links, materialize(districts), measured["ends"], min_gain)
-    moves = current.movers
-    while moves:
-        attempt = _assess(links, _after_moves(current, moves, min_gain), measured["ends"], min_gain)
-        if attempt.modularity > current.modularity + min_gain / 2:
-            current, moves = attempt, attempt.movers
-        else:
-            moves //= 2
+    with planned_for(links.sparkSession, measured["rows"]):
+        current = _assess(links, materialize(districts), measured["ends"], min_gain)
+        moves = current.movers
+        while moves:
+            attempt = _assess(links, _after_moves(current, moves, min_gain), measured["ends"], min_gain)
+            if attempt.modularity > current.modularity + min_gain / 2:
+                current, moves = attempt, attempt.movers
+            else:
+                moves //= 2
     return current.zones.selectExpr(
         "zone as location_id", "degree as trips", "min(zone) over (partition by community) as community"
     )
@@ -68,7 +72,7 @@ def _assess(links: DataFrame, grouping: DataFrame, ends: int, min_gain: float) -
         "zone as other", "community as area", "sum(degree) over (partition by community) as volume", "degree as own"
     )
     with_own_area = links.unionByName(grouping.selectExpr("zone", "zone as other", "0L as trips"))
-    ties = with_own_area.join(areas, "other").groupBy("zone", "area", "volume")
+    ties = with_own_area.join(areas.hint("shuffle_hash"), "other").groupBy("zone", "area", "volume")
     ties = ties.agg(F.expr("sum(trips) as trips"), F.expr("max(if(zone = other, own, 0)) as own"))
     # A zone's pull toward an area: its trips with the area's other zones, beyond what their sizes predict.
     pulls = ties.selectExpr("*", "sum(trips) over (partition by zone) as degree").selectExpr(

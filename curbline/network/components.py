@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.scratch import materialize, materialize_measured
+from curbline.scratch import materialize_measured
+from curbline.session import planned_for
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,17 +18,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     # A link from each node to itself lets it adopt its own grandparent in the same step.
     both_ways = "stack(4, node, other, other, node, node, node, other, other) as (node, other)"
-    links = materialize(links.selectExpr(both_ways).distinct())
-    parents = links.groupBy("node").agg(F.min("other").alias("parent"))
-    while True:
-        grandparents = parents.selectExpr("node as other", "parent as node").join(parents, "node")
-        offers = links.join(grandparents.selectExpr("other", "parent as offer"), "other").join(parents, "node")
-        adopted = (
-            offers.selectExpr("stack(2, node, parent, parent, null) as (node, old_parent)", "offer")
-            .groupBy("node")
-            .agg(F.min("offer").alias("parent"), F.min("old_parent").alias("old_parent"))
-        )
-        adopted, measured = materialize_measured(adopted, moved=F.expr("count_if(parent != old_parent)"))
-        parents = adopted.select("node", "parent")
-        if not measured["moved"]:
-            return parents.withColumnRenamed("parent", "component")
+    links, measured = materialize_measured(links.selectExpr(both_ways).distinct(), rows=F.count("*"))
+    parents, moved = links.groupBy("node").agg(F.min("other").alias("parent")), True
+    with planned_for(links.sparkSession, measured["rows"]):
+        while moved:
+            parents, moved = _adopt_grandparents(links, parents)
+    return parents.withColumnRenamed("parent", "component")
+
+
+def _adopt_grandparents(links: DataFrame, parents: DataFrame) -> tuple[DataFrame, bool]:
+    """One pass: the new parents, and whether any of them changed."""
+    grandparents = parents.selectExpr("node as other", "parent as node").join(parents, "node")
+    offers = links.join(grandparents.selectExpr("other", "parent as offer"), "other").join(parents, "node")
+    adopted = (
+        offers.selectExpr("stack(2, node, parent, parent, null) as (node, old_parent)", "offer")
+        .groupBy("node")
+        .agg(F.min("offer").alias("parent"), F.min("old_parent").alias("old_parent"))
+    )
+    adopted, measured = materialize_measured(adopted, moved=F.expr("count_if(parent != old_parent)"))
+    return adopted.select("node", "parent"), measured["moved"] > 0

@@ -1,23 +1,23 @@
 """Where a cab that keeps following passengers spends its time: PageRank over the zones.
 
-Let one cab set out from every zone and follow passengers until its first jump. A zone's score is
-its share of all their *visits*, and those are the fixed point of: one, plus what flows in.
+A jump "to any zone" would link every zone with every other. Here it goes by way of one extra node,
+the *depot*, which has a link to each zone. A step is then one join and one aggregation over the
+routes, and leaving the depot out afterwards gives the zones the same shares.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.operators.lookup import Lookup
 from curbline.operators.zones import between_zones, mapped_zones
 from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
+from curbline.session import planned_for
 
+# Steps between two cuts of the lineage.
 STEPS_PER_PASS = 10
+_DEPOT = f"{-(2**63)}L"
 
 
 def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -31,62 +31,50 @@ def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, toleran
     driven = between_zones(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")), zones)
     # An empty route from each zone to itself keeps the zones that no trip touches.
     idle = mapped_zones(zones).selectExpr(*[f"location_id as {end}" for end in ROUTE], "0L as trips")
-    routes, measured = materialize_measured(driven.unionByName(idle), zones=F.expr("count_if(trips = 0)"))
-
-    chance = f"{follow}d * trips / greatest(sum(trips) over (partition by pickup_location), 1) as chance"
-    moves = routes.selectExpr("pickup_location as location_id", "dropoff_location as target", chance)
-    moves = moves.repartition("target").persist()
-    try:
-        visits = _settled_visits(moves, routes.where("trips = 0"), measured["zones"], follow, tolerance)
-    finally:
-        moves.unpersist()
-
-    ends = "stack(2, pickup_location, trips, 0L, dropoff_location, 0L, trips) as (location_id, leaving, arriving)"
-    traffic = routes.selectExpr(ends).groupBy("location_id")
-    traffic = traffic.agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
-    return traffic.join(visits, "location_id")
-
-
-def _settled_visits(moves: DataFrame, zones: DataFrame, zone_count: int, follow: float, tolerance: float) -> DataFrame:
-    """Step until the visits settle, and return each zone's share of them as ``score``.
-
-    Plain steps close in by a factor of ``follow`` each. So after a few of them, the next pass starts
-    from the blend of their results whose changes cancel best (reduced rank extrapolation).
-    """
-    steps = range(1, STEPS_PER_PASS + 1)
-    change = "(history[{0}] - history[{0} - 1])".format
-    overlaps = ", ".join(f"sum({change(min(pair))} * {change(max(pair))})" for pair in product(steps, steps))
-    state = zones.selectExpr("pickup_location as location_id", f"array({1 / (1 - follow)}d) as history")
-    error_before, is_blending = np.inf, True
+    routes = materialize(idle.unionByName(driven).toDF("node", "target", "trips"))
+    traffic = (
+        routes.selectExpr("stack(2, node, trips, 0L, target, 0L, trips) as (node, leaving, arriving)")
+        .groupBy("node")
+        .agg(F.sum("leaving").alias("trips_out"), F.sum("arriving").alias("trips_in"))
+    )
+
+    moves, measured = materialize_measured(_moves(routes, traffic), rows=F.count("*"))
+    with planned_for(trips.sparkSession, measured["rows"]):
+        scores = _settled_scores(moves, follow, tolerance)
+    return traffic.join(scores, "node").withColumnRenamed("node", "location_id")
+
+
+def _moves(routes: DataFrame, traffic: DataFrame) -> DataFrame:
+    """The ``chance`` that a cab which follows a link from ``node`` gets to ``target``. Dead ends lead to the depot."""
+    depot_links = traffic.selectExpr(
+        f"stack(3, {_DEPOT}, node, 1L, node, {_DEPOT}, bigint(trips_out = 0), {_DEPOT}, {_DEPOT}, 0L)"
+    )
+    links = routes.union(depot_links)
+    return links.selectExpr("node", "target", "trips / sum(trips) over (partition by node) as chance")
+
+
+def _settled_scores(moves: DataFrame, follow: float, tolerance: float) -> DataFrame:
+    """Start at the depot and step until the shares settle. ``score`` is a zone's share among the zones."""
+    shares = moves.select("node").distinct().selectExpr("node", f"double(node = {_DEPOT}) as share")
     while True:
-        for _ in steps:
-            state = _step(moves, Lookup(state, zone_count))
-        state = materialize(state)
-        total, moved, overlap = state.selectExpr(
-            f"sum(history[{steps[-1]}])", f"sum(abs({change(steps[-1])}))", f"array({overlaps})"
-        ).first()
-        error = 2 * moved / total * follow / (1 - follow) if zone_count else 0
-        if error <= tolerance:
-            return state.select("location_id", (F.col("history")[steps[-1]] / total).alias("score"))
-
-        # Plain steps are sure to converge, so they take over if blending ever does worse.
-        is_blending = is_blending and error <= error_before * follow**STEPS_PER_PASS
-        shares = _blend(np.reshape(overlap, (len(steps), -1))) if is_blending else np.eye(len(steps))[-1]
-        blend = " + ".join(f"{share!r}d * history[{step}]" for step, share in zip(steps, shares.tolist()))
-        state, error_before = state.selectExpr("location_id", f"array({blend}) as history"), error
-
-
-def _step(moves: DataFrame, state: Lookup) -> DataFrame:
-    """Add the next visits to each zone's history."""
-    own_history = "first(history) filter (where location_id = target)"
-    arriving = state.join(moves, ["location_id"]).groupBy("target")
-    arrived = arriving.agg(F.expr(f"array_append({own_history}, 1 + sum(element_at(history, -1) * chance))"))
-    return arrived.toDF("location_id", "history")
-
-
-def _blend(overlap: np.ndarray) -> np.ndarray:
-    """The shares, adding up to one, that make the blend of changes with these inner products shortest."""
-    lengths = np.sqrt(np.diag(overlap))
-    scaled = overlap / np.outer(lengths, lengths) + 1e-14 * np.eye(len(lengths))
-    shares = np.linalg.solve(scaled, 1 / lengths) / lengths
-    return shares / shares.sum()
+        for _ in range(STEPS_PER_PASS):
+            shares = _step(moves, shares, follow)
+        shares, measured = materialize_measured(
+            shares,
+            moved=F.expr("nvl(sum(abs(share - share_before)), 0)"),
+            in_zones=F.expr(f"nvl(sum(if(node = {_DEPOT}, 0, share)), 1)"),
+        )
+        # Every further step moves at most ``follow`` times as much as the one before it.
+        still_to_move = measured["moved"] * follow / (1 - follow)
+        if 2 * still_to_move <= tolerance * measured["in_zones"]:
+            return shares.select("node", (F.col("share") / measured["in_zones"]).alias("score"))
+
+
+def _step(moves: DataFrame, shares: DataFrame, follow: float) -> DataFrame:
+    """The next shares. The steps of a pass share one shuffle of the moves."""
+    arriving = moves.join(shares.select("node", "share").hint("shuffle_hash"), "node").groupBy("target")
+    arrived = arriving.agg(
+        F.expr(f"{follow}d * sum(share * chance) + if(target = {_DEPOT}, 1 - {follow}d, 0)"),
+        F.expr("max(if(node = target, share, null))"),
+    )
+    return arrived.toDF("node", "share", "share_before")

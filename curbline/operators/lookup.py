@@ -21,6 +21,12 @@ def holding_a_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
     return counts.where(F.col(count) * one_in >= counts.agg(F.sum(count)).scalar())
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that are too large for one task, with their ``hot_rows``. There are at most ``HOT_ONE_IN``."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("hot_rows"))
+    return materialize(holding_a_share(counts, "hot_rows", HOT_ONE_IN))
+
+
 class Lookup:
     """A side table of narrow rows that is counted once and can then be joined any number of times.
 
@@ -52,12 +58,11 @@ class Lookup:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    key_counts = rows.groupBy(*on).agg(F.count("*").alias("hot_rows"))
-    hot_keys = F.broadcast(materialize(holding_a_share(key_counts, "hot_rows", HOT_ONE_IN)))
+    hot = F.broadcast(hot_keys(rows, on))
     # Rows with a null key match nothing, so they may take any salt. A task's number survives its retry.
     spread = " or ".join(["hot_rows is not null", *(f"{name} is null" for name in on)])
     salt = F.expr(f"if({spread}, spark_partition_id() % {HOT_ONE_IN}, 0)")
     every_salt = F.expr(f"explode(sequence(0, if(hot_rows is null, 0, {HOT_ONE_IN - 1})))")
-    salted_rows = rows.join(hot_keys, on, "left").withColumn("salt", salt).drop("hot_rows")
-    salted_table = table.join(hot_keys, on, "left").withColumn("salt", every_salt).drop("hot_rows")
+    salted_rows = rows.join(hot, on, "left").withColumn("salt", salt).drop("hot_rows")
+    salted_table = table.join(hot, on, "left").withColumn("salt", every_salt).drop("hot_rows")
     return salted_rows.join(salted_table.hint("merge"), [*on, "salt"], how).drop("salt")

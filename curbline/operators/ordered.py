@@ -1,4 +1,4 @@
-"""Running totals and exact percentiles that hold up when one key has most of the rows."""
+"""Running totals, neighbour counts and exact percentiles that hold up when one key has most of the rows."""
 
 from __future__ import annotations
 
@@ -34,6 +34,26 @@ def running_totals(
     )
 
 
+def with_neighbours(
+    rows: DataFrame, key: Sequence[str], position: str, weight: str, reach: int, span: int
+) -> DataFrame:
+    """Add ``neighbours``: the summed ``weight`` of the key's other rows within ``reach`` of a row's ``position``.
+
+    That is the difference of two running totals, so no pair of rows is ever formed. A key is cut
+    into stretches of ``span`` positions, numbered in the column ``span``, and each of them also sees
+    the rows within reach of its ends.
+    """
+    spans = f"sequence(({position} - {reach}) div {span}, ({position} + {reach}) div {span})"
+    in_span = Window.partitionBy(*key, "span").orderBy(position)
+    until_last = F.sum(weight).over(in_span.rangeBetween(Window.unboundedPreceding, reach))
+    before_first = F.sum(weight).over(in_span.rangeBetween(Window.unboundedPreceding, -reach - 1))
+    return (
+        rows.withColumn("span", F.explode(F.expr(spans)))
+        .withColumn("neighbours", until_last - F.coalesce(before_first, F.lit(0)) - F.col(weight))
+        .where(f"span = {position} div {span}")
+    )
+
+
 def value_places(
     rows: DataFrame, key: Sequence[str], value: str, weight: str | None = None, block: Column | None = None
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

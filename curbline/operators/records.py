@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField
 
-from curbline.functions.csv_cells import split_cells
+from curbline.functions.csv_cells import raw_cells, unquoted
 from curbline.functions.numbers import finite, parse_number
 from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule, file_layouts, harmonize_columns
 from curbline.operators.lookup import Lookup
@@ -63,12 +63,13 @@ def resolve_layouts(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RUL
 def recognised_cells(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """Each line with its file's status and the text of the nine fields, placed by its own header."""
 
-    def cell(field: StructField) -> str:
-        text = f"get(cells, {field.name}_at - 1)"
-        return f"case when {field.name}_at = 0 then '{_default(field)}' when {text} != '' then {text} end {field.name}"
+    def cell(field: StructField) -> Column:
+        raw = F.expr(f"get(cells, {field.name}_at - 1)")
+        is_absent, is_empty = F.expr(f"{field.name}_at = 0"), raw.isin("", '"', '""')
+        return F.when(is_absent, _default(field)).when(~is_empty, unquoted(raw)).alias(field.name)
 
-    split = layouts.join(lines, ["file_name"]).withColumn("cells", split_cells(F.col("line_text")))
-    return split.selectExpr("file_name", "line_no", "line_text", "status", "has_header", *map(cell, RAW_TRIP))
+    split = layouts.join(lines, ["file_name"]).withColumn("cells", raw_cells(F.col("line_text")))
+    return split.select("file_name", "line_no", "line_text", "status", "has_header", *map(cell, RAW_TRIP))
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:
@@ -83,6 +84,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 
 def _with_fare_parsed(trips: DataFrame) -> DataFrame:
+    """Keep the filters on pickup and fare from splitting and parsing each line again."""
     return with_columns_once(trips, pickup_datetime=F.col("pickup_datetime"), fare_amount=F.col("fare_amount"))
 
 

@@ -37,9 +37,9 @@ def enforce_not_null(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: require(F.col(name), name) for name in table.required})
 
 
-def next_id(stored: DataFrame) -> int:
-    """An id above all stored ones."""
-    return stored.selectExpr("coalesce(max(id), 0) + 1").first()[0]
+def next_id(stored: DataFrame, at_least: int = 1) -> int:
+    """An id above all stored ones. Parquet statistics rule out the files below ``at_least`` unread."""
+    return stored.where(F.col("id") >= at_least).agg(F.max("id") + 1).first()[0] or at_least
 
 
 def with_ids(rows: DataFrame, first_id: int) -> DataFrame:

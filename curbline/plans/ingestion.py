@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline.operators import records
+from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules
 from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule
 from curbline.operators.messages import encode_trips
 from curbline.operators.serving import daily_summary
@@ -59,9 +60,11 @@ def publish_table(rows: DataFrame, log: MessageLog, name: str | None = None) ->
     return log.publish(encode_trips(records.publishable(records.raw_trips(rows))), name)
 
 
-def files_to_summary(spark: SparkSession, path: str, root: str, file_format: str = "csv") -> DataFrame:
+def files_to_summary(
+    spark: SparkSession, path: str, root: str, file_format: str = "csv", rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Publish the files to the log under ``root``, then load the tables there, and summarise the stored hours."""
     log, store = FileLog(spark, f"{root}/{LOG_FOLDER}"), ParquetStore(spark, root)
     ingest_files(spark, path, log, file_format)
-    BatchJob(spark, log, store, store.ledger_path).run(new_only=True)
+    BatchJob(spark, log, store, store.ledger_path, rules).run(new_only=True)
     return daily_summary(store.read(HOURS))

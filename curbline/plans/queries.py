@@ -102,9 +102,7 @@ def load_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a load after its trip write, run the job again, and tally both tables by date."""
     store = _new_store(spark)
-    abandoned = _batch_job(spark, data_dir, store)
-    load = abandoned.open_load()
-    abandoned.store_trips(load, abandoned.clean_trips(load))
+    _batch_job(spark, data_dir, store).run(stop_after_trips=True)
     _batch_job(spark, data_dir, store).run()
 
     trips = store.read(TRIPS).groupBy("pickup_date").agg(F.count("*").alias("trip_rows"))

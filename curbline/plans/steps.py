@@ -33,7 +33,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @defined_by("line_records")
 def normalize_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lines as typed raw trips."""
+    """The lines of the accepted files as typed raw trips."""
     return records.parse_cells(csv_scan(spark, data_dir))
 
 

@@ -1,21 +1,42 @@
-"""Finding trip files that repeat another file, whole or broken off."""
+"""Audits of the delivered files: the layouts they come in, and those that repeat another file."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.operators.headers import ACCEPTED, file_layouts
 from curbline.operators.lookup import Lookup
 from curbline.operators.ordered import running_totals
+from curbline.schemas import RAW_TRIP
 from curbline.scratch import materialize
 
+_NEEDED_BY_CLEANING = ("dropoff_datetime", "passenger_count", "trip_distance")
+
 # A fingerprint is three sums of 40-bit hashes. The spare bits let a file have trillions of lines.
 _SUMS = {f"print_{lane}": f"term_{lane}" for lane in "abc"}
 _SPARE_BITS = 24
 _FINGERPRINT = ["place", *_SUMS]
 
 
-def covered_files(lines: DataFrame, block_bits: int = 18) -> DataFrame:
+def missing_columns(headers: DataFrame) -> DataFrame:
+    """Per field, the accepted files that have no column for it.
+
+    Ingestion fills such a field with a default and says nothing. For some fields, cleaning then
+    drops every trip of the file; for the others, the zeros pull the statistics down.
+    """
+    lacking = ", ".join(f"if({name}_at = 0, '{name}', null)" for name in RAW_TRIP.names)
+    layouts = file_layouts(headers).where(F.col("status") == ACCEPTED)
+    gaps = layouts.selectExpr("file_name", f"explode(array_compact(array({lacking}))) as trip_field")
+    return gaps.groupBy("trip_field").agg(
+        F.col("trip_field").isin(*_NEEDED_BY_CLEANING).alias("loses_every_trip"),
+        F.count("*").alias("files"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
+    )
+
+
+def covered_files(lines: DataFrame, block_bits: int = 16) -> DataFrame:
     """The files whose lines are the start of another file, each with the longest file that covers it.
 
     Of equal files, the one with the smallest name covers the others. Files of one line are left out.

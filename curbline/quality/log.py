@@ -16,7 +16,7 @@ from curbline.schemas import MESSAGE, MESSAGE_KEY, RAW_TRIP, TEXT
 _SHARED_STAGES = {"pickup": "times", "dropoff": "times"}
 
 
-def audit_offsets(messages: DataFrame, block_bits: int = 18) -> DataFrame:
+def audit_offsets(messages: DataFrame, block_bits: int = 16) -> DataFrame:
     """Per partition: its offset range, its holes, how often send times run backwards, and its volume.
 
     Neighbours are compared within blocks of ``2 ** block_bits`` offsets, and then across the seams
@@ -81,7 +81,8 @@ def rejected_messages(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Every field name in the payloads, with how often and when it was sent. Decoding ignores the unknown ones."""
-    fields = with_document(messages, MapType(TEXT, TEXT)).selectExpr("sent_at", "explode(document) (field_name, value)")
+    documents = with_document(messages, MapType(TEXT, TEXT))
+    fields = documents.selectExpr("sent_at", "explode(document) as (field_name, value)")
     return fields.groupBy("field_name").agg(
         F.col("field_name").isin(RAW_TRIP.names).alias("is_known"),
         F.expr("count(*) as occurrences"),
@@ -117,7 +118,7 @@ def lag_by_date(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """Per pickup date, how many seconds after their dropoff the clean trips reached the log."""
     trips = clean_messages(messages, ["sent_at"], rules)
     lags = trips.select("pickup_date", seconds_between("dropoff_dt", "sent_at").alias("lag"))
-    places = value_places(lags, ["pickup_date"], "lag", block=F.shiftright("lag", 18))
+    places = value_places(lags, ["pickup_date"], "lag", block=F.shiftright("lag", 14))
     return places.groupBy("pickup_date").agg(
         F.expr("sum(copies) as trips"),
         F.expr("sum(if(lag > 3600, copies, 0)) as over_hour"),

@@ -8,6 +8,7 @@ from pyspark.sql.types import MapType
 
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from curbline.operators.messages import with_document
+from curbline.operators.projection import with_columns_once
 from curbline.operators.records import normalize_records
 from curbline.schemas import RAW_TRIP, TEXT
 
@@ -22,8 +23,10 @@ def mended_trips(rejected: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     Names may be in any case, numbers may be quoted, a passenger count may have a fraction, and
     times may be American. No missing or impossible value is ever guessed.
     """
-    entries = with_document(rejected.select("payload"), MapType(TEXT, TEXT)).select(
-        F.transform(F.map_keys("document"), F.lower).alias("names"), F.map_values("document").alias("texts")
+    entries = with_columns_once(
+        with_document(rejected.select("payload"), MapType(TEXT, TEXT)),
+        names=F.transform(F.map_keys("document"), F.lower),
+        texts=F.map_values("document"),
     )
     fields = entries.select(
         *[F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in RAW_TRIP.names]

@@ -10,6 +10,7 @@ from curbline.quality import files, log, mending, raw, stored
 from curbline.scratch import scratch_path
 from curbline.sources.datasets import read_table, trips_and_hours, trips_and_zones, write_table
 from curbline.sources.message_log import FileLog
+from curbline.sources.trip_files import TripFiles
 
 
 @defined_by("partition_offsets")
@@ -58,6 +59,12 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.lag_by_date(read_table(spark, data_dir, "trip_messages"))
 
 
+@defined_by("missing_columns")
+def defaulted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that accepted files lack, and whether that silently costs those files all their trips."""
+    return files.missing_columns(TripFiles.from_lines(read_table(spark, data_dir, "trip_lines")).headers)
+
+
 @defined_by("covered_files")
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip files that repeat another one and would double the figures."""
@@ -106,6 +113,12 @@ def table_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.vital_signs(*trips_and_hours(spark, data_dir))
 
 
+@defined_by("past_writes")
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each past write added to the stored tables, to trace a wrong figure back to its load."""
+    return stored.past_writes(*trips_and_hours(spark, data_dir))
+
+
 @defined_by("weekly_shifts")
 def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much distances, durations, fares and tips moved each week, which shows new tariffs and broken feeds."""

@@ -8,11 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from curbline.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, date_of, epoch_micros
+from curbline.functions.clock import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    date_of,
+    epoch_micros,
+    epoch_seconds,
+)
+from curbline.operators.lookup import hot_keys
+from curbline.operators.ordered import with_neighbours
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
 
 _BOTH_ENDS = "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false)"
+_HOT_SLOT_MICROS = 10 * MICROS_PER_SECOND
 
 
 def peak_concurrency(trips: DataFrame) -> DataFrame:
@@ -60,27 +71,40 @@ def cab_balance(trips: DataFrame) -> DataFrame:
 def sharing_potential(trips: DataFrame, zones: DataFrame, max_wait_seconds: int = 300) -> DataFrame:
     """Per pickup zone: the trips that have a partner on their route within the wait, and the pairs of partners.
 
-    Rows with equal pickup and dropoff times are copies, not partners. A route is cut into spans of
-    twelve waits. Each span also sees, as guests, the trips within one wait of it, and counts a
-    trip's neighbours as the difference of two running counts.
+    Rows with equal pickup and dropoff times are copies, not partners.
+
+    A route with a large share of all trips is split further than by day. Trips that start in different
+    seconds less than a wait apart are always partners, so counts per second settle them. Exact times
+    matter only in the same second or exactly one wait later. Such trips share a *stripe*, their
+    second modulo the wait, which spreads even one crowded minute over many tasks.
     """
+    if max_wait_seconds < 1:
+        raise ValueError(f"max_wait_seconds must be at least 1, got {max_wait_seconds}")
+    rides = (
+        between_zones(trips, zones)
+        .groupBy(*ROUTE, "pickup_dt", "dropoff_dt")
+        .agg(F.count("*").alias("trips"))
+        .join(F.broadcast(hot_keys(trips, ROUTE)), list(ROUTE), "left")
+        .withColumn("second", F.when(F.isnull("hot_rows"), 0).otherwise(epoch_seconds("pickup_dt")))
+        .withColumns({"stripe": F.pmod("second", max_wait_seconds), "at": epoch_micros("pickup_dt")})
+    )
     wait = max_wait_seconds * MICROS_PER_SECOND
-    span = max(12 * wait, MICROS_PER_SECOND)
-    distinct = between_zones(trips, zones).groupBy(*ROUTE, "pickup_dt", "dropoff_dt").agg(F.count("*").alias("copies"))
-    spans = distinct.select(*ROUTE, "copies", epoch_micros("pickup_dt").alias("at")).selectExpr(
-        "*", f"explode(sequence((at - {wait}) div {span}, (at + {wait}) div {span})) as span"
+    seconds = (
+        with_neighbours(rides, [*ROUTE, "stripe"], "at", "trips", reach=wait, span=MICROS_PER_DAY)
+        .groupBy(*ROUTE, "second")
+        .agg(
+            F.expr("sum(trips) as trips"),
+            F.expr("sum(if(neighbours > 0, trips, 0)) as shareable"),
+            F.expr("sum(trips * neighbours) as partners"),
+        )
     )
-    in_span = Window.partitionBy(*ROUTE, "span").orderBy("at")
-    until_last = F.sum("copies").over(in_span.rangeBetween(Window.unboundedPreceding, wait))
-    before_first = F.sum("copies").over(in_span.rangeBetween(Window.unboundedPreceding, -wait - 1))
-    counted = spans.withColumn("partners", until_last - F.coalesce(before_first, F.lit(0)) - F.col("copies"))
     return (
-        counted.where(f"span = at div {span}")
+        with_neighbours(seconds, ROUTE, "second", "trips", reach=max_wait_seconds - 1, span=SECONDS_PER_DAY)
         .groupBy("pickup_location")
         .agg(
-            F.expr("sum(copies) as trips"),
-            F.expr("sum(if(partners > 0, copies, 0)) as shareable"),
-            F.expr("sum(copies * partners) div 2 as partner_pairs"),
+            F.expr("sum(trips) as trips"),
+            F.expr("sum(if(neighbours > 0, trips, shareable)) as shareable"),
+            F.expr("sum(partners + trips * neighbours) div 2 as partner_pairs"),
         )
     )
 
@@ -92,52 +116,72 @@ def fewest_cab_runs(trips: DataFrame, zones: DataFrame, max_wait_minutes: int =
     other. By Hall's theorem, a zone's unserved pickups equal the greatest total *shortage* of
     separate stretches of time: their pickups minus the cabs that could serve any of them.
 
-    Two stretches are never worth keeping less than one wait apart. So in a slot of that length a
-    stretch can only begin, end, do both or pass through. The best gain of each case is found per
-    slot, in parallel, and a day's few slots are then folded in order.
+    Two stretches are never worth keeping less than one wait apart. So in a slot of at most that
+    length a stretch can only begin, end, do both or pass through. The best gain of each case is
+    found per slot, in parallel, and the slots of a day are then folded in order.
     """
-    wait = max_wait_minutes * MICROS_PER_MINUTE
-    ends = between_zones(trips.where("dropoff_dt > pickup_dt"), zones).selectExpr(
-        "date(pickup_dt) as pickup_date", f"{_BOTH_ENDS} as (zone, instant, is_pickup)"
-    )
+    if max_wait_minutes < 1:
+        raise ValueError(f"max_wait_minutes must be at least 1, got {max_wait_minutes}")
+    counted = between_zones(trips.where("dropoff_dt > pickup_dt"), zones)
+    slots = _slot_gains(_cab_events(counted, max_wait_minutes * MICROS_PER_MINUTE))
+    # The greatest shortage so far with the last stretch closed or still open, and the cabs within their wait.
+    shortage = """
+        aggregate(
+            sort_array(collect_list(struct(slot, passes, begins, ends, inside, newly_waiting))),
+            named_struct('closed', 0L, 'open', bigint(null), 'waiting', 0L),
+            (best, s) -> named_struct(
+                'closed', greatest(best.closed, best.closed + s.inside - best.waiting, best.open + s.ends),
+                'open', greatest(best.closed + s.begins - best.waiting, best.open + s.passes),
+                'waiting', best.waiting + s.newly_waiting
+            )
+        ).closed as shortage
+    """
+    per_zone = slots.groupBy("pickup_date", "zone").agg(F.expr("sum(trips) as trips"), F.expr(shortage))
+    return per_zone.groupBy("pickup_date").agg(F.expr("sum(trips) as trips"), F.expr("sum(shortage) as cab_runs"))
+
+
+def _cab_events(trips: DataFrame, wait: int) -> DataFrame:
+    """The ``pickups``, ``arrivals`` and ``leavers`` at each ``turn`` of a zone's day, and the turn's ``slot``.
+
+    Cabs leave one wait after they arrive, just behind the pickups of that instant. Slots last one
+    wait, but only a few seconds where one zone's day holds a large share of all trips.
+    """
+    ends = trips.selectExpr("date(pickup_dt) as pickup_date", f"{_BOTH_ENDS} as (zone, instant, is_pickup)")
+    ends = ends.where("date(instant) = pickup_date")
     instants = (
-        ends.where("date(instant) = pickup_date")
-        .groupBy("zone", "instant")
+        ends.groupBy("zone", "instant")
         .agg(F.expr("count_if(is_pickup) as pickups"), F.expr("count_if(not is_pickup) as arrivals"))
         .withColumns({"pickup_date": date_of("instant"), "at": F.pmod(epoch_micros("instant"), MICROS_PER_DAY)})
+        .join(F.broadcast(hot_keys(ends, ["pickup_date", "zone"])), ["pickup_date", "zone"], "left")
+        .withColumn("slot_length", F.expr(f"if(hot_rows is null, {wait}, {_HOT_SLOT_MICROS})"))
     )
-    # Cabs leave one wait after they arrive, just behind the pickups of that instant.
     events = instants.selectExpr(
         "pickup_date",
         "zone",
-        f"""stack(2, at div {wait}, 2 * at, pickups, arrivals, 0L,
-                     at div {wait} + 1, 2 * (at + {wait}) + 1, 0L, 0L, arrivals)
+        f"""stack(2, at div slot_length, 2 * at, pickups, arrivals, 0L,
+                     (at + {wait}) div slot_length, 2 * (at + {wait}) + 1, 0L, 0L, arrivals)
             as (slot, turn, pickups, arrivals, leavers)""",
-    ).where("pickups + arrivals + leavers > 0")
+    )
+    return events.where("pickups + arrivals + leavers > 0")
 
+
+def _slot_gains(events: DataFrame) -> DataFrame:
+    """Per slot, the greatest shortage of a stretch that ``passes``, ``begins``, ``ends`` or lies ``inside``.
+
+    One that begins in the slot must still allow for the cabs that are waiting as the slot starts.
+    """
     so_far = "over (partition by pickup_date, zone, slot order by turn rows unbounded preceding)"
-    # A stretch from turn i to turn j is short of begin(i) + finish(j) cabs, less those waiting as the slot starts.
+    # A stretch from turn i to turn j is short of begin(i) + finish(j) cabs.
     gains = events.selectExpr(
         "*",
         f"sum(leavers - pickups) {so_far} - (leavers - pickups) as begin",
         f"sum(pickups - arrivals) {so_far} as finish",
     ).selectExpr("*", f"max(begin) {so_far} + finish as inside")
-    slots = gains.groupBy("pickup_date", "zone", "slot").agg(
+    return gains.groupBy("pickup_date", "zone", "slot").agg(
         F.expr("sum(pickups) as trips"),
         F.expr("sum(pickups - arrivals) as passes"),
-        F.expr("max(begin) - sum(leavers) + sum(pickups - arrivals) as begins"),
+        F.expr("max(begin) + sum(pickups - arrivals) as begins"),
         F.expr("max(finish) as ends"),
-        F.expr("max(inside) - sum(leavers) as inside"),
+        F.expr("max(inside) as inside"),
+        F.expr("sum(arrivals - leavers) as newly_waiting"),
     )
-    shortage = """
-        aggregate(
-            sort_array(collect_list(struct(slot, passes, begins, ends, inside))),
-            named_struct('closed', 0L, 'open', bigint(null)),
-            (best, s) -> named_struct(
-                'closed', greatest(best.closed, best.closed + s.inside, best.open + s.ends),
-                'open', greatest(best.closed + s.begins, best.open + s.passes)
-            )
-        ).closed as shortage
-    """
-    per_zone = slots.groupBy("pickup_date", "zone").agg(F.expr("sum(trips) as trips"), F.expr(shortage))
-    return per_zone.groupBy("pickup_date").agg(F.expr("sum(trips) as trips"), F.expr("sum(shortage) as cab_runs"))

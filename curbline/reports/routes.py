@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import date_of
@@ -102,6 +102,11 @@ def route_variety(trips: DataFrame, sketch_bits: int = 15) -> DataFrame:
     weeks = days.selectExpr("*", "explode(sequence(0, 6)) as age").groupBy(F.expr("date_add(day, age) as pickup_date"))
     return weeks.agg(
         F.expr("max(trips) filter (where age = 0) as trips"),
-        F.expr("max(hll_sketch_estimate(sketch)) filter (where age = 0) as routes"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) as routes_7d"),
+        F.max(F.when(F.col("age") == 0, _estimate(F.col("sketch")))).alias("routes"),
+        _estimate(F.hll_union_agg("sketch")).alias("routes_7d"),
     ).where("trips is not null")
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch's own estimate depends on the order of its rows. That of its union with itself does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

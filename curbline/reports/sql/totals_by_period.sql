@@ -5,7 +5,8 @@ WITH periods AS (
            sum((avg_fare * 100)::BIGINT * trip_count) FILTER (trip_count > 0) AS cents,
            sum(trip_count) FILTER (trip_count > 0 AND avg_fare IS NOT NULL) AS n,
            sum(total_revenue)::DECIMAL(22, 2) AS revenue
-    FROM stored_hours, unnest(['day', 'month', 'year', 'all']) AS grains(grain)
+    FROM unnest(['day', 'month', 'year', 'all']) AS grains(grain) LEFT JOIN stored_hours ON true
+    WHERE id IS NOT NULL OR grain = 'all'
     GROUP BY ALL
 )
 SELECT grain, period_start, active_days, total_trips,

@@ -73,6 +73,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.retire_own_entries(keep=0)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost one held is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the aggregate ``measures`` in the same pass."""
     observation = Observation()

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 100_000
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,3 +36,19 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, earlier)
+
+
+@contextmanager
+def planned_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Plan the passes of an iteration for a table whose ``rows`` have been counted.
+
+    Adaptive execution would stop at every shuffle of every pass to find out that size again, which
+    takes longer than the pass itself. Steps that are alike also share their compiled code.
+    """
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.codegen.useIdInClassName", "false"),
+        setting(spark, SHUFFLE_PARTITIONS, rows // _ROWS_PER_PARTITION + 1),
+    ):
+        yield

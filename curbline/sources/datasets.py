@@ -26,7 +26,7 @@ SCHEMAS = {
     "city_zones": schemas.CITY_ZONE,
 }
 
-# How many files a stream takes at a time unless it is told otherwise.
+# How many files of a table or a landing folder a stream takes at a time unless it is told otherwise.
 FILES_PER_PIECE = 1000
 
 LOG_FOLDER = "log"
@@ -62,15 +62,16 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_piece: int | None = None) -> DataFrame:
-    """Stream the Parquet files at or below ``path``, oldest first."""
+    """Stream the Parquet files at or below ``path``, oldest first. By default a piece is all that are new."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    reader = reader.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE)
+    if files_per_piece:
+        reader = reader.option("maxFilesPerTrigger", files_per_piece)
     # The file source takes a single file only in the form of a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_piece: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_piece: int = FILES_PER_PIECE) -> DataFrame:
     return stream_parquet(spark, table_path(spark, data_dir, name), SCHEMAS[name], files_per_piece)
 
 

@@ -6,6 +6,7 @@ Both kinds of log give rows of log_partition, log_offset, sent_at and payload.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Protocol
@@ -18,6 +19,9 @@ from curbline.schemas import MESSAGE
 from curbline.sources.datasets import stream_parquet
 from curbline.sources.folders import Folder
 
+# The folder of a delivery to a file log.
+_DELIVERY = re.compile(r"(?P<first_offset>\d{19})-(?P<name>.+)")
+
 
 class OffsetRange(NamedTuple):
     """The messages of one log partition, both ends included."""
@@ -26,6 +30,10 @@ class OffsetRange(NamedTuple):
     first_offset: int
     last_offset: int
 
+    @property
+    def length(self) -> int:
+        return self.last_offset - self.first_offset + 1
+
 
 class MessageLog(Protocol):
     """The bounds given to a read only save work: a log may return more than it was asked for."""
@@ -56,11 +64,13 @@ class FileLog:
         self.partitions = partitions
 
     def publish(self, payloads: DataFrame, name: str | None = None) -> int:
-        name = name or f"delivery-{uuid.uuid4().hex}"
-        if self.folder.has(name):
-            return (self.folder / name).read_tables(MESSAGE).count()
-        task = F.spark_partition_id().cast("bigint")
-        offset = self._next_offset() + F.floor(task / self.partitions) * ROWS_PER_TASK + row_in_task()
+        entries = self.folder.names()
+        for delivery in filter(None, map(_DELIVERY.fullmatch, entries)):
+            if delivery["name"] == name:
+                return (self.folder / delivery[0]).read_tables(MESSAGE).count()
+
+        first_offset, task = self._next_offset(entries), F.spark_partition_id().cast("bigint")
+        offset = first_offset + F.floor(task / self.partitions) * ROWS_PER_TASK + row_in_task()
         counted, observation = _counted(payloads)
         messages = counted.select(
             (task % self.partitions).alias("log_partition"),
@@ -68,7 +78,7 @@ class FileLog:
             F.localtimestamp().alias("sent_at"),
             "payload",
         )
-        self.folder.add_table(name, messages)
+        self.folder.add_table(f"{first_offset:019d}-{name or uuid.uuid4().hex}", messages)
         return observation.get["messages"]
 
     def read(self, start_at: Mapping[int, int] | None = None) -> DataFrame:
@@ -84,15 +94,19 @@ class FileLog:
         return self.read().where(F.col("log_offset").between(first, last))
 
     def stream(self, piece_size: int | None = None) -> DataFrame:
-        """``piece_size`` is a number of files."""
+        """``piece_size`` is a number of files. Without one, no delivery is split and the order of sending holds."""
         if not self.folder.exists():
             self.folder.create()
         return stream_parquet(self.folder.spark, self.folder.path, MESSAGE, piece_size)
 
-    def _next_offset(self) -> int:
-        if not self.folder.names():
+    def _next_offset(self, entries: Sequence[str]) -> int:
+        """Only the last delivery is read, unless the folder also holds files that were put there otherwise."""
+        if not entries:
             return 0
-        return self.read().agg(F.expr("coalesce(max(log_offset) + 1, 0)")).first()[0]
+        messages, reached = self.folder, -1
+        if all(map(_DELIVERY.fullmatch, entries)):
+            messages, reached = self.folder / entries[-1], int(_DELIVERY.fullmatch(entries[-1])["first_offset"])
+        return messages.read_tables(MESSAGE).agg(F.greatest(F.max("log_offset"), F.lit(reached))).first()[0] + 1
 
 
 class KafkaLog:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbline.operators.cleaning import parse_times
+from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, parse_times
 from curbline.operators.messages import decode_messages
 from curbline.schemas import BIGINT, BOOLEAN, DOUBLE, WALL_CLOCK, record
 from curbline.streaming.base import StreamJob, UpsertJob
@@ -45,8 +45,8 @@ class FeedStretches(StreamJob):
 
     SCHEMA = record(log_partition=BIGINT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, messages=BIGINT)
 
-    def __init__(self, spark: SparkSession, root: str, pause_minutes: int = 30):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES, pause_minutes: int = 30):
+        super().__init__(spark, root, rules)
         self.pause = f"{pause_minutes} minutes"
         self._table = self._versioned("stretches", self.SCHEMA)
 

@@ -34,6 +34,7 @@ from curbline.schemas import (
     WALL_CLOCK,
     record,
 )
+from curbline.scratch import cached
 from curbline.streaming.base import CarriedValue, StreamJob, UpsertJob, piece_name
 
 HOURLY_ROW = record(**HOUR, **HOURLY_MEASURES)
@@ -116,16 +117,13 @@ class ClosedHours(StreamJob):
         was_open = self._closes_at > before
         # A trip that was overtaken on its way here is late too if its hour has been published.
         on_time = was_open & (F.col("sent_at") < self._closes_at)
-        parsed.persist()
-        try:
+        with cached(parsed):
             now = parsed.agg(F.greatest(F.max("sent_at"), before).cast("string")).first()[0]
             trips = keep_clean(parsed, self.rules)
             late = conform_types(trips.where(~on_time), TRIPS, [*MESSAGE_KEY, "sent_at"])
             self._late.add_table(piece_name(piece_no), late)
             added = trip_partials(trips.where(on_time))
             self._partials.update(piece_no, lambda hours: merge_partials(hours.where(was_open).unionByName(added)))
-        finally:
-            parsed.unpersist()
         closing = self._partials.read().where(self._closes_at <= F.lit(now).cast(WALL_CLOCK))
         self._closed.add_table(piece_name(piece_no), closing.select(*HOUR_KEY, *measures()))
         self._clock.hand_on(piece_no, now)

@@ -13,6 +13,7 @@ from curbline.operators.messages import payload_digest, with_payload
 from curbline.operators.serving import DEFAULT_TRIPS
 from curbline.operators.storage import conform_types
 from curbline.schemas import BIGINT, DOUBLE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record
+from curbline.scratch import cached
 from curbline.sources.message_log import FileLog
 from curbline.streaming.base import StreamJob, piece_name
 
@@ -76,13 +77,10 @@ class ResendFilter(StreamJob):
         return with_payload(stream).withColumn("digest", payload_digest()).writeStream.foreachBatch(self.store)
 
     def store(self, messages: DataFrame, piece_no: int) -> None:
-        messages.persist()
-        try:
+        with cached(messages):
             # The log comes first: it must be judged by what was seen before this piece.
             self.log.folder.add_table(piece_name(piece_no), _first_sightings(messages, self._seen.read()))
             self._seen.update(piece_no, lambda seen: _past_day(seen.unionByName(messages.select(*seen.columns))))
-        finally:
-            messages.unpersist()
 
     def read(self) -> DataFrame:
         return self.log.read()

@@ -103,8 +103,8 @@ def test_a_null_in_a_required_column_fails(spark, any_ansi_mode):
 
 
 def test_means_are_exact_and_rounded_once(spark, any_ansi_mode):
-    first = {"fare_amount": 0.01, "tip_amount": -0.01, "trip_distance": 0.004, "dropoff_datetime": "2017-03-10 07:00:01"}
-    second = {"fare_amount": 0.06, "tip_amount": -0.06, "trip_distance": 0.005, "dropoff_datetime": "2017-03-10 07:00:02"}
+    first = dict(fare_amount=0.01, tip_amount=-0.01, trip_distance=0.004, dropoff_datetime="2017-03-10 07:00:01")
+    second = dict(fare_amount=0.06, tip_amount=-0.06, trip_distance=0.005, dropoff_datetime="2017-03-10 07:00:02")
     hours = hourly_rollup(clean(spark, first, second | {"passenger_count": 2}))
     assert tuples(hours) == [(DAY, 7, 2, *map(Decimal, ["0.04", "-0.04", "0.00", "0.03", "25.60", "1.50"]))]
 
@@ -128,8 +128,9 @@ def test_a_message_falls_at_its_first_stage_but_is_flagged_for_every_fault(spark
     log = messages(spark, payload(), payload(fare_amount=0, passenger_count=9), None)
     assert column(count_stages(log), "rows_dropped") == [0, 1, 0, 1, 0, 0]
     flags = ["bad_pickup", "bad_dropoff", "bad_fare", "bad_distance", "bad_passengers"]
-    assert tuples(rejected_messages(log), "log_offset", *flags) == [(1, False, False, True, False, True), (2, *[True] * 5)]
-    assert column(rejected_messages(log), "payload") == [payload(fare_amount=0, passenger_count=9), None]
+    rejected = rejected_messages(log)
+    assert tuples(rejected, "log_offset", *flags) == [(1, False, False, True, False, True), (2, *[True] * 5)]
+    assert column(rejected, "payload") == [payload(fare_amount=0, passenger_count=9), None]
 
 
 def test_mending_changes_the_form_and_guesses_nothing(spark):

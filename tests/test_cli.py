@@ -11,7 +11,7 @@ from curbline.sources.datasets import table_path
 from curbline.streaming.rollups import CurrentHours
 from tests.rows import tuples
 
-HEADER = "tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,PULocationID,fare_amount,total_amount"
+HEADER = "pickup_datetime,dropoff_datetime,passenger_count,trip_distance,PULocationID,fare_amount,total_amount"
 TRIPS = ["2017-03-10 07:00:00,2017-03-10 07:10:00,1,2.5,4,10,12", "2017-03-11 00:00:00,2017-03-11 00:20:00,2,5,4,20,24"]
 
 

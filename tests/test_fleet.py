@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 
 from curbline.catalog import QUERIES
+from curbline.operators import lookup
 from curbline.reports.fleet import fewest_cab_runs, peak_concurrency, sharing_potential
+from curbline.reports.routes import route_variety
 from curbline.sources.datasets import read_table, trips_and_zones
 from tests import brute_force
 from tests.rows import DAY, at, city, ride, stored_trips, tuples
@@ -20,8 +22,13 @@ def test_cab_runs_equal_a_maximum_matching(spark, any_data):
     assert tuples(QUERIES["min_fleet_size"](spark, any_data)) == sorted(brute_force.cab_runs(trips, zones))
 
 
+@pytest.fixture(params=[1, 40, 10**6], ids=["none hot", "some hot", "all hot"])
+def any_hot_share(request, monkeypatch):
+    monkeypatch.setattr(lookup, "HOT_ONE_IN", request.param)
+
+
 @pytest.mark.parametrize("wait", [10, 25, 60])
-def test_cab_runs_on_crowded_days_full_of_ties(spark, wait):
+def test_cab_runs_on_crowded_days_full_of_ties(spark, any_hot_share, wait):
     dice, zones = Random(wait), city(spark, ["A", "B"])
 
     def any_ride(day: int) -> dict:
@@ -41,7 +48,8 @@ def test_a_cab_waits_exactly_one_hour(spark):
 
 
 def test_a_trip_is_under_way_until_just_before_its_dropoff(spark):
-    rides = [ride(at("07:00")), ride(at("07:10")), ride(at("23:00"), 3 * 24 * 60), ride(at("09:00", 2)), ride(at("07:05"), 0)]
+    instant, days_long = ride(at("07:05"), 0), ride(at("23:00"), 3 * 24 * 60)
+    rides = [ride(at("07:00")), instant, ride(at("07:10")), days_long, ride(at("09:00", 2))]
     assert tuples(peak_concurrency(stored_trips(spark, rides))) == [
         (DAY, 3, 1, at("07:00")),
         (DAY + timedelta(2), 1, 2, at("09:00", 2)),
@@ -55,6 +63,26 @@ def test_partners_meet_across_midnight_and_copies_do_not_count(spark):
     assert tuples(sharing_potential(trips, city(spark, ["A", "B"]))) == [(1, 4, 3, 2), (2, 2, 0, 0)]
 
 
+@pytest.mark.parametrize("wait", [1, 7])
+def test_partners_equal_those_found_pair_by_pair(spark, any_hot_share, wait):
+    dice = Random(wait)
+    starts = [datetime(1970, 1, 1) + timedelta(seconds=dice.randint(-400, 400) * wait / 4) for _ in range(150)]
+    rides = [ride(start, dice.randint(1, 2)) for start in starts]
+    partners = [
+        sum(a != b and abs(a["pickup_dt"] - b["pickup_dt"]) <= timedelta(seconds=wait) for b in rides) for a in rides
+    ]
+    shared = sharing_potential(stored_trips(spark, rides), city(spark, ["A", "B"]), wait)
+    assert tuples(shared) == [(1, len(rides), sum(map(bool, partners)), sum(partners) / 2)]
+
+
+def test_route_estimates_ignore_repeats_and_row_order(spark):
+    trips = spark.range(60_000).selectExpr(
+        "timestampadd(day, id % 3, timestamp_ntz'2017-03-10') pickup_dt", "id pickup_location", "1L dropoff_location"
+    )
+    once, twice = route_variety(trips.coalesce(1)), route_variety(trips.union(trips).repartition(40))
+    assert tuples(twice) == [(day, 2 * count, *estimates) for day, count, *estimates in tuples(once)]
+
+
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])
 def test_estimated_routes_are_close_to_the_counted_ones(spark, request, tables):
     data_dir, days = request.getfixturevalue(tables), defaultdict(list)

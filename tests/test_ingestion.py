@@ -56,7 +56,7 @@ def test_values_follow_their_names_in_any_column_order(ingest):
         {
             "old [1].csv": f"tpep_pickup_datetime,pickup_longitude,fare_amount\n{WHEN},-73.98,5\n",
             "new+2.csv": f"FARE_AMOUNT,note,PULocationID,pickup_datetime\r\n7,\"x, y\",12,{WHEN}\r\n",
-            "packed.csv.gz": gzip.compress(f"﻿fare_amount,pickup_datetime\n9,{WHEN}".encode()),
+            "packed.csv.gz": gzip.compress(f"\ufefffare_amount,pickup_datetime\n9,{WHEN}".encode()),
         }
     )
     assert report.published == 3
@@ -113,14 +113,15 @@ def test_a_new_layout_needs_only_new_rules(ingest):
 
 def test_files_on_disk_give_the_same_messages_as_their_lines(ingest, any_data):
     texts = "select file_name, string_agg(line_text, chr(10) order by line_no) from trip_lines group by all"
-    _, trips = ingest({f"{number}.csv": text for number, (_, text) in enumerate(connect(any_data).sql(texts).fetchall())})
+    files = connect(any_data).sql(texts).fetchall()
+    _, trips = ingest({f"{number}.csv": text for number, (_, text) in enumerate(files)})
     assert assert_matches_sql(trips, definition("published_lines"), any_data) > 0
 
 
 def test_every_line_is_accounted_for(spark):
     header = "pickup_datetime,fare_amount"
-    lines = file_lines(spark, a=[header, "", header, ",1", "t,0", "t,1"], b=[header], c=["fare_amount", "1"], d=["", "1"])
-    files = TripFiles.from_lines(lines)
+    mixed = [header, "", header, ",1", "t,0", "t,1"]
+    files = TripFiles.from_lines(file_lines(spark, a=mixed, b=[header], c=["fare_amount", "1"], d=["", "1"]))
     assert tuples(records.count_lines(files.lines, records.resolve_layouts(files.headers))) == [
         ("a", "accepted", 4, 2, 1, 1),
         ("b", "accepted", 0, 0, 0, 0),
@@ -155,4 +156,5 @@ def test_any_json_reader_gets_the_trips_back(spark, any_data):
         select nullif(columns('datetime'), ''), * exclude (pickup_datetime, dropoff_datetime, source)
         from ${finite_records}
     """
-    assert_same_rows([tuple(document.values()) for document in documents], connect(any_data).sql(expand(trips)).fetchall())
+    expected = connect(any_data).sql(expand(trips)).fetchall()
+    assert_same_rows([tuple(document.values()) for document in documents], expected)

@@ -19,12 +19,20 @@ from tests.rows import column, messages, payload, tuples
 def test_offsets_are_unique_and_grow_with_each_delivery(spark, tmp_path):
     log = FileLog(spark, str(tmp_path), partitions=2)
     assert log.publish(messages(spark, *[b"first"] * 20).repartition(5)) == 20
+    assert log.publish(messages(spark)) == 0
     assert log.publish(messages(spark, *[b"second"] * 20).repartition(3)) == 20
     rows = tuples(log.read(), "log_offset", "log_partition", "payload")
     assert len({row[:2] for row in rows}) == 40
     assert [row[2] for row in rows] == [b"first"] * 20 + [b"second"] * 20
 
 
+def test_an_archived_topic_is_continued_after_its_last_offset(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path))
+    log.folder.add_table("archive", messages(spark, {"log_offset": 41}))
+    log.publish(messages(spark, b"new").coalesce(1))
+    assert tuples(log.read(), "log_offset") == [(41,), (42,)]
+
+
 def test_a_named_delivery_is_appended_once(spark, tmp_path):
     log = FileLog(spark, str(tmp_path))
     assert [log.publish(messages(spark, b"a", b"a"), "monday") for _ in range(2)] == [2, 2]
@@ -72,7 +80,8 @@ def topic(spark, tmp_path, monkeypatch):
             return Reader(self.options)
 
         def writer(self, schema, overwrite):
-            settings = [self.options[name] for name in ("kafka.bootstrap.servers", "topic", "kafka.acks", "kafka.retries")]
+            names = "kafka.bootstrap.servers", "topic", "kafka.acks", "kafka.retries"
+            settings = [self.options[name] for name in names]
             assert settings == ["broker.invalid:9092", "trips", "all", "5"] and schema.names == ["value"]
             return Writer()
 

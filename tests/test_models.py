@@ -102,9 +102,8 @@ def test_the_forecast_beats_a_flat_one(spark, data):
 
 def test_the_forecast_knows_nothing_of_its_week(spark, awkward_data):
     hours = read_table(spark, awkward_data, "stored_hours")
-    whole, blind = (
-        tuples(forecast_week(rows, WEEK).drop("actual_trips")) for rows in (hours, hours.where(F.col("pickup_date") < WEEK))
-    )
+    earlier = hours.where(F.col("pickup_date") < WEEK)
+    whole, blind = (tuples(forecast_week(rows, WEEK).drop("actual_trips")) for rows in (hours, earlier))
     assert whole == blind
     assert all(0 <= trips < math.inf for *_, trips in whole)
 
@@ -130,7 +129,8 @@ def test_stands_are_near_the_pickups_and_settled(spark, request, tables):
 def test_few_different_points_each_get_a_stand(spark):
     points = [(-74.0, 38.1)] * 50 + [(-74.0000001, 38.1), (-73.9, 38.0), (0.0, 0.0)]
     trips = table(spark, COORDINATE_LAYOUT, [{"pickup_longitude": x, "pickup_latitude": y} for x, y in points])
-    assert tuples(place_stands(trips)) == [(1, -74.0000001, 38.1, 1, 0), (2, -74.0, 38.1, 50, 0), (3, -73.9, 38.0, 1, 0)]
+    stands = tuples(place_stands(trips))
+    assert stands == [(1, -74.0000001, 38.1, 1, 0), (2, -74.0, 38.1, 50, 0), (3, -73.9, 38.0, 1, 0)]
 
 
 def test_zones_sit_with_the_nearest_rhythm(spark, data):
@@ -166,7 +166,8 @@ def test_planted_faults_score_highest_and_are_named(spark):
 
     faulty = [trip(fare=60), trip(minutes=600), trip(miles=80)]
     unknown = ride(at("07:00"), origin=None, trip_duration_mins=None)
-    scores = score_trips(stored_trips(spark, [*faulty, unknown, *[trip() for _ in range(300)]]), city(spark, ["A", "B"]))
+    trips = stored_trips(spark, [*faulty, unknown, *[trip() for _ in range(300)]])
+    scores = score_trips(trips, city(spark, ["A", "B"]))
     assert scores.count() == 304
     assert tuples(scores.where("reason is not null"), "id", "reason") == [(1, "fare"), (2, "duration"), (3, "distance")]
 

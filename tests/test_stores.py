@@ -113,11 +113,13 @@ def test_an_id_of_another_load_is_not_taken_for_a_repeat(spark, database):
         database.append(TRIPS, stored_trips(spark, [ride(at("08:00"), inserted_at=at("10:00"))]))
 
 
-def test_database_times_ignore_the_machine_time_zone(spark, database):
+def test_database_times_ignore_the_machine_time_zone(spark):
     zones = spark._jvm.java.util.TimeZone
     usual, skipped = zones.getDefault(), datetime(2017, 3, 12, 2, 30)
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
+        database = JdbcStore.embedded(spark)
+        database.create_tables()
         database.append(TRIPS, stored_trips(spark, [ride(skipped)]))
         assert column(database.read(TRIPS), "pickup_dt") == [skipped]
     finally:

@@ -121,7 +121,8 @@ def test_a_resend_prolongs_the_watch(spark, replay):
 
 
 def test_a_late_message_joins_two_stretches(spark, replay):
-    pieces = [messages(spark, *[{"sent_at": at(time)} for time in times]) for times in (["07:00", "07:50", "08:20"], ["07:25"])]
+    sendings = ["07:00", "07:50", "08:20"], ["07:25"]
+    pieces = [messages(spark, *[{"sent_at": at(time)} for time in times]) for times in sendings]
     assert tuples(replay(FeedStretches, pieces).read()) == [
         (0, at("07:00"), at("07:50"), 3),
         (0, at("08:20"), at("08:20"), 1),
