@@ -9,6 +9,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,8 @@ from curbline.session import build_session
 from curbline.sources.jdbc import JdbcStore
 from curbline.sources.message_log import FileLog, KafkaLog, MessageLog
 from curbline.sources.store import ParquetStore, Store
-from curbline.sources.trip_files import FORMATS, header_of, stream_trip_files
-from curbline.streaming.ingestion import FileFeed
+from curbline.sources.trip_files import FORMATS, header_of, stream_file_splits, stream_trip_files
+from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
 from curbline.streaming.trips import CleanTrips, RecentTrips, ResendFilter
@@ -42,6 +43,12 @@ MESSAGE_STREAMS = {
     "stretches": FeedStretches,
 }
 
+KEPT_TABLES = {
+    **MESSAGE_STREAMS,
+    "district-demand": partial(DistrictDemand, zones=None),
+    "merge-hours": maintenance.MergedHours,
+}
+
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
@@ -53,7 +60,8 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Publish trip files of any layouts to the message log."""
-    _print({"published": ingest_files(spark, args.input, _log(spark, args), args.format).published})
+    report = ingest_files(spark, args.input, _log(spark, args), args.format, args.delivery)
+    _print({"published": report.published, "refused_files": report.refused.count()})
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -94,9 +102,13 @@ def trips(spark: SparkSession, args: Arguments) -> None:
 
 
 def feed(spark: SparkSession, args: Arguments) -> None:
-    """Publish trip files of one layout to the log as they land."""
-    job = FileFeed(spark, args.root, _log(spark, args))
-    job.start(_file_stream(spark, args), args.every).awaitTermination()
+    """Publish trip files to the log as they land, each of them once."""
+    if args.columns:
+        job_type, files = FileFeed, _file_stream(spark, args)
+    else:
+        job_type, files = MixedFileFeed, stream_file_splits(spark, args.input, args.piece_size)
+    job = job_type(spark, args.root, _log(spark, args))
+    job.start(files, args.every).awaitTermination()
     _print({"published": job.published})
 
 
@@ -112,10 +124,18 @@ def district_demand(spark: SparkSession, args: Arguments) -> None:
     job.start(_file_stream(spark, args), args.every).awaitTermination()
 
 
+def current(spark: SparkSession, args: Arguments) -> None:
+    """Show or export the table that a streaming job or 'merge-hours' keeps."""
+    _deliver(KEPT_TABLES[args.job](spark, args.root).read(), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named audit, report, model or upkeep job over a data folder."""
     function = catalog.QUERIES[args.name]
-    result = function(spark, args.data, **catalog.typed_arguments(function, dict(args.set)))
+    _deliver(function(spark, args.data, **catalog.typed_arguments(function, dict(args.set))), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -169,7 +189,7 @@ def _file_options(parser: Parser) -> None:
 
 def _landing_options(parser: Parser) -> None:
     parser.add_argument("--input", required=True, help="the folder in which CSV files land")
-    parser.add_argument("--columns", help="their header, separated by commas (default: that of a file already there)")
+    parser.add_argument("--columns", help="the header that all of them must have, separated by commas")
 
 
 def _log_options(parser: Parser) -> None:
@@ -199,6 +219,10 @@ def _date_option(parser: Parser) -> None:
     parser.add_argument("--date", help="a pickup date such as 2017-03-10")
 
 
+def _output_option(parser: Parser) -> None:
+    parser.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+
+
 def _stream_options(parser: Parser) -> None:
     parser.add_argument("--root", required=True, help="the folder for the job's progress and tables")
     parser.add_argument("--every", help="an interval such as '1 minute' (default: stop when caught up)")
@@ -228,7 +252,8 @@ def build_parser() -> Parser:
 
     own = command(run, _file_options, _rule_options)
     own.add_argument("--root", required=True, help="the folder for the log and the tables")
-    command(ingest, _file_options, _log_options)
+    own = command(ingest, _file_options, _log_options)
+    own.add_argument("--delivery", help="a name for these files; a file log takes each name only once")
 
     own = command(load, _log_options, _store_options, _rule_options)
     own.add_argument("--new-only", action="store_true", help="take only the messages that no earlier load took")
@@ -250,12 +275,15 @@ def build_parser() -> Parser:
     own = command(district_demand, _landing_options, _stream_options, _rule_options)
     own.add_argument("--zones", required=True, help="the Parquet table of the city's zones")
 
-    own = command(query)
+    own = command(current, _output_option)
+    own.add_argument("job", choices=KEPT_TABLES)
+    own.add_argument("--root", required=True, help="the job's folder")
+
+    own = command(query, _output_option)
     own.epilog, own.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     own.add_argument("name", choices=catalog.QUERIES, metavar="NAME")
     own.add_argument("--data", required=True, help="a folder of Parquet tables, or the root that 'run' filled")
     own.add_argument("--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE")
-    own.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser
 
 

@@ -72,9 +72,8 @@ def _settled_scores(moves: DataFrame, follow: float, tolerance: float) -> DataFr
 
 def _step(moves: DataFrame, shares: DataFrame, follow: float) -> DataFrame:
     """The next shares. The steps of a pass share one shuffle of the moves."""
-    arriving = moves.join(shares.select("node", "share").hint("shuffle_hash"), "node").groupBy("target")
-    arrived = arriving.agg(
-        F.expr(f"{follow}d * sum(share * chance) + if(target = {_DEPOT}, 1 - {follow}d, 0)"),
-        F.expr("max(if(node = target, share, null))"),
+    arriving = moves.join(shares.hint("shuffle_hash"), "node").groupBy(F.expr("target as node"))
+    return arriving.agg(
+        F.expr(f"{follow}d * sum(share * chance) + if(target = {_DEPOT}, 1 - {follow}d, 0) as share"),
+        F.expr("max(if(node = target, share, null)) as share_before"),
     )
-    return arrived.toDF("node", "share", "share_before")

@@ -36,21 +36,28 @@ def ingest_files(
     path: str,
     log: MessageLog,
     file_format: str = "csv",
+    name: str | None = None,
     rules: Sequence[HeaderRule] = HEADER_RULES,
+) -> IngestReport:
+    """Publish the trip files at ``path``. A file log takes the delivery of one ``name`` only once."""
+    return publish_files(read_trip_files(spark, path, file_format), log, name, rules)
+
+
+def publish_files(
+    files: TripFiles, log: MessageLog, name: str | None = None, rules: Sequence[HeaderRule] = HEADER_RULES
 ) -> IngestReport:
     """Publish one message per line that has pickup text and a positive fare.
 
     Each file is read by its own header. One without a pickup or fare column, or with two columns
     for one field, is refused whole. The lines themselves are not shuffled.
     """
-    files = read_trip_files(spark, path, file_format)
     layouts = records.resolve_layouts(files.headers, rules)
     refused = layouts.table.where(f"status != '{ACCEPTED}'").select("file_name", "status")
     for file_name, status in refused.toLocalIterator():
         logger.warning("refused %s: %s", file_name, status)
 
     trips = records.parse_cells(records.accepted(records.recognised_cells(files.lines, layouts)))
-    published = log.publish(encode_trips(records.publishable(trips)))
+    published = log.publish(encode_trips(records.publishable(trips)), name)
     logger.info("published %d messages", published)
     return IngestReport(published, refused)
 

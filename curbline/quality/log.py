@@ -95,14 +95,14 @@ def field_census(messages: DataFrame) -> DataFrame:
 def repeated_payloads(messages: DataFrame) -> DataFrame:
     """One row per payload that the log holds more than once, named by its first message.
 
-    Only a digest of each payload is shuffled.
+    Only a digest of each payload is shuffled. However many its copies, they keep one entry per log partition.
     """
     copies = with_payload(messages).groupBy(payload_digest().alias("digest"))
     summary = copies.agg(
         F.expr("min(struct(sent_at, log_partition, log_offset)) as first"),
         F.expr("count(*) as copies"),
         F.expr("max(sent_at) as last_sent_at"),
-        F.expr("count(distinct log_partition) as partitions_hit"),
+        F.expr("bigint(size(collect_set(log_partition))) as partitions_hit"),
     )
     return summary.where("copies > 1").selectExpr(
         "first.log_partition",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import weekday_no
-from curbline.functions.numbers import revenue, revenue_or_zero, sum_or_zero
-from curbline.operators.rollups import per_trip_mean_fare
+from curbline.functions.numbers import revenue, revenue_or_zero, round_money, sum_or_zero
+from curbline.operators.rollups import per_trip_mean_fare, stored_partials
 from curbline.schemas import HOUR_KEY, REVENUE
 
 
@@ -33,18 +33,19 @@ def busiest_hours(hours: DataFrame) -> DataFrame:
 
 def totals_by_period(hours: DataFrame) -> DataFrame:
     """Trips, per-trip mean fare and revenue for each day, month and year, and for the whole table."""
+    days = stored_partials(hours, key=["pickup_date"])
     totals = [
-        F.count_distinct("pickup_date").alias("active_days"),
-        F.sum("trip_count").alias("total_trips"),
-        per_trip_mean_fare(),
-        revenue("total_revenue").alias("revenue"),
+        F.count("*").alias("active_days"),
+        F.sum("trips").alias("total_trips"),
+        round_money("try_divide(sum(avg_fare_sum), sum(avg_fare_weight))", "avg_fare"),
+        revenue("revenue").alias("revenue"),
     ]
     periods = """
         stack(3, 'day', pickup_date, 'month', trunc(pickup_date, 'month'), 'year', trunc(pickup_date, 'year'))
         as (grain, period_start)
     """
-    calendar = hours.selectExpr("*", periods).groupBy("grain", "period_start").agg(*totals)
-    overall = hours.agg(*totals).selectExpr("'all' as grain", "date(null) as period_start", "*")
+    calendar = days.selectExpr("*", periods).groupBy("grain", "period_start").agg(*totals)
+    overall = days.agg(*totals).selectExpr("'all' as grain", "date(null) as period_start", "*")
     return calendar.unionByName(overall)
 
 

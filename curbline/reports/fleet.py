@@ -5,7 +5,7 @@ These ask about pairs of trips, yet none of them forms a pair: each becomes a sw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.clock import (
@@ -17,10 +17,11 @@ from curbline.functions.clock import (
     epoch_micros,
     epoch_seconds,
 )
-from curbline.operators.lookup import hot_keys
-from curbline.operators.ordered import with_neighbours
+from curbline.operators.lookup import Lookup, hot_keys
+from curbline.operators.ordered import running_totals, with_neighbours
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
+from curbline.scratch import materialize
 
 _BOTH_ENDS = "stack(2, pickup_location, pickup_dt, true, dropoff_location, dropoff_dt, false)"
 _HOT_SLOT_MICROS = 10 * MICROS_PER_SECOND
@@ -29,30 +30,40 @@ _HOT_SLOT_MICROS = 10 * MICROS_PER_SECOND
 def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per date: the trips that start, and the most that are under way at any of its pickups, and when.
 
-    Instants are summed up into minutes and minutes into days, each with its net change and its
-    highest point. Only the last step, over one row per day, needs to see the whole calendar.
+    Counts per minute show in which few minutes a day's peak can lie. Only those are then followed
+    instant by instant, so nearly no trip is shuffled.
     """
-    ends = trips.where("dropoff_dt > pickup_dt").selectExpr("stack(2, pickup_dt, 1, dropoff_dt, -1) as (at, change)")
-    spans = ends.groupBy("at").agg(F.expr("count_if(change > 0) as trips"), F.expr("sum(change) as change"))
-    spans = spans.selectExpr(
-        "*", "date(at) as pickup_date", "hour(at) * 60 + minute(at) as minute", "change as peak", "at as peak_at"
+    ends = (
+        trips.where("dropoff_dt > pickup_dt")
+        .selectExpr("stack(2, pickup_dt, 1, dropoff_dt, -1) as (at, change)")
+        .selectExpr("*", "date(at) as pickup_date", "hour(at) * 60 + minute(at) as minute")
+    )
+    tallies = F.expr("count_if(change > 0) as pickups"), F.expr("sum(change) as change")
+    minute = ["pickup_date", "minute"]
+    candidates = Lookup.computed(_possible_peaks(materialize(ends.groupBy(*minute).agg(*tallies))))
+    instants = candidates.join(ends, minute).groupBy(*minute, "trips", "at_start", "at").agg(*tallies)
+    highest = "min(struct(-(at_start + since_start) as depth, at))"
+    return (
+        running_totals(instants, minute, "at", {"since_start": "change"})
+        .where("pickups > 0")
+        .groupBy("pickup_date", "trips")
+        .agg(F.expr(f"-{highest}.depth as peak_trips"), F.expr(f"{highest}.at as peak_at"))
     )
-    for key, order in ((["pickup_date", "minute"], "at"), (["pickup_date"], "minute")):
-        longer = _from_start(spans, Window.partitionBy(*key).orderBy(order)).groupBy(*key)
-        highest = "min(struct(-peak as depth, peak_at)) filter (where trips > 0)"
-        spans = longer.agg(
-            F.expr("sum(trips) as trips"),
-            F.expr("sum(change) as change"),
-            F.expr(f"-({highest}).depth as peak"),
-            F.expr(f"({highest}).peak_at as peak_at"),
-        )
-    days = _from_start(spans, Window.orderBy("pickup_date")).where("trips > 0")
-    return days.selectExpr("pickup_date", "trips", "peak as peak_trips", "peak_at")
 
 
-def _from_start(spans: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Measure each span's peak from the start of the window instead of from its own start."""
-    return spans.withColumn("peak", F.sum("change").over(in_order) + F.expr("peak - change"))
+def _possible_peaks(minutes: DataFrame) -> DataFrame:
+    """The minutes that can hold their day's peak, with the trips under way ``at_start`` and the day's ``trips``.
+
+    A minute's highest point is at least its count at the end, and at most its start plus its pickups.
+    """
+    day = "over (partition by pickup_date)"
+    return (
+        running_totals(minutes, [], "minute", {"at_end": "change"}, blocks=["pickup_date"])
+        .where("pickups > 0")
+        .selectExpr("*", "at_end - change as at_start", f"max(at_end) {day} as reached", f"sum(pickups) {day} as trips")
+        .where("at_start + pickups >= reached")
+        .select("pickup_date", "minute", "at_start", "trips")
+    )
 
 
 def cab_balance(trips: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from functools import cached_property
 from typing import Any
@@ -61,7 +62,11 @@ class Folder:
         if self.has(name):
             return False
         draft = _draft_name()
-        rows.write.parquet(f"{self.path}/{draft}")
+        try:
+            rows.write.parquet(f"{self.path}/{draft}")
+        except Exception:
+            self._files.delete(self._locate(draft), True)
+            raise
         self._reveal(draft, name)
         return True
 
@@ -98,5 +103,12 @@ class Folder:
         self._written.append(name)
 
 
+def checked_label(label: str | int) -> str:
+    """A caller's label as text that is safe to use in the name of an entry."""
+    if not re.fullmatch(r"[\w-]+", str(label)):
+        raise ValueError(f"a label may hold letters, digits, '-' and '_', got {label!r}")
+    return str(label)
+
+
 def _draft_name() -> str:
     return f"_draft-{uuid.uuid4().hex}"

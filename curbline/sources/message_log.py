@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curbline.functions.numbers import ROWS_PER_TASK, row_in_task
 from curbline.schemas import MESSAGE
 from curbline.sources.datasets import stream_parquet
-from curbline.sources.folders import Folder
+from curbline.sources.folders import Folder, checked_label
 
 # The folder of a delivery to a file log.
 _DELIVERY = re.compile(r"(?P<first_offset>\d{19})-(?P<name>.+)")
@@ -64,7 +64,7 @@ class FileLog:
         self.partitions = partitions
 
     def publish(self, payloads: DataFrame, name: str | None = None) -> int:
-        entries = self.folder.names()
+        name, entries = checked_label(name or uuid.uuid4().hex), self.folder.names()
         for delivery in filter(None, map(_DELIVERY.fullmatch, entries)):
             if delivery["name"] == name:
                 return (self.folder / delivery[0]).read_tables(MESSAGE).count()
@@ -78,7 +78,7 @@ class FileLog:
             F.localtimestamp().alias("sent_at"),
             "payload",
         )
-        self.folder.add_table(f"{first_offset:019d}-{name or uuid.uuid4().hex}", messages)
+        self.folder.add_table(f"{first_offset:019d}-{name}", messages)
         return observation.get["messages"]
 
     def read(self, start_at: Mapping[int, int] | None = None) -> DataFrame:

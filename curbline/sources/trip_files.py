@@ -36,15 +36,23 @@ class TripFiles:
         return cls(lines, _first_lines(lines.where(F.col("line_no") <= latest_header)))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, path: str) -> TripFiles:
-        """Files on disk, one record per line. Large files are split over tasks; line numbers have gaps."""
-        split_no = F.expr(f"least(_metadata.file_block_start div _metadata.file_block_length, {_LAST_SPLIT})")
-        lines = spark.read.text(str(path)).select(
-            F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))").alias("file_name"),
-            (split_no * ROWS_PER_TASK + row_in_task()).alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
-        return cls(lines, _first_lines(lines.where(F.col("line_no") < ROWS_PER_TASK)))
+    def from_splits(cls, splits: DataFrame) -> TripFiles:
+        """Whole files as the text reader's tasks give them, lines in order. Line numbers have gaps."""
+        line_no = F.col("split_no") * ROWS_PER_TASK + row_in_task()
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.select("file_name", line_no.alias("line_no"), "line_text")
+
+        return cls(numbered(splits), _first_lines(numbered(splits.where("split_no = 0"))))
+
+
+def _splits(text: DataFrame) -> DataFrame:
+    """Each line with the URL of its file and the number of the split, from 0, that it was read in."""
+    return text.selectExpr(
+        "_metadata.file_path as file_name",
+        f"least(_metadata.file_block_start div _metadata.file_block_length, {_LAST_SPLIT}) as split_no",
+        "value as line_text",
+    )
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -56,10 +64,15 @@ def read_trip_files(spark: SparkSession, path: str, file_format: str = "csv") ->
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
     if file_format == "csv":
-        return TripFiles.from_csv(spark, path)
+        return TripFiles.from_splits(_splits(spark.read.text(str(path))))
     return TripFiles.from_lines(spark.read.schema(FILE_LINE).parquet(str(path)))
 
 
+def stream_file_splits(spark: SparkSession, path: str, files_per_piece: int | None = None) -> DataFrame:
+    """Stream CSV files of any layouts. Each piece holds whole files, ready for :meth:`TripFiles.from_splits`."""
+    return _splits(spark.readStream.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE).text(str(path)))
+
+
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """The column names of CSV files that share one layout. A single line is read."""
     return spark.read.options(**_CSV_OPTIONS).csv(str(path)).columns

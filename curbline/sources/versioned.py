@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbline.sources.folders import Folder
+from curbline.sources.folders import Folder, checked_label
 
 
 class VersionedTable:
@@ -29,9 +29,7 @@ class VersionedTable:
 
     def update(self, label: str | int, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Store ``change(current rows)`` as the next version. False if ``label`` was applied before."""
-        label = str(label)
-        if not label.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a label may hold letters, digits, '-' and '_', got {label!r}")
+        label = checked_label(label)
         versions = self.folder.names()
         if any(version.partition("-")[2] == label for version in versions):
             return False

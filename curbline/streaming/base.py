@@ -1,7 +1,8 @@
 """What all streaming jobs share: one folder for their checkpoint and tables, and a way to start them.
 
-After a crash Spark hands a job its last piece again. Every write here is named after the piece
-and appears whole or not at all, so the second attempt skips what the first one finished.
+A *piece* is one micro-batch. After a crash Spark hands a job its last piece again. Every write here
+is named after the piece and appears whole or not at all, so the second attempt skips what the first
+one finished.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a piece at the interval ``every``, such as "1 minute"; without one, stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -7,16 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbline.operators.messages import encode_trips
-from curbline.operators.records import publishable, raw_trips
+from curbline.plans.ingestion import publish_files, publish_table
 from curbline.sources.message_log import MessageLog
+from curbline.sources.trip_files import TripFiles
 from curbline.streaming.base import CarriedValue, StreamJob, piece_name
 
 logger = logging.getLogger(__name__)
 
 
 class FileFeed(StreamJob):
-    """Publishes a stream of rows in one file layout to ``log``, piece by piece.
+    """Publishes a stream of rows in one declared layout (``stream_trip_files``) to ``log``, piece by piece.
 
     A file log gets every message exactly once. Kafka may get a piece twice after a crash.
     """
@@ -32,11 +32,24 @@ class FileFeed(StreamJob):
         return self._total.latest()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return encode_trips(publishable(raw_trips(stream))).writeStream.foreachBatch(self.store)
+        return stream.writeStream.foreachBatch(self.store)
 
-    def store(self, payloads: DataFrame, piece_no: int) -> None:
+    def store(self, piece: DataFrame, piece_no: int) -> None:
         # The checkpoint's id tells this feed's pieces from those of other feeds into the same log.
         feed_id = (self.root / "checkpoint").read_json("metadata")["id"]
-        total = self._total.before(piece_no) + self.log.publish(payloads, f"{feed_id}-{piece_name(piece_no)}")
+        total = self._total.before(piece_no) + self._publish(piece, f"{feed_id}-{piece_name(piece_no)}")
         self._total.hand_on(piece_no, total)
         logger.info("piece %d is published; %d messages in total", piece_no, total)
+
+    def read(self) -> DataFrame:
+        return self.log.read()
+
+    def _publish(self, piece: DataFrame, name: str) -> int:
+        return publish_table(piece, self.log, name)
+
+
+class MixedFileFeed(FileFeed):
+    """A feed of files in any layouts (``stream_file_splits``). Each is read by its own header, or refused."""
+
+    def _publish(self, piece: DataFrame, name: str) -> int:
+        return publish_files(TripFiles.from_splits(piece), self.log, name).published

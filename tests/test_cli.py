@@ -8,7 +8,6 @@ import pytest
 
 from curbline import catalog, cli
 from curbline.sources.datasets import table_path
-from curbline.streaming.rollups import CurrentHours
 from tests.rows import tuples
 
 HEADER = "pickup_datetime,dropoff_datetime,passenger_count,trip_distance,PULocationID,fare_amount,total_amount"
@@ -30,7 +29,8 @@ def curbline(spark, tmp_path, monkeypatch, capsys):
 
 
 def test_step_by_step(curbline):
-    assert curbline("ingest --input @/files --log @/log") == [{"published": 2}]
+    for _ in range(2):
+        assert curbline("ingest --input @/files --log @/log --delivery march") == [{"published": 2, "refused_files": 0}]
     assert curbline("load --log @/log --store @/store") == [{"load_number": 1, "messages_read": 2, "trips_kept": 2}]
     assert curbline("load --log @/log --store @/store --new-only")[0]["load_number"] is None
     assert [row["avg_fare"] for row in curbline("hourly --store @/store --hour 0")] == [20]
@@ -52,10 +52,13 @@ def test_queries_run_on_what_the_jobs_stored(spark, tmp_path, curbline):
 
 def test_streams(spark, tmp_path, curbline, small_data):
     assert curbline("feed --input @/files --log @/log --root @/feed") == [{"published": 2}]
-    curbline("stream current-hours --log @/log --root @/hours")
-    assert tuples(CurrentHours(spark, str(tmp_path / "hours")).read(), "avg_fare") == [(10,), (20,)]
+    assert curbline(f"feed --input @/files --log @/log --root @/strict --columns {HEADER}") == [{"published": 2}]
+    curbline("stream current-hours --log @/log --root @/hours --max-distance 3")
+    curbline("current current-hours --root @/hours --output @/short")
+    assert tuples(spark.read.parquet(str(tmp_path / "short")), "trip_count", "avg_fare") == [(2, 10)]
     curbline(f"district-demand --input @/files --root @/demand --zones {table_path(spark, small_data, 'city_zones')}")
-    assert spark.read.parquet(str(tmp_path / "demand" / "district_demand" / "*")).count() == 8
+    curbline("current district-demand --root @/demand --output @/windows")
+    assert spark.read.parquet(str(tmp_path / "windows")).count() == 8
 
 
 @pytest.mark.parametrize(

@@ -143,6 +143,7 @@ def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="broken"):
         pairs.update(2, lambda rows: rows.withColumn("value", F.raise_error("broken").cast(BIGINT)))
     assert tuples(pairs.read()) == [("x", 1)]
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):

@@ -16,8 +16,8 @@ from curbline.operators.serving import daily_summary
 from curbline.schemas import MESSAGE, MESSAGE_KEY
 from curbline.sources.datasets import literal_table, read_table, stream_table
 from curbline.sources.message_log import FileLog
-from curbline.sources.trip_files import stream_trip_files
-from curbline.streaming.ingestion import FileFeed
+from curbline.sources.trip_files import stream_file_splits, stream_trip_files
+from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
 from curbline.streaming.trips import CleanTrips, RecentTrips, ResendFilter
@@ -168,3 +168,20 @@ def test_a_feed_publishes_each_line_once_and_keeps_its_total(tmp_path, feed):
 def test_a_feed_stops_at_a_file_in_another_layout(feed):
     with pytest.raises(StreamingQueryException):
         feed(a="fare_amount,tpep_pickup_datetime\n1,t")
+
+
+def test_a_mixed_feed_reads_each_file_by_its_own_header(spark, configure, tmp_path, caplog):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    landing, log = tmp_path / "landing", FileLog(spark, str(tmp_path / "log"))
+    landing.mkdir()
+    deliveries = [
+        {"a": "pickup_datetime,fare_amount" + "\nt,1" * 100, "b": "fare_amount,pickup_datetime\n2,t"},
+        {"c": "fare_amount\n3", "d": "note,FARE_AMOUNT,pickup_datetime\n9,4,t"},
+    ]
+    for files in deliveries:
+        for name, text in files.items():
+            (landing / name).write_text(text)
+        job = MixedFileFeed(spark, str(tmp_path / "job"), log).catch_up(stream_file_splits(spark, str(landing)))
+        forget_last_commit(tmp_path / "job")
+    assert sorted(column(decode_messages(job.read()), "fare_amount")) == [1] * 100 + [2, 4]
+    assert job.published == 102 and "landing/c: no_pickup" in caplog.text
