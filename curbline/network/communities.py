@@ -12,6 +12,8 @@ from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
 from curbline.session import planned_for
 
+_WEAK_MODULARITY = 0.05
+
 
 @dataclass(frozen=True)
 class _Assessment:
@@ -25,10 +27,9 @@ class _Assessment:
 def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-5) -> DataFrame:
     """Per zone with trips to or from another zone: their number, and the lowest zone of its area.
 
-    Areas start as the districts. In each pass, the zones that would gain move to their best area
-    together. Moves can spoil each other, so a pass that does not raise modularity is tried again
-    with the better half of its moves; the single best move always succeeds. The result is thus never
-    worse than the districts, and no zone can raise modularity by more than ``min_gain`` by moving.
+    Areas start as the districts, and zones then move between them. The result is never worse than the
+    districts, and no zone can raise modularity by more than ``min_gain`` by moving. If it still shows
+    hardly any structure, as when districts are missing, areas are also grown from single zones.
     """
     routes = trips.where("pickup_location != dropoff_location").groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     both_ways = "stack(2, pickup_location, dropoff_location, dropoff_location, pickup_location) as (zone, other)"
@@ -43,19 +44,33 @@ def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-5) ->
     )
 
     with planned_for(links.sparkSession, measured["rows"]):
-        current = _assess(links, materialize(districts), measured["ends"], min_gain)
-        moves = current.movers
-        while moves:
-            attempt = _assess(links, _after_moves(current, moves, min_gain), measured["ends"], min_gain)
-            if attempt.modularity > current.modularity + min_gain / 2:
-                current, moves = attempt, attempt.movers
-            else:
-                moves //= 2
-    return current.zones.selectExpr(
+        best = _improve(links, districts, measured["ends"], min_gain)
+        if best.modularity < _WEAK_MODULARITY:
+            grown = _improve(links, degrees.withColumn("community", F.col("zone")), measured["ends"], min_gain)
+            best = grown if grown.modularity > best.modularity + min_gain else best
+    return best.zones.selectExpr(
         "zone as location_id", "degree as trips", "min(zone) over (partition by community) as community"
     )
 
 
+def _improve(links: DataFrame, grouping: DataFrame, ends: int, min_gain: float) -> _Assessment:
+    """Move zones until none gains by it.
+
+    In each pass, the zones that would gain move to their best area together. Moves can spoil each
+    other, so a pass that does not raise modularity is tried again with the better half of its moves.
+    The single best move always succeeds.
+    """
+    current = _assess(links, materialize(grouping), ends, min_gain)
+    moves = current.movers
+    while moves:
+        attempt = _assess(links, _after_moves(current, moves, min_gain), ends, min_gain)
+        if attempt.modularity > current.modularity + min_gain / 2:
+            current, moves = attempt, attempt.movers
+        else:
+            moves //= 2
+    return current
+
+
 def _after_moves(assessment: _Assessment, moves: int, min_gain: float) -> DataFrame:
     """The grouping once the ``moves`` zones with the greatest gain have moved."""
     zones, moving = assessment.zones, F.col("gain") > min_gain

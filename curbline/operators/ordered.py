@@ -25,15 +25,20 @@ def running_totals(
 
     sums = rows.groupBy(*inside).agg(*[F.sum(column).alias(column) for column in totals.values()])
     carried = running_totals(sums, key, blocks[-1], totals, blocks[:-1]).selectExpr(
-        *[f"{name} as block_{name}" for name in inside],
-        *[f"{name} - {column} as before_{name}" for name, column in totals.items()],
+        *inside, *[f"{name} - {column} as before_{name}" for name, column in totals.items()]
     )
-    same_block = " and ".join(f"{name} <=> block_{name}" for name in inside)
-    return local.join(carried, F.expr(same_block)).selectExpr(
+    return _join_by_block(local, carried, inside).selectExpr(
         *rows.columns, *[f"{name} + before_{name} as {name}" for name in totals]
     )
 
 
+def _join_by_block(rows: DataFrame, blocks: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Give each row the columns of its block. A null in ``on`` is a value like any other."""
+    renamed = {name: f"block_{name}" for name in on}
+    same_block = " and ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return rows.join(blocks.withColumnsRenamed(renamed), F.expr(same_block)).drop(*renamed.values())
+
+
 def with_neighbours(
     rows: DataFrame, key: Sequence[str], position: str, weight: str, reach: int, span: int
 ) -> DataFrame:
@@ -70,10 +75,12 @@ def value_places(
         placed = running_totals(counts, key, value, {"last_place": "copies"})
         return placed.withColumn("places", F.sum("copies").over(Window.partitionBy(*key)))
 
-    placed = running_totals(counts.withColumn("block", block), key, value, {"last_place": "copies"}, ["block"])
-    sizes = counts.groupBy(*[F.col(name).alias(f"of_{name}") for name in key]).agg(F.sum("copies").alias("places"))
-    same_key = " and ".join(f"{name} <=> of_{name}" for name in key)
-    return placed.join(sizes, F.expr(same_key)).select(*key, value, "copies", "last_place", "places")
+    counts = counts.withColumn("block", block)
+    inside = [*key, "block"]
+    blocks = value_places(counts, key, "block", weight="copies")
+    starts = blocks.selectExpr(*inside, "last_place - copies as places_before", "places")
+    placed = _join_by_block(running_totals(counts, inside, value, {"last_place": "copies"}), starts, inside)
+    return placed.selectExpr(*key, value, "copies", "places_before + last_place as last_place", "places")
 
 
 def percentile(value: str, percent: int) -> Column:

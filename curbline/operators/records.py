@@ -13,7 +13,7 @@ from curbline.functions.numbers import finite, parse_number
 from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule, file_layouts, harmonize_columns
 from curbline.operators.lookup import Lookup
 from curbline.operators.projection import with_columns_once
-from curbline.schemas import RAW_TRIP, TEXT
+from curbline.schemas import RAW_TRIP, TEXT, types_of
 
 _IS_COMPLETE = "pickup_datetime is not null and fare_amount is not null"
 _IS_CHARGED = "fare_amount > 0"
@@ -37,7 +37,7 @@ def normalize_records(rows: DataFrame) -> DataFrame:
     Empty text and unreadable, non-finite or oversized numbers become null. Passenger counts are
     truncated toward zero. Time text is neither trimmed nor checked.
     """
-    types = {field.name: field.dataType for field in rows.schema}
+    types = types_of(rows.schema)
 
     def normalized(field: StructField) -> Column:
         if field.name not in types:

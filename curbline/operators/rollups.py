@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.numbers import EXACT, exact_mean, exact_sum, fit, revenue, round_money
-from curbline.schemas import BIGINT, DOUBLE, HOUR_KEY, HOURLY_MEASURES
+from curbline.schemas import BIGINT, DOUBLE, HOUR_KEY, HOURLY_MEASURES, types_of
 
 # Each mean, and the column of a trip that it averages.
 MEANS = {
@@ -36,7 +36,7 @@ PARTIALS = {
 
 def trip_partials(trips: DataFrame, key: Sequence[str] = HOUR_KEY) -> DataFrame:
     """The partials of clean or stored trips, each with weight 1."""
-    types = {field.name: field.dataType for field in trips.schema}
+    types = types_of(trips.schema)
 
     def total(name: str) -> Column:
         if name == "trip_duration_mins":

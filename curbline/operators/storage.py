@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from curbline.functions.numbers import fit, require
-from curbline.schemas import DOUBLE, Table
+from curbline.schemas import DOUBLE, Table, types_of
 
 
 def conform_types(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +19,7 @@ def conform_types(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> Da
     Decimals round halves away from zero and whole numbers round halves to even, so a longitude of
     -73.98 is stored as -74. A column that ``rows`` lacks is null. A value that is too large fails.
     """
-    types = {field.name: field.dataType for field in rows.schema}
+    types = types_of(rows.schema)
 
     def conformed(field: StructField) -> Column:
         if field.name not in types:

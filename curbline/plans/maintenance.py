@@ -120,4 +120,5 @@ def export_chronological(hours: DataFrame, path: str) -> DataFrame:
     placed = written.selectExpr("*", "_metadata.file_name as file", "_metadata.row_index as place")
     files = placed.groupBy("file").count()
     starts = files.select("file", (F.sum("count").over(Window.orderBy("file")) - F.col("count")).alias("rows_before"))
-    return placed.join(starts, "file").selectExpr("rows_before + place + 1 as row_no", *hours.columns)
+    numbered = Lookup.computed(starts).join(placed, ["file"])
+    return numbered.selectExpr("rows_before + place + 1 as row_no", *hours.columns)

@@ -23,6 +23,10 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def types_of(schema: T.StructType) -> dict[str, T.DataType]:
+    return {field.name: field.dataType for field in schema}
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table: its columns, those that may not be null, and those it is looked up by."""
@@ -35,7 +39,7 @@ class Table:
     @property
     def schema(self) -> T.StructType:
         """The data columns between the two that a load adds."""
-        return record(id=BIGINT, **{field.name: field.dataType for field in self.data}, inserted_at=WALL_CLOCK)
+        return record(id=BIGINT, **types_of(self.data), inserted_at=WALL_CLOCK)
 
 
 RAW_TRIP = record(
@@ -59,6 +63,16 @@ HOUR = {"pickup_date": DATE, "pickup_hour": INT}
 HOUR_KEY = tuple(HOUR)
 ROUTE = ("pickup_location", "dropoff_location")
 
+# A trip that has passed cleaning, before any rounding.
+CLEAN_TRIP = record(
+    pickup_dt=WALL_CLOCK,
+    dropoff_dt=WALL_CLOCK,
+    **{name: data_type for name, data_type in types_of(RAW_TRIP).items() if data_type != TEXT},
+    duration_secs=BIGINT,
+    trip_duration_mins=DOUBLE,
+    **HOUR,
+)
+
 HOURLY_MEASURES = {
     "trip_count": BIGINT,
     "avg_fare": AMOUNT,

@@ -18,11 +18,11 @@ from curbline.operators.cleaning import (
 from curbline.operators.messages import decode_messages
 from curbline.operators.rollups import PARTIALS, hourly_rollup, measures, merge_partials, trip_partials
 from curbline.operators.serving import daily_summary
-from curbline.operators.storage import conform_types
 from curbline.operators.zones import with_zone_details
 from curbline.schemas import (
     AMOUNT,
     BIGINT,
+    CLEAN_TRIP,
     DATE,
     HOUR,
     HOUR_KEY,
@@ -30,9 +30,9 @@ from curbline.schemas import (
     MESSAGE_KEY,
     REVENUE,
     TEXT,
-    TRIPS,
     WALL_CLOCK,
     record,
+    types_of,
 )
 from curbline.scratch import cached
 from curbline.streaming.base import CarriedValue, StreamJob, UpsertJob, piece_name
@@ -48,12 +48,13 @@ class CurrentHours(UpsertJob):
     KEY = HOUR_KEY
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return hourly_rollup(clean_messages(stream, rules=self.rules))
+        return hourly_rollup(clean_messages(stream, rules=self.rules)).select(*self.SCHEMA.names)
 
 
 class DailySummary(CurrentHours):
-    """Keeps the hours current and, after each piece, the summary of the latest 30 days on top of them."""
+    """Keeps the summary of the latest 30 days current, on top of the three hourly measures that it needs."""
 
+    SCHEMA = record(**HOUR, **{name: HOURLY_MEASURES[name] for name in ("trip_count", "avg_fare", "total_revenue")})
     SUMMARY = record(pickup_date=DATE, total_trips=BIGINT, avg_fare=AMOUNT, daily_revenue=REVENUE)
 
     def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
@@ -97,9 +98,7 @@ class ClosedHours(StreamJob):
     open hours are carried from piece to piece, as exact partial sums.
     """
 
-    LATE_TRIP = record(
-        **dict.fromkeys(MESSAGE_KEY, BIGINT), sent_at=WALL_CLOCK, **{field.name: field.dataType for field in TRIPS.data}
-    )
+    LATE_TRIP = record(**dict.fromkeys(MESSAGE_KEY, BIGINT), sent_at=WALL_CLOCK, **types_of(CLEAN_TRIP))
 
     def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES, grace_hours: int = 2):
         super().__init__(spark, root, rules)
@@ -120,8 +119,7 @@ class ClosedHours(StreamJob):
         with cached(parsed):
             now = parsed.agg(F.greatest(F.max("sent_at"), before).cast("string")).first()[0]
             trips = keep_clean(parsed, self.rules)
-            late = conform_types(trips.where(~on_time), TRIPS, [*MESSAGE_KEY, "sent_at"])
-            self._late.add_table(piece_name(piece_no), late)
+            self._late.add_table(piece_name(piece_no), trips.where(~on_time).select(*self.LATE_TRIP.names))
             added = trip_partials(trips.where(on_time))
             self._partials.update(piece_no, lambda hours: merge_partials(hours.where(was_open).unionByName(added)))
         closing = self._partials.read().where(self._closes_at <= F.lit(now).cast(WALL_CLOCK))
@@ -132,4 +130,5 @@ class ClosedHours(StreamJob):
         return self._closed.read_tables(HOURLY_ROW)
 
     def late_trips(self) -> DataFrame:
+        """The trips that were set aside. They are unrounded, so they can still be merged into exact figures."""
         return self._late.read_tables(self.LATE_TRIP)

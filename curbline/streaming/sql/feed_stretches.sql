@@ -5,7 +5,7 @@ WITH paused AS (
                AS follows_pause
     FROM trip_messages
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY log_partition ORDER BY sent_at) AS stretch FROM paused
+    SELECT *, sum(if(follows_pause, 1, 0)) OVER (PARTITION BY log_partition ORDER BY sent_at) AS stretch FROM paused
 )
 SELECT log_partition, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*) AS messages
 FROM numbered

@@ -12,7 +12,7 @@ from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_mess
 from curbline.operators.messages import payload_digest, with_payload
 from curbline.operators.serving import DEFAULT_TRIPS
 from curbline.operators.storage import conform_types
-from curbline.schemas import BIGINT, DOUBLE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record
+from curbline.schemas import BIGINT, DOUBLE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record, types_of
 from curbline.scratch import cached
 from curbline.sources.message_log import FileLog
 from curbline.streaming.base import StreamJob, piece_name
@@ -23,7 +23,7 @@ _OFFSET = dict.fromkeys(MESSAGE_KEY, BIGINT)
 class CleanTrips(StreamJob):
     """Appends each clean message, typed and with its offset, to a table with a folder per pickup date."""
 
-    SCHEMA = record(**_OFFSET, **{field.name: field.dataType for field in TRIPS.data})
+    SCHEMA = record(**_OFFSET, **types_of(TRIPS.data))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = conform_types(clean_messages(stream, MESSAGE_KEY, self.rules), TRIPS, keep=MESSAGE_KEY)

@@ -103,6 +103,12 @@ def test_a_closed_hour_never_changes_and_a_future_pickup_closes_none(spark, repl
     assert tuples(job.late_trips(), "sent_at") == [(at("09:00"),), (at("10:00"),)]
 
 
+def test_a_late_trip_is_set_aside_even_if_no_table_could_hold_it(spark, replay):
+    ancient = {"payload": payload(pickup_datetime="2010-01-01", trip_distance=0.004)}
+    job = replay(ClosedHours, [messages(spark, {}), messages(spark, ancient)])
+    assert column(job.late_trips(), "trip_distance") == [0.004]
+
+
 def test_resends_are_recognised_across_restarts(spark, replay, in_order):
     last_seen, kept = {}, []
     for message in filter(lambda message: message.payload, in_order):
