@@ -11,20 +11,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from curbline import catalog
 from curbline.operators import serving
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
+from curbline.operators.headers import discover_columns
+from curbline.operators.records import count_lines, resolve_layouts
 from curbline.plans import maintenance
 from curbline.plans.batch import BatchJob, EmptyLogError
 from curbline.plans.ingestion import files_to_summary, ingest_files
+from curbline.quality.files import covered_files, missing_columns
 from curbline.schemas import HOURS, TRIPS
 from curbline.session import build_session
 from curbline.sources.jdbc import JdbcStore
 from curbline.sources.message_log import FileLog, KafkaLog, MessageLog
 from curbline.sources.store import ParquetStore, Store
-from curbline.sources.trip_files import FORMATS, header_of, stream_file_splits, stream_trip_files
+from curbline.sources.trip_files import FORMATS, header_of, read_trip_files, stream_file_splits, stream_trip_files
 from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
@@ -32,6 +36,13 @@ from curbline.streaming.trips import CleanTrips, RecentTrips, ResendFilter
 
 PASSWORD_VARIABLE = "CURBLINE_JDBC_PASSWORD"
 
+FILE_AUDITS = {
+    "columns": lambda files: discover_columns(files.headers),
+    "counts": lambda files: count_lines(files.lines, resolve_layouts(files.headers)),
+    "missing": lambda files: missing_columns(files.headers),
+    "copies": lambda files: covered_files(files.lines),
+}
+
 MESSAGE_STREAMS = {
     "clean-trips": CleanTrips,
     "current-hours": CurrentHours,
@@ -58,6 +69,11 @@ def run(spark: SparkSession, args: Arguments) -> None:
     _print_rows(files_to_summary(spark, args.input, args.root, args.format, _rules(args)))
 
 
+def inspect(spark: SparkSession, args: Arguments) -> None:
+    """Look at trip files before publishing them: their columns, line counts, missing fields or copies."""
+    _deliver(FILE_AUDITS[args.audit](read_trip_files(spark, args.input, args.format)), args)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Publish trip files of any layouts to the message log."""
     report = ingest_files(spark, args.input, _log(spark, args), args.format, args.delivery)
@@ -145,14 +161,15 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def _log(spark: SparkSession, args: Arguments) -> MessageLog:
     if args.log:
         return FileLog(spark, args.log)
-    return KafkaLog(spark, args.kafka_servers, args.topic, args.topic_partitions)
+    return KafkaLog(spark, args.kafka_servers, args.topic, args.topic_partitions, dict(args.kafka_option))
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
     if args.store:
         return ParquetStore(spark, args.store)
     login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return JdbcStore(spark, args.jdbc_url, {name: value for name, value in login.items() if value})
+    properties = {name: value for name, value in login.items() if value} | dict(args.jdbc_option)
+    return JdbcStore(spark, args.jdbc_url, properties)
 
 
 def _rules(args: Arguments) -> CleaningRules:
@@ -196,6 +213,7 @@ def _log_options(parser: Parser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--log", help="the folder of a file log")
     place.add_argument("--kafka-servers", help="the brokers of a Kafka log")
+    parser.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--topic", default="trips")
     parser.add_argument("--topic-partitions", type=int, help="lets a load of new messages skip the old ones unread")
 
@@ -205,6 +223,7 @@ def _store_options(parser: Parser) -> None:
     place.add_argument("--store", help="the folder of the Parquet tables")
     place.add_argument("--jdbc-url", help=f"the database of the tables; its password is read from {PASSWORD_VARIABLE}")
     parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
 
 def _rule_options(parser: Parser) -> None:
@@ -252,6 +271,7 @@ def build_parser() -> Parser:
 
     own = command(run, _file_options, _rule_options)
     own.add_argument("--root", required=True, help="the folder for the log and the tables")
+    command(inspect, _file_options, _output_option).add_argument("audit", choices=FILE_AUDITS)
     own = command(ingest, _file_options, _log_options)
     own.add_argument("--delivery", help="a name for these files; a file log takes each name only once")
 
@@ -293,5 +313,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("curbline").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master, dict(args.conf)), args)
-    except (ValueError, EmptyLogError) as error:
+    except (ValueError, EmptyLogError, AnalysisException) as error:
         sys.exit(f"curbline: {error}")

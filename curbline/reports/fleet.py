@@ -36,15 +36,15 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     ends = (
         trips.where("dropoff_dt > pickup_dt")
         .selectExpr("stack(2, pickup_dt, 1, dropoff_dt, -1) as (at, change)")
-        .selectExpr("*", "date(at) as pickup_date", "hour(at) * 60 + minute(at) as minute")
+        .withColumn("minute", F.floor(epoch_seconds("at") / 60))
     )
     tallies = F.expr("count_if(change > 0) as pickups"), F.expr("sum(change) as change")
-    minute = ["pickup_date", "minute"]
-    candidates = Lookup.computed(_possible_peaks(materialize(ends.groupBy(*minute).agg(*tallies))))
-    instants = candidates.join(ends, minute).groupBy(*minute, "trips", "at_start", "at").agg(*tallies)
+    candidates = Lookup.computed(_possible_peaks(materialize(ends.groupBy("minute").agg(*tallies))))
+    instants = candidates.join(ends, ["minute"]).groupBy(*candidates.table.columns, "at").agg(*tallies)
+    instants = materialize(instants).withColumn("second", F.second("at"))
     highest = "min(struct(-(at_start + since_start) as depth, at))"
     return (
-        running_totals(instants, minute, "at", {"since_start": "change"})
+        running_totals(instants, ["minute"], "at", {"since_start": "change"}, blocks=["second"])
         .where("pickups > 0")
         .groupBy("pickup_date", "trips")
         .agg(F.expr(f"-{highest}.depth as peak_trips"), F.expr(f"{highest}.at as peak_at"))
@@ -56,6 +56,7 @@ def _possible_peaks(minutes: DataFrame) -> DataFrame:
 
     A minute's highest point is at least its count at the end, and at most its start plus its pickups.
     """
+    minutes = minutes.selectExpr("*", "date_from_unix_date(int(floor(minute / (24 * 60)))) as pickup_date")
     day = "over (partition by pickup_date)"
     return (
         running_totals(minutes, [], "minute", {"at_end": "change"}, blocks=["pickup_date"])

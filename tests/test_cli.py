@@ -8,7 +8,8 @@ import pytest
 
 from curbline import catalog, cli
 from curbline.sources.datasets import table_path
-from tests.rows import tuples
+from curbline.sources.jdbc import JdbcStore
+from tests.rows import column, tuples
 
 HEADER = "pickup_datetime,dropoff_datetime,passenger_count,trip_distance,PULocationID,fare_amount,total_amount"
 TRIPS = ["2017-03-10 07:00:00,2017-03-10 07:10:00,1,2.5,4,10,12", "2017-03-11 00:00:00,2017-03-11 00:20:00,2,5,4,20,24"]
@@ -42,6 +43,28 @@ def test_step_by_step(curbline):
     assert curbline(merge) + curbline(merge) == [{"merged": True}, {"merged": False}]
 
 
+def test_loading_into_a_database(spark, curbline):
+    database = f"--jdbc-url {JdbcStore.embedded(spark).url} --jdbc-user cabs"
+    curbline("ingest --input @/files --log @/log")
+    curbline(f"load --log @/log --ledger @/ledger {database}")
+    assert [trip["fare_amount"] for trip in curbline(f"trips {database}")] == [20, 10]
+
+
+@pytest.mark.parametrize(
+    ("audit", "name", "values"),
+    [
+        ("columns", "column_no", sorted([*range(1, 8)] * 2)),
+        ("counts", "published", [1, 2]),
+        ("missing", "trip_field", ["dropoff_location", "tip_amount"]),
+        ("copies", "line_count", [2]),
+    ],
+)
+def test_files_can_be_inspected_first(spark, tmp_path, curbline, audit, name, values):
+    (tmp_path / "files" / "broken off.csv").write_text("\n".join([HEADER, TRIPS[0]]))
+    curbline(f"inspect {audit} --input @/files --output @/audit")
+    assert sorted(column(spark.read.parquet(str(tmp_path / "audit")), name)) == values
+
+
 def test_queries_run_on_what_the_jobs_stored(spark, tmp_path, curbline):
     assert [day["total_trips"] for day in curbline("run --input @/files --root @/root")] == [1, 1]
     curbline("query hourly_stats --data @/root --set hour=7 --output @/hours")
@@ -66,6 +89,7 @@ def test_streams(spark, tmp_path, curbline, small_data):
     [
         ("load --log @/log --store @/store", "log is empty"),
         ("load --log @/log --jdbc-url jdbc:none", "needs --ledger"),
+        ("summary --store @/nowhere", "does not exist"),
         ("query peak_hours --data @ --set hour=7", "no parameter 'hour'"),
     ],
 )

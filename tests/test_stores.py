@@ -89,6 +89,12 @@ def test_registered_tables_answer_sql(spark, parquet):
     assert spark.table("cabs.hourly_aggregates").isEmpty()
 
 
+def test_the_jdbc_client_class_can_be_named(spark, database):
+    named = JdbcStore(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    named.append(TRIPS, stored_trips(spark, [ride(at("07:00"))]))
+    assert named.next_id(TRIPS) == 2 and named.read(TRIPS).count() == 1
+
+
 def test_the_database_refuses_a_null_time(spark, database):
     with pytest.raises(Exception, match="dropoff_dt must not be null"):
         database.append(TRIPS, stored_trips(spark, [ride(at("07:00"), dropoff_dt=None)]))
