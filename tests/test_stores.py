@@ -89,6 +89,14 @@ def test_registered_tables_answer_sql(spark, parquet):
     assert spark.table("cabs.hourly_aggregates").isEmpty()
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://", "hdfs://cluster"])
+def test_the_embedded_database_copes_with_any_shared_folder(spark, tmp_path, monkeypatch, scheme):
+    monkeypatch.setattr("curbline.sources.jdbc.scratch_path", lambda spark, label: f"{scheme}{tmp_path}/{label}")
+    database = JdbcStore.embedded(spark)
+    database.create_tables()
+    assert database.read(HOURS).isEmpty()
+
+
 def test_the_jdbc_client_class_can_be_named(spark, database):
     named = JdbcStore(spark, database.url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     named.append(TRIPS, stored_trips(spark, [ride(at("07:00"))]))
@@ -163,7 +171,7 @@ def test_only_versions_of_the_same_run_are_retired(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     with scratch.staged(spark.range(3)) as staged:
         files = [Path(name.removeprefix("file://")) for name in staged.inputFiles()]
-        assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+        assert all(file.as_uri().startswith(spark.conf.get("spark.checkpoint.dir")) for file in files)
         assert staged.count() == 3
     assert not any(file.exists() for file in files)
 
