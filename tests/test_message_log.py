@@ -7,12 +7,19 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from curbline.plans.batch import BatchJob, BatchReport
 from curbline.schemas import MESSAGE, TRIPS
 from curbline.sources.message_log import FileLog, KafkaLog
 from curbline.sources.store import ParquetStore
+from curbline.streaming.trips import RecentTrips
 from tests.rows import column, messages, payload, tuples
 
 
@@ -54,6 +61,10 @@ def topic(spark, tmp_path, monkeypatch):
     file = str(tmp_path / "topic")
     Path(file).touch()
 
+    def stored(start: int | None, end: int | None) -> list[tuple]:
+        values = Path(file).read_bytes().splitlines()
+        return [(value, 0, offset, datetime(2017, 3, 10)) for offset, value in enumerate(values)][start:end]
+
     class Writer(DataSourceWriter):
         def write(self, rows):
             with open(file, "ab") as records:
@@ -69,8 +80,22 @@ def topic(spark, tmp_path, monkeypatch):
             )
 
         def read(self, partition):
-            for offset, value in list(enumerate(Path(file).read_bytes().splitlines()))[self.start : self.end]:
-                yield value, 0, offset, datetime(2017, 3, 10)
+            yield from stored(self.start, self.end)
+
+    class StreamReader(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            assert (options["subscribe"], options["startingOffsets"]) == ("trips", "earliest")
+            self.piece_size = int(options["maxOffsetsPerTrigger"])
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            piece = stored(start["offset"], start["offset"] + self.piece_size)
+            return iter(piece), {"offset": start["offset"] + len(piece)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(stored(start["offset"], end["offset"]))
 
     class StandIn(DataSource):
         def schema(self):
@@ -79,6 +104,9 @@ def topic(spark, tmp_path, monkeypatch):
         def reader(self, schema):
             return Reader(self.options)
 
+        def simpleStreamReader(self, schema):
+            return StreamReader(self.options)
+
         def writer(self, schema, overwrite):
             names = "kafka.bootstrap.servers", "topic", "kafka.acks", "kafka.retries"
             settings = [self.options[name] for name in names]
@@ -99,3 +127,14 @@ def test_a_topic_feeds_the_batch_job_from_the_offsets_it_reached(spark, tmp_path
         assert job.run(new_only=True) == BatchReport(number, len(fares), sum(fare > 0 for fare in fares))
     assert sorted(column(store.read(TRIPS), "fare_amount")) == [1, 2, 3]
     assert topic.read().schema.simpleString() == MESSAGE.simpleString()
+
+
+def test_a_topic_feeds_a_streaming_job_in_bounded_pieces(spark, tmp_path, topic):
+    topic.publish(messages(spark, *[payload(fare_amount=fare) for fare in (1, 0, 2)]).coalesce(1))
+    job = RecentTrips(spark, str(tmp_path / "job"))
+    running = job.start(topic.stream(piece_size=2), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(job.read(), "log_offset", "fare_amount") == [(0, 1), (2, 2)]
