@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbline.operators.zones import between_zones
 from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
-from curbline.session import planned_for
+from curbline.session import planned_for, read_in
 
 _WEAK_MODULARITY = 0.05
 
@@ -43,12 +43,12 @@ def service_areas(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-5) ->
         "zone", "degree", "min(zone) over (partition by district) as community"
     )
 
-    with planned_for(links.sparkSession, measured["rows"]):
-        best = _improve(links, districts, measured["ends"], min_gain)
-        if best.modularity < _WEAK_MODULARITY:
-            grown = _improve(links, degrees.withColumn("community", F.col("zone")), measured["ends"], min_gain)
-            best = grown if grown.modularity > best.modularity + min_gain else best
-    return best.zones.selectExpr(
+    links = planned_for(links, measured["rows"])
+    best = _improve(links, districts, measured["ends"], min_gain)
+    if best.modularity < _WEAK_MODULARITY:
+        grown = _improve(links, degrees.withColumn("community", F.col("zone")), measured["ends"], min_gain)
+        best = grown if grown.modularity > best.modularity + min_gain else best
+    return read_in(trips.sparkSession, best.zones).selectExpr(
         "zone as location_id", "degree as trips", "min(zone) over (partition by community) as community"
     )
 
@@ -60,7 +60,7 @@ def _improve(links: DataFrame, grouping: DataFrame, ends: int, min_gain: float)
     other, so a pass that does not raise modularity is tried again with the better half of its moves.
     The single best move always succeeds.
     """
-    current = _assess(links, materialize(grouping), ends, min_gain)
+    current = _assess(links, read_in(links.sparkSession, materialize(grouping)), ends, min_gain)
     moves = current.movers
     while moves:
         attempt = _assess(links, _after_moves(current, moves, min_gain), ends, min_gain)

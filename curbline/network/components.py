@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.scratch import materialize_measured
-from curbline.session import planned_for
+from curbline.scratch import materialize, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every node points at a parent. In each pass a node and its parent adopt the least grandparent
     found among the node's neighbours, which halves chains, so passes grow with the logarithm of a
-    component's width (FastSV: Zhang, Azad and Hu, 2020).
+    component's width (FastSV: Zhang, Azad and Hu, 2020). Every join is between plain shuffles, so
+    adaptive execution splits the partition of a node with very many links or children.
     """
     # A link from each node to itself lets it adopt its own grandparent in the same step.
     both_ways = "stack(4, node, other, other, node, node, node, other, other) as (node, other)"
-    links, measured = materialize_measured(links.selectExpr(both_ways).distinct(), rows=F.count("*"))
-    parents, moved = links.groupBy("node").agg(F.min("other").alias("parent")), True
-    with planned_for(links.sparkSession, measured["rows"]):
-        while moved:
-            parents, moved = _adopt_grandparents(links, parents)
+    links = materialize(links.selectExpr(both_ways).distinct())
+    parents, moved = materialize(links.groupBy("node").agg(F.min("other").alias("parent"))), True
+    while moved:
+        parents, moved = _adopt_grandparents(links, parents)
     return parents.withColumnRenamed("parent", "component")
 
 

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from curbline.operators.zones import between_zones, mapped_zones
 from curbline.schemas import ROUTE
 from curbline.scratch import materialize, materialize_measured
-from curbline.session import planned_for
+from curbline.session import planned_for, read_in
 
 # Steps between two cuts of the lineage.
 STEPS_PER_PASS = 10
 _DEPOT = f"{-(2**63)}L"
 
 
-def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 5e-10) -> DataFrame:
     """Per mapped zone: its trips out and in, and the long-run share of steps that a cab spends there.
 
     With chance ``follow`` the cab takes one of the trips that start in its zone; otherwise, or if
-    there are none, it goes to any zone. The scores' summed error is at most ``tolerance``.
+    there are none, it goes to any zone. The scores' summed error is at most ``tolerance``. As no
+    score is below (1 - follow) / zones, the default leaves each of 265 within a millionth of its size.
     """
     if not 0 < follow < 1:
         raise ValueError(f"follow must lie between 0 and 1, got {follow}")
@@ -39,8 +40,8 @@ def rank_zones(trips: DataFrame, zones: DataFrame, follow: float = 0.85, toleran
     )
 
     moves, measured = materialize_measured(_moves(routes, traffic), rows=F.count("*"))
-    with planned_for(trips.sparkSession, measured["rows"]):
-        scores = _settled_scores(moves, follow, tolerance)
+    shares, in_zones = _settled_shares(planned_for(moves, measured["rows"]), follow, tolerance)
+    scores = read_in(trips.sparkSession, shares).select("node", (F.col("share") / in_zones).alias("score"))
     return traffic.join(scores, "node").withColumnRenamed("node", "location_id")
 
 
@@ -53,8 +54,8 @@ def _moves(routes: DataFrame, traffic: DataFrame) -> DataFrame:
     return links.selectExpr("node", "target", "trips / sum(trips) over (partition by node) as chance")
 
 
-def _settled_scores(moves: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """Start at the depot and step until the shares settle. ``score`` is a zone's share among the zones."""
+def _settled_shares(moves: DataFrame, follow: float, tolerance: float) -> tuple[DataFrame, float]:
+    """Start at the depot and step until the shares settle. Returns them, and their sum without the depot."""
     shares = moves.select("node").distinct().selectExpr("node", f"double(node = {_DEPOT}) as share")
     while True:
         for _ in range(STEPS_PER_PASS):
@@ -67,7 +68,7 @@ def _settled_scores(moves: DataFrame, follow: float, tolerance: float) -> DataFr
         # Every further step moves at most ``follow`` times as much as the one before it.
         still_to_move = measured["moved"] * follow / (1 - follow)
         if 2 * still_to_move <= tolerance * measured["in_zones"]:
-            return shares.select("node", (F.col("share") / measured["in_zones"]).alias("score"))
+            return shares, measured["in_zones"]
 
 
 def _step(moves: DataFrame, shares: DataFrame, follow: float) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 100_000
@@ -38,17 +39,30 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
             spark.conf.set(name, earlier)
 
 
-@contextmanager
-def planned_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Plan the passes of an iteration for a table whose ``rows`` have been counted.
+def private_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``. Queries that run on ``spark`` meanwhile are not affected."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in (*inherited, *settings.items()):
+        session.conf.set(name, value)
+    return session
+
+
+def read_in(session: SparkSession, table: DataFrame) -> DataFrame:
+    """A whole stored ``table`` as a frame of another session."""
+    return session.read.schema(table.schema).parquet(*map(unquote, table.inputFiles()))
+
+
+def planned_for(table: DataFrame, rows: int) -> DataFrame:
+    """A stored table whose ``rows`` have been counted, in a private session that plans an iteration for that size.
 
     Adaptive execution would stop at every shuffle of every pass to find out that size again, which
     takes longer than the pass itself. Steps that are alike also share their compiled code.
     """
-    with (
-        setting(spark, "spark.sql.adaptive.enabled", "false"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
-        setting(spark, "spark.sql.codegen.useIdInClassName", "false"),
-        setting(spark, SHUFFLE_PARTITIONS, rows // _ROWS_PER_PARTITION + 1),
-    ):
-        yield
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.codegen.useIdInClassName": "false",
+        SHUFFLE_PARTITIONS: rows // _ROWS_PER_PARTITION + 1,
+    }
+    return read_in(private_session(table.sparkSession, settings), table)

@@ -34,6 +34,11 @@ class Folder:
     def _files(self):
         return self._locate().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for clients that do not know the session's default file system."""
+        return self._files.makeQualified(self._locate()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._locate())
 
@@ -77,10 +82,14 @@ class Folder:
 
     def add_json(self, name: str, value: Any) -> None:
         """Write a small JSON document as the new entry ``name``."""
+        self.add_file(name, json.dumps(value).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small file as the new entry ``name``."""
         draft = _draft_name()
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self._reveal(draft, name)
