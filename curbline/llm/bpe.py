@@ -154,11 +154,11 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     white space before a visible character. A blank stays with that character; other white space stands alone.
     """
     cut = np.zeros(len(data) + 1, bool)
+    cut[text_offsets] = True
     before, after = data[:-1], data[1:]
     spaces = np.flatnonzero(_IS_SPACE[before])
-    last_spaces = spaces[_STARTS_NO_SPACE[after[spaces]]]
-    cut[1:-1] = _IS_LETTER[before] & _ENDS_LETTERS[after]
+    last_spaces = spaces[_STARTS_NO_SPACE[after[spaces]] & ~cut[spaces + 1]]
+    cut[1:-1] |= _IS_LETTER[before] & _ENDS_LETTERS[after]
     cut[last_spaces] = True
     cut[last_spaces[before[last_spaces] != 0x20] + 1] = True
-    cut[text_offsets] = True
     return np.flatnonzero(cut)
