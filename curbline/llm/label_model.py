@@ -29,32 +29,31 @@ def logit(probability: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """How often each labeler is right when it votes, and the share of true candidates in each group."""
+    """How often each labeler is right when it votes, and the share of true candidates."""
 
     reliabilities: np.ndarray
-    shares: np.ndarray
+    share: float
 
-    def posterior(self, votes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a candidate is true, for each row of votes: 1 for, -1 against, 0 abstained."""
-        return sigmoid(logit(self.shares)[groups] + votes @ logit(self.reliabilities))
+        return sigmoid(logit(self.share) + votes @ logit(self.reliabilities))
 
 
-def fit_label_model(votes: np.ndarray, groups: np.ndarray, counts: np.ndarray, group_count: int) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Expectation-maximisation for labelers that err independently (Dawid and Skene, 1979).
 
     No labeler is taken to be worse than chance, which rules out the mirror-image solution.
     Candidates on which all abstain say nothing about either unknown and are left out.
     """
     counts = counts * votes.any(axis=1)
-    model = LabelModel(np.full(votes.shape[1], PRIOR_RELIABILITY), np.full(group_count, PRIOR_SHARE))
+    model = LabelModel(np.full(votes.shape[1], PRIOR_RELIABILITY), PRIOR_SHARE)
     for _ in range(_MAX_STEPS):
-        true = model.posterior(votes, groups) * counts
+        true = model.posterior(votes) * counts
         right = true @ (votes > 0) + (counts - true) @ (votes < 0)
         reliabilities = np.maximum(_smoothed(right, counts @ (votes != 0), PRIOR_RELIABILITY), 0.5)
-        in_group = np.bincount(groups, counts, group_count)
-        shares = _smoothed(np.bincount(groups, true, group_count), in_group, PRIOR_SHARE)
-        moved = max(np.abs(reliabilities - model.reliabilities).max(), np.abs(shares - model.shares).max())
-        model = LabelModel(reliabilities, shares)
+        share = _smoothed(true.sum(), counts.sum(), PRIOR_SHARE)
+        moved = max(np.abs(reliabilities - model.reliabilities).max(), abs(share - model.share))
+        model = LabelModel(reliabilities, share)
         if moved < _TOLERANCE:
             break
     return model

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from curbline.llm.documents import ids_and_texts
 from curbline.llm.expressions import matches
-from curbline.llm.label_model import fit_label_model, fit_logistic, logit
+from curbline.llm.label_model import LabelModel, fit_label_model, fit_logistic, logit
 from curbline.llm.pii_labelers import AGAINST, FOR, KINDS, Kind
 from curbline.scratch import materialize
 
@@ -29,9 +30,8 @@ LABELERS = ("regex", "gazetteer", "context")
 
 _CONTEXT_CHARACTERS = 48
 
-# The classifier's features, each with the values that it takes. There are at most 23,760 combinations.
+# The classifier's features, each with the values that it takes. A kind has at most 2,160 combinations.
 _FEATURES = {
-    "kind": range(len(KINDS)),
     **{labeler: range(AGAINST, FOR + 1) for labeler in LABELERS},
     "supported": range(2),
     "length_class": range(5),
@@ -46,13 +46,18 @@ _UNSUPPORTED = -8.0
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated reliabilities, and the classifier's weight for each value of each feature."""
+    """For each of the ``KINDS``: its labelers' estimated reliabilities, and a weight for each value of each feature."""
 
-    reliabilities: dict[str, float]
+    reliabilities: dict[str, dict[str, float]]
     weights: dict[str, list[float]]
 
     def probability(self, candidate: Column) -> Column:
-        terms = [F.lit(self.weights[name])[candidate[name] - values.start] for name, values in _FEATURES.items()]
+        table = F.expr(f"array({', '.join(f'{weight!r}d' for kind in KINDS for weight in self.weights[kind.name])})")
+        *firsts, width = accumulate(map(len, _FEATURES.values()), initial=0)
+        terms = [
+            table[candidate.kind * width + candidate[name] + (first - values.start)]
+            for first, (name, values) in zip(firsts, _FEATURES.items())
+        ]
         return 1 / (1 + F.exp(-reduce(add, terms)))
 
 
@@ -79,28 +84,20 @@ def voted_candidates(docs: DataFrame) -> DataFrame:
 
 
 def train_classifier(candidates: DataFrame) -> SpanClassifier:
-    """Fit the label model to the votes on all candidates, and the classifier to its verdicts."""
-    counted = candidates.select(F.inline("candidates")).groupBy(*_FEATURES).count().collect()
-    table = np.array(sorted(counted), dtype=np.int64).reshape(-1, len(_FEATURES) + 1)
-    columns, counts = dict(zip(_FEATURES, table.T)), table[:, -1]
-
-    votes = np.column_stack([columns[labeler] for labeler in LABELERS])
-    label_model = fit_label_model(votes, columns["kind"], counts, len(KINDS))
-    labels = label_model.posterior(votes, columns["kind"]) * columns["supported"]
-
-    # Training starts from the label model itself, so that it decides wherever examples are few.
-    prior = {name: np.zeros(len(values)) for name, values in _FEATURES.items()}
-    prior |= {"kind": logit(label_model.shares), "supported": np.array([_UNSUPPORTED, 0.0])}
-    for labeler, reliability in zip(LABELERS, label_model.reliabilities):
-        prior[labeler] = logit(reliability) * np.array(_FEATURES[labeler])
-    one_hot = np.column_stack([columns[name] == value for name, values in _FEATURES.items() for value in values])
-    weights = fit_logistic(one_hot.astype(float), labels, counts, np.concatenate(list(prior.values())))
-
-    by_feature = np.split(weights, np.cumsum([len(values) for values in _FEATURES.values()])[:-1])
-    return SpanClassifier(
-        dict(zip(LABELERS, label_model.reliabilities.tolist())),
-        {name: own.tolist() for name, own in zip(_FEATURES, by_feature)},
-    )
+    """For each kind, fit the label model to the votes on all candidates, and the classifier to its verdicts."""
+    counted = candidates.select(F.inline("candidates")).groupBy("kind", *_FEATURES).count().collect()
+    table = np.array(sorted(counted), dtype=np.int64).reshape(-1, len(_FEATURES) + 2)
+    classifier = SpanClassifier({}, {})
+    for number, kind in enumerate(KINDS):
+        _, *values_seen, counts = table[table[:, 0] == number].T
+        columns = dict(zip(_FEATURES, values_seen))
+        votes = np.column_stack([columns[labeler] for labeler in LABELERS])
+        label_model = fit_label_model(votes, counts)
+        labels = label_model.posterior(votes) * columns["supported"]
+        one_hot = np.column_stack([columns[name] == value for name, values in _FEATURES.items() for value in values])
+        classifier.reliabilities[kind.name] = dict(zip(LABELERS, label_model.reliabilities.tolist()))
+        classifier.weights[kind.name] = fit_logistic(1.0 * one_hot, labels, counts, _as_weights(label_model)).tolist()
+    return classifier
 
 
 def classified(candidates: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
@@ -123,6 +120,15 @@ def classified(candidates: DataFrame, classifier: SpanClassifier, threshold: flo
     return candidates.select("doc_id", F.transform(F.filter("candidates", reported), span).alias("spans"))
 
 
+def _as_weights(label_model: LabelModel) -> np.ndarray:
+    """The classifier that says what the label model says. Training starts there, and stays where examples are few."""
+    weights = {name: np.zeros(len(values)) for name, values in _FEATURES.items()}
+    weights["supported"] = logit(label_model.share) + np.array([_UNSUPPORTED, 0.0])
+    for labeler, reliability in zip(LABELERS, label_model.reliabilities):
+        weights[labeler] = logit(reliability) * np.array(_FEATURES[labeler])
+    return np.concatenate(list(weights.values()))
+
+
 def _candidates(kind: Kind) -> Column:
     def voted(match: Column) -> Column:
         votes = [kind.regex(match.value), kind.gazetteer(match.value), kind.context(match.before)]

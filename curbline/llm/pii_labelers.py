@@ -146,7 +146,7 @@ KINDS = (
         hint="[0-9]",
         pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         regex=_by_check(_is_ip),
-        gazetteer=_by_pattern(r"^(?!(?:0|10|127|169\.254|172\.(?:1[6-9]|2\d|3[01])|192\.168)\.)\d{2,3}\.", "^"),
+        gazetteer=_by_pattern(r"^(?!(?:0|10|127|169\.254|172\.(?:1[6-9]|2\d|3[01])|192\.168)\.)", "^"),
         cues="address|client|host|ip|login",
         is_base=True,
     ),
