@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions.geo import is_usable
-from curbline.models.kmeans import assign, first_centres, refine
+from curbline.models.kmeans import assign, fit
 from curbline.operators.zones import mapped_zones
 from curbline.schemas import BIGINT, DOUBLE, INT, record
 from curbline.scratch import materialize
@@ -19,8 +19,8 @@ _SQUARES_PER_DEGREE = 1000
 def place_stands(geo_trips: DataFrame, stands: int = 20, tolerance: float = 0.005) -> DataFrame:
     """Stands that lie close to the pickups, numbered from west to east, each with its pickups and their error.
 
-    The first guess comes from the middles of small squares, whose number is bounded by the city and
-    not by the trips. It is then refined on all the pickups, which usually takes a single pass.
+    Most passes run over all pickups counted into small squares, which are far fewer than the trips.
+    The last ones run over the pickups themselves, and usually a single one is needed.
     """
     axes = ("longitude", "latitude")
     pickups = geo_trips.where(is_usable("pickup"))
@@ -28,8 +28,8 @@ def place_stands(geo_trips: DataFrame, stands: int = 20, tolerance: float = 0.00
     squares = points.groupBy(*[F.floor(F.col(axis) * _SQUARES_PER_DEGREE) for axis in axes]).agg(
         *[((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in axes], F.count("*").alias("weight")
     )
-    guess = first_centres(materialize(squares.select(*axes, "weight")), axes, stands)
-    clusters = refine(points, axes, guess, stands, tolerance)
+    rough = fit(materialize(squares.select(*axes, "weight")), axes, stands, tolerance)
+    clusters = fit(points, axes, stands, tolerance, start=[cluster.centre for cluster in rough])
     rows = [(number, *cluster.centre, cluster.weight, cluster.error) for number, cluster in enumerate(clusters, 1)]
     return literal_table(geo_trips.sparkSession, rows, STAND)
 
@@ -48,8 +48,7 @@ def rhythm_groups(trips: DataFrame, zones: DataFrame, groups: int = 4, min_trips
         )
     )
     profiles = materialize(profiles.where(F.col("trips") >= min_trips).withColumn("weight", F.lit(1)))
-    guess = first_centres(profiles, axes, groups)
-    centres = [cluster.centre for cluster in refine(profiles, axes, guess, groups, tolerance=1e-12)] or guess
+    centres = [cluster.centre for cluster in fit(profiles, axes, groups, tolerance=1e-12)] or [(0.0,) * len(axes)]
     return assign(profiles, axes, centres).selectExpr(
         "location_id", "trips", "peak_hour", "min(location_id) over (partition by cluster) as rhythm_group"
     )

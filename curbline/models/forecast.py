@@ -11,21 +11,24 @@ from curbline.functions.clock import weekday_no
 from curbline.reports.demand import full_days, hour_totals
 from curbline.schemas import HOUR_KEY
 
+# The weight of the latest day. Weights are whole numbers, and never fall below 1.
+_FULL_WEIGHT = 10_000
 
-def forecast_week(hours: DataFrame, first_day: dt.date | str, history_weeks: int = 12) -> DataFrame:
+
+def forecast_week(hours: DataFrame, first_day: dt.date | str, half_life_weeks: int = 8) -> DataFrame:
     """The 168 hours from ``first_day`` on: their stored trips, and a forecast made from earlier rows alone.
 
-    An hour's forecast is the trimean of the same hour on the last ``history_weeks`` such weekdays that
-    have data. The trimean is nearly as steady as the mean, but ignores storms and double loads.
+    An hour's forecast is the trimean of the same hour on all such weekdays that have data. The
+    trimean is nearly as steady as the mean, but ignores storms and double loads. A day's weight
+    halves every ``half_life_weeks``, so old seasons and stray dates fade.
     """
+    if half_life_weeks <= 0:
+        raise ValueError(f"half_life_weeks must be above 0, got {half_life_weeks}")
     start = f"date'{dt.date.fromisoformat(str(first_day))}'"
     history = full_days(hours.where(f"pickup_date < {start}")).withColumn("weekday_no", weekday_no("pickup_date"))
-    weeks_ago = "row_number() over (partition by weekday_no, pickup_hour order by pickup_date desc) as weeks_ago"
-    quartiles = (
-        history.selectExpr("*", weeks_ago)
-        .where(F.col("weeks_ago") <= history_weeks)
-        .groupBy("weekday_no", "pickup_hour")
-        .agg(F.percentile("trips", [0.25, 0.5, 0.75]).alias("q"))
+    weight = F.expr(f"1 + floor({_FULL_WEIGHT} * pow(0.5, datediff({start}, pickup_date) / {7 * half_life_weeks}))")
+    quartiles = history.groupBy("weekday_no", "pickup_hour").agg(
+        F.percentile("trips", [0.25, 0.5, 0.75], weight).alias("q")
     )
     week = hours.sparkSession.range(7 * 24, numPartitions=1).selectExpr(
         f"date_add({start}, int(id div 24)) as pickup_date", "int(id % 24) as pickup_hour"

@@ -1,8 +1,9 @@
 """Weighted k-means whose result does not depend on how the points are partitioned or ordered.
 
 Spark's own k-means draws its first centres per partition, so the same table in other files gives
-other clusters. Here each draw is decided by a hash of the point. As in Spark's, a bounded number
-of drawn points only suggests the first centres; they are then refined over all points.
+other clusters. Here each draw is decided by a hash of the point. Every pass is one aggregation
+over all points, which moves the centres of several attempts and draws new ones where they are
+needed. Only centres are collected.
 
 Points are rows with a ``weight`` and one column for each of the ``axes``.
 """
@@ -12,8 +13,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +22,25 @@ from curbline.operators.projection import with_columns_once
 
 Point = tuple[float, ...]
 
-SEED_POINTS = 8000
-SEED_ATTEMPTS = 6
-_SEED_STEPS = 60
+ATTEMPTS = 4
 # Means are rounded so that the order in which tasks add up their sums leaves no trace in them.
 _DECIMALS = 9
 
 
 @dataclass(frozen=True)
 class Cluster:
-    """The points nearest to ``centre``: their weight, their summed squared distance to it, and their mean."""
+    """The points nearest to ``centre``: their weight, their summed squared distance to it, and their mean.
+
+    ``drawn`` is one of them, with a chance in proportion to its share of that error. The draws with
+    the highest ``bid`` among several clusters are draws of the same kind from all their points.
+    """
 
     centre: Point
     weight: int
     error: float
     mean: Point
+    bid: float
+    drawn: Point
 
     @property
     def gain(self) -> float:
@@ -43,89 +48,89 @@ class Cluster:
         return self.weight * math.dist(self.centre, self.mean) ** 2
 
 
-def _squared_distance(axes: Sequence[str], centre: Point) -> str:
-    return " + ".join(f"({axis} - {at!r}d) * ({axis} - {at!r}d)" for axis, at in zip(axes, centre))
+def fit(
+    points: DataFrame, axes: Sequence[str], k: int, tolerance: float, start: Sequence[Point] = ()
+) -> list[Cluster]:
+    """``k`` non-empty clusters, or one per different point if there are fewer, sorted by centre.
+
+    Centres are added as in k-means++, between Lloyd's passes, which go on until one more would cut
+    the error by at most the share ``tolerance``. Without centres to ``start`` from, the best of
+    ``ATTEMPTS`` attempts is returned.
+    """
+    running = {0: list(start)} if start else {attempt: [(0.0,) * len(axes)] for attempt in range(ATTEMPTS)}
+    settled: list[list[Cluster]] = []
+    for pass_no in count():
+        measured = _measure(points, axes, k, running, pass_no)
+        settled += [clusters for clusters in measured.values() if _is_settled(clusters, k, tolerance)]
+        running = {
+            attempt: _next_centres(clusters, k)
+            for attempt, clusters in measured.items()
+            if not _is_settled(clusters, k, tolerance)
+        }
+        if not running:
+            return min(settled, key=lambda clusters: float(f"{sum(each.error for each in clusters):.9g}"))
 
 
 def assign(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> DataFrame:
     """Add the place of the nearest centre, the first on a tie, as ``cluster`` and the squared distance as ``error``."""
-    distances = ", ".join(_squared_distance(axes, centre) for centre in centres)
-    return with_columns_once(points, errors=F.expr(f"array({distances})")).selectExpr(
-        *points.columns, "int(array_position(errors, array_min(errors))) - 1 as cluster", "array_min(errors) as error"
-    )
+    beside = points.selectExpr("*", f"{_coordinates(centres)} as centres")
+    return _nearest(beside, axes, len(centres)).drop("centres")
+
 
+def _is_settled(clusters: Sequence[Cluster], k: int, tolerance: float) -> bool:
+    error, gain = sum(cluster.error for cluster in clusters), sum(cluster.gain for cluster in clusters)
+    return gain <= tolerance * error and (len(clusters) == k or not error)
 
-def measure_clusters(points: DataFrame, axes: Sequence[str], centres: Sequence[Point]) -> list[Cluster]:
-    """One pass over the points: the non-empty clusters around ``centres``, in their order."""
 
-    def per_axis(summary: str) -> str:
-        return f"array({', '.join(summary.format(axis) for axis in axes)})"
+def _next_centres(clusters: Sequence[Cluster], k: int) -> list[Point]:
+    """The means, and up to a third as many drawn points while there are fewer than ``k``."""
+    bidders = sorted((each for each in clusters if each.bid > 0), key=lambda each: -each.bid)
+    added = bidders[: min(k - len(clusters), len(clusters) // 3 + 1)]
+    return sorted({*(cluster.mean for cluster in clusters), *(cluster.drawn for cluster in added)})
+
+
+def _measure(
+    points: DataFrame, axes: Sequence[str], k: int, attempts: dict[int, list[Point]], pass_no: int
+) -> dict[int, list[Cluster]]:
+    """One pass over the points: for each attempt, the non-empty clusters around its centres, in their order."""
+    # Centres are data, filled up to k with copies that never win, so all passes share their compiled code.
+    described = ", ".join(
+        f"struct({attempt} as attempt, {pass_no} as pass_no, {_coordinates((centres * k)[:k])} as centres)"
+        for attempt, centres in attempts.items()
+    )
+    assigned = _nearest(points.selectExpr(*axes, "weight", f"inline(array({described}))"), axes, k)
 
     # Keeping the mean within the points makes it exact where they are all equal.
-    mean = per_axis(f"least(greatest(round(sum(weight * {{0}}) / sum(weight), {_DECIMALS}), min({{0}})), max({{0}}))")
-    clusters = assign(points, axes, centres).groupBy("cluster")
-    rows = clusters.agg(F.expr("sum(weight)"), F.expr("sum(weight * error)"), F.expr(mean)).collect()
-    return [Cluster(centres[place], weight, error, tuple(mean)) for place, weight, error, mean in sorted(rows)]
+    mean = f"least(greatest(round(sum(weight * {{0}}) / sum(weight), {_DECIMALS}), min({{0}})), max({{0}}))"
+    chance = f"(shiftrightunsigned(xxhash64(attempt, pass_no, {', '.join(axes)}), 12) + 0.5d) / {2**52}"
+    rows = (
+        assigned.selectExpr("*", f"weight * error / -ln({chance}) as bid")
+        .groupBy("attempt", "cluster")
+        .agg(
+            F.expr("sum(weight)"),
+            F.expr("sum(weight * error)"),
+            F.expr(f"array({', '.join(map(mean.format, axes))})"),
+            F.expr("max(bid)"),
+            F.expr(f"array({', '.join(f'max_by({axis}, bid)' for axis in axes)})"),
+        )
+        .collect()
+    )
+    clusters: dict[int, list[Cluster]] = {attempt: [] for attempt in attempts}
+    for attempt, place, weight, error, middle, bid, drawn in sorted(rows):
+        clusters[attempt].append(Cluster(attempts[attempt][place], weight, error, tuple(middle), bid, tuple(drawn)))
+    return clusters
 
 
-def first_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[Point]:
-    """At least one and up to ``k`` good centres to start from. The ``points`` should be mostly different ones.
+def _coordinates(centres: Sequence[Point]) -> str:
+    return f"array({', '.join(f'{value!r}d' for centre in centres for value in centre)})"
 
-    Points are drawn half by weight and half by squared distance from the mean (a lightweight
-    coreset: Bachem, Lucic and Krause, 2018), so that small, remote groups are not missed.
-    """
-    origin = (0.0,) * len(axes)
-    overall = measure_clusters(points, axes, [origin])
-    if not overall:
-        return [origin]
-    (overall,) = measure_clusters(points, axes, [overall[0].mean])
-    variance = float(f"{overall.error / overall.weight:.3g}") or 1.0
-
-    chance = f"((shiftrightunsigned(xxhash64({', '.join(axes)}), 12) + 0.5d) / {2**52})"
-    importance = f"weight * (1 + ({_squared_distance(axes, overall.mean)}) / {variance!r}d) as importance"
-    ranked = points.selectExpr(*axes, "weight", importance).selectExpr("*", f"importance / {chance} as priority")
-    drawn = np.array(ranked.orderBy(F.desc("priority"), *axes).limit(SEED_POINTS).collect(), dtype=float)
-    places, (weights, importances, priorities) = drawn[:, : len(axes)], drawn[:, len(axes) :].T
-    if len(drawn) == SEED_POINTS:
-        weights = weights * np.maximum(1, priorities[-1] / importances)
-
-    random = np.random.default_rng(0)
-    attempts = [_seed(places - overall.mean, weights, k, random) for _ in range(SEED_ATTEMPTS)]
-    _, centres = min(attempts, key=lambda attempt: attempt[0])
-    return [tuple(centre) for centre in np.round(centres + overall.mean, _DECIMALS).tolist()]
-
-
-def _seed(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The error and the centres of one run of k-means++ on the drawn points."""
-    centres, errors, odds = [], np.full(len(places), np.inf), weights
-    while len(centres) < k and odds.any():
-        centres.append(places[random.choice(len(places), p=odds / odds.sum())])
-        errors = np.minimum(errors, ((places - centres[-1]) ** 2).sum(axis=1))
-        odds = weights * errors
-
-    centres, nearest = np.array(centres), None
-    for _ in range(_SEED_STEPS):
-        before, nearest = nearest, ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
-        if np.array_equal(before, nearest):
-            break
-        sizes = np.bincount(nearest, weights, len(centres))
-        sums = np.array([np.bincount(nearest, weights * values, len(centres)) for values in places.T]).T
-        centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
-    return float(weights @ ((places - centres[nearest]) ** 2).sum(axis=1)), centres
-
-
-def refine(points: DataFrame, axes: Sequence[str], centres: Sequence[Point], k: int, tolerance: float) -> list[Cluster]:
-    """Lloyd's passes over all points, until one more would cut the error by at most the share ``tolerance``.
-
-    Returns ``k`` non-empty clusters, or one per different point if there are fewer, sorted by centre.
-    While there are too few, the points farthest from any centre become centres.
-    """
-    while True:
-        clusters = measure_clusters(points, axes, sorted(set(centres)))
-        error, gain = sum(cluster.error for cluster in clusters), sum(cluster.gain for cluster in clusters)
-        if gain <= tolerance * error and (len(clusters) == k or not error):
-            return clusters
-        centres = [cluster.mean for cluster in clusters]
-        if len(centres) < k:
-            others = assign(points, axes, centres).where("error > 0").select("error", *axes).distinct()
-            centres += [tuple(row[1:]) for row in others.orderBy(F.desc("error"), *axes).take(k - len(centres))]
+
+def _nearest(points: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+    """Add ``cluster`` and ``error`` to points that carry the coordinates of ``k`` ``centres`` in one array."""
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - get(centres, {place * len(axes) + step}), 2)" for step, axis in enumerate(axes))
+        for place in range(k)
+    )
+    return with_columns_once(points, errors=F.expr(f"array({distances})")).selectExpr(
+        *points.columns, "int(array_position(errors, array_min(errors))) - 1 as cluster", "array_min(errors) as error"
+    )

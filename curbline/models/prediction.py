@@ -3,17 +3,18 @@
 Both are ridge-penalised linear models over a few numbers and many yes-or-no *traits*, such as
 "starts in zone 7". A zone with few trips is pulled toward its district, and an unseen or missing
 value simply adds nothing. Training trips are first counted into cells of equal features, so the
-solver's input stops growing with the data. Nothing is sampled, so a rerun gives the same model.
+solver's input stops growing with the data. Nothing is sampled and no trait is left out, however
+rare. Both fits come down to Spark's linear regression, which takes any number of features.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +23,11 @@ from curbline.operators.cleaning import TIMED_TRIP
 from curbline.operators.lookup import Lookup
 from curbline.scratch import cached, materialize_measured
 
-# The most features that Spark's exact solver takes is 4,096. Rarer traits would be left to their districts.
-_MAX_TRAITS = 4000
+Solver = Callable[[DataFrame, float], LinearRegressionModel]
+
+_EVERY_TRAIT = 2**31 - 1
+# Newton's steps shrink quadratically, so the one after a step of this size would be far below the rounding.
+_LAST_STEP = 1e-4
 # Predictions are rounded so that the order in which tasks add up their sums leaves no trace in them.
 _DECIMALS = 6
 
@@ -44,16 +48,44 @@ def _split(rows: DataFrame, first_test_day: dt.date | str) -> tuple[DataFrame, D
     return rows.where(is_earlier), rows.where(~is_earlier)
 
 
+def _least_squares(cells: DataFrame, ridge: float) -> LinearRegressionModel:
+    """Minimise the weighted squared error plus ``ridge`` times the squared coefficients."""
+    variance = "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
+    weight, spread = cells.selectExpr("sum(weight)", f"sqrt(greatest({variance}, 0))").first()
+    # Spark takes the penalty per unit of weight, and divides it by the spread of the labels.
+    solver = LinearRegression(
+        weightCol="weight", regParam=ridge * spread / weight, standardization=False, maxIter=10_000, tol=1e-14
+    )
+    return solver.fit(cells)
+
+
+def _logistic(cells: DataFrame, ridge: float) -> LinearRegressionModel:
+    """The penalised log-odds of the labels, by Newton's method: each step is a least-squares fit with new weights."""
+    scored = cells.withColumn("prediction", F.lit(0.0))
+    while True:
+        linearised = scored.selectExpr("*", "1 / (1 + exp(-prediction)) as chance").selectExpr(
+            "features",
+            "prediction as before",
+            "prediction + (label - chance) / (chance * (1 - chance)) as label",
+            "weight * chance * (1 - chance) as weight",
+        )
+        model = _least_squares(linearised, ridge)
+        if model.transform(linearised).selectExpr("max(abs(prediction - before))").first()[0] <= _LAST_STEP:
+            return model
+        scored = model.transform(cells)
+
+
 class _CellModel:
     """A linear model of ``label``, fitted to the mean label of each cell with the cell's size as its weight."""
 
-    def __init__(self, traits: Mapping[str, Sequence[str]], numbers: Sequence[str], fallback: float):
+    def __init__(self, traits: Mapping[str, Sequence[str]], numbers: Sequence[str], fallback: float, link: str):
         self.traits = traits
         self.numbers = list(numbers)
         self.fallback = fallback
+        self.link = link
 
-    def predict(self, solver: Estimator, ridge: float, training: DataFrame, rows: DataFrame) -> DataFrame:
-        """Fit to ``training``, with a penalty worth ``ridge`` trips, and add a ``prediction`` to ``rows``."""
+    def predict(self, solver: Solver, ridge: float, training: DataFrame, rows: DataFrame) -> DataFrame:
+        """Fit to ``training`` and add a ``prediction`` to ``rows``: the linear one, put through the SQL of ``link``."""
         key = sorted({*self.numbers, *(name for names in self.traits.values() for name in names)})
         cells, measured = materialize_measured(
             training.groupBy(*key).agg(F.avg("label").alias("label"), F.count("*").alias("weight")),
@@ -68,13 +100,14 @@ class _CellModel:
         cells = cells.repartition(tasks).withColumn("traits", self._traits())
         encoder = PipelineModel(
             [
-                CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_MAX_TRAITS).fit(cells),
+                CountVectorizer(inputCol="traits", outputCol="flags", vocabSize=_EVERY_TRAIT).fit(cells),
                 VectorAssembler(inputCols=["flags", *self.numbers], outputCol="features"),
             ]
         )
         with cached(encoder.transform(cells).select("features", "label", "weight")) as features:
-            model = solver.setWeightCol("weight").setRegParam(ridge / measured["trips"]).fit(features)
-        return model.transform(encoder.transform(rows.withColumn("traits", self._traits())))
+            model = solver(features, ridge)
+        predicted = model.transform(encoder.transform(rows.withColumn("traits", self._traits())))
+        return predicted.withColumn("prediction", F.expr(self.link))
 
     def _traits(self) -> Column:
         return F.array(*[F.concat_ws("=", F.lit(trait), *names) for trait, names in self.traits.items()])
@@ -93,6 +126,7 @@ _DURATION = _CellModel(
     },
     numbers=["log_miles", "log_miles_squared"],
     fallback=2.5,
+    link="prediction",
 )
 
 _TIP = _CellModel(
@@ -106,6 +140,7 @@ _TIP = _CellModel(
     },
     numbers=["log_fare"],
     fallback=0.5,
+    link="1 / (1 + exp(-prediction))",
 )
 
 
@@ -126,8 +161,7 @@ def predict_durations(trips: DataFrame, zones: DataFrame, first_test_day: dt.dat
         "case when metered is not null then 'meter' when mapped is not null then 'map' end as miles_source",
         "rint(20 * ln(coalesce(metered, 1.3 * mapped + 0.3, 3) + 0.3)) / 20 as log_miles",
     ).selectExpr("*", "log_miles * log_miles as log_miles_squared")
-    solver = LinearRegression(solver="normal", standardization=False)
-    predicted = _DURATION.predict(solver, 20, *_split(described, first_test_day))
+    predicted = _DURATION.predict(_least_squares, 25, *_split(described, first_test_day))
     return predicted.selectExpr(
         "id",
         "trip_duration_mins as actual_mins",
@@ -145,6 +179,5 @@ def predict_tips(trips: DataFrame, zones: DataFrame, first_test_day: dt.date | s
         "if(fare_amount between 1 and 1000, floor(4 * ln(fare_amount)), null) as fare_band",
     )
     described = described.selectExpr("*", "nvl(fare_band / 4, 2.5) as log_fare")
-    solver = GeneralizedLinearRegression(family="binomial")
-    predicted = _TIP.predict(solver, 50, *_split(described, first_test_day))
+    predicted = _TIP.predict(_logistic, 10, *_split(described, first_test_day))
     return predicted.selectExpr("id", "tip_amount > 0 as tipped", f"round(prediction, {_DECIMALS}) as tip_chance")

@@ -25,9 +25,11 @@ def tip_model(spark: SparkSession, data_dir: str, first_test_day: str = "2017-03
     return prediction.predict_tips(*trips_and_zones(spark, data_dir), first_test_day)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, first_day: str = "2017-03-13") -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: str = "2017-03-13", half_life_weeks: int = 8
+) -> DataFrame:
     """A week of hourly trip counts, forecast from the stored history, beside what happened."""
-    return forecast.forecast_week(read_table(spark, data_dir, "stored_hours"), first_day)
+    return forecast.forecast_week(read_table(spark, data_dir, "stored_hours"), first_day, half_life_weeks)
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

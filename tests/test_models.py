@@ -22,7 +22,7 @@ from curbline.schemas import AMOUNT, COORDINATE_LAYOUT
 from curbline.sources.datasets import read_table, trips_and_zones
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.rows import at, city, column, ride, stored_trips, table, tuples
+from tests.rows import at, city, column, ride, stored_hours, stored_trips, table, tuples
 
 SPLIT = "2017-03-06"
 WEEK = date(2017, 3, 13)
@@ -76,6 +76,16 @@ def test_tip_chances_rank_the_tipped_trips_higher(spark, data):
     assert tuples(again, "id", "tip_chance") == [(number, chance) for number, _, chance in rows]
 
 
+def test_a_rare_zone_among_thousands_affects_its_own_predictions(spark):
+    usual = [ride(at("07:00", -9), 10, zone, tip_amount=tip) for zone in range(1, 4201) for tip in (0, 1)]
+    rare, unseen = 9001, 9002
+    asked = [ride(at("07:00"), 10, zone, tip_amount=0) for zone in (rare, unseen)]
+    trips = stored_trips(spark, [*usual, ride(at("07:00", -9), 170, rare, tip_amount=1), *asked])
+    for predict in (predict_durations, predict_tips):
+        in_rare, in_unseen = (row[-1] for row in tuples(predict(trips, city(spark, ["A"]), SPLIT)))
+        assert in_rare > 1.01 * in_unseen
+
+
 @pytest.mark.parametrize("split", [SPLIT, "1900-01-01"], ids=["little history", "no history"])
 def test_every_awkward_trip_gets_a_prediction(spark, awkward_data, split):
     trips, zones = trips_and_zones(spark, awkward_data)
@@ -108,6 +118,23 @@ def test_the_forecast_knows_nothing_of_its_week(spark, awkward_data):
     assert all(0 <= trips < math.inf for *_, trips in whole)
 
 
+def test_every_week_of_history_counts_and_stray_dates_fade(spark):
+    def monday_at_seven(*weeks: tuple) -> float:
+        rows = [{"pickup_date": WEEK - timedelta(weeks=ago), "trip_count": trips} for ago, trips in weeks]
+        return tuples(forecast_week(stored_hours(spark, rows), WEEK))[7][-1]
+
+    twelve = [(ago, 10 * ago) for ago in range(1, 13)]
+    assert monday_at_seven(*twelve, (13, 900)) > monday_at_seven(*twelve) == monday_at_seven(*twelve, (370, 900))
+
+
+def test_a_lone_remote_pickup_among_many_thousand_squares_gets_its_stand(spark):
+    grid = spark.range(12_100).selectExpr("-74 + id % 110 / 1000d", "38 + (id div 110) / 1000d")
+    trips = grid.union(spark.sql("select -20d, 10d")).toDF("pickup_longitude", "pickup_latitude")
+    stands = tuples(place_stands(trips, stands=5))
+    assert stands[-1] == (5, -20, 10, 1, 0)
+    assert [stand[3] for stand in stands[:-1]] == pytest.approx([12_100 / 4] * 4, rel=0.2)
+
+
 @pytest.mark.parametrize("tables", ["data", "awkward_data"])
 def test_stands_are_near_the_pickups_and_settled(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
