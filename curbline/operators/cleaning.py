@@ -17,6 +17,7 @@ from curbline.schemas import AMOUNT
 # The values that no rule bounds, and the least size that is too large for their columns once it is rounded.
 UNBOUNDED_AMOUNTS = ("fare_amount", "tip_amount", "total_amount", "trip_duration_mins")
 OVERSIZED = 10 ** (AMOUNT.precision - AMOUNT.scale) - 0.005
+_LARGEST_LOCATION = float(2**63 - 1)
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,8 @@ class CleaningRules:
         if self.reject_oversized:
             minutes = "(unix_timestamp(dropoff_dt) - unix_timestamp(pickup_dt)) / 60"
             sizes = ", ".join(f"abs({value})" for value in ("fare_amount", "tip_amount", "total_amount", minutes))
-            checks["size"] = f"greatest({sizes}, 0) < {OVERSIZED}"
+            locations = "greatest(abs(double(pickup_location)), abs(double(dropoff_location)), 0)"
+            checks["size"] = f"greatest({sizes}, 0) < {OVERSIZED} and {locations} <= {_LARGEST_LOCATION}"
         return checks
 
     def passes(self, *names: str) -> str:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from curbline.functions.numbers import finite
 from curbline.operators.projection import with_columns_once
-from curbline.schemas import BOOLEAN, DOUBLE, MESSAGE_KEY, RAW_TRIP, record
+from curbline.schemas import DOUBLE, MESSAGE_KEY, RAW_TRIP
 
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -23,11 +24,13 @@ def encode_trips(trips: DataFrame) -> DataFrame:
 
 def with_document(messages: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Add the payload, parsed into ``shape``, as ``document``. It is null unless the payload is one JSON object."""
-    # from_json ignores whatever trails the first value. In an envelope, that keeps it from reaching the end mark.
-    enveloped = F.concat(F.lit('{"body":'), F.expr("try_validate_utf8(string(payload))"), F.lit(',"end":true}'))
-    envelope = F.from_json(enveloped, record(body=shape, end=BOOLEAN), _JSON_OPTIONS)
-    parsed = with_columns_once(messages, document=envelope)
-    return parsed.withColumn("document", F.expr("if(document.end, document.body, null)"))
+    # from_json ignores whatever trails the first value. So the payload is parsed as the first of exactly two
+    # elements of an array, the second being a mark that no sender can know.
+    field, mark = RAW_TRIP.names[0], uuid.uuid4().hex
+    enveloped = F.concat(F.lit("["), F.expr("try_validate_utf8(string(payload))"), F.lit(f',{{"{field}":"{mark}"}}]'))
+    parsed = with_columns_once(messages, document=F.from_json(enveloped, ArrayType(shape), _JSON_OPTIONS))
+    is_alone = (F.size("document") == 2) & (F.get("document", 1)[field] == mark)
+    return parsed.withColumn("document", F.when(is_alone, F.get("document", 0)))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:

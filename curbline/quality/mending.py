@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from curbline.functions.numbers import parse_number
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_trips
 from curbline.operators.messages import with_document
 from curbline.operators.projection import with_columns_once
@@ -20,8 +21,8 @@ _AMERICAN_TIME = r"^(\d\d)/(\d\d)/(\d{4}) (0[1-9]|1[0-2])(:\d\d:\d\d) ([AP])M$"
 def mended_trips(rejected: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The raw trips of those messages that are clean when read leniently, ready to be published again.
 
-    Names may be in any case, numbers may be quoted, a passenger count may have a fraction, and
-    times may be American. No missing or impossible value is ever guessed.
+    Names may be in any case, numbers may be quoted, a whole passenger count may be written as 1.0,
+    and times may be American. No missing or impossible value is ever guessed.
     """
     entries = with_columns_once(
         with_document(rejected.select("payload"), MapType(TEXT, TEXT)),
@@ -31,7 +32,8 @@ def mended_trips(rejected: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     fields = entries.select(
         *[F.get("texts", F.array_position("names", name).cast("int") - 1).alias(name) for name in RAW_TRIP.names]
     )
-    trips = normalize_records(fields.withColumns({text: _as_iso(F.upper(text)) for text in _TIMES}))
+    whole = fields.where(parse_number(F.col("passenger_count")) % 1 == 0)
+    trips = normalize_records(whole.withColumns({text: _as_iso(F.upper(text)) for text in _TIMES}))
     clean = clean_trips(trips, rules).withColumns({text: F.col(time).cast(TEXT) for text, time in _TIMES.items()})
     return clean.select(*RAW_TRIP.names)
 

@@ -19,6 +19,7 @@ WITH documents AS (
            numbers[2] AS trip_distance, numbers[3] AS pickup_location, numbers[4] AS dropoff_location,
            numbers[5] AS fare_amount, numbers[6] AS tip_amount, numbers[7] AS total_amount
     FROM fields
+    WHERE numbers[1] = trunc(numbers[1])
 ), raw_trips AS ${finite_records}
 SELECT pickup_dt::VARCHAR AS pickup_datetime, dropoff_dt::VARCHAR AS dropoff_datetime, passenger_count, trip_distance,
        pickup_location, dropoff_location, fare_amount, tip_amount, total_amount

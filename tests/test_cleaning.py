@@ -31,11 +31,14 @@ def test_an_unreadable_payload_gives_nine_nulls(spark):
     unreadable = [
         *(None, b"", b"  ", b"ping", b"7", b"null", b"\xff\xfe" + whole),
         *(whole[:-1], whole[:60], whole + b"}", whole + b" x", whole + whole, b"[" + whole + b"]"),
+        *(whole + b',"x":1', whole + b',"end":true}junk', b'1,"body":' + whole),
+        *(whole + b"]", whole + b"," + whole, whole + b"," + whole + b"]", whole + b",null]"),
         whole.replace(b'"', b"'"),
         whole.replace(b"07:00", b"07\xff00"),
         payload(tip_amount="wrong")[:-1],
     ]
     assert decoded(spark, *unreadable) == [dict.fromkeys(TRIP)] * len(unreadable)
+    assert rejected_messages(messages(spark, *unreadable)).where("bad_pickup and bad_fare").count() == len(unreadable)
 
 
 def test_a_bad_value_spoils_only_its_own_field(spark):
@@ -140,5 +143,6 @@ def test_mending_changes_the_form_and_guesses_nothing(spark):
         payload(tip_amount=None).replace(b"fare_amount", b"FARE_AMOUNT"),
     ]
     hopeless = [payload(fare_amount="free"), payload(pickup_datetime="13/10/2017 07:00:00 AM"), b"{", None]
+    hopeless += [payload(passenger_count=6.9), payload(passenger_count="1.5")]
     mended = mended_trips(messages(spark, *mendable, *hopeless))
     assert [row.asDict() for row in mended.collect()] == [TRIP | {"tip_amount": None}] * len(mendable)
