@@ -12,8 +12,11 @@ from curbline.scratch import materialize, materialize_measured
 BROADCAST_ROWS_SETTING = "spark.curbline.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A key is hot if it has one in this many rows. It is then spread over as many salts.
+# A key is hot if it has one in this many rows, or more rows than a task should get.
 HOT_ONE_IN = 1000
+TASK_ROWS = 2_000_000
+# On the very largest tables a task may get one in this many rows, which bounds the number of hot keys.
+MAX_HOT_KEYS = 1_000_000
 
 
 def holding_a_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
@@ -22,9 +25,14 @@ def holding_a_share(counts: DataFrame, count: str, one_in: int) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that are too large for one task, with their ``hot_rows``. There are at most ``HOT_ONE_IN``."""
+    """The keys that are too large for one task, with their ``hot_rows`` and the ``hot_tasks`` that those call for.
+
+    There are at most ``MAX_HOT_KEYS``, so they may be broadcast.
+    """
     counts = rows.groupBy(*key).agg(F.count("*").alias("hot_rows"))
-    return materialize(holding_a_share(counts, "hot_rows", HOT_ONE_IN))
+    limit = f"greatest(least(sum(hot_rows) / {HOT_ONE_IN}, {TASK_ROWS}), sum(hot_rows) / {MAX_HOT_KEYS})"
+    shares = counts.withColumn("share", F.col("hot_rows") / counts.selectExpr(limit).scalar())
+    return materialize(shares.where("share >= 1").selectExpr(*key, "hot_rows", "int(ceil(share)) as hot_tasks"))
 
 
 class Lookup:
@@ -58,11 +66,11 @@ class Lookup:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(hot_keys(rows, on))
+    hot = F.broadcast(hot_keys(rows, on).drop("hot_rows"))
     # Rows with a null key match nothing, so they may take any salt. A task's number survives its retry.
-    spread = " or ".join(["hot_rows is not null", *(f"{name} is null" for name in on)])
-    salt = F.expr(f"if({spread}, spark_partition_id() % {HOT_ONE_IN}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, if(hot_rows is null, 0, {HOT_ONE_IN - 1})))")
-    salted_rows = rows.join(hot, on, "left").withColumn("salt", salt).drop("hot_rows")
-    salted_table = table.join(hot, on, "left").withColumn("salt", every_salt).drop("hot_rows")
+    keyless = " or ".join(f"{name} is null" for name in on)
+    salt = F.expr(f"if({keyless}, spark_partition_id(), spark_partition_id() % nvl(hot_tasks, 1))")
+    every_salt = F.expr("explode(sequence(0, nvl(hot_tasks, 1) - 1))")
+    salted_rows = rows.join(hot, on, "left").withColumn("salt", salt).drop("hot_tasks")
+    salted_table = table.join(hot, on, "left").withColumn("salt", every_salt).drop("hot_tasks")
     return salted_rows.join(salted_table.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -11,6 +11,7 @@ from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_mess
 from curbline.operators.messages import decode_messages, payload_digest, with_document, with_payload
 from curbline.operators.ordered import percentile, value_places
 from curbline.schemas import MESSAGE, MESSAGE_KEY, RAW_TRIP, TEXT
+from curbline.scratch import materialize
 
 # Every cleaning rule is a stage of its own, except that those of the two times share one.
 _SHARED_STAGES = {"pickup": "times", "dropoff": "times"}
@@ -118,7 +119,9 @@ def lag_by_date(messages: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """Per pickup date, how many seconds after their dropoff the clean trips reached the log."""
     trips = clean_messages(messages, ["sent_at"], rules)
     lags = trips.select("pickup_date", seconds_between("dropoff_dt", "sent_at").alias("lag"))
-    places = value_places(lags, ["pickup_date"], "lag", block=F.shiftright("lag", 14))
+    # The places read the counts twice. Stored, they spare the log a second parse.
+    counts = materialize(lags.groupBy("pickup_date", "lag").count())
+    places = value_places(counts, ["pickup_date"], "lag", weight="count", block=F.shiftright("lag", 14))
     return places.groupBy("pickup_date").agg(
         F.expr("sum(copies) as trips"),
         F.expr("sum(if(lag > 3600, copies, 0)) as over_hour"),

@@ -11,6 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# What no path contains.
+_SEPARATOR = "\0\0"
+
 
 class Folder:
     """A folder whose entries appear whole or not at all.
@@ -28,7 +31,10 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self, name: str = ""):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return self._java("org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
 
     @cached_property
     def _files(self):
@@ -49,8 +55,12 @@ class Folder:
         """The visible entries, in name order."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._locate()))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Joined into one text, any number of entries leave the JVM in one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._locate()))
+        each_path = self._java("org.apache.commons.collections4.IteratorUtils").getIterator(paths)
+        joined = self._java("org.apache.commons.lang3.StringUtils").join(each_path, _SEPARATOR)
+        names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def create(self) -> None:
         self._files.mkdirs(self._locate())
@@ -106,6 +116,10 @@ class Folder:
         while len(self._written) > keep:
             self._files.delete(self._locate(self._written.pop(0)), True)
 
+    def retire_own_entries_before(self, name: str) -> None:
+        """Remove the entries that this very object wrote, in name order, before the one called ``name``."""
+        self.retire_own_entries(keep=sum(written >= name for written in self._written))
+
     def _reveal(self, draft: str, name: str) -> None:
         if self.has(name) or not self._files.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"could not add {self.path}/{name}; is another writer at work?")

@@ -9,6 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -56,7 +57,7 @@ class FileLog:
 
     Each delivery becomes visible at once, and a named delivery is never appended twice. Offsets
     grow from one delivery to the next but have holes, which lets tasks number their rows alone.
-    The bounds of a read reach the Parquet reader, which then skips the other deliveries.
+    The bounds of each partition reach the Parquet reader, which then skips the other deliveries.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = 16):
@@ -85,13 +86,15 @@ class FileLog:
         messages = self.folder.read_tables(MESSAGE)
         if not start_at:
             return messages
-        may_be_new = ~F.col("log_partition").between(min(start_at), _first_hole(start_at) - 1)
-        return messages.where((F.col("log_offset") >= min(start_at.values())) | may_be_new)
+        known = sorted(start_at)
+        unseen = [f"log_partition < {known[0]}", f"log_partition > {known[-1]}"]
+        unseen += [f"log_partition > {one} and log_partition < {two}" for one, two in pairwise(known) if two > one + 1]
+        new = [f"log_partition = {partition} and log_offset >= {start_at[partition]}" for partition in known]
+        return messages.where(_any_of(new + unseen))
 
     def read_ranges(self, ranges: Sequence[OffsetRange]) -> DataFrame:
-        first = min((span.first_offset for span in ranges), default=0)
-        last = max((span.last_offset for span in ranges), default=-1)
-        return self.read().where(F.col("log_offset").between(first, last))
+        within = "log_partition = {} and log_offset >= {} and log_offset <= {}"
+        return self.read().where(_any_of([within.format(*span) for span in ranges]))
 
     def stream(self, piece_size: int | None = None) -> DataFrame:
         """``piece_size`` is a number of files. Without one, no delivery is split and the order of sending holds."""
@@ -179,6 +182,9 @@ def _counted(payloads: DataFrame) -> tuple[DataFrame, Observation]:
     return payloads.observe(observation, F.count("*").alias("messages")), observation
 
 
-def _first_hole(numbers: Mapping[int, int]) -> int:
-    """The lowest number above the least key that is not a key."""
-    return min(number + 1 for number in numbers if number + 1 not in numbers)
+def _any_of(conditions: Sequence[str]) -> str:
+    """The conditions joined by ``or`` as a balanced tree, which stays shallow however many they are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} or {_any_of(conditions[half:])})"

@@ -17,10 +17,10 @@ from pyspark.sql.datasource import (
 
 from curbline.plans.batch import BatchJob, BatchReport
 from curbline.schemas import MESSAGE, TRIPS
-from curbline.sources.message_log import FileLog, KafkaLog
+from curbline.sources.message_log import FileLog, KafkaLog, OffsetRange
 from curbline.sources.store import ParquetStore
 from curbline.streaming.trips import RecentTrips
-from tests.rows import column, messages, payload, tuples
+from tests.rows import column, messages, payload, physical_plan, tuples
 
 
 def test_offsets_are_unique_and_grow_with_each_delivery(spark, tmp_path):
@@ -46,13 +46,26 @@ def test_a_named_delivery_is_appended_once(spark, tmp_path):
     assert log.read().count() == 2
 
 
-def test_a_bounded_read_misses_nothing_that_is_new(spark, tmp_path):
+def test_a_bounded_read_gives_just_what_is_new(spark, tmp_path):
     log = FileLog(spark, str(tmp_path))
     keys = [(partition, offset) for partition in range(5) for offset in (0, 10, 20)]
     log.folder.add_table("all", messages(spark, *[dict(log_partition=p, log_offset=o) for p, o in keys]))
     start_at = {1: 10, 2: 20, 4: 20}
     new = {key for key in keys if key[1] >= start_at.get(key[0], 0)}
-    assert new <= set(tuples(log.read(start_at), "log_partition", "log_offset")) < set(keys)
+    assert tuples(log.read(start_at), "log_partition", "log_offset") == sorted(new)
+
+
+def test_each_partition_has_its_own_bounds_in_the_scan(spark, tmp_path):
+    log, far = FileLog(spark, str(tmp_path)), 5_000_000_000
+    keys = [(partition, partition * far + step) for partition in range(2) for step in range(3)]
+    log.folder.add_table("all", messages(spark, *[dict(log_partition=p, log_offset=o) for p, o in keys]))
+    caught_up = log.read({0: 3, 1: far + 3})
+    assert caught_up.isEmpty()
+    assert f"And(EqualTo(log_partition,1),GreaterThanOrEqual(log_offset,{far + 3}))" in physical_plan(caught_up)
+    asked = log.read_ranges([OffsetRange(0, 0, 1), OffsetRange(1, far + 2, far + 2)])
+    assert tuples(asked, "log_offset") == [(0,), (1,), (far + 2,)]
+    assert "LessThanOrEqual(log_offset,1)" in physical_plan(asked)
+    assert log.read(dict.fromkeys(range(2000), far + 2)).count() == 1
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from curbline.catalog import QUERIES
+from curbline.scratch import materialize
 from tests.rows import physical_plan
 
 LAZY_REPORTS = [name for name, query in QUERIES.items() if query.__module__ == "curbline.reports.queries"]
@@ -38,6 +39,17 @@ def test_a_payload_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
 
 
+def test_the_lag_report_parses_each_payload_once(plan, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("curbline.quality.log.materialize", watched)
+    assert sum(text.count("from_json(") for text in [plan("arrival_lag"), *stored]) == 1
+
+
 def test_the_latest_trips_of_a_location_are_cut_before_the_shuffle(plan):
     steps = nodes(plan("latest_trips_per_location"))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
