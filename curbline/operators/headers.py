@@ -16,6 +16,7 @@ ACCEPTED = "accepted"
 AMBIGUOUS = "ambiguous"
 # The fields that a file must have, and the status of one that lacks them.
 REQUIRED_FIELDS = {"pickup_datetime": "no_pickup", "fare_amount": "no_fare"}
+REFUSALS = (*REQUIRED_FIELDS.values(), AMBIGUOUS)
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,7 @@ def file_layouts(headers: DataFrame, rules: Sequence[HeaderRule] = HEADER_RULES)
     return headers.withColumn("fields", fields).selectExpr(
         "file_name",
         "header != '' as has_header",
+        "xxhash64(header) as header_hash",
         f"case {' '.join(refusals)} when {fed_twice} then '{AMBIGUOUS}' else '{ACCEPTED}' end as status",
         *[f"int(array_position(fields, '{rule.field}')) as {rule.field}_at" for rule in HEADER_RULES],
     )

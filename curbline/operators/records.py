@@ -69,7 +69,12 @@ def recognised_cells(lines: DataFrame, layouts: Lookup) -> DataFrame:
         return F.when(is_absent, _default(field)).when(~is_empty, unquoted(raw)).alias(field.name)
 
     split = layouts.join(lines, ["file_name"]).withColumn("cells", raw_cells(F.col("line_text")))
-    return split.select("file_name", "line_no", "line_text", "status", "has_header", *map(cell, RAW_TRIP))
+    return split.select("file_name", "line_no", "line_text", "status", "has_header", "header_hash", *map(cell, RAW_TRIP))
+
+
+def record_lines(cells: DataFrame) -> DataFrame:
+    """The lines that are neither empty nor their file's header, be it the first line or a repeat of it."""
+    return cells.where("line_text != '' and xxhash64(line_text) != header_hash")
 
 
 def parse_cells(cells: DataFrame) -> DataFrame:

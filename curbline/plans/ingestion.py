@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from curbline.operators import records
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules
-from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule
+from curbline.operators.headers import ACCEPTED, HEADER_RULES, REFUSALS, HeaderRule, file_layouts
+from curbline.operators.lookup import Lookup
 from curbline.operators.messages import encode_trips
 from curbline.operators.serving import daily_summary
 from curbline.plans.batch import BatchJob
-from curbline.schemas import HOURS
+from curbline.schemas import HOURS, TEXT, record
+from curbline.scratch import scratch_folder, staged
 from curbline.sources.datasets import LOG_FOLDER
+from curbline.sources.folders import Folder, checked_label
 from curbline.sources.message_log import FileLog, MessageLog
 from curbline.sources.store import ParquetStore
-from curbline.sources.trip_files import read_trip_files
+from curbline.sources.trip_files import TripFiles, read_trip_files
 
 logger = logging.getLogger(__name__)
 
+REFUSED_FILE = record(file_name=TEXT, status=TEXT)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -38,28 +45,36 @@ def ingest_files(
     file_format: str = "csv",
     name: str | None = None,
     rules: Sequence[HeaderRule] = HEADER_RULES,
+    refused_path: str | None = None,
 ) -> IngestReport:
     """Publish the trip files at ``path``. A file log takes the delivery of one ``name`` only once."""
-    return publish_files(read_trip_files(spark, path, file_format), log, name, rules)
+    return publish_files(read_trip_files(spark, path, file_format), log, name, rules, refused_path)
 
 
 def publish_files(
-    files: TripFiles, log: MessageLog, name: str | None = None, rules: Sequence[HeaderRule] = HEADER_RULES
+    files: TripFiles,
+    log: MessageLog,
+    name: str | None = None,
+    rules: Sequence[HeaderRule] = HEADER_RULES,
+    refused_path: str | None = None,
 ) -> IngestReport:
     """Publish one message per line that has pickup text and a positive fare.
 
     Each file is read by its own header. One without a pickup or fare column, or with two columns
-    for one field, is refused whole. The lines themselves are not shuffled.
+    for one field, is refused whole. Refused files are added to the table at ``refused_path``, by
+    default a scratch one, and counted by reason in the log. The lines themselves are not shuffled.
     """
-    layouts = records.resolve_layouts(files.headers, rules)
-    refused = layouts.table.where(f"status != '{ACCEPTED}'").select("file_name", "status")
-    for file_name, status in refused.toLocalIterator():
-        logger.warning("refused %s: %s", file_name, status)
-
-    trips = records.parse_cells(records.accepted(records.recognised_cells(files.lines, layouts)))
-    published = log.publish(encode_trips(records.publishable(trips)), name)
+    spark, name, tally = files.lines.sparkSession, checked_label(name or uuid.uuid4().hex), Observation()
+    refusals = Folder(spark, refused_path or scratch_folder(spark, "refused"))
+    per_status = [F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, *REFUSALS)]
+    with staged(file_layouts(files.headers, rules).observe(tally, *per_status)) as layouts:
+        if reasons := {reason: tally.get[reason] for reason in REFUSALS if tally.get[reason]}:
+            refusals.add_table(name, layouts.where(F.col("status") != ACCEPTED).select(*REFUSED_FILE.names))
+            logger.warning("refused files by reason: %s; they are listed in %s", reasons, (refusals / name).path)
+        cells = records.recognised_cells(files.lines, Lookup(layouts, sum(tally.get.values())))
+        published = log.publish(encode_trips(records.publishable(records.parse_cells(records.accepted(cells)))), name)
     logger.info("published %d messages", published)
-    return IngestReport(published, refused)
+    return IngestReport(published, (refusals / name).read_tables(REFUSED_FILE))
 
 
 def publish_table(rows: DataFrame, log: MessageLog, name: str | None = None) -> int:
@@ -72,6 +87,6 @@ def files_to_summary(
 ) -> DataFrame:
     """Publish the files to the log under ``root``, then load the tables there, and summarise the stored hours."""
     log, store = FileLog(spark, f"{root}/{LOG_FOLDER}"), ParquetStore(spark, root)
-    ingest_files(spark, path, log, file_format)
+    ingest_files(spark, path, log, file_format, refused_path=f"{root}/refused_files")
     BatchJob(spark, log, store, store.ledger_path, rules).run(new_only=True)
     return daily_summary(store.read(HOURS))

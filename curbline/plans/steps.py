@@ -23,18 +23,22 @@ from curbline.sources.store import ParquetStore
 from curbline.sources.trip_files import TripFiles
 
 
+def _accepted_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = TripFiles.from_lines(read_table(spark, data_dir, "trip_lines"))
+    return records.accepted(records.recognised_cells(files.lines, records.resolve_layouts(files.headers)))
+
+
 @defined_by("recognised_cells")
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of the nine recognised cells in every line of the accepted files, their headers included."""
-    files = TripFiles.from_lines(read_table(spark, data_dir, "trip_lines"))
-    cells = records.recognised_cells(files.lines, records.resolve_layouts(files.headers))
-    return records.accepted(cells).select("file_name", "line_no", *RAW_TRIP.names)
+    return _accepted_cells(spark, data_dir).select("file_name", "line_no", *RAW_TRIP.names)
 
 
 @defined_by("line_records")
 def normalize_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the accepted files as typed raw trips."""
-    return records.parse_cells(csv_scan(spark, data_dir))
+    """The lines of the accepted files as typed raw trips, without headers and empty lines."""
+    trips = records.parse_cells(records.record_lines(_accepted_cells(spark, data_dir)))
+    return trips.select("file_name", "line_no", *RAW_TRIP.names)
 
 
 @defined_by("complete_lines")

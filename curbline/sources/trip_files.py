@@ -6,19 +6,25 @@ when layouts differ. Reading lines lets a single job take any number of files an
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from curbline.functions.numbers import ROWS_PER_TASK, row_in_task
 from curbline.schemas import FILE_LINE, TEXT, record
+from curbline.scratch import materialize
+from curbline.session import private_session, read_in
 from curbline.sources.datasets import FILES_PER_PIECE
 
 FORMATS = ("csv", "lines")
 _CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"'}
 _LAST_SPLIT = 2**30 - 1
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Opening a file is made to cost more than any task may read.
+_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": 2**36, "spark.sql.files.maxPartitionNum": 2**31 - 1}
 
 
 @dataclass(frozen=True)
@@ -33,44 +39,43 @@ class TripFiles:
         """Files kept as a table of numbered lines, the lowest number of each being its header."""
         first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("first_line"))
         latest_header = first_lines.agg(F.max("first_line")).scalar()
-        return cls(lines, _first_lines(lines.where(F.col("line_no") <= latest_header)))
+        early = lines.where(F.col("line_no") <= latest_header)
+        return cls(lines, early.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header")))
 
     @classmethod
-    def from_splits(cls, splits: DataFrame) -> TripFiles:
-        """Whole files as the text reader's tasks give them, lines in order. Line numbers have gaps."""
-        line_no = F.col("split_no") * ROWS_PER_TASK + row_in_task()
-
-        def numbered(rows: DataFrame) -> DataFrame:
-            return rows.select("file_name", line_no.alias("line_no"), "line_text")
-
-        return cls(numbered(splits), _first_lines(numbered(splits.where("split_no = 0"))))
-
-
-def _splits(text: DataFrame) -> DataFrame:
-    """Each line with the URL of its file and the number of the split, from 0, that it was read in."""
-    return text.selectExpr(
-        "_metadata.file_path as file_name",
-        f"least(_metadata.file_block_start div _metadata.file_block_length, {_LAST_SPLIT}) as split_no",
-        "value as line_text",
+    def from_csv(
+        cls, spark: SparkSession, paths: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
+    ) -> TripFiles:
+        """The CSV files, folders or patterns at ``paths``. ``store`` keeps their headers. Line numbers have gaps."""
+        # With one split to a task, a header is the first row of its task, and no line need be compared or sorted.
+        first_lines = _numbered_lines(private_session(spark, _SPLIT_PER_TASK), paths).where("line_no = 0")
+        headers = store(first_lines.selectExpr("file_name", "line_text as header").hint("rebalance"))
+        return cls(_numbered_lines(spark, paths), read_in(spark, headers))
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line with the URL of its file, numbered by the split that it lies in and its place in its task."""
+    split_no = F.expr(f"least(_metadata.file_block_start div _metadata.file_block_length, {_LAST_SPLIT})")
+    return spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        (split_no * ROWS_PER_TASK + row_in_task()).alias("line_no"),
+        F.col("value").alias("line_text"),
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
-
-
 def read_trip_files(spark: SparkSession, path: str, file_format: str = "csv") -> TripFiles:
     """Open CSV files (``csv``) or a Parquet table of their lines (``lines``)."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
     if file_format == "csv":
-        return TripFiles.from_splits(_splits(spark.read.text(str(path))))
+        return TripFiles.from_csv(spark, [str(path)])
     return TripFiles.from_lines(spark.read.schema(FILE_LINE).parquet(str(path)))
 
 
-def stream_file_splits(spark: SparkSession, path: str, files_per_piece: int | None = None) -> DataFrame:
-    """Stream CSV files of any layouts. Each piece holds whole files, ready for :meth:`TripFiles.from_splits`."""
-    return _splits(spark.readStream.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE).text(str(path)))
+def stream_file_paths(spark: SparkSession, path: str, files_per_piece: int | None = None) -> DataFrame:
+    """Stream the ``path`` of each file that lands, as a pattern that matches only it. No file is read."""
+    listed = _landing(spark, files_per_piece).format("binaryFile").schema(_LISTED_FILE).load(str(path))
+    return listed.select(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("path"))
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
@@ -81,6 +86,14 @@ def header_of(spark: SparkSession, path: str) -> list[str]:
 def stream_trip_files(
     spark: SparkSession, path: str, columns: Sequence[str], files_per_piece: int | None = None
 ) -> DataFrame:
-    """Stream CSV files of one layout as text columns. A file with another header fails the stream."""
-    reader = spark.readStream.schema(record(**dict.fromkeys(columns, TEXT))).options(**_CSV_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_piece or FILES_PER_PIECE).csv(str(path))
+    """Stream CSV files of one layout as text columns. A file with another header fails the stream.
+
+    A quoted cell may hold line breaks, so a file cannot be split and is read by one task.
+    """
+    reader = _landing(spark, files_per_piece).schema(record(**dict.fromkeys(columns, TEXT)))
+    return reader.options(**_CSV_OPTIONS, multiLine=True).csv(str(path))
+
+
+def _landing(spark: SparkSession, files_per_piece: int | None) -> DataStreamReader:
+    # Without the recursive look-up, one name with brackets makes Spark read all other files of its piece twice.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_piece or FILES_PER_PIECE, recursiveFileLookup=True)

@@ -23,6 +23,8 @@ from curbline.sources.versioned import VersionedTable
 # A reader that has opened a version has this many pieces' time to finish with it.
 KEPT_VERSIONS = 10
 
+DEFAULT_STATE_PARTITIONS = 4
+
 
 def piece_name(piece_no: int) -> str:
     return f"piece-{piece_no:010d}"
@@ -64,15 +66,22 @@ class UpsertJob(StreamJob):
     There is no watermark, so a row counts however late it comes. The state has one entry per
     ``KEY``, which grows with the calendar and not with the traffic. Parsing and partial sums use the
     whole cluster, but that small state needs few partitions, and each one costs a file per piece.
+    Their number, ``state_partitions``, is fixed by the first run on a root.
     """
 
     TABLE: str
     SCHEMA: StructType
     KEY: Sequence[str]
-    STATE_PARTITIONS = 4
 
-    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: CleaningRules = DEFAULT_RULES,
+        state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    ):
         super().__init__(spark, root, rules)
+        self.state_partitions = state_partitions
         self._table = self._versioned(self.TABLE, self.SCHEMA)
 
     @abstractmethod
@@ -83,7 +92,7 @@ class UpsertJob(StreamJob):
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.store)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with setting(self.spark, SHUFFLE_PARTITIONS, self.STATE_PARTITIONS):
+        with setting(self.spark, SHUFFLE_PARTITIONS, self.state_partitions):
             return super().start(stream, every)
 
     def store(self, changed: DataFrame, piece_no: int) -> None:

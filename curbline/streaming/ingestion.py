@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbline.plans.ingestion import publish_files, publish_table
+from curbline.plans.ingestion import REFUSED_FILE, publish_files, publish_table
+from curbline.scratch import staged
 from curbline.sources.message_log import MessageLog
 from curbline.sources.trip_files import TripFiles
 from curbline.streaming.base import CarriedValue, StreamJob, piece_name
@@ -49,7 +51,15 @@ class FileFeed(StreamJob):
 
 
 class MixedFileFeed(FileFeed):
-    """A feed of files in any layouts (``stream_file_splits``). Each is read by its own header, or refused."""
+    """A feed of files in any layouts (``stream_file_paths``). Each is read by its own header, or refused."""
+
+    def refused(self) -> DataFrame:
+        """The files refused so far, with the reason as their ``status``."""
+        return (self.root / "refused_files").read_tables(REFUSED_FILE)
 
     def _publish(self, piece: DataFrame, name: str) -> int:
-        return publish_files(TripFiles.from_splits(piece), self.log, name).published
+        # A piece has no more paths than the stream takes files at a time.
+        paths = [row.path for row in piece.collect()]
+        with ExitStack() as tables:
+            files = TripFiles.from_csv(self.spark, paths, lambda headers: tables.enter_context(staged(headers)))
+            return publish_files(files, self.log, name, refused_path=(self.root / "refused_files").path).published

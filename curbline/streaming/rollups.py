@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,8 +36,9 @@ from curbline.schemas import (
     record,
     types_of,
 )
-from curbline.scratch import cached
-from curbline.streaming.base import CarriedValue, StreamJob, UpsertJob, piece_name
+from curbline.scratch import staged
+from curbline.sources.versioned import VersionedTable
+from curbline.streaming.base import DEFAULT_STATE_PARTITIONS, CarriedValue, StreamJob, UpsertJob, piece_name
 
 HOURLY_ROW = record(**HOUR, **HOURLY_MEASURES)
 
@@ -57,9 +60,9 @@ class DailySummary(CurrentHours):
     SCHEMA = record(**HOUR, **{name: HOURLY_MEASURES[name] for name in ("trip_count", "avg_fare", "total_revenue")})
     SUMMARY = record(pickup_date=DATE, total_trips=BIGINT, avg_fare=AMOUNT, daily_revenue=REVENUE)
 
-    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
-        super().__init__(spark, root, rules)
-        self._summary = self._versioned("daily_summary", self.SUMMARY)
+    @cached_property
+    def _summary(self) -> VersionedTable:
+        return self._versioned("daily_summary", self.SUMMARY)
 
     def store(self, changed: DataFrame, piece_no: int) -> None:
         super().store(changed, piece_no)
@@ -76,8 +79,15 @@ class DistrictDemand(UpsertJob):
     SCHEMA = record(window_start=WALL_CLOCK, district=TEXT, trips=BIGINT, passengers=BIGINT)
     KEY = ("window_start", "district")
 
-    def __init__(self, spark: SparkSession, root: str, zones: DataFrame, rules: CleaningRules = DEFAULT_RULES):
-        super().__init__(spark, root, rules)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        zones: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+        state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    ):
+        super().__init__(spark, root, rules, state_partitions)
         self.zones = zones
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -111,12 +121,12 @@ class ClosedHours(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return parse_times(decode_messages(stream, [*MESSAGE_KEY, "sent_at"])).writeStream.foreachBatch(self.store)
 
-    def store(self, parsed: DataFrame, piece_no: int) -> None:
+    def store(self, piece: DataFrame, piece_no: int) -> None:
         before = F.lit(self._clock.before(piece_no)).cast(WALL_CLOCK)
         was_open = self._closes_at > before
         # A trip that was overtaken on its way here is late too if its hour has been published.
         on_time = was_open & (F.col("sent_at") < self._closes_at)
-        with cached(parsed):
+        with staged(piece) as parsed:
             now = parsed.agg(F.greatest(F.max("sent_at"), before).cast("string")).first()[0]
             trips = keep_clean(parsed, self.rules)
             self._late.add_table(piece_name(piece_no), trips.where(~on_time).select(*self.LATE_TRIP.names))

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType
 
+from curbline.functions.clock import MICROS_PER_DAY, epoch_micros
 from curbline.functions.numbers import round_money
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
+from curbline.operators.lookup import Lookup
 from curbline.operators.messages import payload_digest, with_payload
 from curbline.operators.serving import DEFAULT_TRIPS
 from curbline.operators.storage import conform_types
-from curbline.schemas import BIGINT, DOUBLE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record, types_of
-from curbline.scratch import cached
+from curbline.schemas import BIGINT, DOUBLE, MESSAGE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record, types_of
+from curbline.scratch import staged
 from curbline.sources.message_log import FileLog
-from curbline.streaming.base import StreamJob, piece_name
+from curbline.streaming.base import CarriedValue, StreamJob, piece_name
 
 _OFFSET = dict.fromkeys(MESSAGE_KEY, BIGINT)
 
 
 class CleanTrips(StreamJob):
-    """Appends each clean message, typed and with its offset, to a table with a folder per pickup date."""
+    """Appends each clean message, typed and with its offset, to a table with a folder per pickup date.
+
+    A piece's trips are gathered by date first. A quiet date then gets one file, while adaptive
+    execution shares a busy one out over as many tasks as its size calls for.
+    """
 
     SCHEMA = record(**_OFFSET, **types_of(TRIPS.data))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         trips = conform_types(clean_messages(stream, MESSAGE_KEY, self.rules), TRIPS, keep=MESSAGE_KEY)
-        writer = trips.writeStream.format("parquet").partitionBy("pickup_date")
+        writer = trips.hint("rebalance", "pickup_date").writeStream.format("parquet").partitionBy("pickup_date")
         return writer.option("path", (self.root / TRIPS.name).path)
 
     def read(self) -> DataFrame:
@@ -64,47 +72,62 @@ class ResendFilter(StreamJob):
     """Copies a stream in order of sending to a second log, leaving out empty payloads and resends.
 
     A resend repeats a payload that was last seen, kept or not, less than a day before. Every copy
-    thus extends the watch, which ``dropDuplicatesWithinWatermark`` would not do. The state is a
-    table with the digest and last sighting of each payload of the past day.
+    thus extends the watch, which ``dropDuplicatesWithinWatermark`` would not do.
+
+    Each piece adds one table with the digests of its own messages, and nothing is rewritten. It then
+    probes the tables that reach into its last day. Payloads take no part in that decision.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    SIGHTING = record(digest=BinaryType(), sent_at=WALL_CLOCK, **_OFFSET)
+
+    def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, root, rules)
         self.log = FileLog(spark, (self.root / "log").path)
-        self._seen = self._versioned("seen", record(digest=BinaryType(), sent_at=WALL_CLOCK))
+        self._sightings = self.root / "sightings"
+        # For each piece of the past day, the microsecond of its last message.
+        self._recent = CarriedValue(self.root / "recent", initial={})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return with_payload(stream).withColumn("digest", payload_digest()).writeStream.foreachBatch(self.store)
+        return with_payload(stream).writeStream.foreachBatch(self.store)
 
     def store(self, messages: DataFrame, piece_no: int) -> None:
-        with cached(messages):
-            # The log comes first: it must be judged by what was seen before this piece.
-            self.log.folder.add_table(piece_name(piece_no), _first_sightings(messages, self._seen.read()))
-            self._seen.update(piece_no, lambda seen: _past_day(seen.unionByName(messages.select(*seen.columns))))
+        name, recent = piece_name(piece_no), self._recent.before(piece_no)
+        self._sightings.add_table(name, messages.select(payload_digest().alias("digest"), "sent_at", *MESSAGE_KEY))
+        new = self._read_sightings([name])
+        count, last = new.agg(F.count("*"), F.max(epoch_micros("sent_at"))).first()
+
+        digests = Lookup(new.select("digest").distinct(), count)
+        seen = digests.join(self._read_sightings(recent), ["digest"], "left_semi")
+        with staged(_resends(new, seen)) as resends:
+            kept = Lookup(resends).join(messages, resends.columns, "left_anti")
+            self.log.folder.add_table(name, kept.select(*MESSAGE.names))
+
+        reached = recent | ({name: last} if count else {})
+        horizon = max(reached.values(), default=0) - MICROS_PER_DAY
+        self._recent.hand_on(piece_no, {piece: end for piece, end in reached.items() if end > horizon})
+        self._sightings.retire_own_entries_before(min([name, *recent]))
 
     def read(self) -> DataFrame:
         return self.log.read()
 
+    def _read_sightings(self, pieces: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.SIGHTING).parquet(*[(self._sightings / piece).path for piece in pieces])
+
 
-def _first_sightings(messages: DataFrame, seen: DataFrame) -> DataFrame:
-    """The messages that are no resend.
+def _resends(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The time and offset of each ``new`` sighting that is a resend.
 
     Of a payload's messages on one calendar day only the first can be new, and it is if the last
     sighting before it is a day old. That makes this an aggregation, so a payload that is resent
     millions of times shrinks on the map side.
     """
-    message = "struct(sent_at, log_partition, log_offset, payload)"
-    new = messages.selectExpr(
+    message = "struct(sent_at, log_partition, log_offset)"
+    own = new.selectExpr(
         "digest",
         f"stack(2, date(sent_at), {message}, null, date(sent_at) + 1, null, sent_at) as (day, message, before)",
     )
     old = seen.selectExpr("digest", "explode(array(date(sent_at), date(sent_at) + 1)) as day", "sent_at as before")
-    days = old.unionByName(new, allowMissingColumns=True).groupBy("digest", "day")
+    days = old.unionByName(own, allowMissingColumns=True).groupBy("digest", "day")
     firsts = days.agg(F.min("message").alias("first"), F.max("before").alias("before"))
     kept = firsts.where("first is not null and (before is null or first.sent_at >= before + interval 24 hours)")
-    return kept.select("first.log_partition", "first.log_offset", "first.sent_at", "first.payload")
-
-
-def _past_day(sightings: DataFrame) -> DataFrame:
-    horizon = sightings.selectExpr("max(sent_at) - interval 24 hours").scalar()
-    return sightings.where(F.col("sent_at") > horizon).groupBy("digest").agg(F.max("sent_at").alias("sent_at"))
+    return new.drop("digest").join(kept.select("first.*"), ["sent_at", *MESSAGE_KEY], "left_anti")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
+from typing import get_type_hints
 
 import pytest
 
@@ -12,12 +14,13 @@ from curbline.definitions import definition, expand
 from curbline.operators import records
 from curbline.operators.headers import HEADER_RULES, HeaderRule, LayoutError, discover_columns, harmonize_columns
 from curbline.operators.messages import decode_messages
-from curbline.plans.ingestion import ingest_files
+from curbline.plans.ingestion import ingest_files, publish_files
 from curbline.schemas import RAW_TRIP, TEXT, record
+from curbline.scratch import materialize
 from curbline.sources.message_log import FileLog
 from curbline.sources.trip_files import TripFiles, read_trip_files
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.rows import file_lines, table, tuples
+from tests.rows import file_lines, physical_plan, table, tuples
 
 WHEN = "2017-03-10 07:00:00"
 
@@ -85,17 +88,45 @@ def test_only_lines_with_pickup_text_and_a_positive_fare_are_published(ingest):
     ]
 
 
-def test_refused_files_are_reported_and_give_no_message(ingest, caplog):
+def test_refused_files_are_reported_and_give_no_message(spark, tmp_path, ingest, caplog):
     report, trips = ingest(
         {
             "a": "fare_amount\n5",
             "b": f"pickup_datetime\n{WHEN}",
             "c": f"pickup_datetime,fare_amount,pulocationid,pickup_longitude\n{WHEN},5,1,-74",
-        }
+        },
+        refused_path=str(tmp_path / "refused"),
     )
     assert (report.published, trips.count()) == (0, 0)
     assert [status for _, status in tuples(report.refused)] == ["no_pickup", "no_fare", "ambiguous"]
-    assert "files/c: ambiguous" in caplog.text
+    assert tuples(spark.read.parquet(str(tmp_path / "refused" / "*"))) == tuples(report.refused)
+    assert tuples(report.refused)[2][0].endswith("files/c") and "'ambiguous': 1" in caplog.text
+
+
+def test_headers_are_found_without_sorting_or_aggregating_lines(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.files.openCostInBytes", 1)
+    for name, lines in {"long": 3000, "short": 1, "tiny": 0}.items():
+        (tmp_path / name).write_text(name + "\n1" * lines)
+    (tmp_path / "empty").touch()
+
+    def store(headers):
+        assert not re.search("Sort|Aggregate", physical_plan(headers))
+        return materialize(headers)
+
+    files = TripFiles.from_csv(spark, [str(tmp_path)], store)
+    assert tuples(files.headers, "header") == [("long",), ("short",), ("tiny",)]
+
+
+def test_headers_and_empty_lines_are_no_raw_trips(spark, tmp_path):
+    header = "pickup_datetime,fare_amount"
+    file_lines(spark, a=[header, "t,1", "", header, ",x"]).write.parquet(str(tmp_path / "trip_lines.parquet"))
+    trips = QUERIES["normalize_record"](spark, str(tmp_path))
+    assert tuples(trips, "line_no", "pickup_datetime", "fare_amount") == [(2, "t", 1), (5, None, None)]
+
+
+def test_the_annotations_of_the_ingestion_job_resolve():
+    assert get_type_hints(publish_files)["files"] is TripFiles
 
 
 def test_a_file_split_over_many_tasks_keeps_its_header(ingest, configure):

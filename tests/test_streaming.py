@@ -16,7 +16,7 @@ from curbline.operators.serving import daily_summary
 from curbline.schemas import MESSAGE, MESSAGE_KEY
 from curbline.sources.datasets import literal_table, read_table, stream_table
 from curbline.sources.message_log import FileLog
-from curbline.sources.trip_files import stream_file_splits, stream_trip_files
+from curbline.sources.trip_files import stream_file_paths, stream_trip_files
 from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
@@ -126,6 +126,33 @@ def test_a_resend_prolongs_the_watch(spark, replay):
     assert tuples(kept, "sent_at", "log_offset") == [(at("07:00"), 0), (at("05:00", days=3), 1)]
 
 
+def test_a_piece_writes_only_its_own_digests(spark, tmp_path, replay):
+    replay(ResendFilter, [messages(spark, *[b"%d" % number for number in range(100)]), messages(spark, b"7", b"new")])
+    written = sorted((tmp_path / "job" / "sightings").glob("piece-*"))
+    assert [spark.read.parquet(str(piece)).count() for piece in written] == [100, 2]
+
+
+def test_a_piece_of_many_files_writes_one_file_per_quiet_date(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path / "log"))
+    log.publish(messages(spark, *[payload(pickup_datetime=f"2017-03-0{n % 5 + 1}") for n in range(200)]).repartition(4))
+    job = CleanTrips(spark, str(tmp_path / "job")).catch_up(log.stream())
+    assert (job.read().count(), len(job.read().inputFiles())) == (200, 5)
+
+
+def test_a_busy_date_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    log = FileLog(spark, str(tmp_path / "log"))
+    log.publish(messages(spark, *[{}] * 2000).repartition(4))
+    assert len(CleanTrips(spark, str(tmp_path / "job")).catch_up(log.stream()).read().inputFiles()) > 1
+
+
+def test_the_state_is_held_by_as_many_tasks_as_asked_for(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path / "log"))
+    log.publish(messages(spark, {}))
+    DailySummary(spark, str(tmp_path / "job"), state_partitions=3).catch_up(log.stream())
+    assert len(list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]"))) == 3
+
+
 def test_a_late_message_joins_two_stretches(spark, replay):
     sendings = ["07:00", "07:50", "08:20"], ["07:25"]
     pieces = [messages(spark, *[{"sent_at": at(time)} for time in times]) for times in sendings]
@@ -171,23 +198,38 @@ def test_a_feed_publishes_each_line_once_and_keeps_its_total(tmp_path, feed):
     assert sorted(column(decode_messages(job.log.read()), "fare_amount")) == [1, 1, 2, 3]
 
 
+def test_a_quoted_line_break_does_not_end_a_trip(feed):
+    job = feed(a='tpep_pickup_datetime,fare_amount\r\nt,1\r\n"2017-01-05 10:00:00\n",2\r\nt,3')
+    trips = tuples(decode_messages(job.log.read()), "fare_amount", "pickup_datetime")
+    assert trips == [(1, "t"), (2, "2017-01-05 10:00:00\n"), (3, "t")]
+
+
+def test_a_file_name_with_brackets_doubles_no_other_file(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in ("a.csv", "b [1].csv"):
+        (tmp_path / "landing" / name).write_text("pickup_datetime,fare_amount\nt,1")
+    stream = stream_trip_files(spark, str(tmp_path / "landing"), ["pickup_datetime", "fare_amount"])
+    assert FileFeed(spark, str(tmp_path / "job"), FileLog(spark, str(tmp_path / "log"))).catch_up(stream).published == 2
+
+
 def test_a_feed_stops_at_a_file_in_another_layout(feed):
     with pytest.raises(StreamingQueryException):
         feed(a="fare_amount,tpep_pickup_datetime\n1,t")
 
 
-def test_a_mixed_feed_reads_each_file_by_its_own_header(spark, configure, tmp_path, caplog):
+def test_a_mixed_feed_reads_each_file_by_its_own_header(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 100)
     landing, log = tmp_path / "landing", FileLog(spark, str(tmp_path / "log"))
     landing.mkdir()
     deliveries = [
         {"a": "pickup_datetime,fare_amount" + "\nt,1" * 100, "b": "fare_amount,pickup_datetime\n2,t"},
-        {"c": "fare_amount\n3", "d": "note,FARE_AMOUNT,pickup_datetime\n9,4,t"},
+        {"c": "fare_amount\n3", "d [1] {*}%20": "note,FARE_AMOUNT,pickup_datetime\n9,4,t"},
     ]
     for files in deliveries:
         for name, text in files.items():
             (landing / name).write_text(text)
-        job = MixedFileFeed(spark, str(tmp_path / "job"), log).catch_up(stream_file_splits(spark, str(landing)))
+        job = MixedFileFeed(spark, str(tmp_path / "job"), log).catch_up(stream_file_paths(spark, str(landing)))
         forget_last_commit(tmp_path / "job")
     assert sorted(column(decode_messages(job.read()), "fare_amount")) == [1] * 100 + [2, 4]
-    assert job.published == 102 and "landing/c: no_pickup" in caplog.text
+    assert job.published == 102
+    assert [(name[-9:], status) for name, status in tuples(job.refused())] == [("landing/c", "no_pickup")]
