@@ -19,7 +19,7 @@ from curbline.operators import serving
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
 from curbline.operators.headers import discover_columns
 from curbline.operators.records import count_lines, resolve_layouts
-from curbline.plans import maintenance
+from curbline.plans import maintenance, retention
 from curbline.plans.batch import BatchJob, EmptyLogError
 from curbline.plans.ingestion import files_to_summary, ingest_files
 from curbline.quality.files import covered_files, missing_columns
@@ -28,7 +28,8 @@ from curbline.session import build_session
 from curbline.sources.jdbc import JdbcStore
 from curbline.sources.message_log import FileLog, KafkaLog, MessageLog
 from curbline.sources.store import ParquetStore, Store
-from curbline.sources.trip_files import FORMATS, header_of, read_trip_files, stream_file_splits, stream_trip_files
+from curbline.sources.trip_files import FORMATS, header_of, read_trip_files, stream_file_paths, stream_trip_files
+from curbline.streaming.base import DEFAULT_STATE_PARTITIONS, UpsertJob
 from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
@@ -76,7 +77,7 @@ def inspect(spark: SparkSession, args: Arguments) -> None:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Publish trip files of any layouts to the message log."""
-    report = ingest_files(spark, args.input, _log(spark, args), args.format, args.delivery)
+    report = ingest_files(spark, args.input, _log(spark, args), args.format, args.delivery, refused_path=args.refused)
     _print({"published": report.published, "refused_files": report.refused.count()})
 
 
@@ -95,6 +96,22 @@ def reload_dates(spark: SparkSession, args: Arguments) -> None:
     _print({"first_new_id": maintenance.reload_dates(ParquetStore(spark, args.store), trips)})
 
 
+def roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Take all that was loaded in a span of time out of both tables, and set it aside."""
+    retention.roll_back(ParquetStore(spark, args.store), args.start, args.end, ParquetStore(spark, args.set_aside))
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Move the trips picked up before a cutoff to cold storage."""
+    retention.expire(ParquetStore(spark, args.store), args.cutoff, ParquetStore(spark, args.cold))
+
+
+def spent_files(spark: SparkSession, args: Arguments) -> None:
+    """List the files whose rows have all been rolled back or expired, and which can be deleted."""
+    store = ParquetStore(spark, args.store)
+    _deliver(store.spent_files(TRIPS).union(store.spent_files(HOURS)), args)
+
+
 def merge_hours(spark: SparkSession, args: Arguments) -> None:
     """Merge the log's clean trips into a table with one row per hour, started from the stored hours."""
     table = maintenance.MergedHours(spark, args.table)
@@ -122,7 +139,7 @@ def feed(spark: SparkSession, args: Arguments) -> None:
     if args.columns:
         job_type, files = FileFeed, _file_stream(spark, args)
     else:
-        job_type, files = MixedFileFeed, stream_file_splits(spark, args.input, args.piece_size)
+        job_type, files = MixedFileFeed, stream_file_paths(spark, args.input, args.piece_size)
     job = job_type(spark, args.root, _log(spark, args))
     job.start(files, args.every).awaitTermination()
     _print({"published": job.published})
@@ -130,13 +147,15 @@ def feed(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table under the root current while messages arrive."""
-    job = MESSAGE_STREAMS[args.job](spark, args.root, _rules(args))
+    job_type = MESSAGE_STREAMS[args.job]
+    state = {"state_partitions": args.state_partitions} if issubclass(job_type, UpsertJob) else {}
+    job = job_type(spark, args.root, _rules(args), **state)
     job.start(_log(spark, args).stream(args.piece_size), args.every).awaitTermination()
 
 
 def district_demand(spark: SparkSession, args: Arguments) -> None:
     """Keep the last hour's pickups per district current while zone-layout files land."""
-    job = DistrictDemand(spark, args.root, spark.read.parquet(args.zones), _rules(args))
+    job = DistrictDemand(spark, args.root, spark.read.parquet(args.zones), _rules(args), args.state_partitions)
     job.start(_file_stream(spark, args), args.every).awaitTermination()
 
 
@@ -248,6 +267,15 @@ def _stream_options(parser: Parser) -> None:
     parser.add_argument("--piece-size", type=int, help="the most files, or Kafka messages, to take at a time")
 
 
+def _state_option(parser: Parser) -> None:
+    about = "the tasks that hold an aggregating job's state; fixed by its first run (default: %(default)s)"
+    parser.add_argument("--state-partitions", type=int, default=DEFAULT_STATE_PARTITIONS, help=about)
+
+
+def _parquet_store_option(parser: Parser) -> None:
+    parser.add_argument("--store", required=True, help="the folder of the Parquet tables")
+
+
 def _query_list() -> str:
     lines = ["queries:"]
     for name, function in catalog.QUERIES.items():
@@ -274,12 +302,22 @@ def build_parser() -> Parser:
     command(inspect, _file_options, _output_option).add_argument("audit", choices=FILE_AUDITS)
     own = command(ingest, _file_options, _log_options)
     own.add_argument("--delivery", help="a name for these files; a file log takes each name only once")
+    own.add_argument("--refused", help="the folder of a table to which refused files are added")
 
     own = command(load, _log_options, _store_options, _rule_options)
     own.add_argument("--new-only", action="store_true", help="take only the messages that no earlier load took")
     own.add_argument("--ledger", help="the folder for the record of loads (default: inside --store)")
 
-    command(reload_dates, _log_options, _rule_options).add_argument("--store", required=True)
+    own = command(roll_back, _parquet_store_option)
+    own.add_argument("--start", required=True, help="the first load time to undo, such as 2017-03-10T08:00")
+    own.add_argument("--end", required=True, help="the first load time after it to keep")
+    own.add_argument("--set-aside", required=True, help="the folder of the store that gets the rows")
+    own = command(expire, _parquet_store_option)
+    own.add_argument("--cutoff", required=True, help="the first pickup time to keep")
+    own.add_argument("--cold", required=True, help="the folder of the store that gets the trips")
+    command(spent_files, _parquet_store_option, _output_option)
+
+    command(reload_dates, _log_options, _parquet_store_option, _rule_options)
     own = command(merge_hours, _log_options, _store_options, _rule_options)
     own.add_argument("--table", required=True, help="the folder of the merged table")
     own.add_argument("--batch", required=True, help="a name for these trips; each name is merged only once")
@@ -291,8 +329,9 @@ def build_parser() -> Parser:
     command(trips, _store_options, _date_option).add_argument("--limit", type=int, default=serving.DEFAULT_TRIPS)
 
     command(feed, _landing_options, _log_options, _stream_options)
-    command(stream, _log_options, _stream_options, _rule_options).add_argument("job", choices=MESSAGE_STREAMS)
-    own = command(district_demand, _landing_options, _stream_options, _rule_options)
+    own = command(stream, _log_options, _stream_options, _state_option, _rule_options)
+    own.add_argument("job", choices=MESSAGE_STREAMS)
+    own = command(district_demand, _landing_options, _stream_options, _state_option, _rule_options)
     own.add_argument("--zones", required=True, help="the Parquet table of the city's zones")
 
     own = command(current, _output_option)

@@ -73,8 +73,8 @@ def revenue(name: str) -> Column:
     return F.sum(name).cast(REVENUE)
 
 
-def revenue_or_zero(name: str) -> Column:
-    return sum_or_zero(name).cast(REVENUE)
+def revenue_or_zero(value: Column | str) -> Column:
+    return sum_or_zero(value).cast(REVENUE)
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.definitions import defined_by
-from curbline.functions.numbers import revenue
+from curbline.functions.numbers import revenue, revenue_or_zero, sum_or_zero
 from curbline.operators import records, serving
 from curbline.operators.cleaning import clean_messages, clean_trips
 from curbline.operators.headers import discover_columns
@@ -20,15 +20,18 @@ from curbline.operators.messages import decode_messages
 from curbline.operators.rollups import unrounded_rollup
 from curbline.operators.serving import DEFAULT_HOURS, DEFAULT_TRIPS, Day
 from curbline.operators.storage import next_id, storable, with_ids
-from curbline.plans import maintenance
+from curbline.plans import maintenance, retention
+from curbline.plans.backfill import Backfill
 from curbline.plans.batch import BatchJob
 from curbline.plans.ingestion import files_to_summary, ingest_files, publish_table
+from curbline.plans.release import release_trips
+from curbline.quality.stored import stacked_tables
 from curbline.schemas import HOUR_KEY, HOURLY_MEASURES, HOURS, TRIPS
 from curbline.scratch import scratch_folder, scratch_path
-from curbline.sources.datasets import read_table, table_path, trips_and_hours, write_table
+from curbline.sources.datasets import read_table, table_path, trips_and_hours, trips_and_zones, write_table
 from curbline.sources.jdbc import JdbcStore
 from curbline.sources.message_log import FileLog, KafkaLog
-from curbline.sources.store import ParquetStore
+from curbline.sources.store import TABLES, ParquetStore, Store
 from curbline.sources.trip_files import TripFiles
 
 
@@ -148,21 +151,59 @@ def jdbc_append(
     """
     store = JdbcStore(spark, url, properties) if url else JdbcStore.embedded(spark)
     store.create_tables()
-    for table, rows in zip((TRIPS, HOURS), trips_and_hours(spark, data_dir), strict=True):
-        store.append(table, storable(with_ids(rows, store.next_id(table)), table))
-
-    trips, hours = (
-        store.read(table).selectExpr(f"'{table.name}' as table_name", "pickup_date", "id", f"{amount} as amount")
-        for table, amount in ((TRIPS, "total_amount"), (HOURS, "total_revenue"))
-    )
-    dates = trips.unionByName(hours).groupBy("table_name", "pickup_date")
+    _load_stored_tables(spark, data_dir, store)
+    dates = _stacked(store).groupBy("table_name", "pickup_date")
     return dates.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),
-        revenue("amount").alias("revenue"),
+        revenue("revenue").alias("revenue"),
     )
 
 
+def database_batch_load(
+    spark: SparkSession, data_dir: str, url: str | None = None, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A drill for tables that generate their own ids: load the stored rows, then the log, then a plain insert.
+
+    Returns each load's rows and ids per table and date. The plain insert stands for another client, whose
+    ids must not collide. Without ``url`` the database is an embedded one, which only a local session can use.
+    """
+    store = JdbcStore(spark, url, properties) if url else JdbcStore.embedded(spark)
+    store.create_tables(generated=True)
+
+    def from_here_on() -> str:
+        return " or ".join(f"table_name = '{table.name}' and id >= {store.next_id(table)}" for table in TABLES)
+
+    _load_stored_tables(spark, data_dir, store)
+    after_first = from_here_on()
+    log = FileLog(spark, table_path(spark, data_dir, "trip_messages"))
+    BatchJob(spark, log, store, scratch_folder(spark, "ledger")).run()
+    after_second = from_here_on()
+    store.execute(
+        f"insert into {TRIPS.name} (pickup_dt, dropoff_dt) values ('2000-01-01 00:00:00', '2000-01-01 00:00:00')",
+        f"insert into {HOURS.name} (pickup_date, pickup_hour) values ('2000-01-01', 0)",
+    )
+
+    load_no = F.expr(f"case when {after_second} then 3 when {after_first} then 2 else 1 end as load_no")
+    loads = _stacked(store).groupBy("table_name", load_no, "pickup_date")
+    return loads.agg(
+        F.count("*").alias("row_count"),
+        F.count("inserted_at").alias("stamped_rows"),
+        revenue("revenue").alias("revenue"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
+
+
+def _load_stored_tables(spark: SparkSession, data_dir: str, store: Store) -> None:
+    for table, rows in zip(TABLES, trips_and_hours(spark, data_dir), strict=True):
+        store.append(table, storable(with_ids(rows, store.next_id(table)), table))
+
+
+def _stacked(store: Store) -> DataFrame:
+    return stacked_tables(store.read(TRIPS), store.read(HOURS))
+
+
 @defined_by("trips_per_stored_hour")
 def date_partitioned_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Lay the stored trips out by date and hour, and describe each hour of the written table."""
@@ -269,3 +310,54 @@ def purge_reloaded_trips(spark: SparkSession, data_dir: str, path: str | None =
     trips = read_table(spark, data_dir, "stored_trips")
     removed = maintenance.purge_reloaded(trips, f"{root}/{TRIPS.name}", f"{root}/removed_trips")
     return removed.select("id", "pickup_dt", "total_amount", "inserted_at", "kept_id")
+
+
+@defined_by("archive_account")
+def backfill_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Migrate the archive of both layouts into the stored tables with real zones, and account for every row."""
+    backfill = Backfill(_new_store(spark, path=path))
+    backfill.run(*(read_table(spark, data_dir, name) for name in ("geo_trips", "zone_trips", "city_zones")))
+    return backfill.account()
+
+
+@defined_by("tallies_after_rollback")
+def rollback_loads(
+    spark: SparkSession, data_dir: str, start: str = "2017-03-10 08:00", end: str = "2017-03-11"
+) -> DataFrame:
+    """Take what was loaded from ``start`` to before ``end`` out of both tables, and tally both sides by date."""
+    trips, hours = trips_and_hours(spark, data_dir)
+    store, set_aside = _new_store(spark, trips), _new_store(spark)
+    store.append(HOURS, hours)
+    retention.roll_back(store, start, end, set_aside)
+
+    kept = _stacked(store).withColumn("side", F.lit("kept"))
+    both = kept.union(_stacked(set_aside).withColumn("side", F.lit("removed"))).withColumn("rows", F.lit(1))
+    tallies = [
+        total(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for name, total in (("rows", sum_or_zero), ("trips", sum_or_zero), ("revenue", revenue_or_zero))
+        for side in ("kept", "removed")
+    ]
+    return both.groupBy("table_name", "pickup_date").agg(*tallies)
+
+
+@defined_by("trips_by_tier")
+def expire_trips(spark: SparkSession, data_dir: str, cutoff: str = "2017-02-18") -> DataFrame:
+    """Move the trips before ``cutoff`` to cold storage, with a stop after the copy, and tally both tiers by day."""
+    store, cold = _new_store(spark, read_table(spark, data_dir, "stored_trips")), _new_store(spark)
+    retention.expire(store, cutoff, cold, stop_after_copy=True)
+    retention.expire(store, cutoff, cold)
+
+    live = store.read(TRIPS).withColumn("tier", F.lit("live"))
+    both = live.union(cold.read(TRIPS).withColumn("tier", F.lit("cold")))
+    return both.groupBy("tier", F.expr("date(pickup_dt) as trip_date")).agg(
+        F.count("*").alias("trips"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        revenue("total_amount").alias("revenue"),
+    )
+
+
+@defined_by("coarsened_trips")
+def public_trip_release(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export trips with times and places coarsened until each shares them with four others, and withhold the rest."""
+    return release_trips(*trips_and_zones(spark, data_dir), path or scratch_path(spark, "release")).trips

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from curbline import schemas
 from curbline.sources.folders import Folder
+from curbline.sources.removals import is_live
 
 SCHEMAS = {
     "trip_lines": schemas.FILE_LINE,
@@ -44,7 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer it."""
     # A log has a folder for each delivery. In any other table, folders are partitions.
     reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", name == "trip_messages")
-    return reader.parquet(table_path(spark, data_dir, name)).selectExpr(*SCHEMAS[name].names)
+    path = table_path(spark, data_dir, name)
+    rows = reader.parquet(path).selectExpr(*SCHEMAS[name].names)
+    return rows if path.endswith(".parquet") else rows.where(is_live(Folder(spark, path)))
 
 
 def trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
