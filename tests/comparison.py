@@ -8,19 +8,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from curbline.sources.datasets import SCHEMAS
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "blob": "binary"}
 
 
 def connect(data_dir: str):
     """A DuckDB connection with each table of the folder as a view."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"create view {name} as from read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"create view {path.stem} as from read_parquet('{files}')")
     return connection
 
 

@@ -52,14 +52,28 @@ def any_ansi_mode(request, configure):
     configure("spark.sql.ansi.enabled", request.param)
 
 
+def _sample_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_sample_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(_sample_tables("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_data() -> str:
+    """The sample tables with nulls, repeated rows and repeated keys."""
+    if not _sample_tables("odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return str(_sample_tables("odd"))
 
 
 @pytest.fixture(scope="session")
