@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbline.definitions import defined_by
 from curbline.llm import bpe, pii, secret_scan
 from curbline.llm.documents import read_documents
 from curbline.llm.exact_dedup import DigestIndex
@@ -56,6 +57,7 @@ def token_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@defined_by("equal_texts")
 def exact_dedup(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Which row stays for each document's text. With ``index``, texts of earlier data folders count too."""
     digests = DigestIndex(spark, index) if index else DigestIndex.temporary(spark)
@@ -81,6 +83,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_documents(spark, data_dir))
 
 
+@defined_by("texts_without_shared_lines")
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, with a digest of the text that is left."""
     cleaned = drop_shared_lines(read_documents(spark, data_dir))
