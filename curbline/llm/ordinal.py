@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from curbline.llm.arrays import offsets_of
 from curbline.llm.label_model import sigmoid
 
+_FITS = 3
+# A feature whose weight is below this share of the largest takes no part in the next fit.
+_NEGLIGIBLE = 0.03
 _REMEMBERED_STEPS = 10
-_TOLERANCE = 2e-4
+_TOLERANCE = 5e-4
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,12 @@ class SparseRows:
         sums[filled] = np.add.reduceat(self.values * weights[self.columns], offsets_of(self.sizes)[:-1][filled])
         return sums
 
+    def scaled(self, scales: np.ndarray) -> SparseRows:
+        """Each column multiplied by its scale, and left out if that is zero."""
+        kept = scales[self.columns] != 0
+        sizes, columns = np.diff(offsets_of(kept)[offsets_of(self.sizes)]), self.columns[kept]
+        return SparseRows(sizes, columns, self.values[kept] * scales[columns])
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -49,6 +58,21 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
+    """Fit a model with ``width`` weights to the ``ratings`` of the rows.
+
+    A plain ridge penalty lets thousands of rare words explain a rating away. So the fit is repeated
+    with each feature scaled by the root of its last weight, which moves toward a lasso penalty.
+    """
+    scales = np.ones(width, np.float32)
+    for _ in range(_FITS):
+        model = _fit_ridge(rows.scaled(scales), ratings, width, penalty)
+        model = replace(model, weights=model.weights * scales)
+        sizes = np.abs(model.weights)
+        scales = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max())
+    return model
+
+
+def _fit_ridge(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
     """Maximise the likelihood of ``ratings``, less ``penalty`` times half the squared parameters."""
     grades, ranks = np.unique(ratings, return_inverse=True)
     used = np.bincount(rows.columns, minlength=width) > 0
@@ -72,7 +96,7 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: floa
         by_value = np.repeat(-by_below - by_above, rows.sizes)
         by_weight = np.bincount(rows.columns, np.multiply(by_value, rows.values, out=by_value), len(parameters) - cuts)
         gradient = np.concatenate([np.cumsum(by_threshold[::-1])[::-1] * slopes, by_weight])
-        return loss + penalty * parameters @ parameters / 2, gradient + penalty * parameters
+        return loss + penalty * _dot(parameters, parameters) / 2, gradient + penalty * parameters
 
     best = _minimize(objective, np.zeros(cuts + used.sum()))
     weights = np.zeros(width, np.float32)
@@ -84,6 +108,11 @@ def _bounded(thresholds: np.ndarray) -> np.ndarray:
     return np.concatenate([[-np.inf], thresholds, [np.inf]])
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Summed on one thread, so that the model does not depend on the machine's number of cores."""
+    return np.einsum("i,i", one, other)
+
+
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking, until a step gains next to nothing."""
     history: deque = deque(maxlen=_REMEMBERED_STEPS)
@@ -91,16 +120,16 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
     while gradient.any():
         direction, shares = -gradient, []
         for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
+            shares.append(_dot(moved, direction) / _dot(moved, turned))
             direction = direction - shares[-1] * turned
-        moved, turned = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
-        direction = direction * (moved @ turned) / (turned @ turned)
+        moved, turned = history[-1] if history else (gradient / np.sqrt(_dot(gradient, gradient)), gradient)
+        direction = direction * _dot(moved, turned) / _dot(turned, turned)
         for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + (share - turned @ direction / (moved @ turned)) * moved
+            direction = direction + (share - _dot(turned, direction) / _dot(moved, turned)) * moved
 
-        while (tried := objective(point + direction))[0] > loss + 1e-4 * (gradient @ direction):
+        while (tried := objective(point + direction))[0] > loss + 1e-4 * _dot(gradient, direction):
             direction = direction / 2
-        if direction @ (tried[1] - gradient) > 0:
+        if _dot(direction, tried[1] - gradient) > 0:
             history.append((direction, tried[1] - gradient))
         point, gained, (loss, gradient) = point + direction, loss - tried[0], tried
         if gained <= _TOLERANCE * max(loss, 1):
