@@ -10,7 +10,9 @@ Source = Hashable
 Pool = tuple[Source, ...]
 
 
-def capped_shares(budget: Fraction, weights: Mapping[Source, float], caps: Mapping[Source, int]) -> dict[Source, Fraction]:
+def capped_shares(
+    budget: Fraction, weights: Mapping[Source, float], caps: Mapping[Source, int]
+) -> dict[Source, Fraction]:
     """Share ``budget`` by weight. What exceeds a source's cap is shared among the others, until none does."""
     shares = dict.fromkeys(weights, Fraction(0))
     wanting = {source: Fraction(weight) for source, weight in weights.items() if weight > 0}

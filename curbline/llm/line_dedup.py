@@ -143,7 +143,7 @@ def build_line_index(docs: DataFrame, rules: LineRules = LineRules()) -> LineInd
 
 
 class _Lines:
-    """The lines of a batch's texts in a row: the ``rows`` that they belong to, and each text's ``starts`` among them."""
+    """All lines of a batch's texts: the ``rows`` that they belong to, and each text's ``starts`` among them."""
 
     def __init__(self, texts: pa.Array):
         self.lists = pc.split_pattern(texts.cast(pa.string()), "\n")

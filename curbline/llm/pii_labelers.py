@@ -19,12 +19,13 @@ FOR, ABSTAIN, AGAINST = 1, 0, -1
 
 # Frequent English, German, French and Spanish given names.
 GIVEN_NAMES = """
-    alejandro alice amanda ana andreas andrew anna anne anthony antonio barbara brian camille carlos carmen catherine
-    charles christian christopher claire claudia daniel david diego elena elizabeth emily emma eric francisco françois
-    george hans helen isabel isabelle jacques james jane javier jean jennifer jessica john jorge joseph josé juan julia
-    jürgen karen katrin kevin klaus laura linda lisa lucía luis manuel margaret maria marie maría mary matthew michael
-    michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter petra philippe pierre richard
-    robert sabine sandra sarah sophie stefan steven susan thomas ursula william wolfgang
+    alejandro alice amanda ana andreas andrew anna anne anthony antonio barbara brian camille carlos carmen
+    catherine charles christian christopher claire claudia daniel david diego elena elizabeth emily emma eric
+    francisco françois george hans helen isabel isabelle jacques james jane javier jean jennifer jessica john jorge
+    joseph josé juan julia jürgen karen katrin kevin klaus laura linda lisa lucía luis manuel margaret maria marie
+    maría mary matthew michael michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter
+    petra philippe pierre richard robert sabine sandra sarah sophie stefan steven susan thomas ursula william
+    wolfgang
 """.split()
 
 # Words that make a capitalised phrase the name of a body, a place or a document rather than of a person.

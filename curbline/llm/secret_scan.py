@@ -43,7 +43,8 @@ _KNOWN_DIGEST = re.compile(
 )
 # What announces a digest or encoded public data right before it.
 _DIGEST_LABEL = re.compile(
-    r"""(?:(?:checksum|digest|etag|fingerprint|h1|hash|integrity|md5|sha-?\d+)["']? *[:=] *["']?|;base64,|ssh-\w+ )\Z""",
+    r"""(?:(?:checksum|digest|etag|fingerprint|h1|hash|integrity|md5|sha-?\d+)["']? *[:=] *["']?"""
+    r"|;base64,|ssh-\w+ )\Z",
     re.IGNORECASE,
 )
 _LABEL_CHARACTERS = 24

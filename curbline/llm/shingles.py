@@ -42,7 +42,9 @@ _REMEMBERED_TEXTS = 500_000
 # A frequency travels as one byte: its logarithm, in this many steps per doubling. Only a frequency of 1 gives 0.
 _STEPS_PER_DOUBLING = 6
 
-_PREFIXES = "wording binary, node long, n_shingles long, prefix array<long>, in_lists int, list_cost double, text string"
+_PREFIXES = (
+    "wording binary, node long, n_shingles long, prefix array<long>, in_lists int, list_cost double, text string"
+)
 
 
 @dataclass(frozen=True)

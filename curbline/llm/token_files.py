@@ -108,7 +108,8 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     manifest = read_manifest(spark, path)
     dealt = manifest.repartitionByRange(max(manifest.count(), 1), F.col("start"))
-    return map_batches(dealt, read, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    ids_type = "binary" if packed else "array<int>"
+    return map_batches(dealt, read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
 
 
 class Shard:
@@ -153,7 +154,7 @@ class Shard:
 def _write_shard(
     file: pa.NativeFile, pieces: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], id_type: np.dtype
 ) -> tuple[int, int]:
-    """Write pieces of (document ids, their sizes, their token ids), and return how many documents and ids there were."""
+    """Write pieces of (document ids, their sizes, their token ids), and count the documents and the ids."""
     doc_ids, sizes = [], []
     for piece_doc_ids, piece_sizes, ids in pieces:
         file.write(ids)

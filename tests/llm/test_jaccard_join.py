@@ -76,7 +76,8 @@ def test_the_limit_is_inclusive_and_odd_ids_are_defined(spark):
     def counting(count: int) -> str:
         return " ".join(map(str, range(count + 4)))
 
-    rows = [(5, counting(100)), (4, counting(80)), (3, counting(63)), (None, counting(100)), (7, "a"), (7, "a"), (8, "A")]
+    rows = [(5, counting(100)), (4, counting(80)), (3, counting(63)), (None, counting(100))]
+    rows += [(7, "a"), (7, "a"), (8, "A")]
     assert tuples(jaccard_join(documents(spark, rows))) == [
         (None, 100, None, 0),
         (3, 63, 3, 0),

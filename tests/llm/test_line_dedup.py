@@ -59,7 +59,8 @@ def test_the_limits_of_length_and_documents(spark):
 @either_way
 def test_a_repeated_id_counts_once_and_a_null_id_never(spark, rules):
     other = f"{LINE}!"
-    rows = [(-2, LINE), (-2, LINE), (-1, LINE), (0, LINE), (None, LINE), (1, other), (1, other), (2, other), (None, other)]
+    rows = [(-2, LINE), (-2, LINE), (-1, LINE), (0, LINE), (None, LINE)]
+    rows += [(1, other), (1, other), (2, other), (None, other)]
     dropped = tuples(drop_shared_lines(documents(spark, rows), rules), "doc_id", "n_dropped")
     assert dropped == [(None, 0), (None, 1), (-2, 1), (-2, 1), (-1, 1), (0, 0), (1, 0), (1, 0), (2, 0)]
 

@@ -27,7 +27,7 @@ def sourced(spark, *groups: tuple, source_type: str = "string"):
 
 def test_every_source_comes_within_half_a_document_of_its_target(spark, any_corpus):
     report = queries.source_mix(spark, any_corpus)
-    assert report.dtypes[1:5] == [("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    assert "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint" in report.schema.simpleString()
     rows, sizes = report.collect(), {one: len(brute_force.words(text)) for one, text in texts_of(any_corpus).items()}
     assert sorted((row.doc_id, row.size) for row in rows) == list(sizes.items())
     by_source = defaultdict(list)

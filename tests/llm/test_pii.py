@@ -43,7 +43,7 @@ LONG = ["a" * 300_000, "7" * 300_000, "1 " * 100_000, "a@b" + ".c" * 100_000, "a
 
 
 def jumble(seed: int) -> str:
-    parts = ["a", "@", ".", "+", "-", " ", "(", "_", "0", "25", "256", "😀", "1.1.1", "4111111111111111", "b@c.d", "\n"]
+    parts = [*"a@.+- (_0", "25", "256", "😀", "1.1.1", "4111111111111111", "b@c.d", "\n"]
     return "".join(Random(seed).choices(parts, k=60))
 
 
