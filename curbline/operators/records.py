@@ -13,7 +13,7 @@ from curbline.functions.numbers import finite, parse_number
 from curbline.operators.headers import ACCEPTED, HEADER_RULES, HeaderRule, file_layouts, harmonize_columns
 from curbline.operators.lookup import Lookup
 from curbline.operators.projection import with_columns_once
-from curbline.schemas import RAW_TRIP, TEXT, types_of
+from curbline.schemas import FILE_LINE, RAW_TRIP, TEXT, types_of
 
 _IS_COMPLETE = "pickup_datetime is not null and fare_amount is not null"
 _IS_CHARGED = "fare_amount > 0"
@@ -69,7 +69,7 @@ def recognised_cells(lines: DataFrame, layouts: Lookup) -> DataFrame:
         return F.when(is_absent, _default(field)).when(~is_empty, unquoted(raw)).alias(field.name)
 
     split = layouts.join(lines, ["file_name"]).withColumn("cells", raw_cells(F.col("line_text")))
-    return split.select("file_name", "line_no", "line_text", "status", "has_header", "header_hash", *map(cell, RAW_TRIP))
+    return split.select(*FILE_LINE.names, "status", "has_header", "header_hash", *map(cell, RAW_TRIP))
 
 
 def record_lines(cells: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def test_step_by_step(curbline):
 def test_expiring_and_rolling_back(spark, tmp_path, curbline):
     curbline("run --input @/files --root @/store")
     curbline("expire --store @/store --cutoff 2017-03-11 --cold @/cold")
-    assert [[trip["fare_amount"] for trip in curbline(f"trips --store @/{at}")] for at in ("store", "cold")] == [[20], [10]]
+    (live,), (cold,) = curbline("trips --store @/store"), curbline("trips --store @/cold")
+    assert (live["fare_amount"], cold["fare_amount"]) == (20, 10)
     curbline("roll-back --store @/store --start 2000-01-01 --end 9999-01-01 --set-aside @/undone")
     assert curbline("summary --store @/store") == [] and len(curbline("summary --store @/undone")) == 2
     curbline("spent-files --store @/store --output @/spent")
