@@ -8,6 +8,7 @@ so any language works without a word list.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +23,8 @@ BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
-# Lower-case and caseless letters, and white space, make up most of any prose.
-_USUAL_CHARACTERS = rf"[a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}]+"
+# Lower-case and caseless letters, and white space, make up most of any prose. Spelled out, ASCII is matched by table.
+_USUAL_CHARACTERS = rf"[{string.ascii_lowercase} ]++|[{SPACE}\p{{Ll}}\p{{Lo}}\p{{M}}]++"
 # The classes counted among the rest: capitals, digits and the punctuation of sentences.
 _RARER_CLASSES = (r"\p{Lu}", r"\p{N}", r"""[.,;:!?'"()\-¡¿«»‘’“”„–—…、。，]""")
 
@@ -35,6 +36,9 @@ _MILLION = 1_000_000
 class QualityRules:
     """The limits of the base rules and of the two distances.
 
+    The word histogram has a bin for each of a language's ``common_words`` and one for all others.
+    They are function words, told by having at most ``common_word_length`` characters.
+
     A short text strays from its reference by chance. The squared limit of a distance is therefore
     raised by its ``slack`` divided by the number of characters or words counted. Below
     ``min_histogram_words`` the word histogram is not judged at all, and a language with fewer than
@@ -48,6 +52,7 @@ class QualityRules:
     max_word_distance: float = 0.25
     word_slack: float = 5.0
     common_words: int = 20
+    common_word_length: int = 5
     min_histogram_words: int = 50
     min_reference_documents: int = 10
 
@@ -64,7 +69,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Other columns are ignored.
     """
     texts = docs.select(row_key(_language(docs)), _language(docs).alias("lang"), whole_text().alias("text"))
-    vocabularies = Lookup.computed(common_words(texts, rules.common_words))
+    vocabularies = Lookup.computed(common_words(texts, rules.common_words, rules.common_word_length))
     profiles = materialize(_profiles(vocabularies.join(texts, ["lang"], "left"), rules))
     # Junk drags the first references toward itself, so the final ones come from what those keep.
     plausible = _judged(profiles, profiles.where("not base_failed"), rules).where("kept")
@@ -78,9 +83,10 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without_rows(docs, row_key(_language(docs)), judge_quality(docs, rules).where("not kept"))
 
 
-def common_words(texts: DataFrame, count: int) -> DataFrame:
-    """For each ``lang``, its ``vocabulary``: the lower-cased words found in most documents, ties by code point."""
-    found = texts.select("lang", F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
+def common_words(texts: DataFrame, count: int, max_length: int) -> DataFrame:
+    """For each ``lang``, its ``vocabulary``: the short words found in most documents, ties by code point."""
+    short_words = F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{max_length}}}+(?!\S)"), 0)
+    found = texts.select("lang", F.explode(F.array_distinct(short_words)).alias("word"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     leading = found.groupBy("lang", "word").count().withColumn("place", place).where(F.col("place") <= count)
     return leading.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("vocabulary"))
@@ -156,24 +162,33 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _occurrences(vocabulary: Column, text_words: Column) -> Column:
-    """How often each word of the vocabulary occurs, in any case. Words are compared by their hashes."""
+    """How often each word of the vocabulary occurs: by how much removing it shortens a listing of the words."""
 
-    def count(wanted: Column) -> Column:
-        hashes = F.transform(text_words, lambda word: F.xxhash64(F.lower(word)))
-        return let(
-            F.filter(hashes, lambda each: F.array_contains(wanted, each)),
-            lambda found: F.transform(wanted, lambda each: F.size(found) - F.size(F.array_remove(found, each))),
-        )
+    def count(listing: Column, word: Column) -> Column:
+        entry = F.concat(F.lit(" "), word, F.lit(" "))
+        removed = F.octet_length(listing) - F.octet_length(F.replace(listing, entry))
+        return (removed / F.octet_length(entry)).cast("int")
 
-    return let(F.transform(F.coalesce(vocabulary, F.array()), lambda word: F.xxhash64(word)), count)
+    def listed(longest: Column) -> Column:
+        short = F.filter(text_words, lambda word: F.octet_length(word) <= longest)
+        return F.concat(F.lit(" "), F.concat_ws("  ", short), F.lit(" "))
+
+    wanted = F.coalesce(vocabulary, F.array())
+    listing = let(F.array_max(F.transform(wanted, F.octet_length)), listed)
+    return let(listing, lambda bound: F.transform(wanted, lambda word: count(bound, word)))
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Windows are compared by 64-bit hashes."""
+    """How many words lie in a window that occurs twice or more.
+
+    A window's hash is the exclusive or of its words' hashes, each shifted by its place. Two different
+    windows share it with a chance of 2 ** -57 at most.
+    """
 
     def doubled(hashes: Column, width: int) -> Column:
         count = F.size(hashes) - width
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, width + 1, count), lambda a, b: F.xxhash64(a, b))
+        firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, width + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
