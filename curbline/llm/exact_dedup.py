@@ -7,7 +7,9 @@ is never shuffled, and texts never leave the task that read them.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,13 +38,7 @@ class DigestIndex:
             (folder / "digests").create()
             folder.add_json(_LAYOUT, {"buckets": buckets or int(spark.conf.get(SHUFFLE_PARTITIONS))})
         self.buckets = int(folder.read_json(_LAYOUT)["buckets"])
-        # Spark knows of buckets only through its catalog, so the files are entered there as an external table.
-        self._table = f"digest_index_{hashlib.sha256(folder.path.encode()).hexdigest()[:24]}"
-        location = (folder / "digests").path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"create table if not exists {self._table} (digest binary, keep_id bigint, batch string) using parquet "
-            f"clustered by (digest) sorted by (digest) into {self.buckets} buckets location '{location}'"
-        )
+        self._files = folder / "digests"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> DigestIndex:
@@ -50,8 +46,8 @@ class DigestIndex:
         return cls(spark, scratch_path(spark, "digest-index"))
 
     def entries(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self._table)
-        return self.spark.table(self._table)
+        with self._in_catalog() as table:
+            return self.spark.table(table)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
@@ -75,12 +71,27 @@ class DigestIndex:
         groups = materialize(rows.groupBy("digest").agg(last, F.count("*").alias("group_size"), salts()))
         offered = groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.lit(batch).alias("batch"))
         # Partitioned like the buckets, the anti-join needs no other shuffle and each task appends one sorted file.
-        self.unseen(offered.repartition(self.buckets, "digest")).write.insertInto(self._table)
+        with self._in_catalog() as table:
+            self.unseen(offered.repartition(self.buckets, "digest")).write.insertInto(table)
 
         settled = join_groups(rows, groups.join(self.entries().hint("merge"), "digest"), "digest")
         kept = (F.col("batch") == batch) & (F.col("row") == F.col("last.row"))
         return settled.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest", "row_key")
 
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Spark knows of buckets only through its catalog, so the files are briefly an external table there."""
+        table = f"digest_index_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"create table {table} (digest binary, keep_id bigint, batch string) using parquet "
+            f"clustered by (digest) sorted by (digest) into {self.buckets} buckets location :path",
+            {"path": self._files.path},
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"drop table {table}")
+
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows that :meth:`DigestIndex.add` keeps, with all their columns.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -22,7 +23,6 @@ from curbline.sources.folders import Folder
 # Working arrays are some twenty times the size of the text that they describe.
 SLICE_BYTES = 2 << 20
 
-_ARCHIVE = "curbline.zip"
 _supplied: WeakSet = WeakSet()
 
 
@@ -35,9 +35,10 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.add_file(_ARCHIVE, content.getvalue())
-    spark.sparkContext.addPyFile((folder / _ARCHIVE).uri)
+    # Spark refuses a second file of the same name, which two threads that get here together would send.
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"curbline-{uuid.uuid4().hex}.zip"
+    folder.add_file(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).uri)
     _supplied.add(spark.sparkContext)
 
 

@@ -20,7 +20,7 @@ from tests.llm.corpus import documents, edited, prose
         ("exact-dedup --index {folder}/index", 3),
         ("near-dedup --percent 85", 2),
         ("line-dedup", 4),
-        ("mix --weight web=1 --share 2", 8),
+        ("mix --weight web=1 --share 2", 6),
         ("encode --vocabulary {ranks}", 4),
         ("token-files --vocabulary {tokenizer} --end-id 50256", 1),
     ],

@@ -31,10 +31,9 @@ def test_the_largest_id_of_equal_texts_stays(spark, any_corpus):
 def test_a_later_session_deduplicates_against_earlier_batches(spark, tmp_path, index):
     monday = documents(spark, {1: "a", 2: "a", 3: "b"})
     first = by_id(index.add(monday, "monday"), "keep_id", "kept")
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"drop table {table.name}")
+    assert not spark.catalog.listTables()
 
-    reopened = DigestIndex(spark, str(tmp_path / "the team's index"), buckets=9)
+    reopened = DigestIndex(spark.newSession(), str(tmp_path / "the team's index"), buckets=9)
     tuesday = reopened.add(documents(spark, {3: "b", 4: "a", 5: "A", 6: "a "}), "tuesday")
     assert by_id(tuesday, "keep_id", "kept") == {3: (3, False), 4: (2, False), 5: (5, True), 6: (6, True)}
     assert by_id(reopened.add(monday, "monday"), "keep_id", "kept") == first
