@@ -4,8 +4,8 @@
 2. A light set enumerates all two-shingle subsets of its prefix, which are far more selective than
    its few common shingles. A heavy set would have too many, and enters the inverted list of each
    prefix shingle instead. The boundary is the size at which the two costs sum to the least.
-3. The nodes on a list, of a subset or a shingle, gather under the list's least node, its leader.
-   Near copies share hundreds of lists but few leaders, so a text travels only a few times.
+3. The nodes on a list, of a subset or a shingle, gather under its leader: the least that could be
+   the smaller of a pair. Near copies share hundreds of lists but few leaders, so a text travels little.
 4. Each gathering is compared exactly, in tiles of bounded size. A tile returns a row per node, never
    a row per pair, and connected components join the tiles' results.
 """
@@ -108,7 +108,7 @@ def cheapest_boundary(candidates: DataFrame) -> int:
 
 
 def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row (leader, node, words) for each leader that a node shares a list with."""
+    """A row (leader, node, words, may_lead) for each leader that a node shares a list with."""
     boundary = cheapest_boundary(candidates) if similarity.boundary is None else similarity.boundary
     size, prefix = F.col("n_shingles"), F.col("prefix")
 
@@ -121,13 +121,17 @@ def _seats(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         F.when(size < boundary, F.flatten(F.transform(prefix, with_earlier))).otherwise(F.array()),
         F.when(on_lists, F.slice(prefix, 1, F.col("in_lists"))).otherwise(F.array()),
     )
-    entries = candidates.select("node", "words", salt("node"), F.explode(lists).alias("list"))
-    led = entries.groupBy("list").agg(F.min("node").alias("leader"), F.count("*").alias("length"), salts())
-    return join_groups(entries, led.where("length > 1"), "list").select("leader", "node", "words").distinct()
+    entries = candidates.select("node", "words", "may_lead", salt("node"), F.explode(lists).alias("list"))
+    leader = F.expr("min(node) filter (where may_lead) as leader")
+    led = entries.groupBy("list").agg(leader, F.count("*").alias("length"), salts())
+    seated = join_groups(entries, led.where("length > 1 and leader is not null"), "list")
+    return seated.select("leader", "node", "words", "may_lead").distinct()
 
 
 def _all_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return _compare(_open_tiles(_in_blocks(seats.withColumn("settled", F.lit(False)), similarity)), texts, similarity)
+    """Every link. Nodes that may not lead have none among themselves, which settles them."""
+    blocked = _in_blocks(seats.withColumn("settled", ~F.col("may_lead")), similarity)
+    return _compare(_open_tiles(blocked), texts, similarity)
 
 
 def _spanning_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,7 +148,7 @@ def _spanning_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
         return near
 
     reached = near.groupBy("leader", "node").agg(F.bool_or("reaches_leader").alias("settled"))
-    crowds = blocked.where("blocks > 1").select(*seats.columns).join(reached, ["leader", "node"], "left")
+    crowds = blocked.where("blocks > 1").drop("settled").join(reached, ["leader", "node"], "left")
     return near.union(_compare(_open_tiles(_in_blocks(crowds.fillna(False), similarity)), texts, similarity))
 
 

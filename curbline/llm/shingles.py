@@ -43,7 +43,8 @@ _REMEMBERED_TEXTS = 500_000
 _STEPS_PER_DOUBLING = 6
 
 _PREFIXES = (
-    "wording binary, node long, n_shingles long, prefix array<long>, in_lists int, list_cost double, text string"
+    "wording binary, node long, n_shingles long, prefix array<long>, in_lists int, list_cost double, "
+    "may_lead boolean, text string"
 )
 
 
@@ -99,7 +100,8 @@ def rarest_shingles(docs: DataFrame, total_words: int, width: int, percent: int)
     similar to another lacks so few of its shingles that the first ``SUBSET_SIZE`` common ones lie in a
     prefix of each. ``prefix`` has those of its shingles that any other wording holds. The first
     ``in_lists`` of them contain the first common one, and their frequencies sum to ``list_cost``.
-    A set with none is similar to no other, and its normalised ``text`` is left out.
+    A set with none is similar to no other, and its normalised ``text`` is left out. Only a set that
+    ``may_lead`` shares enough shingles to be the smaller of a similar pair, so two others never link.
     """
     chunk_count = max(total_words // _CHUNK_WORDS + 1, docs.sparkSession.sparkContext.defaultParallelism)
     bucket_count = total_words // _BUCKET_SHINGLES + 1
@@ -177,4 +179,5 @@ def _prefixes(sets: ShingleSets, steps: np.ndarray, percent: int) -> dict[str, n
         "prefix": lists_of(sets.hashes[members[place < in_prefix[owners]]].view(np.int64), offsets_of(in_prefix)),
         "in_lists": in_lists.astype(np.int32),
         "list_cost": np.bincount(owners[listed], frequencies, count).astype(float),
+        "may_lead": (100 + percent) * shared >= 2 * percent * sets.sizes,
     }

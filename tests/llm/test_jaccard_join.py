@@ -58,7 +58,9 @@ def test_components_are_whole_when_links_are_not_counted(spark):
     assert by_id(found) == {doc_id: row[:2] for doc_id, row in brute_force.near_copies(texts).items()}
 
 
-def test_a_crowd_of_near_copies_is_settled_in_linear_work(spark, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """How many texts each comparison sends to its tiles."""
     sent, compare = [], join._compare
 
     def counting(seats, texts, similarity):
@@ -66,6 +68,17 @@ def test_a_crowd_of_near_copies_is_settled_in_linear_work(spark, monkeypatch):
         return compare(seats, texts, similarity)
 
     monkeypatch.setattr(join, "_compare", counting)
+    return sent
+
+
+def test_pages_of_one_template_meet_only_the_template(spark, sent):
+    pages = {0: prose(0, 104)} | {page: f"{prose(0, 104)} {page} {prose(page, 19)}" for page in range(1, 500)}
+    found = by_id(jaccard_join(documents(spark, pages), Similarity(block_sets=10)))
+    assert found == {0: (100, 0, 499)} | dict.fromkeys(range(1, 500), (120, 0, 1))
+    assert sum(sent) < 2 * len(pages)
+
+
+def test_a_crowd_of_near_copies_is_settled_in_linear_work(spark, sent):
     crowd = {number: edited(prose(0, 200), number % 200, mark=f"copy{number}") for number in range(1000)}
     found = jaccard_join(documents(spark, crowd), Similarity(block_sets=10), count_links=False)
     assert tuples(found.select("component_id").distinct()) == [(0,)]
