@@ -14,9 +14,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbline.llm.documents import document_id, row_key, whole_row, whole_text
+from curbline.llm.documents import document_id, row_key, whole_row, whole_text, without_rows
 from curbline.llm.groups import join_groups, salt, salts
-from curbline.scratch import materialize, scratch_path
+from curbline.operators.lookup import Lookup
+from curbline.scratch import materialize, materialize_measured, scratch_path
 from curbline.session import SHUFFLE_PARTITIONS
 from curbline.sources.folders import Folder
 
@@ -98,7 +99,14 @@ def drop_exact_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFr
 
     Of rows that agree in id and text, the one whose other columns have the least hash stays.
     """
-    kept = index.add(docs, batch).where("kept").select("row_key")
+    verdicts = index.add(docs, batch).groupBy("row_key").agg(F.expr("any(kept) as kept"), F.expr("count(*) as rows"))
+    thinned, measured = materialize_measured(verdicts.where("not kept or rows > 1"), repeats=F.count_if("kept"))
+    untouched = without_rows(docs, row_key(), thinned)
+    if not measured["repeats"]:
+        return untouched
+
+    keys = Lookup(thinned.where("kept").select("row_key"), measured["repeats"])
+    repeats = keys.join(docs.select(row_key(), whole_row(docs)), ["row_key"], "left_semi")
     among_repeats = Window.partitionBy("row_key").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    once = docs.select(row_key(), whole_row(docs)).withColumn("place", F.row_number().over(among_repeats))
-    return once.where("place = 1").join(kept, "row_key", "left_semi").select("row.*")
+    once = repeats.withColumn("place", F.row_number().over(among_repeats)).where("place = 1")
+    return untouched.union(once.select("row.*"))
