@@ -39,6 +39,7 @@ _FOOTER = struct.Struct("<BQqQQ8s")
 _SHARD = "part int, serial int, file string, n_documents long, n_tokens long"
 _MANIFEST = "file string, start long, n_documents long, n_tokens long"
 
+_OPENING_LENGTH = 8
 _DOCUMENTS_PER_READ = 8192
 _TOKENS_PER_READ = 1 << 20
 
@@ -53,7 +54,8 @@ def write_token_files(
     system that pyarrow can open.
 
     A null or empty text is the end id alone. Null ids come first, and rows with equal ids are all
-    written, ordered by their text. An empty table gives a corpus without shards. Other columns are ignored.
+    written, ordered by their text's opening and then by its hash, by as many tasks as their number
+    calls for. An empty table gives a corpus without shards. Other columns are ignored.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.has("manifest"):
@@ -79,8 +81,7 @@ def write_token_files(
             place = {"part": pa.array([part], pa.int32()), "serial": pa.array([serial], pa.int32())}
             yield pa.record_batch(place | {"file": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
-    in_order = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    with staged(map_batches(in_order, write, _SHARD)) as shards:
+    with staged(map_batches(_in_order(ids_and_texts(docs)), write, _SHARD)) as shards:
         placed = running_totals(shards, [], "serial", {"end": "n_tokens"}, blocks=["part"])
         folder.add_table("manifest", placed.selectExpr("file", "end - n_tokens as start", "n_documents", "n_tokens"))
 
@@ -151,6 +152,14 @@ class Shard:
         return np.frombuffer(self._file.read_at(width * (end - start), width * start), self._id_type)
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Sorted ranges of rows. Short keys split a crowd under one id; identical rows part by where they were read."""
+    text = F.col("text")
+    tie = F.struct(F.left(text, F.lit(_OPENING_LENGTH)), F.xxhash64(text), F.spark_partition_id())
+    ranges = texts.withColumn("tie", tie).repartitionByRange("doc_id", "tie")
+    return ranges.sortWithinPartitions("doc_id", "tie").drop("tie")
+
+
 def _write_shard(
     file: pa.NativeFile, pieces: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], id_type: np.dtype
 ) -> tuple[int, int]:

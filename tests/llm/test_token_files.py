@@ -61,6 +61,15 @@ def test_null_ids_come_first_and_wide_ids_get_four_bytes(spark, tmp_path, vocabu
     assert stored == [(0, None, [end]), (1, 1, [a, end]), (3, 1, [a, end]), (5, 1, [b, end])]
 
 
+@pytest.mark.parametrize("text", ["'the same'", "concat('page number ', id)"])
+def test_a_crowd_without_ids_is_shared_by_many_tasks(spark, configure, tmp_path, vocabulary, text):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(0, 800, 1, 8).selectExpr("bigint(null) as doc_id", f"{text} as text")
+    write_token_files(docs, str(tmp_path), vocabulary)
+    sizes = [size for (size,) in tuples(read_manifest(spark, str(tmp_path)), "n_documents")]
+    assert sum(sizes) == 800 and max(sizes) <= 200
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 50) | st.integers(0, 2**64 - 1), max_size=600).map(sorted))
 def test_select_returns_every_number(numbers):
