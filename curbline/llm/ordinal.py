@@ -11,11 +11,11 @@ import numpy as np
 from curbline.llm.arrays import offsets_of
 from curbline.llm.label_model import sigmoid
 
-_FITS = 3
-# A feature whose weight is below this share of the largest takes no part in the next fit.
-_NEGLIGIBLE = 0.03
+_FITS = 2
+# So many standard errors of a feature's log odds ratio are put down to chance.
+_CHANCE = 2.0
 _REMEMBERED_STEPS = 10
-_TOLERANCE = 5e-4
+_TOLERANCE = 1e-2
 
 
 @dataclass(frozen=True)
@@ -60,24 +60,45 @@ class OrdinalModel:
 def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
     """Fit a model with ``width`` weights to the ``ratings`` of the rows.
 
-    A plain ridge penalty lets thousands of rare words explain a rating away. So the fit is repeated
-    with each feature scaled by the root of its last weight, which moves toward a lasso penalty.
+    A plain ridge penalty lets thousands of rare words explain a rating away. So each feature is first
+    scaled by its :func:`evidence`, and then by the root of its last weight, which moves toward a lasso penalty.
     """
-    scales = np.ones(width, np.float32)
+    scales = evidence(rows, ratings, width)
     for _ in range(_FITS):
         model = _fit_ridge(rows.scaled(scales), ratings, width, penalty)
         model = replace(model, weights=model.weights * scales)
-        sizes = np.abs(model.weights)
-        scales = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max())
+        scales = np.sqrt(np.abs(model.weights))
     return model
 
 
+def evidence(rows: SparseRows, ratings: np.ndarray, width: int) -> np.ndarray:
+    """For each feature, the log odds ratio beyond chance with which holding it sets a grade apart from the better ones.
+
+    A feature that most rows hold tells by its value, not by being there, and gets at least 1.
+    """
+    of_values = np.repeat(ratings, rows.sizes)
+    better = np.bincount(rows.columns, minlength=width)
+    strongest = (2 * better > len(ratings)).astype(float)
+    for grade in np.unique(ratings)[:-1]:
+        own = np.bincount(rows.columns[of_values == grade], minlength=width)
+        better = better - own
+        # Each side gets its share of one imagined row, so that no count is zero.
+        sides = np.array([[np.sum(ratings == grade)], [np.sum(ratings > grade)]])
+        holding = np.stack([own, better])
+        holding, lacking = holding + sides / sides.sum(), sides - holding + sides / sides.sum()
+        log_odds, error = np.log(holding / lacking), np.sqrt(np.sum(1 / holding + 1 / lacking, axis=0))
+        strongest = np.maximum(strongest, np.abs(log_odds[0] - log_odds[1]) - _CHANCE * error)
+    return strongest.astype(np.float32)
+
+
 def _fit_ridge(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
     """Maximise the likelihood of ``ratings``, less ``penalty`` times half the squared parameters."""
     grades, ranks = np.unique(ratings, return_inverse=True)
     used = np.bincount(rows.columns, minlength=width) > 0
     rows = SparseRows(rows.sizes, (np.cumsum(used, dtype=np.int32) - 1)[rows.columns], rows.values)
     cuts = len(grades) - 1
+    # Scores are taken about their mean. Frequent features would else mimic the thresholds, which slows the search.
+    means = np.bincount(rows.columns, rows.values) / len(ratings)
 
     def thresholds_of(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first parameter is the first threshold and the next are the logarithms of gaps, which keeps the order."""
@@ -86,7 +107,7 @@ def _fit_ridge(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, slopes = thresholds_of(parameters)
-        scores, bounds = rows.dot(parameters[cuts:]), _bounded(thresholds)
+        scores, bounds = rows.dot(parameters[cuts:]) - _dot(means, parameters[cuts:]), _bounded(thresholds)
         below, above = bounds[ranks] - scores, bounds[ranks + 1] - scores
         # sigmoid(above) - sigmoid(below), as a product that cannot cancel to zero.
         between = -np.expm1(below - above)
@@ -94,14 +115,15 @@ def _fit_ridge(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float
         by_below, by_above = sigmoid(below) + (1 / between - 1), -sigmoid(-above) - (1 / between - 1)
         by_threshold = (np.bincount(ranks, by_below, cuts + 2) + np.bincount(ranks + 1, by_above, cuts + 2))[1:-1]
         by_value = np.repeat(-by_below - by_above, rows.sizes)
-        by_weight = np.bincount(rows.columns, np.multiply(by_value, rows.values, out=by_value), len(parameters) - cuts)
+        by_weight = np.bincount(rows.columns, np.multiply(by_value, rows.values, out=by_value), len(means))
+        by_weight = by_weight + means * np.sum(by_below + by_above)
         gradient = np.concatenate([np.cumsum(by_threshold[::-1])[::-1] * slopes, by_weight])
         return loss + penalty * _dot(parameters, parameters) / 2, gradient + penalty * parameters
 
     best = _minimize(objective, np.zeros(cuts + used.sum()))
     weights = np.zeros(width, np.float32)
     weights[used] = best[cuts:]
-    return OrdinalModel(grades, weights, thresholds_of(best)[0])
+    return OrdinalModel(grades, weights, thresholds_of(best)[0] + _dot(means, best[cuts:]))
 
 
 def _bounded(thresholds: np.ndarray) -> np.ndarray:
@@ -114,9 +136,10 @@ def _dot(one: np.ndarray, other: np.ndarray) -> float:
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """L-BFGS with backtracking, until a step gains next to nothing."""
+    """L-BFGS with backtracking, until the last steps together gain next to nothing."""
     history: deque = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(point)
+    losses = deque([np.inf], maxlen=_REMEMBERED_STEPS)
     while gradient.any():
         direction, shares = -gradient, []
         for moved, turned in reversed(history):
@@ -132,6 +155,7 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         if _dot(direction, tried[1] - gradient) > 0:
             history.append((direction, tried[1] - gradient))
         point, gained, (loss, gradient) = point + direction, loss - tried[0], tried
-        if gained <= _TOLERANCE * max(loss, 1):
+        if gained <= 0 or losses[0] - loss <= _TOLERANCE * max(loss, 1):
             break
+        losses.append(loss)
     return point

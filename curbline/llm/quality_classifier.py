@@ -19,9 +19,11 @@ from curbline.llm.workers import map_column
 from curbline.scratch import materialize
 
 HASH_BITS = 18
+POOR, TOXIC, CLEAN = range(3)
 
 _SENTENCE_PUNCTUATION = ".,;:!?\"'()"
 _LONG_WORD_BYTES = 12
+_STEM_LENGTHS = (4, 6, 8)
 
 
 def _byte_shape(byte: int) -> int:
@@ -34,12 +36,13 @@ _SHAPES = np.array([_byte_shape(byte) for byte in range(256)], np.uint64)
 
 
 def graded(labels: DataFrame) -> DataFrame:
-    """Ratings (doc_id, grade) from two flags: 0 for poor ``quality``, 1 for good but ``toxic``, 2 for good and clean.
+    """Ratings (doc_id, grade) from two flags: ``POOR`` for bad ``quality``, else ``TOXIC`` or ``CLEAN``.
 
     The grade is null where a null flag leaves it open.
     """
     quality, toxic = F.col("quality").cast("int"), F.col("toxic").cast("int")
-    return labels.select("doc_id", F.when(quality == 0, 0).when(quality == 1, 2 - toxic).alias("grade"))
+    if_good = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
+    return labels.select("doc_id", F.when(quality == 0, POOR).when(quality == 1, if_good).alias("grade"))
 
 
 def train_grader(
@@ -101,16 +104,18 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """Each word counts for two buckets: its bare lower-case form, and its shape with whether it repeats the last word.
+    """Each word counts for its bare lower-case form, its stems, and its shape with whether it repeats the last word.
 
-    A bucket's value is the square root of its count per word, so the length of a text does not matter.
+    Stems are a word's first letters. They carry what was learnt over to inflections and compounds that
+    no rated text has. A bucket's value is the square root of its count per word, so length does not matter.
     """
     words = split_words(texts)
     n_words = words.value_lengths().to_numpy()
     encoded = words.flatten().dictionary_encode()
     numbers, owners = encoded.indices.to_numpy(), owners_of(n_words)
 
-    forms = hash64(pc.utf8_lower(pc.ascii_trim(encoded.dictionary, _SENTENCE_PUNCTUATION)))
+    bare = pc.utf8_lower(pc.ascii_trim(encoded.dictionary, _SENTENCE_PUNCTUATION))
+    forms = [hash64(bare), *(hash64(pc.utf8_slice_codeunits(bare, 0, length)) + length for length in _STEM_LENGTHS)]
     data, offsets = byte_view(encoded.dictionary)
     first, last = offsets[:-1], offsets[1:] - 1
     lengths = np.minimum(np.diff(offsets), _LONG_WORD_BYTES).astype(np.uint64) // 3
@@ -122,7 +127,7 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     repeats = np.zeros(len(numbers), bool)
     repeats[1:] = (numbers[1:] == numbers[:-1]) & (owners[1:] == owners[:-1])
     places = owners << HASH_BITS
-    cells, counts = counted(np.concatenate([places | buckets(forms), places | buckets(shapes) ^ repeats]))
+    cells, counts = counted(places | np.stack([*map(buckets, forms), buckets(shapes) ^ repeats]))
     cell_owners = cells >> HASH_BITS
     return SparseRows(
         np.bincount(cell_owners, minlength=len(texts)),

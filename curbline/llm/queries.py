@@ -14,7 +14,7 @@ from curbline.llm.exact_dedup import DigestIndex
 from curbline.llm.jaccard_join import jaccard_join
 from curbline.llm.line_dedup import drop_shared_lines
 from curbline.llm.mixing import allot_documents
-from curbline.llm.quality_classifier import grade_documents, graded, train_grader
+from curbline.llm.quality_classifier import CLEAN, grade_documents, graded, train_grader
 from curbline.llm.quality_rules import judge_quality
 from curbline.llm.spans import base_spans, listed
 from curbline.llm.token_files import read_token_files, write_token_files
@@ -65,11 +65,11 @@ def exact_dedup(spark: SparkSession, data_dir: str, index: str | None = None) ->
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade and its chance of not being poor, learnt from the ``labels`` table."""
+def quality_grades(spark: SparkSession, data_dir: str, min_grade: int = CLEAN) -> DataFrame:
+    """Each document's expected grade and its chance of being neither poor nor toxic, learnt from ``labels``."""
     docs = read_documents(spark, data_dir)
     ratings = graded(spark.read.parquet(table_path(spark, data_dir, "labels")))
-    return grade_documents(docs, train_grader(docs, ratings))
+    return grade_documents(docs, train_grader(docs, ratings), min_grade)
 
 
 def secrets(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

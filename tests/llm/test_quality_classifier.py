@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from curbline.llm import queries
 from curbline.llm.documents import read_documents
 from curbline.llm.ordinal import SparseRows, fit_ordinal
-from curbline.llm.quality_classifier import grade_documents, graded, train_grader
+from curbline.llm.quality_classifier import CLEAN, POOR, TOXIC, grade_documents, graded, train_grader
 from tests.brute_force import area_under_roc
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, prose, texts_of
@@ -42,6 +44,23 @@ def test_held_out_documents_are_graded_rightly(spark, data):
     assert area_under_roc(*zip(*[(row.grade == 2, row.expected_grade) for row in held_out])) > 0.85
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data):
+    folder = Path(data).with_name("sf0.1")
+    docs, given = read_documents(spark, str(folder)), graded(spark.read.parquet(f"{folder}/labels.parquet"))
+    model = train_grader(docs, given.where("doc_id % 3 > 0"))
+    held_out = grade_documents(docs, model, CLEAN).join(given.where("doc_id % 3 = 0"), "doc_id").collect()
+    kept = {grade: np.mean([row.kept for row in held_out if row.grade == grade]) for grade in (POOR, TOXIC, CLEAN)}
+    assert kept[POOR] < 0.02 and kept[TOXIC] < 0.1 and kept[CLEAN] > 0.99
+
+
+def test_an_unseen_word_is_judged_by_its_stem(spark):
+    # The abusive words are made up for the test, and no two of them are alike.
+    texts = {seed: prose(seed, 40) + (f" grumbl{seed}y" if seed % 4 == 0 else f" pleas{seed}nt") for seed in range(400)}
+    docs = documents(spark, texts)
+    model = train_grader(docs, ratings(spark, [(seed, CLEAN if seed % 4 else TOXIC) for seed in range(300)]))
+    assert by_id(grade_documents(docs, model, CLEAN), "kept") == {seed: (seed % 4 > 0,) for seed in texts}
+
+
 def test_every_document_is_graded_unless_it_has_no_words(spark, any_corpus):
     rows, texts = by_id(queries.quality_grades(spark, any_corpus)), texts_of(any_corpus)
     assert rows.keys() == texts.keys()
