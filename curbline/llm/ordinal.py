@@ -14,8 +14,11 @@ from curbline.llm.label_model import sigmoid
 _FITS = 2
 # So many standard errors of a feature's log odds ratio are put down to chance.
 _CHANCE = 2.0
+# A feature takes no part in the first fit with less evidence, nor in the next with less of the largest weight.
+_LEAST_EVIDENCE = 1.0
+_NEGLIGIBLE = 0.03
 _REMEMBERED_STEPS = 10
-_TOLERANCE = 1e-2
+_TOLERANCE = 0.04
 
 
 @dataclass(frozen=True)
@@ -64,10 +67,12 @@ def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: floa
     scaled by its :func:`evidence`, and then by the root of its last weight, which moves toward a lasso penalty.
     """
     scales = evidence(rows, ratings, width)
+    scales[scales < _LEAST_EVIDENCE] = 0
     for _ in range(_FITS):
         model = _fit_ridge(rows.scaled(scales), ratings, width, penalty)
         model = replace(model, weights=model.weights * scales)
-        scales = np.sqrt(np.abs(model.weights))
+        sizes = np.abs(model.weights)
+        scales = np.sqrt(sizes) * (sizes > _NEGLIGIBLE * sizes.max())
     return model
 
 
@@ -95,7 +100,7 @@ def _fit_ridge(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float
     """Maximise the likelihood of ``ratings``, less ``penalty`` times half the squared parameters."""
     grades, ranks = np.unique(ratings, return_inverse=True)
     used = np.bincount(rows.columns, minlength=width) > 0
-    rows = SparseRows(rows.sizes, (np.cumsum(used, dtype=np.int32) - 1)[rows.columns], rows.values)
+    rows = SparseRows(rows.sizes, (np.cumsum(used) - 1)[rows.columns], rows.values)
     cuts = len(grades) - 1
     # Scores are taken about their mean. Frequent features would else mimic the thresholds, which slows the search.
     means = np.bincount(rows.columns, rows.values) / len(ratings)
