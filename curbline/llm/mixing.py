@@ -3,10 +3,11 @@
 1. Documents are aggregated by membership pattern: the set of sources that they belong to.
 2. A min-cost flow routes each pattern's words to the sources' quotas, repeating as little as possible.
 3. Each pattern's documents are lined up in a seeded order, once per repeat, and every source takes
-   its stretch of that line. Places on the line are found block by block, so a pattern of any size
-   is spread over thousands of tasks.
+   its stretch of that line.
 
-Only one row per pattern reaches the solver.
+Only one row per pattern reaches the solver, and the line is never sorted. Sums per block of it lead
+to the few documents at which a stretch ends. Every other document compares its seeded draw with
+theirs, in the task that read it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql.types import ArrayType, StructType
 from curbline.llm.documents import WORD, document_id, whole_row, whole_text
 from curbline.llm.flow import capped_shares, route
 from curbline.operators.lookup import Lookup
-from curbline.scratch import materialize
+from curbline.operators.ordered import running_totals
+from curbline.scratch import materialize, materialize_measured
 from curbline.sources.datasets import literal_table
 
 Weights = Mapping[str | None, float]
@@ -71,7 +73,8 @@ def allot_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     not taken. Repeated rows are separate documents, null ids are carried, and an empty table gives
     no rows. Other columns are ignored. The result depends only on the rows and the seed.
     """
-    return _allotted(docs, document_id(), mix).select(
+    sizes = materialize(_drawn(docs, document_id(), mix.seed))
+    return _allotted(sizes, sizes, mix).select(
         F.col("carried").alias("doc_id"),
         "size",
         "source_size",
@@ -84,32 +87,78 @@ def allot_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`allot_documents` takes it."""
+    sizes = materialize(_drawn(docs, document_id(), mix.seed))
     repeated = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return _allotted(docs, whole_row(docs), mix).select("carried", repeated).select("carried.*")
+    allotted = _allotted(_drawn(docs, whole_row(docs), mix.seed), sizes, mix)
+    return allotted.select("carried", repeated).select("carried.*")
 
 
-def _allotted(docs: DataFrame, carried: Column, mix: Mix) -> DataFrame:
-    draw = F.xxhash64(F.lit(mix.seed), document_id(), whole_text())
-    rows = docs.select(
+def _drawn(docs: DataFrame, carried: Column, seed: int) -> DataFrame:
+    """Each row's pattern and size, the ``draw`` that orders the line, and the ``block`` of draws that it lies in."""
+    draw = F.xxhash64(F.lit(seed), document_id(), whole_text())
+    return docs.select(
         carried.alias("carried"),
         _pattern(docs).alias("pattern"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        whole_text().rlike(WORD).alias("has_words"),
         draw.alias("draw"),
         F.shiftright(draw, 64 - _BLOCK_BITS).alias("block"),
     )
-    blocks = materialize(rows.groupBy("pattern", "block").agg(F.sum("size").alias("size")))
-    starts = blocks.select("pattern", "block", _words_before(["pattern"], "block").alias("block_start"))
-    placed = rows.withColumn("in_block", _words_before(["pattern", "block"], "draw")).join(starts, ["pattern", "block"])
-    offered = _plan(blocks, mix).join(placed, ["pattern"]).select("*", F.inline("stretches"))
 
-    # A document's middle lies at this place in the first repeat, and one pattern size further in each later one.
-    middle = F.col("block_start") + F.col("in_block") + F.shiftright("size", 1)
 
+def _allotted(rows: DataFrame, sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Each of the drawn ``rows`` with the ``copies`` that each of its sources takes. ``sizes`` are the same, stored."""
+    blocks = sizes.groupBy("pattern", "block").agg(F.sum("size").alias("size"))
+    blocks = materialize(blocks.withColumn("start", _words_before(["pattern"], "block")))
+    plan, stretch_count = _plan(blocks, mix)
+    plan, measured = materialize_measured(
+        plan.join(_cuts(sizes, blocks, plan, stretch_count), "pattern", "left"),
+        patterns=F.count("*"),
+        tied=F.expr("count_if(exists(cuts, cut -> cut.tied))"),
+    )
+    placed = _placed(Lookup(plan, measured["patterns"]).join(rows, ["pattern"]), any_tied=measured["tied"] > 0)
+
+    # A document's middle lies at its place in the first repeat, and one pattern size further in each later one.
     def middles_before(place: str) -> Column:
-        return F.expr(f"{place} div pattern_size") + (middle < F.col(place) % F.col("pattern_size")).cast("long")
+        return F.expr(f"{place} div pattern_size + bigint(middle < {place} % pattern_size)")
+
+    copies = F.when(F.col("has_words"), middles_before("end") - middles_before("start")).otherwise(0)
+    return placed.select("*", F.inline("stretches")).withColumn("copies", copies)
+
+
+def _cuts(sizes: DataFrame, blocks: DataFrame, plan: DataFrame, stretch_count: int) -> DataFrame:
+    """For each pattern, its ``cuts``: the draw, start and size of each document at which a stretch ends.
+
+    Rows that repeat both id and text share a draw. They make one cut together, which is ``tied``.
+    """
+    ends = plan.selectExpr("pattern", "transform(stretches.end, place -> try_mod(place, pattern_size)) as ends")
+    holds_an_end = "exists(ends, place -> place > 0 and place >= start and place < start + size)"
+    cut_blocks = Lookup(ends, stretch_count).join(blocks, ["pattern"]).where(holds_an_end).drop("size")
+    return (
+        Lookup(cut_blocks, stretch_count)
+        .join(sizes, ["pattern", "block"])
+        .groupBy("pattern", "block", "start", "ends", "draw")
+        .agg(F.sum("size").alias("size"), (F.count("*") > 1).alias("tied"))
+        .withColumn("start", F.col("start") + _words_before(["pattern", "block"], "draw"))
+        .where(holds_an_end)
+        .groupBy("pattern")
+        .agg(F.collect_list(F.struct("draw", "start", "size", "tied")).alias("cuts"))
+    )
+
+
+def _placed(rows: DataFrame, any_tied: bool) -> DataFrame:
+    """Add the place of each document's ``middle``. Between two cuts all places fare alike, so the first stands in."""
+    rows = rows.withColumn("own", F.expr("get(filter(cuts, cut -> cut.draw = draw), 0)"))
+    after_last_cut = "array_max(transform(filter(cuts, cut -> cut.draw < draw), cut -> cut.start + cut.size))"
+    placed = rows.withColumn("middle", F.expr(f"coalesce(own.start + own.size div 2, {after_last_cut}, 0)"))
+    if not any_tied:
+        return placed
 
-    copies = F.when(F.col("size") > 0, middles_before("end") - middles_before("start")).otherwise(0)
-    return offered.withColumn("copies", copies)
+    # Tied rows may be any share of all, so they line up task by task.
+    tied = materialize(rows.where("own.tied").withColumn("task", F.spark_partition_id()))
+    lined_up = running_totals(tied, ["pattern", "draw"], "task", {"reached": "size"}, blocks=["task"])
+    middles = lined_up.selectExpr(*rows.columns, "own.start + reached - size + size div 2 as middle")
+    return placed.where("own.tied is not true").unionByName(middles)
 
 
 def _pattern(docs: DataFrame) -> Column:
@@ -124,8 +173,8 @@ def _words_before(key: Sequence[str], order: str) -> Column:
     return F.sum("size").over(so_far) - F.col("size")
 
 
-def _plan(blocks: DataFrame, mix: Mix) -> Lookup:
-    """For each pattern, the stretch of its line that each of its sources takes."""
+def _plan(blocks: DataFrame, mix: Mix) -> tuple[DataFrame, int]:
+    """For each pattern, the stretch of its line that each of its sources takes; and the number of all stretches."""
     found = blocks.groupBy("pattern").agg(F.sum("size")).limit(mix.max_patterns + 1).collect()
     if len(found) > mix.max_patterns:
         raise ValueError(f"the documents have more than {mix.max_patterns} combinations of sources")
@@ -149,7 +198,7 @@ def _plan(blocks: DataFrame, mix: Mix) -> Lookup:
             for source, end in zip(flows, accumulate(flows.values()))
         ]
         plan.append((list(pattern), sizes[pattern], stretches))
-    return Lookup(literal_table(blocks.sparkSession, plan, StructType.fromDDL(_PLAN)), len(plan))
+    return literal_table(blocks.sparkSession, plan, StructType.fromDDL(_PLAN)), sum(map(len, sizes))
 
 
 def _null_last(source: str | None) -> tuple[bool, str]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import product
+from itertools import accumulate, product
 from random import Random
 
 import pytest
@@ -67,6 +68,41 @@ def test_null_and_repeated_rows_are_documents_like_any_other(spark):
     assert tuples(mixed, "doc_id", "copies") == [(None, "own")] * 3 + [(1, "own")] * 6
 
 
+@pytest.mark.parametrize("share", [0.4, 1.7])
+def test_the_choice_equals_that_from_a_fully_sorted_line(spark, share):
+    docs = spark.range(20_000).selectExpr(
+        "id as doc_id",
+        "repeat('word ', int(id % 7)) as text",
+        "array(array('a'), array('a', 'b'), array('a', 'b', 'c'))[int(id % 3)] as source",
+    )
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect())
+    copies = {(row.doc_id, row.source): row for row in allot_documents(docs, Mix(share=share)).collect()}
+    lines = {tuple("abc"[: rest + 1]): sorted(range(rest, len(draws), 3), key=draws.get) for rest in range(3)}
+    sizes = {pattern: sum(doc_id % 7 for doc_id in line) for pattern, line in lines.items()}
+    flows = route(sizes, {row.source: round(row.target) for row in copies.values()}, max_repeats=3)
+
+    expected = Counter()
+    for pattern, line in lines.items():
+        ends, reached = list(accumulate(flows[pattern].values())), 0
+        for doc_id in [doc_id for doc_id in line if doc_id % 7] * 3:
+            taker = bisect_right(ends, reached + doc_id % 7 // 2)
+            expected.update((doc_id, source) for source in pattern[taker : taker + 1])
+            reached += doc_id % 7
+    assert {key: row.copies for key, row in copies.items() if row.copies} == expected
+
+
+def test_no_text_is_shuffled(spark, data, capsys):
+    mix_documents(spark.read.parquet(f"{data}/documents.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Window" not in plan
+
+
+def test_a_target_is_met_inside_a_crowd_of_identical_rows(spark):
+    docs = spark.range(0, 900, 1, 6).selectExpr("bigint(null) doc_id", "'a b' text", "if(id % 3 = 0, 'b', 'a') source")
+    assert tuples(mix_documents(docs).groupBy("source").count()) == [("a", 300), ("b", 600)]
+    assert tuples(allot_documents(docs).groupBy("source").agg(F.sum("taken"))) == [("a", 600), ("b", 1200)]
+
+
 def test_too_many_patterns_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="combinations of sources"):
         allot_documents(sourced(spark, ("a", 1), ("b", 1)), Mix(max_patterns=1))
