@@ -31,7 +31,7 @@ from curbline.llm.arrays import (
     split_words,
 )
 from curbline.llm.documents import ids_and_texts
-from curbline.llm.workers import map_batches, map_column, slices
+from curbline.llm.workers import map_batches, map_column, release_memory, slices
 
 SUBSET_SIZE = 2
 
@@ -107,6 +107,7 @@ def rarest_shingles(docs: DataFrame, total_words: int, width: int, percent: int)
     bucket_count = total_words // _BUCKET_SHINGLES + 1
 
     def ask(chunk: pa.Table) -> pa.Table:
+        release_memory()
         sets = ShingleSets.of(_distinct(chunk)["text"], width)
         buckets, sizes = counted(((sets.hashes >> 32) * bucket_count >> 32).astype(np.int64))
         offsets = offsets_of(sizes)
@@ -121,13 +122,15 @@ def rarest_shingles(docs: DataFrame, total_words: int, width: int, percent: int)
         )
 
     def answer(questions: pa.Table) -> pa.Table:
+        release_memory()
         low_bits, _ = byte_view(questions["low_bits"].combine_chunks())
         counts, offsets = byte_view(questions["counts"].combine_chunks())
-        shingles = pa.array(low_bits.view("<u4")).dictionary_encode().indices.to_numpy()
+        _, shingles = np.unique(low_bits.view("<u4"), return_inverse=True)
         steps = np.ceil(_STEPS_PER_DOUBLING * np.log2(np.bincount(shingles, counts))).astype(np.uint8)
         return questions.select(["bucket", "chunk"]).append_column("steps", cut_bytes(steps[shingles], offsets))
 
     def choose(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         texts = _distinct(chunk)
         steps, _ = byte_view(answers.sort_by("bucket")["steps"].combine_chunks())
         chosen = _prefixes(ShingleSets.of(texts["text"], width), steps, percent)
