Move the trips of expire_trips with fewer scans and no shuffle

Symptom: expire_trips read 21.8 million rows to move 1.3 million of a table of 2.0 million.
Evidence: on the large input the copy sampled and reshuffled trips that already lay in date folders, and the restart joined both tables twice, to find nothing left to copy and then to compare them.
Fix: trips go from file to file, and a move compares each date's row count and sum of row digests first; only dates that differ are copied and, if they still differ, compared row by row. rollback_loads shares this code.
Effect: at 1 GB of input CPU 690 -> 483 s, shuffle 2.73 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.58 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1917 -> 1246 s, shuffle 16.42 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 19.82 -> 14.14 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 268 -> 201 MB; with hot keys, at 1 GB of input CPU 610 -> 470 s, shuffle 2.73 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.57 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from curbline.operators.lookup import Lookup
 from curbline.operators.storage import not_yet_stored
 from curbline.schemas import TRIPS, Table
 from curbline.sources.removals import Removal
@@ -11,6 +15,9 @@ from curbline.sources.store import TABLES, ParquetStore
 
 Moment = datetime | str
 
+# A copy alone hides no rows, so it need not search the table for the id at which later loads begin.
+_NO_ID_LIMIT = 2**63 - 1
+
 
 def roll_back(store: ParquetStore, start: Moment, end: Moment, set_aside: ParquetStore) -> None:
     """Move the rows of both tables that were loaded from ``start`` to before ``end`` into ``set_aside``.
@@ -26,31 +33,71 @@ def expire(store: ParquetStore, cutoff: Moment, cold: ParquetStore, stop_after_c
 
     It can be repeated, and restarted after any stop. ``stop_after_copy`` stops on purpose, to rehearse that.
     """
-    removal = Removal("pickup_dt", None, _text(cutoff), store.next_id(TRIPS))
     if stop_after_copy:
-        _copy(store, cold, TRIPS, removal)
+        _copy(_covered(store, TRIPS, Removal("pickup_dt", None, _text(cutoff), _NO_ID_LIMIT)), cold, TRIPS)
     else:
-        _move(store, cold, TRIPS, removal)
+        _move(store, cold, TRIPS, Removal("pickup_dt", None, _text(cutoff), store.next_id(TRIPS)))
+
 
+def _copy(rows: DataFrame, destination: ParquetStore, table: Table) -> None:
+    """Append those of a store's ``rows`` whose ids the destination lacks.
 
-def _copy(store: ParquetStore, destination: ParquetStore, table: Table, removal: Removal) -> None:
+    Only ids are shuffled to find the ones that it has. Unless those are many, the rows go from file to file.
+    """
     destination.create_tables()
-    destination.append(table, not_yet_stored(store.read(table).where(removal.covers()), destination.read(table)))
+    taken = Lookup.computed(rows.select("id").join(destination.read(table), "id", "left_semi"))
+    owed = not_yet_stored(rows, F.broadcast(taken.table) if taken.is_small else taken.table)
+    destination.append(table, owed, laid_out=taken.is_small)
 
 
 def _move(store: ParquetStore, destination: ParquetStore, table: Table, removal: Removal) -> None:
-    """Copy what the destination lacks, see that it now holds every row unchanged, and only then remove them."""
+    """Copy what the destination lacks, see that it now holds every row unchanged, and only then remove them.
+
+    A pickup date with the same tally in both stores has arrived whole. Only the other dates are copied, and
+    only those that still differ then, as when an earlier move took a part of them, are compared row by row.
+    """
     if store.root.uri == destination.root.uri:
         raise ValueError("rows cannot be moved into the store that they come from")
-    _copy(store, destination, table, removal)
-    leaving, arrived = (
-        each.read(table).where(removal.covers()).selectExpr("id", "xxhash64(*) as digest")
-        for each in (store, destination)
-    )
-    if not leaving.join(arrived, ["id", "digest"], "left_anti").isEmpty():
+    destination.create_tables()
+    leaving = _covered(store, table, removal)
+
+    def arrived(tallies: set[Row]) -> DataFrame:
+        return _on_dates(_covered(destination, table, removal), tallies)
+
+    unmatched = _tallies(leaving)
+    if unmatched:
+        unmatched -= _tallies(arrived(unmatched))
+    if unmatched:
+        _copy(_on_dates(leaving, unmatched), destination, table)
+        unmatched -= _tallies(arrived(unmatched))
+    if unmatched and not _holds_all(arrived(unmatched), _on_dates(leaving, unmatched)):
         raise ValueError(f"{destination.path(table)} holds other rows under the same ids; nothing was removed")
     store.remove(table, removal)
 
 
+def _covered(store: ParquetStore, table: Table, removal: Removal) -> DataFrame:
+    return store.read(table).where(removal.covers())
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("unix_date(pickup_date) as day", "id", "xxhash64(*) as digest")
+
+
+def _tallies(rows: DataFrame) -> set[Row]:
+    """Each pickup date, as the number of its ``day``, with its count of rows and the exact sum of their digests."""
+    days = _digests(rows).groupBy("day")
+    return set(days.agg(F.count("*"), F.sum(F.col("digest").cast("decimal(20, 0)"))).collect())
+
+
+def _on_dates(rows: DataFrame, tallies: set[Row]) -> DataFrame:
+    """The rows of the tallied dates, of which null may be one. The folders of other dates are not read."""
+    days, day = {tally.day for tally in tallies}, F.unix_date("pickup_date")
+    return rows.where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))
+
+
+def _holds_all(stored: DataFrame, rows: DataFrame) -> bool:
+    return _digests(rows).join(_digests(stored), ["id", "digest"], "left_anti").isEmpty()
+
+
 def _text(moment: Moment) -> str:
     return datetime.fromisoformat(str(moment)).isoformat(" ")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 from contextlib import ExitStack
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -47,6 +49,43 @@ def configure(spark):
         yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    peak_memory: int
+
+
+@pytest.fixture
+def work_of(spark, tmp_path_factory):
+    """Call a function with Spark's event log on, and tell what its tasks did."""
+    context, java = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(action) -> Work:
+        folder = tmp_path_factory.mktemp("events")
+        log = java.org.apache.spark.scheduler.EventLoggingListener(
+            "work", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "work").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return Work(
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            max(task["Peak Execution Memory"] for task in tasks),
+        )
+
+    return measure
+
+
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def any_ansi_mode(request, configure):
     configure("spark.sql.ansi.enabled", request.param)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from curbline.operators.lookup import BROADCAST_ROWS_SETTING
 from curbline.plans import retention
 from curbline.plans.backfill import Backfill
 from curbline.plans.release import release_trips
@@ -69,6 +70,55 @@ def test_nothing_is_removed_unless_the_cold_table_holds_it(spark, store, other):
     assert ids(store.read(TRIPS)) == [1]
 
 
+def test_expired_trips_are_copied_in_one_scan_without_a_shuffle_or_sort(spark, store, other, work_of):
+    store.append(TRIPS, stored_trips(spark, [ride(at("07:00", number % 3)) for number in range(300)]))
+    work = work_of(lambda: retention.expire(store, at("00:00", 2), other, stop_after_copy=True))
+    assert (work.rows_read, work.rows_shuffled, work.peak_memory) == (300, 0, 0)
+    assert (other.read(TRIPS).count(), len(other.read(TRIPS).inputFiles())) == (200, 2)
+
+
+def test_a_restart_checks_a_whole_copy_without_shuffling_its_rows(spark, store, other, work_of):
+    store.append(TRIPS, stored_trips(spark, [ride(at("07:00", number % 3)) for number in range(300)]))
+    retention.expire(store, at("00:00", 2), other, stop_after_copy=True)
+    work = work_of(lambda: retention.expire(store, at("00:00", 2), other))
+    assert work.rows_read <= 2 * 300 + 200 and work.rows_shuffled < 20
+    assert (store.read(TRIPS).count(), other.read(TRIPS).count()) == (100, 200)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_copy_that_broke_off_is_completed(spark, configure, store, other, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    trips = stored_trips(spark, [ride(at("07:00")), ride(at("07:00", 1)), ride(at("07:00"), pickup_date=None)] * 2)
+    store.append(TRIPS, trips)
+    other.append(TRIPS, trips.where("id in (1, 3, 4)"))
+    retention.expire(store, at("00:00", 2), other)
+    assert store.read(TRIPS).isEmpty() and tuples(other.read(TRIPS)) == tuples(trips)
+
+
+def test_a_date_can_expire_in_parts_with_its_repeated_and_misfiled_rows(spark, store, other):
+    repeated = [ride(at("07:00"), id=1), ride(at("07:00"), id=1), ride(at("07:30"), id=1)]
+    trips = stored_trips(spark, [*repeated, ride(at("09:00")), ride(at("07:00", 5), pickup_date=DAY)])
+    store.append(TRIPS, trips)
+    for cutoff, moved in (("06:00", []), ("08:00", [1, 1, 1]), ("10:00", [1, 1, 1, 4]), ("10:00", [1, 1, 1, 4])):
+        retention.expire(store, at(cutoff), other)
+        assert ids(other.read(TRIPS)) == moved
+    assert tuples(store.read(TRIPS).union(other.read(TRIPS))) == tuples(trips)
+
+
+def test_a_row_without_an_id_is_not_copied(spark, store, other):
+    store.append(TRIPS, stored_trips(spark, [ride(at("07:00")), ride(at("07:00"), id=None)]))
+    retention.expire(store, at("08:00"), other, stop_after_copy=True)
+    assert ids(other.read(TRIPS)) == [1]
+
+
+def test_repeated_rows_do_not_hide_a_changed_value(spark, store, other):
+    store.append(TRIPS, stored_trips(spark, [ride(at("07:00"), id=1, tip_amount=1)] * 2))
+    other.append(TRIPS, stored_trips(spark, [ride(at("07:00"), id=1, tip_amount=2)] * 2))
+    with pytest.raises(ValueError, match="nothing was removed"):
+        retention.expire(store, at("08:00"), other)
+    assert ids(store.read(TRIPS)) == ids(other.read(TRIPS)) == [1, 1]
+
+
 def test_a_backfill_accounts_for_every_row_and_can_be_finished_and_repeated(spark, store, monkeypatch):
     times = {"tpep_pickup_datetime": f"{DAY} 07:00:00", "tpep_dropoff_datetime": f"{DAY} 07:10:00"}
     trip = times | {"passenger_count": 1.0, "trip_distance": 1.0, "fare_amount": 5.0, "total_amount": 6.0}
