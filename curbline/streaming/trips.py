@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BinaryType
 
-from curbline.functions.clock import MICROS_PER_DAY, epoch_micros
+from curbline.functions.clock import MICROS_PER_DAY, date_of, epoch_micros
 from curbline.functions.numbers import round_money
 from curbline.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_messages
 from curbline.operators.lookup import Lookup
 from curbline.operators.messages import payload_digest, with_payload
 from curbline.operators.serving import DEFAULT_TRIPS
 from curbline.operators.storage import conform_types
-from curbline.schemas import BIGINT, DOUBLE, MESSAGE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record, types_of
+from curbline.schemas import BIGINT, DOUBLE, INT, MESSAGE, MESSAGE_KEY, TRIPS, WALL_CLOCK, record, types_of
 from curbline.scratch import staged
 from curbline.sources.message_log import FileLog
 from curbline.streaming.base import CarriedValue, StreamJob, piece_name
@@ -78,7 +78,8 @@ class ResendFilter(StreamJob):
     probes the tables that reach into its last day. Payloads take no part in that decision.
     """
 
-    SIGHTING = record(digest=BinaryType(), sent_at=WALL_CLOCK, **_OFFSET)
+    # Parquet skips rows by a day's number, but not by a wall-clock time. Older tables lack it and are read whole.
+    SIGHTING = record(digest=BinaryType(), sent_at=WALL_CLOCK, **_OFFSET, sent_day=INT)
 
     def __init__(self, spark: SparkSession, root: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
@@ -92,14 +93,18 @@ class ResendFilter(StreamJob):
 
     def store(self, messages: DataFrame, piece_no: int) -> None:
         name, recent = piece_name(piece_no), self._recent.before(piece_no)
-        self._sightings.add_table(name, messages.select(payload_digest().alias("digest"), "sent_at", *MESSAGE_KEY))
-        new = self._read_sightings([name])
-        count, last = new.agg(F.count("*"), F.max(epoch_micros("sent_at"))).first()
-
-        digests = Lookup(new.select("digest").distinct(), count)
-        seen = digests.join(self._read_sightings(recent), ["digest"], "left_semi")
-        with staged(_resends(new, seen)) as resends:
-            kept = Lookup(resends).join(messages, resends.columns, "left_anti")
+        count, first_day, last = self._add_sightings(name, messages)
+        new, seen = self._read_sightings([name]), self._read_sightings([])
+        if recent and first_day is not None:
+            # A sighting bears on its own day and the next, so only the days where the piece meets its past matter.
+            last_day_seen = max(recent.values()) // MICROS_PER_DAY
+            in_reach = f"sent_day is null or sent_day between {first_day - 1} and {last_day_seen + 1}"
+            digests = Lookup(new.where(in_reach).select("digest").distinct(), count)
+            seen = digests.join(self._read_sightings(recent).where(in_reach), ["digest"], "left_semi")
+
+        found = Observation()
+        with staged(_resends(new, seen).observe(found, F.count("*").alias("resends"))) as resends:
+            kept = Lookup(resends, found.get["resends"]).join(messages, resends.columns, "left_anti")
             self.log.folder.add_table(name, kept.select(*MESSAGE.names))
 
         reached = recent | ({name: last} if count else {})
@@ -110,6 +115,16 @@ class ResendFilter(StreamJob):
     def read(self) -> DataFrame:
         return self.log.read()
 
+    def _add_sightings(self, piece: str, messages: DataFrame) -> tuple[int, int | None, int | None]:
+        """Store the piece's sightings. Returns their number, their first day and their last microsecond."""
+        sent_day = F.unix_date(date_of("sent_at")).alias("sent_day")
+        sightings = messages.select(payload_digest().alias("digest"), "sent_at", *MESSAGE_KEY, sent_day)
+        extent, measures = Observation(), [F.count("*"), F.min("sent_day"), F.max(epoch_micros("sent_at"))]
+        if self._sightings.add_table(piece, sightings.observe(extent, *measures)):
+            return tuple(extent.get.values())
+        # A piece that is handed over again is not written, so there is nothing to observe.
+        return self._read_sightings([piece]).select("sent_at", sent_day).agg(*measures).first()
+
     def _read_sightings(self, pieces: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.SIGHTING).parquet(*[(self._sightings / piece).path for piece in pieces])
 
@@ -130,4 +145,5 @@ def _resends(new: DataFrame, seen: DataFrame) -> DataFrame:
     days = old.unionByName(own, allowMissingColumns=True).groupBy("digest", "day")
     firsts = days.agg(F.min("message").alias("first"), F.max("before").alias("before"))
     kept = firsts.where("first is not null and (before is null or first.sent_at >= before + interval 24 hours)")
-    return new.drop("digest").join(kept.select("first.*"), ["sent_at", *MESSAGE_KEY], "left_anti")
+    key = ["sent_at", *MESSAGE_KEY]
+    return new.select(*key).join(kept.select("first.*"), key, "left_anti")

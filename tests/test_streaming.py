@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from curbline.definitions import definition
 from curbline.operators.cleaning import clean_messages
-from curbline.operators.messages import decode_messages
+from curbline.operators.lookup import BROADCAST_ROWS_SETTING
+from curbline.operators.messages import decode_messages, payload_digest
 from curbline.operators.rollups import hourly_rollup
 from curbline.operators.serving import daily_summary
 from curbline.schemas import MESSAGE, MESSAGE_KEY
 from curbline.sources.datasets import literal_table, read_table, stream_table
 from curbline.sources.message_log import FileLog
 from curbline.sources.trip_files import stream_file_paths, stream_trip_files
+from curbline.streaming.base import piece_name
 from curbline.streaming.ingestion import FileFeed, MixedFileFeed
 from curbline.streaming.monitors import FeedStretches, QualityMonitor
 from curbline.streaming.rollups import ClosedHours, CurrentHours, DailySummary, DistrictDemand
@@ -132,6 +134,48 @@ def test_a_piece_writes_only_its_own_digests(spark, tmp_path, replay):
     assert [spark.read.parquet(str(piece)).count() for piece in written] == [100, 2]
 
 
+def test_a_piece_without_a_past_reads_its_digests_only_to_find_the_resends(spark, tmp_path, work_of):
+    job, piece = ResendFilter(spark, str(tmp_path)), messages(spark, *[b"%d" % (number % 90) for number in range(100)])
+    assert work_of(lambda: job.store(piece, 0)).rows_read <= 2 * 100 + 10
+    assert job.read().count() == 90
+
+
+def test_only_the_last_days_of_a_backlog_are_read_for_the_next_piece(spark, tmp_path, work_of):
+    job = ResendFilter(spark, str(tmp_path))
+    early = messages(spark, *[b"%d" % number for number in range(100)])
+    job.store(early.union(messages(spark, {"payload": b"late", "sent_at": at("23:00", days=5)})), 0)
+    piece = messages(spark, *[{"payload": text, "sent_at": at("22:00", days=6)} for text in (b"late", b"7")])
+    assert work_of(lambda: job.store(piece, 1)).rows_read < 20
+    assert column(job.read().where("day(sent_at) = 16"), "payload") == [b"7"]
+
+
+def test_digests_stored_without_their_day_still_count(spark, tmp_path):
+    job = ResendFilter(spark, str(tmp_path))
+    for piece_no, time in enumerate([at("23:00"), at("01:00", days=1)]):
+        piece = messages(spark, {"sent_at": time})
+        sightings = piece.select(payload_digest().alias("digest"), "sent_at", *MESSAGE_KEY)
+        (job.root / "sightings").add_table(piece_name(piece_no), sightings)
+        job.store(piece, piece_no)
+    assert column(job.read(), "sent_at") == [at("23:00")]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_resends_among_empty_pieces_null_keys_and_repeated_offsets(spark, configure, tmp_path, broadcast_rows):
+    configure(BROADCAST_ROWS_SETTING, broadcast_rows)
+    first = {"payload": b"a", "log_offset": 0}
+    pieces = [
+        [],
+        [first, first, b"a", {"payload": b"a", "sent_at": None}, {"payload": b"b", "log_partition": None}, b"b"],
+        [],
+        [{"payload": text, "log_offset": offset} for text, offset in ((b"a", 6), (b"a", 7), (b"c", 7))],
+    ]
+    job = ResendFilter(spark, str(tmp_path))
+    for piece_no, piece in enumerate(pieces):
+        job.store(messages(spark, *piece), piece_no)
+    kept = [(0, b"a"), (0, b"a"), (3, b"a"), (4, b"b"), (7, b"a"), (7, b"c")]
+    assert tuples(job.read(), "log_offset", "payload") == kept
+
+
 def test_a_piece_of_many_files_writes_one_file_per_quiet_date(spark, tmp_path):
     log = FileLog(spark, str(tmp_path / "log"))
     log.publish(messages(spark, *[payload(pickup_datetime=f"2017-03-0{n % 5 + 1}") for n in range(200)]).repartition(4))
